@@ -1,0 +1,15 @@
+"""Tidying a store that has taken many small commits."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.sources.store import Store
+
+
+def compact_store(spark: SparkSession, output: str) -> DataFrame:
+    """Rewrite the stored tables that appends or updates have fragmented, and list all with their row counts."""
+    store = Store(spark, output)
+    if not store.tables:
+        raise FileNotFoundError(f"no tables are stored in {output}")
+    compacted = store.compact()
+    return store.row_counts(store.tables).withColumn("compacted", F.col("table_name").isin(compacted))

@@ -21,31 +21,36 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be taken in parts.
+    """An aggregate that can be taken block by block.
 
-    ``of_rows`` aggregates rows, ``of_parts`` aggregates a column of such results, and ``merge``
-    combines the results for an earlier stretch (null if there is none) and a later one.
+    ``of_rows`` aggregates rows in order, ``of_block`` a whole block in any order, and ``of_blocks`` a
+    column of block results in order. ``merge`` combines the result for all earlier blocks, null if there
+    are none, with that inside the row's own block.
     """
 
     of_rows: Column
-    of_parts: Callable[[str], Column]
+    of_block: Column
+    of_blocks: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def latest(value: str) -> Running:
     """The nearest non-null value of a SQL expression. Wrap it in a struct to carry nulls too."""
     last = partial(F.last, ignorenulls=True)
-    return Running(last(F.expr(value)), last, lambda earlier, later: F.coalesce(later, earlier))
+    last_in_block = F.expr(f"max_by({value}, if({value} is null, null, {POSITION}))")
+    return Running(last(F.expr(value)), last_in_block, last, lambda earlier, own: F.coalesce(own, earlier))
 
 
 def lowest(value: str) -> Running:
     """The smallest value of a SQL expression."""
-    return Running(F.min(F.expr(value)), F.min, F.least)
+    smallest = F.expr(f"min({value})")
+    return Running(smallest, smallest, F.min, F.least)
 
 
 def count_where(condition: str) -> Running:
     """The number of rows that meet a SQL condition."""
-    return Running(F.count_if(F.expr(condition)), F.sum, lambda earlier, later: F.zeroifnull(earlier) + later)
+    count = F.expr(f"count_if({condition})")
+    return Running(count, count, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own)
 
 
 @dataclass(frozen=True)
@@ -134,12 +139,12 @@ class OrderedGroups:
         carried = {name: f"_carried_{name}" for name in columns}
         carries = (
             hot.groupBy(*block)
-            .agg(*(running.of_rows.alias(carried[name]) for name, running in columns.items()))
-            .withColumns({to: columns[name].of_parts(to).over(earlier_blocks) for name, to in carried.items()})
+            .agg(*(running.of_block.alias(carried[name]) for name, running in columns.items()))
+            .withColumns({to: columns[name].of_blocks(to).over(earlier_blocks) for name, to in carried.items()})
         )
         inside = attach(hot.withColumns(over(_earlier(block, [POSITION]))), carries, block)
         merged = {name: running.merge(F.col(carried[name]), F.col(name)) for name, running in columns.items()}
-        return replace(self, ordinary=ordinary, hot=inside.withColumns(merged).drop(*carried.values()))
+        return replace(self, ordinary=ordinary, hot=inside.withColumns(merged).drop(BLOCK, *carried.values()))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

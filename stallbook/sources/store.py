@@ -110,11 +110,8 @@ class Snapshot:
         return [stored.origin, *own] if stored.origin else own
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
-        """``table_name`` and ``row_count`` of each table, empty ones included, counted from storage."""
-        names = list(tables)
-        zeros = self.spark.range(1).select(F.explode(F.lit(names)).alias("table_name"), F.lit(0).alias("n"))
-        ones = (self.read(name).select(F.lit(name), F.lit(1)) for name in names)
-        return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+        """``table_name`` and ``row_count`` of each table, counted from storage."""
+        return count_rows(self.spark, {table: self.read(table) for table in tables})
 
     def _patch(self, stored: StoredTable) -> DataFrame:
         return self._scan(stored.columns, [f"{self.root}/{stored.patch}"])
@@ -258,6 +255,14 @@ class Draft(Snapshot):
         return f"{table}/{folder.name}"
 
 
+def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table, empty ones included, in a single aggregate."""
+    names = F.explode(F.lit(list(tables))).alias("table_name")
+    zeros = spark.range(1, numPartitions=1).select(names, F.lit(0).alias("n"))
+    ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
+
+
 def _merge_appends(changes: Sequence[Change]) -> list[Change]:
     # One write per table keeps the number of folders down.
     merged: dict[object, Change] = {}
