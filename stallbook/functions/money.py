@@ -43,9 +43,13 @@ def rounded_mean(total: Column, count: Column, data_type: str = TOTAL) -> Column
 
 def percentage(part: str, whole: str) -> Column:
     """One integer as a percentage of another, to two places; null if ``whole`` is 0."""
-    return F.expr(f"cast(round(try_divide(cast({part} as decimal(19,0)), {whole}), 4) * 100 as {TOTAL})")
+    p, w = f"({part})", f"nullif({whole}, 0)"
+    # Integer division is several times faster, and exact wherever it cannot overflow.
+    by_integers = f"((20000 * {p} + if({p} < 0, -1, 1) * abs({w})) div (2 * {w})) * 0.01"
+    by_decimals = f"round(cast({p} as decimal(19,0)) / {w}, 4) * 100"
+    return F.expr(f"cast(if(abs({p}) < {10**14}, {by_integers}, {by_decimals}) as {TOTAL})")
 
 
 def percent_of(amount: str, percent: str) -> Column:
     """``percent`` percent of an amount, rounded to cents, halves away from zero."""
-    return F.expr(f"cast(round(({amount}) * ({percent}) * 0.01, 2) as {TOTAL})")
+    return F.expr(f"round(({amount}) * ({percent}) * 0.01, 2)")

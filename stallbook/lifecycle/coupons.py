@@ -64,27 +64,29 @@ def apply_coupons(spark: SparkSession, source: Source) -> DataFrame:
     return quote(with_coupon(baskets, shop["coupons"])).select("seq", "discount", "message")
 
 
-def settle_coupons(likely: DataFrame, attempt: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def settle_coupons(guess: DataFrame, attempt: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Find when each coupon runs out, given that stock and coupons each decide who gets the other.
 
     ``attempt`` takes closings (``coupon_id`` and ``closes_at``, the ``seq`` of its last use), walks the
-    stock with them, and returns rows whose ``claims_coupon`` is true for the orders that would succeed
-    if their coupon were still open. Those claims give new closings, until the two agree. ``likely``
-    are the claims to start from. Returns the closings and the rows of the last attempt.
+    stock with them, and returns the priced orders with their ``balance_before``. Those balances give new
+    closings, until the two agree. ``guess`` holds the balances to start from. Returns the closings and
+    the rows of the last attempt.
 
     A request depends only on earlier ones, so each attempt is right further into the log than the last,
     and the only closings that reproduce themselves are those of one-at-a-time handling.
     """
-    closings = _closings(likely)
+    closings = _closings(guess)
     while True:
         walked = materialize(attempt(closings))
-        revised = _closings(walked.where("claims_coupon"))
+        revised = _closings(walked)
         if same_rows(closings, revised):
             return closings, walked
         closings = revised
 
 
-def _closings(claims: DataFrame) -> DataFrame:
+def _closings(orders: DataFrame) -> DataFrame:
+    # The orders that would use up a coupon if it were still open.
+    claims = orders.where("viable and coupon_id is not null and balance_before >= quantity")
     uses = OrderedGroups.of(claims.select("coupon_id", "seq", "uses_left"), ["coupon_id"], ["seq"])
     last_uses = uses.with_row_number("use").rows.where("use = uses_left")
     return materialize(last_uses.selectExpr("coupon_id", "seq as closes_at"))

@@ -8,8 +8,9 @@ from stallbook.lifecycle.placement import ACTION, plan_placements
 from stallbook.loading.normalize import coupon_usage
 from stallbook.operators.joins import stack
 from stallbook.sources.schemas import conform, stored_columns
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Draft, Replace, Snapshot, Store
+from stallbook.sources.store import Draft, Replace, Snapshot, Store, count_rows
 
 APPENDED = ("orders", "order_items", "payments", "stock_movements", "coupon_usage")
 UPDATED = ("inventory", "coupons")
@@ -45,20 +46,16 @@ def rehearse_order_batch(spark: SparkSession, source: Source, output: str | None
     before = _counts(shop.store)
     draft = _stage_batch(shop)
     try:
-        staged = _counts(draft)
+        staged = materialize(draft.row_counts(TABLES))
     finally:
         draft.discard()
     _check_unchanged(shop.store, before)
-
-    def lookup(counts: dict[str, int]) -> str:
-        return "case table_name " + " ".join(f"when '{name}' then {n}L" for name, n in counts.items()) + " end"
-
-    return shop.store.row_counts(TABLES).selectExpr(
-        "table_name",
-        f"{lookup(before)} as rows_before",
-        f"{lookup(staged)} as rows_staged",
-        "row_count as rows_after",
-    )
+    counts = {
+        "rows_before": shop.store.row_counts(TABLES),
+        "rows_staged": staged,
+        "rows_after": Store(spark, shop.store.root).row_counts(TABLES),
+    }
+    return _side_by_side(counts)
 
 
 def _with_stored_tables(spark: SparkSession, source: Source, output: str | None) -> Shop:
@@ -91,22 +88,17 @@ def _check_unchanged(store: Store, expected: dict[str, int]) -> None:
 
 
 def _receipt(before: Snapshot, after: Snapshot) -> DataFrame:
-    updates = (
-        after.read(table).subtract(before.read(table)).selectExpr(f"'{table}' as table_name", "1 as updated")
-        for table in UPDATED
-    )
-    figures = [
-        before.row_counts(TABLES).withColumnRenamed("row_count", "before"),
-        after.row_counts(TABLES).withColumnRenamed("row_count", "after"),
-        *updates,
-    ]
-    return (
-        stack(figures)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(before) as rows_before"),
-            F.expr("sum(after) - sum(before) as rows_inserted"),
-            F.expr("count(updated) as rows_updated"),
-            F.expr("sum(after) as rows_after"),
-        )
+    updates = {table: after.read(table).subtract(before.read(table)) for table in UPDATED}
+    counts = {
+        "rows_before": before.row_counts(TABLES),
+        "rows_updated": count_rows(after.spark, updates),
+        "rows_after": after.row_counts(TABLES),
+    }
+    return _side_by_side(counts).selectExpr(
+        "table_name", "rows_before", "rows_after - rows_before as rows_inserted", "rows_updated", "rows_after"
     )
+
+
+def _side_by_side(counts: dict[str, DataFrame]) -> DataFrame:
+    stacked = stack(rows.withColumnRenamed("row_count", name) for name, rows in counts.items())
+    return stacked.groupBy("table_name").agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in counts))

@@ -33,13 +33,15 @@ REFUSALS = {
     INVALID: "customer_id is null or quantity is null or quantity < 1",
     NOT_FOUND: "balance_before is null or base_price is null",
     "Not enough stock available": "balance_before < quantity",
-    "Coupon is invalid or expired": (
-        "coupon_code is not null and (expires_at > requested_at and uses_left > 0) is not true"
-        " or seq > closes_at"
-    ),
-    "Order total is below coupon minimum value": "gross < min_order_value",
+    "Coupon is invalid or expired": "has_bad_coupon or seq > closes_at",
+    "Order total is below coupon minimum value": "is_below_minimum",
 }
 
+# The columns of a priced order that competition for stock and coupons depends on.
+CONTEST = ("seq", *STOCK_KEY, "quantity", "viable", "coupon_id", "uses_left")
+
+_WORKINGS = ("viable", "uses_left", "has_bad_coupon", "is_below_minimum", "balance_before", "closes_at")
+
 
 def place_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Place the logged orders, each succeeding or failing whole, and return every request's outcome.
@@ -55,23 +57,21 @@ def place_orders(spark: SparkSession, source: Source, output: str | None = None)
 def plan_placements(shop: Shop, requests: DataFrame) -> list[Change]:
     """Decide order requests, and return the changes that would apply them."""
     stock = shop["inventory"].select(*STOCK_KEY, "quantity_available")
-    priced = materialize(look_up(price_orders(shop, requests), stock, STOCK_KEY))
-    queues = OrderedGroups.of(priced, STOCK_KEY, ["seq"])
+    priced = materialize(look_up(price_orders(shop, requests), stock, STOCK_KEY, keys_from=requests))
+    queues = OrderedGroups.of(priced.select(*CONTEST, "quantity_available"), STOCK_KEY, ["seq"])
 
     def attempt(closings: DataFrame) -> DataFrame:
-        walked = with_balance(
+        return with_balance(
             queues.transform(lambda rows: rows.join(closings, "coupon_id", "left")),
             opening="quantity_available",
             floor="if(viable, quantity, null)",
             delta="if(viable and (seq > closes_at) is not true, -quantity, 0)",
         )
-        return walked.withColumn("claims_coupon", claims_coupon("balance_before"))
 
-    _, walked = settle_coupons(priced.where(claims_coupon("quantity_available")), attempt)
-    decided = with_verdict(walked, REFUSALS)
-    placed = number_orders(shop, decided.where("accepted"))
+    closings, walked = settle_coupons(priced.withColumnRenamed("quantity_available", "balance_before"), attempt)
+    placed, refused = decide_orders(shop, priced, walked, closings)
     return [
-        record(ACTION, stack([placed, decided.where("not accepted")])),
+        record(ACTION, stack([placed, refused])),
         adjust_stock(shop["inventory"], placed.selectExpr(*STOCK_KEY, "-quantity as change")),
         count_coupon_uses(shop["coupons"], placed),
         *(Append(table, rows) for table, rows in new_rows(placed).items()),
@@ -79,29 +79,43 @@ def plan_placements(shop: Shop, requests: DataFrame) -> list[Change]:
 
 
 def price_orders(shop: Shop, requests: DataFrame) -> DataFrame:
-    """Add prices, coupon terms, and ``viable``: whether only competition could still refuse the order."""
+    """Add prices, coupon checks, and ``viable``: whether only competition could still refuse the order."""
     products = shop["products"].selectExpr("id as product_id", "seller_id", "base_price")
     unopposed = {"balance_before": F.col("quantity"), "closes_at": F.col("seq")}
     return (
         with_coupon(look_up(requests, products, ["product_id"]), shop["coupons"])
-        .withColumns({"gross": F.expr(f"try_cast(base_price * quantity as {TOTAL})"), **unopposed})
+        .withColumn("gross", F.expr("base_price * quantity"))
+        .withColumn("discount", discount_on("gross"))
+        .selectExpr(
+            *requests.drop("coupon_code").columns,
+            "seller_id",
+            "base_price",
+            "coupon_id",
+            "uses_left",
+            "coupon_code is not null and (expires_at > requested_at and uses_left > 0) is not true as has_bad_coupon",
+            "gross < min_order_value as is_below_minimum",
+            f"try_cast(gross - coalesce(discount, 0) as {TOTAL}) as total_amount",
+        )
+        .withColumns(unopposed)
         .withColumn("viable", F.expr(passes(REFUSALS)))
         .drop(*unopposed)
     )
 
 
-def claims_coupon(balance: str) -> Column:
-    """Whether a priced order would use up a coupon, given this balance and a coupon still open."""
-    return F.expr(f"viable and coupon_id is not null and {balance} >= quantity")
-
+def decide_orders(shop: Shop, priced: DataFrame, walked: DataFrame, closings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed orders, with the ids of their order, line and payment, and the refused requests.
 
-def number_orders(shop: Shop, accepted: DataFrame) -> DataFrame:
-    """Give accepted orders their net ``total_amount`` and the ids of their order, line and payment."""
-    numbered = with_new_ids(
-        accepted, order_id=shop["orders"], order_item_id=shop["order_items"], payment_id=shop["payments"]
+    ``walked`` has each request's ``balance_before``, and ``closings`` tell when coupons ran out.
+    """
+    contested = priced.join(walked.select("seq", "balance_before"), "seq", "left").join(closings, "coupon_id", "left")
+    decided = materialize(with_verdict(contested, REFUSALS).drop(*_WORKINGS))
+    placed = with_new_ids(
+        decided.where("accepted"),
+        order_id=shop["orders"],
+        order_item_id=shop["order_items"],
+        payment_id=shop["payments"],
     )
-    discounted = numbered.withColumn("discount", F.zeroifnull(discount_on("gross")))
-    return materialize(discounted.withColumn("total_amount", F.expr(f"cast(gross - discount as {TOTAL})")))
+    return materialize(placed), decided.where("not accepted").select("seq", "action", "accepted", "reason")
 
 
 def gateway_reference(payment_id: str) -> Column:

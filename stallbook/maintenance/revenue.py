@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.defaults import REVENUE_SNAPSHOT_BEFORE
 from stallbook.functions.dates import moment
 from stallbook.functions.money import TOTAL, from_cents
+from stallbook.operators.joins import attach
 from stallbook.reports.measures import sales_by_seller_month
 from stallbook.sources.schemas import SELLER_MONTH_KEY
 from stallbook.sources.shop import Shop, Source
@@ -54,7 +55,7 @@ def refresh_monthly_revenue(
     shop = Shop.for_update(spark, source, output)
     if _TABLE not in shop.store.marks:
         merge_new_orders(shop, shop["orders"].where(F.col("created_at") < moment(snapshot_before)))
-    new = shop["orders"].join(shop["counted_orders"], "id", "left_anti")
+    new = attach(shop["orders"], shop["counted_orders"], ["id"], "left_anti")
     only_snapshot = shop.store.marks[_TABLE] == 1
     if only_snapshot or not new.isEmpty():
         merge_new_orders(shop, new)

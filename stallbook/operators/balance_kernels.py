@@ -34,7 +34,7 @@ def walk(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
 def summarize_block(block: pa.Table, labels: Sequence[str], position: str) -> pa.Table:
     """One row that tells which balance leaves a block of steps, whichever balance enters it."""
     floors, deltas = _steps(block.sort_by(position))
-    curve = exit_curve(floors, deltas)
+    curve = exit_curve(floors, deltas, block["_lowest"][0].as_py())
     is_curve = curve is not None and len(curve[0]) <= len(deltas)
     inputs, outputs = curve if is_curve else (floors, deltas)
     numbers = pa.list_(pa.int64())
@@ -65,8 +65,8 @@ def chain_blocks(
         yield batch.select([*keys, block]).append_column("_opening", pa.array(entries, pa.int64()))
 
 
-def exit_curve(floors: Sequence[int], deltas: Sequence[int]) -> tuple[np.ndarray, np.ndarray] | None:
-    """The corners of the function from a block's entry balance to its exit balance.
+def exit_curve(floors: Sequence[int], deltas: Sequence[int], lowest: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The corners of the function from a block's entry balance, at least ``lowest``, to its exit balance.
 
     The function is tabulated from the last step backwards. Putting a free step in front only shifts
     the table. Putting a removal of q in front repeats the q entries just below its floor, since
@@ -81,12 +81,12 @@ def exit_curve(floors: Sequence[int], deltas: Sequence[int]) -> tuple[np.ndarray
     if reach > MAX_TABLE_REACH:
         return None
     table = np.arange(-reach, 2 * reach + 1, dtype=np.int32)
-    lowest_entry, gap_start, gap_end = -reach, 2 * reach + 1, len(table)
+    first_entry, gap_start, gap_end = -reach, 2 * reach + 1, len(table)
     for floor, delta in zip(reversed(floors), reversed(deltas)):
         if floor == NO_FLOOR or delta == 0:
-            lowest_entry -= delta
+            first_entry -= delta
             continue
-        cut, gap = floor - lowest_entry, gap_end - gap_start
+        cut, gap = floor - first_entry, gap_end - gap_start
         if cut < gap_start:
             table[cut + gap : gap_end] = table[cut:gap_start]
         else:
@@ -94,8 +94,9 @@ def exit_curve(floors: Sequence[int], deltas: Sequence[int]) -> tuple[np.ndarray
         table[cut : cut - delta] = table[cut + delta : cut]
         gap_start, gap_end = cut - delta, cut + gap
     exits = np.concatenate([table[:gap_start], table[gap_end:]])
-    corners = np.concatenate([[0], np.flatnonzero(np.diff(exits, 2)) + 1, [len(exits) - 1]])
-    return corners + lowest_entry, exits[corners].astype(np.int64)
+    start = min(max(lowest - first_entry, 0), len(exits) - 1)
+    corners = np.unique([start, *(np.flatnonzero(np.diff(exits[start:], 2)) + start + 1), len(exits) - 1])
+    return corners + first_entry, exits[corners].astype(np.int64)
 
 
 def follow_curve(balance: int, entries: np.ndarray, exits: np.ndarray) -> int:

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.operators import balance_kernels
 from stallbook.operators.balance_kernels import chain_blocks, summarize_block, walk
@@ -52,8 +53,12 @@ def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
 def _entry_balances(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = [*keys, BLOCK, "_opening"]
     label_types = dict(hot.select(*labels).dtypes)
+    # One row per hot key: the bound below which its balance cannot fall, and summaries need not reach.
+    bounds = hot.groupBy(*keys).agg(
+        F.expr("least(min(_opening), min(_floor + _delta), 0) + sum(if(_floor is null, least(_delta, 0), 0)) as _lowest")
+    )
     return (
-        hot.select(*labels, POSITION, "_floor", "_delta")
+        attach(hot.select(*labels, POSITION, "_floor", "_delta"), F.broadcast(bounds), keys)
         .groupBy(*keys, BLOCK)
         .applyInArrow(lambda block: summarize_block(block, labels, POSITION), ddl(label_types | _SUMMARY))
         .repartition(*keys)

@@ -1,4 +1,4 @@
-"""Finding the few groups that would overload a task, and whole-group totals that cope with them."""
+"""Finding the few groups that would overload a task, and operators that treat them separately."""
 
 from collections.abc import Sequence
 
@@ -19,15 +19,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     per key only inside the overfull slots.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    slot = F.pmod(key_hash, F.lit(tasks * SLOTS_PER_TASK))
+    slot = F.expr(f"pmod(xxhash64({', '.join(keys)}), {tasks * SLOTS_PER_TASK})")
     slot_sizes = dict(rows.groupBy(slot).count().collect())
     limit = max(block_rows(rows.sparkSession), sum(slot_sizes.values()) // (2 * tasks))
     overfull = [number for number, size in slot_sizes.items() if size > limit]
     if not overfull:
         return None
-    hot = dict(rows.where(slot.isin(overfull)).groupBy(key_hash).count().where(f"count > {limit}").collect())
-    return key_hash.isin(list(hot)) if hot else None
+    hot = rows.where(slot.isin(overfull)).groupBy(*keys).count().where(f"count > {limit}").select(*keys)
+    values = [F.struct(*map(F.lit, row)).cast(hot.schema.toNullable()) for row in hot.collect()]
+    return slot.isin(overfull) & F.struct(*keys).isin(values) if values else None
 
 
 def with_group_totals(
@@ -47,3 +47,16 @@ def with_group_totals(
     hot = rows.where(is_hot)
     hot_totals = hot.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return rows.where(~is_hot).withColumns(windowed).unionByName(attach(hot, F.broadcast(hot_totals), keys))
+
+
+def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which one parent may have a large share of all children.
+
+    Spark can split a hot key on either side of an inner join, but not on the right of a left join. Hot
+    keys are known to have children, so they lose nothing by taking the inner join.
+    """
+    is_hot = find_hot_keys(children.where(f"{key} is not null"), [key])
+    if is_hot is None:
+        return parents.join(children, key, "left")
+    ordinary = parents.where(~is_hot).join(children.where(~is_hot), key, "left")
+    return ordinary.unionByName(parents.where(is_hot).join(children.where(is_hot), key))

@@ -19,22 +19,23 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
     """Left-join a table that has unique, non-null keys and may be far larger than ``rows``.
 
     A left join cannot broadcast its left side, so the table is first cut down by a semi join, which
-    can. A small batch then costs one scan of the table and no shuffle of it.
+    can. A small batch then costs one scan of the table and no shuffle of it. ``keys_from`` is a frame
+    with the same keys that is cheaper to compute a second time than ``rows``.
     """
-    return attach(rows, _matching(table, rows, keys), keys, "left")
+    return attach(rows, _matching(table, rows if keys_from is None else keys_from, keys), keys, "left")
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not in ``seen``, a history that may be far larger than they are."""
+    """The rows whose non-null keys are not in ``seen``, a history that may be far larger than they are."""
     return attach(rows, _matching(seen.select(*keys), rows, keys).distinct(), keys, "left_anti")
 
 
 def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return attach(table, rows.select(*keys).distinct(), keys, "left_semi")
+    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -32,7 +32,7 @@ def publish_reports(
 
 
 def register_views(shop: Shop, store: Store, as_of: datetime = AS_OF) -> dict[str, str]:
-    """Make published objects queryable in this session, computing nothing; returns each one's kind.
+    """Make published objects queryable in this session without storing them again; returns each one's kind.
 
     Views belong to a session, so another session calls this once with the same store.
     """

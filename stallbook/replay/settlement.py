@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.lifecycle import cancellation, placement, returns
-from stallbook.lifecycle.outcomes import with_verdict
 from stallbook.maintenance.stock_rules import cancelled_lines, restored_per_product
 from stallbook.operators.joins import same_rows, stack
 from stallbook.replay.orders import order_history, status_cancellations
@@ -60,10 +59,8 @@ def _attempt(shop: Shop, log: DataFrame, priced: DataFrame, named: DataFrame | N
     orders, items, payments = with_placed(shop, named)
     history = order_history(log, orders, items, payments)
     closings, steps = stock_history(log, priced, _restocks(history, items), shop["inventory"])
-    walked = priced.join(request_balances(steps, placement.ACTION), "seq", "left")
-    decided = materialize(with_verdict(walked.join(closings, "coupon_id", "left"), placement.REFUSALS))
-    placed = placement.number_orders(shop, decided.where("accepted"))
-    return Settlement(history, steps, closings, placed, decided.where("not accepted"))
+    placed, refused = placement.decide_orders(shop, priced, request_balances(steps, placement.ACTION), closings)
+    return Settlement(history, steps, closings, placed, refused)
 
 
 def _restocks(history: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.lifecycle import inventory as movements
 from stallbook.lifecycle.coupons import settle_coupons
-from stallbook.lifecycle.placement import claims_coupon
+from stallbook.lifecycle.placement import CONTEST
 from stallbook.maintenance.alerts import alerts_for
 from stallbook.maintenance.stock_rules import first_warehouses, with_first_flag
 from stallbook.operators.balances import with_balance
@@ -44,7 +44,7 @@ def stock_history(
         echoed = first.transform(lambda rows: rows.join(sold, "seq", "left"))
         return elsewhere.unionByName(_walk(echoed, closings, skip="is_echo and sold is null").drop("sold"))
 
-    return settle_coupons(steps.where(claims_coupon("opening")), attempt)
+    return settle_coupons(steps.withColumnRenamed("opening", "balance_before"), attempt)
 
 
 def request_balances(steps: DataFrame, action: str) -> DataFrame:
@@ -81,12 +81,9 @@ def _steps(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: Da
     orders = attach(priced, first_warehouses(inventory, "first_id"), ["product_id"])
     steps = [
         orders.selectExpr(
-            *_REQUEST,
-            "warehouse_id",
-            "quantity",
-            "viable",
-            "coupon_id",
-            "uses_left",
+            *CONTEST,
+            "requested_at",
+            "action",
             "if(viable, quantity, null) as floor",
             "if(viable, -quantity, 0L) as change",
             "if(warehouse_id = first_id, 2, 1) as times",
@@ -124,6 +121,5 @@ def _walk(stretches: OrderedGroups, closings: DataFrame, skip: str) -> DataFrame
     gated = stretches.transform(lambda rows: rows.join(closings, "coupon_id", "left"))
     gated = gated.with_columns(delta=f"if(seq > closes_at or {skip}, 0, change * times)")
     after = f"if({_IS_COUNT}, quantity, balance_before + if(balance_before < floor, 0, delta))"
-    return with_balance(gated, opening="opening", floor="floor", delta="delta").withColumns(
-        {"balance_after": F.expr(after), "claims_coupon": claims_coupon("balance_before")}
-    )
+    walked = with_balance(gated, opening="opening", floor="floor", delta="delta")
+    return walked.withColumn("balance_after", F.expr(after)).drop("opening", "floor", "delta", "counted_at", "closes_at")

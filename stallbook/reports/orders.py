@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import from_cents, line_cents, percentage
-from stallbook.operators.hot_keys import with_group_totals
+from stallbook.operators.hot_keys import left_join_many, with_group_totals
 from stallbook.reports.measures import delivered_orders, emails, named_sellers, product_names, with_refunds
 from stallbook.sources.shop import Shop, Source
 
@@ -90,21 +90,17 @@ def customer_order_history_view(spark: SparkSession, source: Source) -> DataFram
     """Show every order once per combination of its payments, its returns and their refunds."""
     shop = Shop.open(spark, source)
     returns = with_refunds(shop, shop["returns"].selectExpr("id as return_id", "order_id", "refunds"))
-    return (
-        _orders_with_email(shop)
-        .join(_payments(shop), "order_id", "left")
-        .join(returns, "order_id", "left")
-        .selectExpr(
-            "order_id",
-            "customer_email",
-            "order_status",
-            "total_amount",
-            "created_at",
-            "payment_method",
-            "payment_status",
-            "if(return_id is null, 'No Return', 'Returned') as return_status",
-            "refund_amount",
-        )
+    paid = left_join_many(_orders_with_email(shop), _payments(shop), "order_id")
+    return left_join_many(paid, returns, "order_id").selectExpr(
+        "order_id",
+        "customer_email",
+        "order_status",
+        "total_amount",
+        "created_at",
+        "payment_method",
+        "payment_status",
+        "if(return_id is null, 'No Return', 'Returned') as return_status",
+        "refund_amount",
     )
 
 

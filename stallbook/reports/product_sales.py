@@ -20,6 +20,7 @@ from stallbook.reports.measures import (
     revenue_by,
     units_by,
 )
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 
 # The names of the four revenue quartiles, highest first.
@@ -100,7 +101,7 @@ def product_rank_improvers(
     shop = Shop.open(spark, source)
     recent = shop["orders"].where(F.col("created_at") >= before(as_of, months=months))
     sold = units_by(shop["order_items"].join(order_months(recent), "order_id"), "product_id", "month")
-    ranked = with_ranks(sold, ["month"], "units")
+    ranked = with_ranks(materialize(sold), ["month"], "units")
     # A product has one row per calendar month, which bounds the list of its earlier ranks.
     earlier = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     return (

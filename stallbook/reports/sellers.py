@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, from_cents, percentage, rounded_mean
-from stallbook.operators.joins import attach
 from stallbook.operators.ranking import top_ranked, with_ranks
 from stallbook.reports.measures import (
     delivered_orders,
@@ -14,6 +13,7 @@ from stallbook.reports.measures import (
     revenue_by,
     units_by,
 )
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 
 
@@ -53,11 +53,10 @@ def sellers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = Shop.open(spark, source)
     lines = shop["order_items"].join(delivered_orders(shop).selectExpr("id as order_id"), "order_id")
-    revenue = revenue_by(lines, "seller_id")
+    revenue = materialize(revenue_by(lines, "seller_id"))
     platform = revenue.selectExpr("struct(sum(cents) as cents, count(cents) as sellers)").scalar()
-    # A null-safe join keeps the null seller in both uses of the aggregate, so the lines are read once.
     return (
-        attach(revenue, named_sellers(shop), ["seller_id"])
+        revenue.join(named_sellers(shop), "seller_id")
         .withColumn("platform", platform)
         .where("cast(cents as decimal(19,0)) * platform.sellers > platform.cents")
         .select(

@@ -20,6 +20,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression dominates the cost of building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run many short queries of the same shapes, and streams do so from cloned sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -33,13 +33,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back, cutting their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back, in their own session or in ``spark``, cutting their lineage.
 
     Parquet is used rather than ``checkpoint()`` so that later steps can prune columns, and so that
     Spark knows the true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -57,9 +57,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    folder = tempfile.gettempdir()
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    return tempfile.gettempdir()
 
 
 @cache

@@ -13,7 +13,7 @@ from stallbook.sources.schemas import SELLER_MONTH_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Change, Replace, Upsert
-from stallbook.streaming.runner import CATCH_UP, Pace, arrivals, follow
+from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 
 def stream_product_ratings(
@@ -26,7 +26,7 @@ def stream_product_ratings(
         known = changed.join(shop["products"].selectExpr("id as product_id"), "product_id")
         return [Upsert("live_ratings", known, ["product_id"])]
 
-    follow("live_ratings", rating_totals(ratings_in(arrivals(shop, "feedback", pace))), shop, upsert, pace)
+    follow(shop, pace, Feed("live_ratings", rating_totals(ratings_in(arrivals(shop, "feedback", pace))), upsert, is_aggregate=True))
     return shop["live_ratings"]
 
 
@@ -39,7 +39,7 @@ def stream_latest_cart_items(
     """
     shop = Shop.for_update(spark, source, output)
     newest = latest_additions(arrivals(shop, "cart_items", pace))
-    follow("live_carts", newest, shop, lambda changed: [Upsert("live_carts", changed, CART_KEY)], pace)
+    follow(shop, pace, Feed("live_carts", newest, lambda changed: [Upsert("live_carts", changed, CART_KEY)], is_aggregate=True))
     return shop["live_carts"]
 
 
@@ -59,7 +59,7 @@ def stream_monthly_revenue(
             lines.select("order_id", "seller_id", line_cents().alias("cents")),
         ]
     )
-    follow("live_revenue", events, shop, lambda batch: _match_lines(shop, batch), pace)
+    follow(shop, pace, Feed("live_revenue", events, lambda batch: _match_lines(shop, batch)))
     return shop["live_revenue"]
 
 

@@ -7,16 +7,16 @@ from stallbook.maintenance.stock_rules import (
     ITEM_INSERTED,
     RETURN_INSERTED,
     STATUS_CANCELLED,
+    StockRule,
     cancelled_lines,
     not_logged,
     returned_lines,
     sold_lines,
 )
-from stallbook.operators.joins import stack
 from stallbook.sources.requests import BECAME_CANCELLED
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Change
-from stallbook.streaming.runner import CATCH_UP, Pace, arrivals, follow
+from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 
 def stream_invoices(
@@ -25,7 +25,7 @@ def stream_invoices(
     """Issue one invoice for each successful payment as it arrives, and return the stored invoices."""
     shop = Shop.for_update(spark, source, output)
     paid = arrivals(shop, "payments", pace).where("status = 'success'").select("id", "order_id", "status")
-    follow("invoices", paid, shop, lambda batch: [issue_invoices(shop, batch)], pace)
+    follow(shop, pace, Feed("invoices", paid, lambda batch: [issue_invoices(shop, batch)]))
     return shop["invoices"]
 
 
@@ -34,29 +34,29 @@ def stream_stock_movements(
 ) -> DataFrame:
     """Log stock movements as order lines, returns and cancellations arrive, and return the ledger."""
     shop = Shop.for_update(spark, source, output)
-    lines = arrivals(shop, "order_items", pace)
-    cancellations = arrivals(shop, "request_log", pace).where(BECAME_CANCELLED)
-    events = stack(
-        [
-            lines.selectExpr("'line' as kind", "id", "order_id", "product_id", "quantity"),
-            arrivals(shop, "returns", pace).selectExpr("'return' as kind", "id", "order_item_id"),
-            cancellations.selectExpr("'cancellation' as kind", "seq", "order_id"),
-        ]
+
+    def log(rule: StockRule, lines: DataFrame) -> list[Change]:
+        return [Append("stock_movements", rule.movements(lines, shop["inventory"]))]
+
+    def log_sales(lines: DataFrame) -> list[Change]:
+        return log(ITEM_INSERTED, sold_lines(lines))
+
+    def log_returns(returns: DataFrame) -> list[Change]:
+        return log(RETURN_INSERTED, returned_lines(returns, shop["order_items"]))
+
+    def log_cancellations(changes: DataFrame) -> list[Change]:
+        # Only the request log repeats rows, so only its events are checked against the ledger.
+        new = not_logged(changes.distinct(), "seq", STATUS_CANCELLED, shop["stock_movements"])
+        return log(STATUS_CANCELLED, cancelled_lines(new, shop["order_items"]))
+
+    cancellations = arrivals(shop, "request_log", pace).where(BECAME_CANCELLED).select("seq", "order_id")
+    follow(
+        shop,
+        pace,
+        Feed("sales", arrivals(shop, "order_items", pace).drop("seller_id", "unit_price"), log_sales),
+        Feed("returns", arrivals(shop, "returns", pace).select("id", "order_item_id"), log_returns),
+        Feed("cancellations", cancellations, log_cancellations),
     )
-    follow("stock_movements", events, shop, lambda batch: _log_movements(shop, batch), pace)
     return shop["stock_movements"].select(
         "movement_type", "source_id", "order_item_id", "warehouse_id", "product_id", "quantity", "note"
     )
-
-
-def _log_movements(shop: Shop, events: DataFrame) -> list[Change]:
-    items, inventory = shop["order_items"], shop["inventory"]
-    # Only the request log repeats rows, so only cancellations are checked against the ledger.
-    cancellations = events.where("kind = 'cancellation'").select("seq", "order_id").distinct()
-    new_cancellations = not_logged(cancellations, "seq", STATUS_CANCELLED, shop["stock_movements"])
-    moved = {
-        ITEM_INSERTED: sold_lines(events.where("kind = 'line'")),
-        RETURN_INSERTED: returned_lines(events.where("kind = 'return'"), items),
-        STATUS_CANCELLED: cancelled_lines(new_cancellations, items),
-    }
-    return [Append("stock_movements", rule.movements(lines, inventory)) for rule, lines in moved.items()]

@@ -1,7 +1,10 @@
 """Reading exported tables as streams, and committing each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -38,32 +41,39 @@ def arrivals(shop: Shop, table: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def follow(
-    name: str, stream: DataFrame, shop: Shop, changes_for: Callable[[DataFrame], Sequence[Change]], pace: Pace
-) -> None:
-    """Commit the changes for each micro-batch of a stream, resuming where the stream ``name`` stopped.
+@dataclass(frozen=True)
+class Feed:
+    """A stream and the changes that each of its micro-batches makes. ``name`` identifies it across restarts."""
+
+    name: str
+    stream: DataFrame
+    changes_for: Callable[[DataFrame], Sequence[Change]]
+    is_aggregate: bool = False
+
+
+def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
+    """Commit the changes for each micro-batch of the feeds, resuming where each stopped.
 
     The batch number is stored in the same commit as its changes, so a batch that Spark repeats after a
     failure is recognised and skipped. Aggregates hand over only the rows that changed.
     """
+    one_writer = Lock()
 
-    def commit(batch: DataFrame, number: int) -> None:
-        with scratch_scope(shop.spark):
-            # The batch is run in full exactly once, even on a repeat: Spark saves its state as it runs.
-            rows = materialize(batch)
-            if number > shop.store.marks.get(name, -1):
+    def commit(feed: Feed, batch: DataFrame, number: int) -> None:
+        with one_writer, scratch_scope(shop.spark):
+            # An aggregate saves its state as it runs, so it must run in full exactly once, even on a repeat.
+            rows = materialize(batch, shop.spark) if feed.is_aggregate else batch
+            if number > shop.store.marks.get(feed.name, -1):
                 shop.store.compact()
-                shop.commit(changes_for(rows), {name: number})
+                shop.commit(feed.changes_for(rows), {feed.name: number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{shop.store.root}/_streams/{name}")
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for feed in feeds:
+            writer = feed.stream.writeStream.outputMode("update").foreachBatch(partial(commit, feed))
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{shop.store.root}/_streams/{feed.name}"))
+            running.callback(queries[-1].stop)
+        # Waiting in turns lets the failure of any feed end the job.
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]

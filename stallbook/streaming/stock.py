@@ -17,7 +17,7 @@ from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Change, Upsert
-from stallbook.streaming.runner import CATCH_UP, Pace, arrivals, follow
+from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 
 def stream_low_stock_alerts(
@@ -26,7 +26,7 @@ def stream_low_stock_alerts(
     """Raise an alert whenever an arriving stock count takes a row below its threshold; return all so far."""
     shop = Shop.for_update(spark, source, output)
     counts = rows_of(arrivals(shop, "request_log", pace), "stock_count")
-    follow("last_counts", counts, shop, lambda batch: _raise_alerts(shop, batch), pace)
+    follow(shop, pace, Feed("last_counts", counts, lambda batch: _raise_alerts(shop, batch)))
     return stored_alerts(shop, "stock_count", "int")
 
 
@@ -39,7 +39,7 @@ def stream_update_inventory(
     """
     shop = Shop.for_update(spark, source, output)
     requests = rows_of(arrivals(shop, "request_log", pace), ACTION)
-    follow("live_balances", requests, shop, lambda batch: _move_stock(shop, batch), pace)
+    follow(shop, pace, Feed("live_balances", requests, lambda batch: _move_stock(shop, batch)))
     return shop["live_balances"].drop("last_seq")
 
 

@@ -1,6 +1,7 @@
 """One Spark session and a few exports, shared by all tests."""
 
 import os
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from stallbook import build_session
 from stallbook.session import BLOCK_ROWS
+from stallbook.sources.store import Draft
 from tests.support.exports import write_export
 from tests.support.frames import settings
 from tests.support.messy import messy_tables
@@ -69,3 +71,28 @@ def tiny_blocks(spark):
     """Treat groups of a few rows as hot, and keep their range partitions apart."""
     with settings(spark, {BLOCK_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Run a block in which the job dies at its n-th commit, with the data written but not yet visible.
+
+    With ``after``, it dies just after that commit instead.
+    """
+
+    @contextmanager
+    def stopping(nth: int, after: bool = False):
+        commits, publish = count(1), Draft.publish
+
+        def publish_or_stop(draft, marks=None):
+            number = next(commits)
+            if number < nth or (after and number == nth):
+                publish(draft, marks)
+            if number >= nth:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Draft, "publish", publish_or_stop)
+            yield
+
+    return stopping

@@ -1,5 +1,7 @@
 """Every job that has a SQL equivalent returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallbook.plans.registry import JOBS
@@ -13,6 +15,7 @@ SPLITTING = [
     "cancel_orders",
     "cluster_tables",
     "customer_order_gaps",
+    "customer_order_history_view",
     "customer_order_sequence",
     "customer_order_span",
     "customer_orders",
@@ -29,11 +32,22 @@ SPLITTING = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(spark, request):
+    """Each selected job's comparison on one export. The jobs are small, so several run at a time."""
+    folder = request.getfixturevalue(request.param)
+    selected = (item for item in request.session.items if item.originalname == "test_job_matches_its_sql")
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in {item.callspec.params["name"] for item in selected}}
+
+
 @pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
-def test_job_matches_its_sql(spark, request, data, name):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING)
