@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import attach
+from stallbook.operators.sizing import is_small
 from stallbook.session import block_rows, shuffle_partitions
 
 SLOTS_PER_TASK = 16
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the rows of hot groups, or None if there are none.
+    """A condition that is true for the rows of hot groups, or None if there are none. No keys make one group.
 
     A group is hot if it is larger than a block and than half of a task's fair share, so at most two
     per shuffle partition can be. Rows are counted per hash slot, which needs next to no shuffle, and
     per key only inside the overfull slots.
     """
+    if is_small(rows):
+        return None
+    if not keys:
+        return F.lit(True) if rows.count() > block_rows(rows.sparkSession) else None
     tasks = shuffle_partitions(rows.sparkSession)
     slot = F.expr(f"pmod(xxhash64({', '.join(keys)}), {tasks * SLOTS_PER_TASK})")
     slot_sizes = dict(rows.groupBy(slot).count().collect())

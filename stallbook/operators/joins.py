@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.sizing import is_small
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a one-row-per-key aggregate onto rows, matching null keys as ``groupBy`` does.
@@ -35,6 +37,8 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if is_small(table):
+        return table
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 

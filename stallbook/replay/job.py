@@ -14,14 +14,8 @@ from stallbook.maintenance.invoices import invoices_of
 from stallbook.operators.batches import key_ranges
 from stallbook.operators.joins import stack, unseen
 from stallbook.replay.orders import STATUS_CHANGE, changed_orders, status_cancellations
-from stallbook.replay.payments import (
-    decided_deliveries,
-    decided_refunds,
-    paid_returns,
-    payment_fates,
-    refunded_payments,
-)
-from stallbook.replay.settlement import Settlement, settle, with_placed
+from stallbook.replay.payments import refunded_payments
+from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
 from stallbook.replay.stock import STOCK_COUNT, changed_stock, raised_alerts, request_balances
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, STOCK_KEY
@@ -56,35 +50,31 @@ def replay_request_log(
 
 def plan_replay(shop: Shop, log: DataFrame) -> list[Change]:
     """Decide distinct requests of any actions, and return the changes that would apply them."""
-    settled = settle(shop, log)
+    sales, after_sales = settle(shop, log)
     return [
-        *_placement_changes(shop, settled),
-        *_order_changes(shop, settled),
-        *_stock_changes(shop, log, settled.steps),
-        *_read_only_outcomes(shop, log, settled.closings),
+        *_placement_changes(shop, sales),
+        *_order_changes(shop, sales.placed, after_sales),
+        *_stock_changes(shop, log, sales.steps),
+        *_read_only_outcomes(shop, log, sales.closings),
     ]
 
 
-def _placement_changes(shop: Shop, settled: Settlement) -> list[Change]:
-    new = placement.new_rows(settled.placed)
+def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
+    new = placement.new_rows(sales.placed)
     paid = new["orders"].selectExpr("id as order_id", "payment_id", "total_amount")
     deducted = stock_rules.ITEM_INSERTED.movements(stock_rules.sold_lines(new["order_items"]), shop["inventory"])
     return [
-        record(placement.ACTION, stack([settled.placed, settled.refused_orders])),
+        record(placement.ACTION, stack([sales.placed, sales.refused])),
         *(Append(table, rows) for table, rows in new.items()),
-        placement.count_coupon_uses(shop["coupons"], settled.placed),
+        placement.count_coupon_uses(shop["coupons"], sales.placed),
         Append("stock_movements", deducted),
         Append("invoices", invoices_of(paid)),
     ]
 
 
-def _order_changes(shop: Shop, settled: Settlement) -> list[Change]:
-    history, inventory = settled.history, shop["inventory"]
-    orders, items, payments = with_placed(shop, settled.placed)
-    fates = payment_fates(history, payments)
-    refunded = decided_refunds(history, fates)
-    delivered = decided_deliveries(history, fates)
-    returned = returns.with_warehouse(returns.number_returns(shop, paid_returns(history, fates)), inventory)
+def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> list[Change]:
+    history, returned, inventory = after_sales.history, after_sales.returned, shop["inventory"]
+    orders, items, payments = with_placed(shop, placed)
     cancelled = history.where(f"action = '{cancellation.ACTION}'")
     moved = {
         stock_rules.CANCEL_ORDER: stock_rules.cancelled_lines(cancelled.where("accepted"), items),
@@ -95,15 +85,15 @@ def _order_changes(shop: Shop, settled: Settlement) -> list[Change]:
     return [
         record(cancellation.ACTION, cancelled),
         record(STATUS_CHANGE, history.where(f"action = '{STATUS_CHANGE}'")),
-        record(refunds.ACTION, refunded),
-        record(delivery.ACTION, delivered),
+        record(refunds.ACTION, after_sales.refunds),
+        record(delivery.ACTION, after_sales.deliveries),
         record(returns.ACTION, returns.outcomes(history.where(f"action = '{returns.ACTION}'"), returned)),
         Upsert("orders", changed_orders(orders, history)),
-        mark_refunded(refunded_payments(payments, history, fates)),
+        mark_refunded(refunded_payments(payments, history, after_sales.fates)),
         Append("returns", returns.return_rows(returned)),
         Append("refunds", refunds.refund_rows(returned)),
-        Append("refunds", refunds.refund_rows(refunded.where("accepted"))),
-        Append("invoices", delivery.invoices(delivered)),
+        Append("refunds", refunds.refund_rows(after_sales.refunds.where("accepted"))),
+        Append("invoices", delivery.invoices(after_sales.deliveries)),
         *(Append("stock_movements", rule.movements(lines, inventory)) for rule, lines in moved.items()),
     ]
 

@@ -1,6 +1,7 @@
 """Deciding a whole stretch of the mixed log, before anything is written."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from stallbook.lifecycle import cancellation, placement, returns
 from stallbook.maintenance.stock_rules import cancelled_lines, restored_per_product
 from stallbook.operators.joins import same_rows, stack
 from stallbook.replay.orders import order_history, status_cancellations
+from stallbook.replay.payments import decided_deliveries, decided_refunds, paid_returns, payment_fates
 from stallbook.replay.stock import request_balances, stock_history
+from stallbook.session import run_together
 from stallbook.sources.requests import rows_of
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop
@@ -18,17 +21,27 @@ ORDER_TABLES = ("orders", "order_items", "payments")
 
 
 @dataclass(frozen=True)
-class Settlement:
-    """How a stretch of the log turns out."""
+class Sales:
+    """How the competition for stock and coupons turns out."""
 
-    history: DataFrame
     steps: DataFrame
     closings: DataFrame
     placed: DataFrame
-    refused_orders: DataFrame
+    refused: DataFrame
+
+
+@dataclass(frozen=True)
+class AfterSales:
+    """How the requests that concern existing orders turn out."""
+
+    history: DataFrame
+    fates: DataFrame
+    refunds: DataFrame
+    deliveries: DataFrame
+    returned: DataFrame
 
 
-def settle(shop: Shop, log: DataFrame) -> Settlement:
+def settle(shop: Shop, log: DataFrame) -> tuple[Sales, AfterSales]:
     """Decide distinct requests of all actions as if they ran one at a time.
 
     Order histories decide what is restocked, and stock decides which orders are placed. That closes a
@@ -37,12 +50,17 @@ def settle(shop: Shop, log: DataFrame) -> Settlement:
     the log than the last.
     """
     priced = materialize(placement.price_orders(shop, rows_of(log, placement.ACTION)))
-    named = None
+    assumed = None
     while True:
-        settlement = _attempt(shop, log, priced, named)
-        assumed, named = named, materialize(_named_orders(settlement))
+        orders, items, payments = with_placed(shop, assumed)
+        history = order_history(log, orders, items, payments)
+        sales, after_sales = run_together(
+            shop.spark, [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
+        )
+        named = _named_orders(sales.placed, history)
         if named.isEmpty() if assumed is None else same_rows(assumed, named):
-            return settlement
+            return sales, after_sales
+        assumed = materialize(named)
 
 
 def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
@@ -55,12 +73,22 @@ def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
     return [stack([rows, new[table]]) for table, rows in tables.items()]
 
 
-def _attempt(shop: Shop, log: DataFrame, priced: DataFrame, named: DataFrame | None) -> Settlement:
-    orders, items, payments = with_placed(shop, named)
-    history = order_history(log, orders, items, payments)
+def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
     closings, steps = stock_history(log, priced, _restocks(history, items), shop["inventory"])
     placed, refused = placement.decide_orders(shop, priced, request_balances(steps, placement.ACTION), closings)
-    return Settlement(history, steps, closings, placed, refused)
+    return Sales(steps, closings, placed, refused)
+
+
+def _after_sales(shop: Shop, history: DataFrame, payments: DataFrame) -> AfterSales:
+    fates = payment_fates(history, payments)
+    numbered = returns.number_returns(shop, materialize(paid_returns(history, fates)))
+    return AfterSales(
+        history,
+        fates,
+        refunds=materialize(decided_refunds(history, fates)),
+        deliveries=materialize(decided_deliveries(history, fates)),
+        returned=returns.with_warehouse(numbered, shop["inventory"]),
+    )
 
 
 def _restocks(history: DataFrame, items: DataFrame) -> DataFrame:
@@ -76,9 +104,6 @@ def _restocks(history: DataFrame, items: DataFrame) -> DataFrame:
     return stack([cancelled, returned])
 
 
-def _named_orders(settlement: Settlement) -> DataFrame:
-    matches = (
-        settlement.placed.join(settlement.history.select(key).distinct(), key, "left_semi")
-        for key in ("order_id", "payment_id")
-    )
+def _named_orders(placed: DataFrame, history: DataFrame) -> DataFrame:
+    matches = (placed.join(history.select(key).distinct(), key, "left_semi") for key in ("order_id", "payment_id"))
     return stack(matches).distinct()
