@@ -1,8 +1,10 @@
 """One Spark session and a few exports, shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from math import inf
 from pathlib import Path
 
 import pytest
@@ -22,6 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests are many short queries, which never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -73,26 +77,42 @@ def tiny_blocks(spark):
         yield
 
 
+@pytest.fixture
+def for_each(subtests):
+    """Run ``check(case)`` for several cases at a time, reporting each as a subtest."""
+
+    def run(cases, check):
+        with ThreadPoolExecutor(6) as pool:
+            running = {case: pool.submit(check, case) for case in cases}
+        for case, outcome in running.items():
+            with subtests.test(str(case)):
+                outcome.result()
+
+    return run
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Run a block in which the job dies at its n-th commit, with the data written but not yet visible.
+    """Run a block in which a job dies at its n-th commit to a folder, with the data written but not visible.
 
     With ``after``, it dies just after that commit instead.
     """
+    publish, stops = Draft.publish, {}
+
+    def publish_or_stop(draft, marks=None):
+        commits, nth, after = stops.get(draft.root, (count(1), inf, False))
+        number = next(commits)
+        if number < nth or (after and number == nth):
+            publish(draft, marks)
+        if number >= nth:
+            raise RuntimeError("stopped by the test")
 
     @contextmanager
-    def stopping(nth: int, after: bool = False):
-        commits, publish = count(1), Draft.publish
-
-        def publish_or_stop(draft, marks=None):
-            number = next(commits)
-            if number < nth or (after and number == nth):
-                publish(draft, marks)
-            if number >= nth:
-                raise RuntimeError("stopped by the test")
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Draft, "publish", publish_or_stop)
+    def stopping(folder: str, nth: int, after: bool = False):
+        stops[folder] = (count(1), nth, after)
+        with pytest.raises(Exception, match="stopped by the test"):
             yield
+        del stops[folder]
 
+    monkeypatch.setattr(Draft, "publish", publish_or_stop)
     return stopping

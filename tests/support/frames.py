@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import duckdb
 
 from stallbook import Store
+from stallbook.session import run_together
 from stallbook.sources.schemas import EXPORT, EXPORT_NAMES
 
 
@@ -36,7 +37,8 @@ def assert_matches_sql(frame, sql: str, folder: str) -> None:
 def stored(spark, folder: str) -> dict[str, Counter]:
     """The content of every table in a store, in a form that can be compared."""
     store = Store(spark, folder)
-    return {table: Counter(map(repr, store.read(table).collect())) for table in store.tables}
+    contents = run_together(spark, [store.read(table).collect for table in store.tables])
+    return {table: Counter(map(repr, content)) for table, content in zip(store.tables, contents)}
 
 
 def executed_plan(frame) -> str:

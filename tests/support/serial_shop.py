@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
+from stallbook.session import run_together
 from tests.support.frames import assert_same_rows
 
 # The columns of each table that are compared with what the jobs stored.
@@ -74,9 +75,9 @@ class SerialShop:
 
     def assert_equals(self, shop) -> None:
         """Compare every table with that of a shop that the Spark jobs have changed."""
-        for table, columns in COMPARED.items():
-            expected = (vars(row).values() for row in self.rows[table])
-            assert_same_rows(shop[table].select(*columns.split()).collect(), expected, table)
+        reads = [shop[table].select(*columns.split()).collect for table, columns in COMPARED.items()]
+        for table, found in zip(COMPARED, run_together(shop.spark, reads)):
+            assert_same_rows(found, (vars(row).values() for row in self.rows[table]), table)
 
     def insert(self, table: str, *values) -> SimpleNamespace:
         row = SimpleNamespace(**dict(zip(COMPARED[table].split(), values, strict=True)))

@@ -174,7 +174,7 @@ def test_a_replay_resumes_after_a_stop_and_moves_stock_twice(spark, export, outp
         inventory=[{"product_id": 1, "warehouse_id": 1, "quantity_available": 10, "reorder_threshold": 9}],
         request_log=log(order_request(1, 2), {"action": "cancel_order", "order_id": 1}),
     )
-    with stop_at_commit(1, after=True):
+    with stop_at_commit(output, 1, after=True):
         replay_request_log(spark, folder, output, batch_rows=1)
     halfway = Shop.open(spark, folder, output)
     assert rows(halfway["inventory"], "quantity_available") == [(6,)]

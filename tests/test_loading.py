@@ -38,7 +38,7 @@ def test_append_adds_only_new_keys_and_replace_starts_over(spark, export, output
 
 
 def test_an_order_load_resumes_with_another_batch_size(spark, messy, output, stop_at_commit):
-    with stop_at_commit(3):
+    with stop_at_commit(output, 3):
         load_orders(spark, messy, output, batches=5)
     assert Store(spark, output).version == 2
     assert_matches_sql(load_orders(spark, messy, output, batches=2), sql_equivalents()["load_orders"], messy)

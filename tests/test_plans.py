@@ -15,7 +15,7 @@ SQL = sql_equivalents()
 
 @pytest.mark.parametrize("suite", [run_relational_reports, run_window_reports])
 def test_a_stopped_suite_completes_only_its_missing_reports(spark, messy, output, stop_at_commit, suite):
-    with stop_at_commit(16):
+    with stop_at_commit(output, 16):
         suite(spark, messy, output)
     assert len(Store(spark, output).tables) == 15
     counts = rows(suite(spark, messy, output))

@@ -1,7 +1,5 @@
 """A job that is stopped and run again, twice, ends with the result of one clean run."""
 
-import pytest
-
 from stallbook.plans.registry import JOBS
 from stallbook.sql_equivalents import sql_equivalents
 from tests.support.frames import assert_matches_sql, stored
@@ -27,11 +25,14 @@ STOPS = {
 }
 
 
-@pytest.mark.parametrize("name", STOPS)
-def test_rerun_after_a_stop(spark, messy, output, stop_at_commit, name):
-    with stop_at_commit(STOPS[name]):
+def test_rerun_after_a_stop(spark, messy, tmp_path, stop_at_commit, for_each):
+    def check(name):
+        output = str(tmp_path / name)
+        with stop_at_commit(output, STOPS[name]):
+            JOBS[name](spark, messy, output)
         JOBS[name](spark, messy, output)
-    JOBS[name](spark, messy, output)
-    completed = stored(spark, output)
-    assert_matches_sql(JOBS[name](spark, messy, output), sql_equivalents()[name], messy)
-    assert stored(spark, output) == completed
+        completed = stored(spark, output)
+        assert_matches_sql(JOBS[name](spark, messy, output), sql_equivalents()[name], messy)
+        assert stored(spark, output) == completed
+
+    for_each(STOPS, check)

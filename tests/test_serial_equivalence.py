@@ -24,12 +24,17 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("action", JOBS)
-def test_a_log_handled_in_two_overlapping_runs(spark, messy, output, action):
+def test_a_log_handled_in_two_overlapping_runs(spark, messy, tmp_path, for_each):
     shop = Shop.open(spark, messy)
-    JOBS[action](spark, shop.with_tables(request_log=shop["request_log"].where("seq < 300000")), output)
-    JOBS[action](spark, messy, output)
-    SerialShop(read_export(messy)).run(action).assert_equals(Shop.open(spark, messy, output))
+    early = shop.with_tables(request_log=shop["request_log"].where("seq < 300000"))
+
+    def check(action):
+        output = str(tmp_path / action)
+        JOBS[action](spark, early, output)
+        JOBS[action](spark, messy, output)
+        SerialShop(read_export(messy)).run(action).assert_equals(Shop.open(spark, messy, output))
+
+    for_each(JOBS, check)
 
 
 def test_jobs_sharing_a_store_see_each_others_effects(spark, export, output):
@@ -59,22 +64,20 @@ def test_movements_commit_their_alerts(spark, messy, output):
     expected.assert_equals(Shop.open(spark, messy, output))
 
 
-def assert_replayed(spark, folder, output):
-    expected = SerialShop(read_export(folder), follow_on=True, alerts=True).run()
-    expected.assert_equals(Shop.open(spark, folder, output))
-
-
-def test_replaying_the_sample_log(spark, sample, output):
-    replay_request_log(spark, sample, output)
-    assert_replayed(spark, sample, output)
+def assert_replays_serially(spark, folder):
+    shop = Shop.for_update(spark, folder, None)
+    replay_request_log(spark, shop)
+    SerialShop(read_export(folder), follow_on=True, alerts=True).run().assert_equals(shop)
 
 
-def test_replaying_requests_for_orders_that_the_log_places(spark, export, output):
-    folder = export(**messy_tables(seed=4, new_orders_named=True))
-    replay_request_log(spark, folder, output)
-    assert_replayed(spark, folder, output)
+def test_replaying_a_mixed_log(spark, sample, empty, export, for_each):
+    exports = {
+        "sample": sample,
+        "empty": empty,
+        "requests for orders that the log places": export(**messy_tables(seed=4, new_orders_named=True)),
+    }
+    for_each(exports, lambda name: assert_replays_serially(spark, exports[name]))
 
 
-def test_replaying_with_hot_orders_stock_and_coupons(spark, messy, output, tiny_blocks):
-    replay_request_log(spark, messy, output)
-    assert_replayed(spark, messy, output)
+def test_replaying_with_hot_orders_stock_and_coupons(spark, messy, tiny_blocks):
+    assert_replays_serially(spark, messy)

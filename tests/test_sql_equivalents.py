@@ -50,6 +50,5 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_hot_groups_changes_nothing(spark, messy, tiny_blocks, name):
-    assert_matches_sql(JOBS[name](spark, messy), SQL[name], messy)
+def test_splitting_hot_groups_changes_nothing(spark, messy, tiny_blocks, for_each):
+    for_each(SPLITTING, lambda name: assert_matches_sql(JOBS[name](spark, messy), SQL[name], messy))

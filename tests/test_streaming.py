@@ -1,10 +1,9 @@
 """Streams reach the batch result over several micro-batches, a crash and files that arrive later."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from time import sleep
 
-import pytest
-
 from stallbook import Store
 from stallbook.plans.registry import JOBS
 from stallbook.sources.schemas import EXPORT
@@ -36,30 +35,34 @@ def three_parts(table: str, records: list[dict]) -> list[list[dict]]:
     return [ordered[:third], ordered[third // 2 : 2 * third], ordered[2 * third :] + ordered[::4]]
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_stream_is_exactly_once(spark, messy, tmp_path, output, stop_at_commit, name):
-    tables, feed = read_export(messy), tmp_path / "feed"
+def test_streams_are_exactly_once(spark, messy, tmp_path, stop_at_commit, for_each):
+    tables = read_export(messy)
 
-    def deliver(part: int) -> None:
+    def deliver(feed: Path, name: str, part: int) -> None:
         for table in STREAMED[name]:
             write_table(table_path(feed, table) / f"{part}.parquet", table, three_parts(table, tables[table])[part])
+        # Files are picked up in the order of their modification times.
+        sleep(0.05)
+
+    def check(name: str) -> None:
+        feed, output = tmp_path / name / "feed", str(tmp_path / name / "output")
+        for table in EXPORT.keys() - STREAMED[name]:
+            write_table(table_path(feed, table), table, tables[table])
+        deliver(feed, name, 0)
+        # The batch is stored but Spark does not hear of it, so the restart repeats it.
+        with stop_at_commit(output, 1, after=True):
+            JOBS[name](spark, feed, output)
+        deliver(feed, name, 1)
+        deliver(feed, name, 2)
+        result = JOBS[name](spark, feed, output, pace=Pace(files_per_batch=1))
+        assert max(Store(spark, output).marks.values()) == 2
+        assert_matches_sql(result, sql_equivalents()[name], messy)
 
-    for table in EXPORT.keys() - STREAMED[name]:
-        write_table(table_path(feed, table), table, tables[table])
-    deliver(0)
-    # The batch is stored but Spark does not hear of it, so the restart repeats it.
-    with stop_at_commit(1, after=True):
-        JOBS[name](spark, feed, output)
-    deliver(1)
-    sleep(0.05)
-    deliver(2)
-    result = JOBS[name](spark, feed, output, pace=Pace(files_per_batch=1))
-    assert max(Store(spark, output).marks.values()) == 2
-    assert_matches_sql(result, sql_equivalents()[name], messy)
+    for_each(STREAMED, check)
 
 
 def test_a_batch_lost_before_its_commit_is_redone_and_logged_once(spark, messy, output, stop_at_commit):
-    with stop_at_commit(1):
+    with stop_at_commit(output, 1):
         stream_update_inventory(spark, messy, output)
     stream_update_inventory(spark, messy, output)
     logged = Store(spark, output).read("stock_movements").select(*COMPARED["stock_movements"].split())
