@@ -75,6 +75,10 @@ def _add_option(command: argparse.ArgumentParser, option: Parameter) -> None:
         command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
         command.add_argument("--interval", help="keep running, looking for files this often, e.g. '1 minute'")
         return
+    flag = f"--{option.name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+        return
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     is_list = get_origin(kind) is Sequence
@@ -82,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, option: Parameter) -> None:
         (kind,) = get_args(kind)
     required = option.default is Parameter.empty
     command.add_argument(
-        f"--{option.name.replace('_', '-')}",
+        flag,
         type=datetime.fromisoformat if kind is datetime else kind,
         nargs="+" if is_list else None,
         required=required,

@@ -15,6 +15,7 @@ from stallbook.lifecycle.outcomes import (
 )
 from stallbook.maintenance.stock_rules import CANCEL_ORDER, adjust_stock, cancelled_lines, restored_per_product
 from stallbook.operators.joins import look_up, stack
+from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Upsert
@@ -35,11 +36,14 @@ REFUSALS = {
 _EFFECTS = ("movements_logged", "payments_refunded", "units_restored")
 
 
-def cancel_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def cancel_orders(
+    spark: SparkSession, source: Source, output: str | None = None, *, restock_once: bool = False
+) -> DataFrame:
     """Cancel the requested orders, and return every request's outcome with the size of its effects.
 
     An accepted request restores stock at every warehouse, logs one movement per line and marks all of
-    the order's payments refunded, whatever their status.
+    the order's payments refunded, whatever their status. With ``restock_once``, each line goes back to its
+    product's first warehouse only, so that balances follow the ledger.
     """
     shop = Shop.for_update(spark, source, output)
     orders, inventory = shop["orders"], shop["inventory"]
@@ -49,15 +53,20 @@ def cancel_orders(spark: SparkSession, source: Source, output: str | None = None
 
     accepted = decided.where("accepted").select("seq", "order_id")
     lines = materialize(cancelled_lines(accepted, shop["order_items"]))
-    restored = restored_per_product(lines, "source_id").withColumnRenamed("units", "change")
+    movements = CANCEL_ORDER.movements(lines, inventory)
+    if restock_once:
+        restored = movements.selectExpr("source_id", *STOCK_KEY, "quantity as change")
+    else:
+        restored = restored_per_product(lines, "source_id").withColumnRenamed("units", "change")
+    gains = restored.join(inventory, STOCK_KEY if restock_once else "product_id")
     payments = shop["payments"].join(accepted, "order_id")
     cancelled = orders.join(accepted.selectExpr("order_id as id"), "id")
     shop.commit(
         [
-            record(ACTION, _with_effects(decided, lines, payments, restored.join(inventory, "product_id"))),
+            record(ACTION, _with_effects(decided, lines, payments, gains)),
             Upsert("orders", cancelled.withColumn("status", F.lit("cancelled"))),
             adjust_stock(inventory, restored),
-            Append("stock_movements", CANCEL_ORDER.movements(lines, inventory)),
+            Append("stock_movements", movements),
             mark_refunded(payments),
         ]
     )

@@ -75,18 +75,20 @@ def settle_coupons(guess: DataFrame, attempt: Callable[[DataFrame], DataFrame])
     A request depends only on earlier ones, so each attempt is right further into the log than the last,
     and the only closings that reproduce themselves are those of one-at-a-time handling.
     """
-    closings = _closings(guess)
+    demand = guess.where("viable and coupon_id is not null").groupBy("coupon_id", "uses_left").count()
+    scarce = materialize(demand.where("count >= uses_left").select("coupon_id"))
+    closings = _closings(guess, scarce)
     while True:
         walked = materialize(attempt(closings))
-        revised = _closings(walked)
+        revised = _closings(walked, scarce)
         if same_rows(closings, revised):
             return closings, walked
         closings = revised
 
 
-def _closings(orders: DataFrame) -> DataFrame:
-    # The orders that would use up a coupon if it were still open.
-    claims = orders.where("viable and coupon_id is not null and balance_before >= quantity")
+def _closings(orders: DataFrame, scarce: DataFrame) -> DataFrame:
+    # The orders that would use up a scarce coupon if it were still open.
+    claims = orders.where("viable and balance_before >= quantity").join(scarce, "coupon_id", "left_semi")
     uses = OrderedGroups.of(claims.select("coupon_id", "seq", "uses_left"), ["coupon_id"], ["seq"])
     last_uses = uses.with_row_number("use").rows.where("use = uses_left")
     return materialize(last_uses.selectExpr("coupon_id", "seq as closes_at"))

@@ -49,12 +49,12 @@ def update_inventory_with_alerts(spark: SparkSession, source: Source, output: st
 
 
 def decide_movements(requests: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Walk and judge requests that carry the ``quantity_available`` of their stock row."""
+    """Decide requests that carry the ``quantity_available`` of their stock row."""
     queues = OrderedGroups.of(requests, STOCK_KEY, ["seq"], sized_by)
-    return judge_movements(with_balance(queues, opening="quantity_available", floor=FLOOR, delta=DELTA))
+    return with_movement_verdict(with_balance(queues, opening="quantity_available", floor=FLOOR, delta=DELTA))
 
 
-def judge_movements(walked: DataFrame) -> DataFrame:
+def with_movement_verdict(walked: DataFrame) -> DataFrame:
     """Add a verdict, ``change`` and ``balance_after`` to requests that know their ``balance_before``."""
     return (
         with_verdict(walked, REFUSALS)

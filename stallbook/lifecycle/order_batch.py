@@ -60,10 +60,11 @@ def rehearse_order_batch(spark: SparkSession, source: Source, output: str | None
 
 def _with_stored_tables(spark: SparkSession, source: Source, output: str | None) -> Shop:
     shop = Shop.for_update(spark, source, output)
-    start = shop.with_tables(coupon_usage=coupon_usage(shop["orders"]))
-    missing = [table for table in TABLES if not shop.has_changed(table)]
+    missing = {table: shop[table] for table in TABLES if not shop.has_changed(table)}
+    if "coupon_usage" in missing:
+        missing["coupon_usage"] = coupon_usage(shop.exported("orders"))
     if missing:
-        shop.commit([Replace(table, conform(start[table], stored_columns(table))) for table in missing])
+        shop.commit([Replace(table, conform(rows, stored_columns(table))) for table, rows in missing.items()])
     return shop
 
 

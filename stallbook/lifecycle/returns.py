@@ -16,6 +16,7 @@ from stallbook.lifecycle.refunds import pay_back, payment_facts
 from stallbook.maintenance.stock_rules import PROCESS_RETURN, adjust_stock, first_warehouses
 from stallbook.operators.joins import attach, look_up, stack
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append
@@ -34,11 +35,19 @@ REFUSALS = {
 _DETAILS = ("return_id", "refund_amount", "payment_id", "quantity", "warehouse_id")
 
 
-def process_returns(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def process_returns(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    restock_once: bool = False,
+    refund_line: bool = False,
+) -> DataFrame:
     """Process the requested returns, each succeeding or failing whole, and return every outcome.
 
     An accepted request records the return, puts the line back in stock at every warehouse and refunds
     the whole order total against the order's lowest payment that is still successful, if one is left.
+    ``restock_once`` restocks the first warehouse only, and ``refund_line`` refunds the line's value only.
     """
     shop = Shop.for_update(spark, source, output)
     inventory = shop["inventory"]
@@ -47,12 +56,15 @@ def process_returns(spark: SparkSession, source: Source, output: str | None = No
     decided = materialize(with_verdict(requests, REFUSALS))
     accepted = decided.where("accepted")
     refunded = _with_payments(number_returns(shop, accepted), shop["payments"], accepted)
+    if refund_line:
+        refunded = refunded.withColumn("refund_amount", F.expr("unit_price * quantity"))
     returned = with_warehouse(refunded, inventory)
+    restocked = STOCK_KEY if restock_once else ["product_id"]
     shop.commit(
         [
             record(ACTION, outcomes(decided, returned)),
             Append("returns", return_rows(returned)),
-            adjust_stock(inventory, returned.selectExpr("product_id", "quantity as change")),
+            adjust_stock(inventory, returned.selectExpr(*restocked, "quantity as change")),
             Append("stock_movements", PROCESS_RETURN.movements(event_lines(returned), inventory)),
             *pay_back(shop["payments"], returned),
         ]
@@ -62,7 +74,7 @@ def process_returns(spark: SparkSession, source: Source, output: str | None = No
 
 def line_facts(items: DataFrame) -> DataFrame:
     """The columns of order lines that returns need."""
-    return items.selectExpr("id as order_item_id", "order_id as line_order_id", "product_id", "quantity")
+    return items.selectExpr("id as order_item_id", "order_id as line_order_id", "product_id", "quantity", "unit_price")
 
 
 def number_returns(shop: Shop, accepted: DataFrame) -> DataFrame:

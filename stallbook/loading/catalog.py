@@ -8,7 +8,7 @@ from stallbook.loading.marketplace import append_new
 from stallbook.maintenance.ratings import with_default_rating
 from stallbook.sources.schemas import LEDGERS, STOCK_KEY, conform
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Store
+from stallbook.sources.store import Replace, Store
 
 OPENING = "opening_stock"
 OPENING_NOTE = "Initial stock"
@@ -17,10 +17,12 @@ OPENING_NOTE = "Initial stock"
 def load_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each product with its slug and default rating, and open the stock ledger from the inventory.
 
-    Products and stock rows that an earlier run stored are left as they are. Returns each stored product
+    Products and stock rows that are stored already keep their values. Returns each stored product
     with its opening movements and units.
     """
     shop, store = Shop.open(spark, source), Store(spark, output)
+    if "products" in store and "slug" not in store.tables["products"].columns:
+        store.commit([Replace("products", store.read("products").withColumn("slug", slug("name")))])
     products = with_default_rating(shop["products"].withColumn("slug", slug("name")))
     stocked = shop["inventory"].join(products.selectExpr("id as product_id"), "product_id")
     openings = stocked.selectExpr(

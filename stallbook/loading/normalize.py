@@ -16,7 +16,6 @@ _KEYS = {
     "inventory": STOCK_KEY,
     "seller_profiles": ["user_id"],
     "customer_profiles": ["user_id"],
-    "brands": ["name"],
     "product_categories": ["product_id", "category_id"],
     "coupon_usage": ["order_id"],
     "payment_transactions": ["payment_id", "position"],
@@ -48,7 +47,9 @@ def coupon_usage(orders: DataFrame) -> DataFrame:
 
 def normalized_tables(shop: Shop) -> dict[str, DataFrame]:
     """The 21 normalised tables and the quarantine of orders, by name."""
-    users, products, inventory = shop["users"], shop["products"], shop["inventory"]
+    # A hash gives a brand the same id in every load, with no lookup of the ids handed out so far.
+    products = shop["products"].withColumn("brand_id", F.expr("nvl2(brand_name, xxhash64(brand_name), null)"))
+    users, inventory = shop["users"], shop["inventory"]
     payments, feedback, returns, carts = shop["payments"], shop["feedback"], shop["returns"], shop["cart_items"]
     orders, rejected = split_by_status(with_default_status(shop["orders"].drop("coupon_id")))
     posted = ("id", "product_id", "customer_id", "created_at")
@@ -61,8 +62,8 @@ def normalized_tables(shop: Shop) -> dict[str, DataFrame]:
             "id as user_id", "loyalty_points"
         ),
         "categories": shop["categories"],
-        "brands": products.where("brand_name is not null").selectExpr("brand_name as name").distinct(),
-        "products": with_default_rating(products.drop("category_ids")),
+        "brands": products.selectExpr("brand_id as id", "brand_name as name").dropna().distinct(),
+        "products": with_default_rating(products.drop("brand_name", "category_ids")),
         "product_categories": by_category(products.selectExpr("id as product_id", "category_ids")),
         "warehouses": _parents(inventory, "warehouse_id", name="warehouse_name", location="warehouse_location"),
         "inventory": inventory.drop("warehouse_name", "warehouse_location"),
@@ -78,7 +79,7 @@ def normalized_tables(shop: Shop) -> dict[str, DataFrame]:
             *posted, "title", "body", "is_verified_purchase", "helpful_votes"
         ),
         "returns": returns.drop("refunds"),
-        "refunds": _children(returns, "return_id", "refunds"),
+        "refunds": _children(returns, "return_id", "refunds").selectExpr("*", "cast(null as bigint) as payment_id"),
         "cart": _parents(carts, "cart_id", user_id="user_id", created_at="cart_created_at"),
         "cart_items": carts.drop("user_id", "cart_created_at"),
     }

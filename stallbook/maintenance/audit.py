@@ -1,4 +1,4 @@
-"""Checking the links between tables, which Parquet files do not enforce."""
+"""Checking the keys, links and value rules that a database enforces and Parquet files do not."""
 
 from collections import defaultdict
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import stack
-from stallbook.sources.schemas import EXPORT_NAMES
+from stallbook.sources.schemas import EXPORT_NAMES, ORDER_STATUSES, STOCK_KEY
 from stallbook.sources.shop import Shop, Source
 
 # Referring table, its column, and the table whose id the column holds.
@@ -24,6 +24,52 @@ FOREIGN_KEYS = [
     ("returns", "order_id", "orders"),
 ]
 
+# Each table's key, and its other columns that may not be null.
+REQUIRED = {
+    "users": (["id"], []),
+    "categories": (["id"], []),
+    "products": (["id"], []),
+    "inventory": (STOCK_KEY, []),
+    "coupons": (["id"], []),
+    "orders": (["id"], ["customer_id", "created_at"]),
+    "order_items": (["id"], ["order_id", "product_id"]),
+    "payments": (["id"], ["order_id"]),
+    "feedback": (["id"], ["kind", "product_id"]),
+    "returns": (["id"], ["order_id"]),
+    "cart_items": (["id"], ["cart_id", "product_id"]),
+}
+
+# Conditions that may not be false; as in SQL, a null passes.
+VALUE_RULES = {
+    "inventory": {"stock not negative": "quantity_available >= 0"},
+    "coupons": {"uses within cap": "used_count <= max_uses"},
+    "orders": {"known status": f"status in {ORDER_STATUSES}"},
+    "feedback": {"one to five stars": "stars between 1 and 5"},
+}
+
+
+def audit_constraints(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows that break each key, not-null and value rule, in one scan per table.
+
+    The other jobs take unique keys and required columns on trust, so run this on a new kind of export first.
+    """
+    shop = Shop.open(spark, source)
+    return stack(_violations(table, shop[table]) for table in REQUIRED)
+
+
+def _violations(table: str, rows: DataFrame) -> DataFrame:
+    key, others = REQUIRED[table]
+    key_list, has_key = ", ".join(key), " and ".join(f"{column} is not null" for column in key)
+    counts = {f"{column} not null": f"count_if({column} is null)" for column in (*key, *others)}
+    counts[f"{key_list} unique"] = f"count_if({has_key}) - count(distinct {key_list})"
+    counts |= {rule: f"count_if(not ({condition}))" for rule, condition in VALUE_RULES.get(table, {}).items()}
+    pairs = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
+    return (
+        rows.selectExpr("count(*) as total_rows", f"map({pairs}) as violations")
+        .selectExpr("total_rows", "explode(violations) as (rule, violating_rows)")
+        .selectExpr(f"'{EXPORT_NAMES.get(table, table)}' as table_name", "rule", "total_rows", "violating_rows")
+    )
+
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count the null and the dangling values of every foreign key.

@@ -54,9 +54,8 @@ def _entry_balances(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = [*keys, BLOCK, "_opening"]
     label_types = dict(hot.select(*labels).dtypes)
     # One row per hot key: the bound below which its balance cannot fall, and summaries need not reach.
-    bounds = hot.groupBy(*keys).agg(
-        F.expr("least(min(_opening), min(_floor + _delta), 0) + sum(if(_floor is null, least(_delta, 0), 0)) as _lowest")
-    )
+    bound = "least(min(_opening), min(_floor + _delta), 0) + sum(if(_floor is null, least(_delta, 0), 0))"
+    bounds = hot.groupBy(*keys).agg(F.expr(bound).alias("_lowest"))
     return (
         attach(hot.select(*labels, POSITION, "_floor", "_delta"), F.broadcast(bounds), keys)
         .groupBy(*keys, BLOCK)

@@ -39,17 +39,28 @@ def replay_request_log(
     the last commit.
     """
     shop = Shop.for_update(spark, source, output)
-    log = unseen(shop["request_log"], shop[OUTCOMES], ["seq"])
+    log = unhandled(shop, shop["request_log"])
     waiting = log.count()
     if waiting:
         for in_batch in key_ranges(log, "seq", ceil(waiting / batch_rows)):
             with scratch_scope(spark):
-                shop.commit(plan_replay(shop, materialize(log.where(in_batch).distinct())))
+                shop.commit(plan_replay(shop, log.where(in_batch)))
+    return replayed_outcomes(shop)
+
+
+def unhandled(shop: Shop, log: DataFrame) -> DataFrame:
+    """The log rows that have no stored outcome yet."""
+    return unseen(log, shop[OUTCOMES], ["seq"])
+
+
+def replayed_outcomes(shop: Shop) -> DataFrame:
+    """The verdict on every request handled so far, and the rows that it concerned or created."""
     return shop[OUTCOMES].select(*_RESULT)
 
 
 def plan_replay(shop: Shop, log: DataFrame) -> list[Change]:
-    """Decide distinct requests of any actions, and return the changes that would apply them."""
+    """Decide log rows of any actions, and return the changes that would apply them."""
+    log = materialize(log.distinct())
     sales, after_sales = settle(shop, log)
     return [
         *_placement_changes(shop, sales),
@@ -102,7 +113,7 @@ def _stock_changes(shop: Shop, log: DataFrame, steps: DataFrame) -> list[Change]
     def walked(action: str) -> DataFrame:
         return rows_of(log, action).join(request_balances(steps, action), "seq", "left")
 
-    moves = movements.judge_movements(walked(movements.ACTION))
+    moves = movements.with_movement_verdict(walked(movements.ACTION))
     return [
         record(movements.ACTION, moves),
         record(STOCK_COUNT, with_verdict(walked(STOCK_COUNT), {NOT_FOUND: "stocked is null"})),

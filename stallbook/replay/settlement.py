@@ -54,9 +54,8 @@ def settle(shop: Shop, log: DataFrame) -> tuple[Sales, AfterSales]:
     while True:
         orders, items, payments = with_placed(shop, assumed)
         history = order_history(log, orders, items, payments)
-        sales, after_sales = run_together(
-            shop.spark, [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
-        )
+        halves = [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
+        sales, after_sales = run_together(shop.spark, halves)
         named = _named_orders(sales.placed, history)
         if named.isEmpty() if assumed is None else same_rows(assumed, named):
             return sales, after_sales

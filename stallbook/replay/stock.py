@@ -122,4 +122,4 @@ def _walk(stretches: OrderedGroups, closings: DataFrame, skip: str) -> DataFrame
     gated = gated.with_columns(delta=f"if(seq > closes_at or {skip}, 0, change * times)")
     after = f"if({_IS_COUNT}, quantity, balance_before + if(balance_before < floor, 0, delta))"
     walked = with_balance(gated, opening="opening", floor="floor", delta="delta")
-    return walked.withColumn("balance_after", F.expr(after)).drop("opening", "floor", "delta", "counted_at", "closes_at")
+    return walked.withColumn("balance_after", F.expr(after)).drop("opening", "floor", "delta", "closes_at")

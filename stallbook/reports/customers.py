@@ -79,8 +79,11 @@ def customer_order_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_order_span(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach the customer's first and latest order time and order count to every order."""
+def customer_order_span(spark: SparkSession, source: Source, *, distinct: bool = False) -> DataFrame:
+    """Attach the customer's first and latest order time and order count to every order.
+
+    With ``distinct`` there is one row per customer instead, without ``order_id``.
+    """
     shop = Shop.open(spark, source)
     orders = shop["orders"].selectExpr("id as order_id", "customer_id", "created_at")
     span = {
@@ -88,6 +91,9 @@ def customer_order_span(spark: SparkSession, source: Source) -> DataFrame:
         "latest_order_date": F.max("created_at"),
         "total_orders": F.count("created_at"),
     }
+    if distinct:
+        spans = orders.groupBy("customer_id").agg(*(value.alias(name) for name, value in span.items()))
+        return emails(shop).join(spans, "customer_id")
     spanned = with_group_totals(orders, ["customer_id"], span)
     return spanned.join(emails(shop), "customer_id").select("order_id", "customer_id", "email", *span)
 

@@ -67,7 +67,8 @@ class Blueprint:
 def build_parties(plan: Blueprint) -> Tables:
     """Users with their seller or customer profile, and one address per customer under the same id."""
     is_seller = F.col("id") <= plan.sellers
-    roles = plan.ids(plan.sellers + plan.customers).withColumn("role", F.when(is_seller, "seller").otherwise("customer"))
+    role = F.when(is_seller, "seller").otherwise("customer")
+    roles = plan.ids(plan.sellers + plan.customers).withColumn("role", role)
     users = roles.withColumns(
         {
             "email": template("{role}{id}@example.com"),

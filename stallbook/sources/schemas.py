@@ -219,21 +219,14 @@ LEDGERS: dict[str, Columns] = {
     "live_revenue": {"seller_id": ID, "order_month": TEXT, "monthly_revenue": TOTAL, "line_count": "bigint"},
     "arrived_orders": {"order_id": ID, "month": "date"},
     "waiting_lines": {"order_id": ID, "seller_id": ID, "cents": "bigint", "lines": "bigint"},
-    "live_balances": {
+    "movement_progress": {
         "product_id": ID,
         "warehouse_id": ID,
-        "quantity_available": "bigint",
         "accepted_requests": "bigint",
         "rejected_requests": "bigint",
         "last_seq": ID,
     },
-    "last_counts": {
-        "product_id": ID,
-        "warehouse_id": ID,
-        "quantity_available": "int",
-        "reorder_threshold": "int",
-        "last_seq": ID,
-    },
+    "count_progress": {"product_id": ID, "warehouse_id": ID, "last_seq": ID},
     "request_outcomes": {
         "seq": ID,
         "action": TEXT,

@@ -246,7 +246,9 @@ class Draft(Snapshot):
             return replace(stored, folders=[*stored.folders, self._queue(change.table, rows)], properties={})
         if stored.patch:
             rows = _patched(self._patch(stored), rows, change.key)
-        return replace(stored, patch=self._queue(change.table, rows), key=change.key, properties={})
+        # Changed rows come a few from every task that scans the table; rebalancing gathers them into few files.
+        patch = self._queue(change.table, rows.hint("rebalance"))
+        return replace(stored, patch=patch, key=change.key, properties={})
 
     def _queue(self, table: str, rows: DataFrame, write: Callable = write_parquet) -> str:
         folder = OwnFolder(self.spark, f"{self.root}/{table}")

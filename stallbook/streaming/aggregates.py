@@ -26,7 +26,8 @@ def stream_product_ratings(
         known = changed.join(shop["products"].selectExpr("id as product_id"), "product_id")
         return [Upsert("live_ratings", known, ["product_id"])]
 
-    follow(shop, pace, Feed("live_ratings", rating_totals(ratings_in(arrivals(shop, "feedback", pace))), upsert, is_aggregate=True))
+    totals = rating_totals(ratings_in(arrivals(shop, "feedback", pace)))
+    follow(shop, pace, Feed("live_ratings", totals, upsert, is_aggregate=True))
     return shop["live_ratings"]
 
 
@@ -38,8 +39,12 @@ def stream_latest_cart_items(
     An older addition that arrives late does not replace a newer one.
     """
     shop = Shop.for_update(spark, source, output)
+
+    def upsert(changed: DataFrame) -> list[Change]:
+        return [Upsert("live_carts", changed, CART_KEY)]
+
     newest = latest_additions(arrivals(shop, "cart_items", pace))
-    follow(shop, pace, Feed("live_carts", newest, lambda changed: [Upsert("live_carts", changed, CART_KEY)], is_aggregate=True))
+    follow(shop, pace, Feed("live_carts", newest, upsert, is_aggregate=True))
     return shop["live_carts"]
 
 

@@ -71,8 +71,8 @@ def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
     with ExitStack() as running:
         queries = []
         for feed in feeds:
-            writer = feed.stream.writeStream.outputMode("update").foreachBatch(partial(commit, feed))
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{shop.store.root}/_streams/{feed.name}"))
+            writer = feed.stream.writeStream.outputMode("update").foreachBatch(partial(commit, feed)).trigger(**trigger)
+            queries.append(writer.start(checkpointLocation=f"{shop.store.root}/_streams/{feed.name}"))
             running.callback(queries[-1].stop)
         # Waiting in turns lets the failure of any feed end the job.
         while queries:

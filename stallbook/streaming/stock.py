@@ -1,7 +1,7 @@
 """Streams over the request log that remember each stock row between micro-batches.
 
 The log must arrive in ``seq`` order, apart from repeats: a row at or below the last ``seq`` seen for its
-stock row is taken for one. State is a stored table, committed with each batch's output, so that a
+stock row is taken for one. State is the stored inventory, committed with each batch's output, so that a
 batch can use the same hot-key splitting as the batch jobs; per-key state in a stateful operator would
 send all of a hot product's requests through one task.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.lifecycle.inventory import ACTION, decide_movements, movement_rows
 from stallbook.maintenance.alerts import alerts_for, count_updates, stored_alerts
+from stallbook.maintenance.stock_rules import adjust_stock
 from stallbook.operators.joins import look_up
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
@@ -19,6 +20,8 @@ from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Change, Upsert
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
+_LEVELS = ("quantity_available", "reorder_threshold")
+
 
 def stream_low_stock_alerts(
     spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = CATCH_UP
@@ -26,7 +29,7 @@ def stream_low_stock_alerts(
     """Raise an alert whenever an arriving stock count takes a row below its threshold; return all so far."""
     shop = Shop.for_update(spark, source, output)
     counts = rows_of(arrivals(shop, "request_log", pace), "stock_count")
-    follow(shop, pace, Feed("last_counts", counts, lambda batch: _raise_alerts(shop, batch)))
+    follow(shop, pace, Feed("count_progress", counts, lambda batch: _raise_alerts(shop, batch)))
     return stored_alerts(shop, "stock_count", "int")
 
 
@@ -39,40 +42,41 @@ def stream_update_inventory(
     """
     shop = Shop.for_update(spark, source, output)
     requests = rows_of(arrivals(shop, "request_log", pace), ACTION)
-    follow(shop, pace, Feed("live_balances", requests, lambda batch: _move_stock(shop, batch)))
-    return shop["live_balances"].drop("last_seq")
+    follow(shop, pace, Feed("movement_progress", requests, lambda batch: _move_stock(shop, batch)))
+    balances = shop["movement_progress"].join(shop["inventory"], STOCK_KEY)
+    return balances.selectExpr(
+        *STOCK_KEY, "cast(quantity_available as bigint) as quantity_available", "accepted_requests", "rejected_requests"
+    )
 
 
 def _raise_alerts(shop: Shop, counts: DataFrame) -> list[Change]:
-    updates = materialize(count_updates(_with_state(shop, counts, "last_counts"), sized_by=counts))
+    updates = materialize(count_updates(_new_requests(shop, counts, "count_progress"), sized_by=counts))
     last = updates.groupBy(*STOCK_KEY).agg(
         F.expr("max_by(quantity, seq) as quantity_available"),
         F.expr("max_by(threshold, seq) as reorder_threshold"),
         F.expr("max(seq) as last_seq"),
     )
-    return [Append("inventory_alerts", alerts_for(updates)), Upsert("last_counts", last, STOCK_KEY)]
+    return [
+        Append("inventory_alerts", alerts_for(updates)),
+        Upsert("inventory", shop["inventory"].drop(*_LEVELS).join(last, STOCK_KEY), STOCK_KEY),
+        Upsert("count_progress", last, STOCK_KEY),
+    ]
 
 
 def _move_stock(shop: Shop, requests: DataFrame) -> list[Change]:
-    decided = materialize(decide_movements(_with_state(shop, requests, "live_balances"), sized_by=requests))
-    balances = decided.groupBy(*STOCK_KEY).agg(
-        F.expr("max_by(balance_after, seq) as quantity_available"),
+    decided = materialize(decide_movements(_new_requests(shop, requests, "movement_progress"), sized_by=requests))
+    progress = decided.groupBy(*STOCK_KEY).agg(
         F.expr("coalesce(max(accepted_requests), 0) + count_if(accepted) as accepted_requests"),
         F.expr("coalesce(max(rejected_requests), 0) + count_if(not accepted) as rejected_requests"),
         F.expr("max(seq) as last_seq"),
     )
-    return [Append("stock_movements", movement_rows(decided)), Upsert("live_balances", balances, STOCK_KEY)]
+    return [
+        Append("stock_movements", movement_rows(decided)),
+        adjust_stock(shop["inventory"], decided),
+        Upsert("movement_progress", progress, STOCK_KEY),
+    ]
 
 
-def _with_state(shop: Shop, requests: DataFrame, table: str) -> DataFrame:
-    # New requests for known stock rows, with the row as last seen or else as it is in the inventory.
-    state = shop[table]
-    kept = [name for name in ("quantity_available", "reorder_threshold") if name in state.columns]
-    start = shop["inventory"].selectExpr(*STOCK_KEY, f"struct({', '.join(kept)}) as start")
-    return (
-        look_up(requests.distinct(), state, STOCK_KEY)
-        .where("last_seq is null or seq > last_seq")
-        .join(start, STOCK_KEY)
-        .withColumns({name: F.expr(f"if(last_seq is null, start.{name}, {name})") for name in kept})
-        .drop("start")
-    )
+def _new_requests(shop: Shop, requests: DataFrame, progress: str) -> DataFrame:
+    new = look_up(requests.distinct(), shop[progress], STOCK_KEY).where("last_seq is null or seq > last_seq")
+    return new.join(shop["inventory"].select(*STOCK_KEY, *_LEVELS), STOCK_KEY)

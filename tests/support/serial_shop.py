@@ -111,7 +111,8 @@ class SerialShop:
 
     def set_stock(self, shelf, quantity, threshold) -> None:
         if self.alerts and below(quantity, threshold) and at_least(shelf.quantity_available, shelf.reorder_threshold):
-            self.insert("inventory_alerts", self.seq, shelf.product_id, shelf.warehouse_id, quantity, threshold, self.now)
+            stock_row = (shelf.product_id, shelf.warehouse_id)
+            self.insert("inventory_alerts", self.seq, *stock_row, quantity, threshold, self.now)
         shelf.quantity_available, shelf.reorder_threshold = quantity, threshold
 
     def move(self, shelves: list, units) -> None:

@@ -14,13 +14,14 @@ def test_options_are_parsed_by_the_types_of_the_jobs_parameters():
     assert parse(["run_window_reports", *folders, "--as-of", "2026-04-01 08:00"]).as_of == datetime(2026, 4, 1, 8)
     assert parse(["partition_orders_by_year", *folders, "--bounds", "2020", "2030"]).bounds == [2020, 2030]
     assert parse(["customer_orders", *folders, "--customer-id", "7"]).customer_id == 7
+    assert parse(["cancel_orders", *folders, "--restock-once"]).restock_once is True
     assert parse(["stream_invoices", *folders, "--files-per-batch", "2"]).files_per_batch == 2
 
 
-@pytest.mark.parametrize("argv", [["place_orders", "--input", "in"], ["cluster_table", "--input", "a", "--output", "b"]])
-def test_a_missing_required_option_is_refused(argv, capsys):
+@pytest.mark.parametrize("command", ["place_orders --input in", "cluster_table --input in --output out"])
+def test_a_missing_required_option_is_refused(command, capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(argv)
+        build_parser().parse_args(command.split())
     assert "required" in capsys.readouterr().err
 
 

@@ -72,8 +72,8 @@ def test_the_outcomes_of_scored_rows_do_not_leak_into_predictions(spark, messy):
     lines = predict_line_returns(spark, shop)
     all_returned = shop["returns"].unionByName(lines.select("order_item_id"), allowMissingColumns=True)
     chances = rows(lines, "order_item_id", "return_probability")
-    again = rows(predict_line_returns(spark, shop.with_tables(returns=all_returned)), "order_item_id", "return_probability")
-    assert dict(again) == pytest.approx(dict(chances))
+    again = predict_line_returns(spark, shop.with_tables(returns=all_returned))
+    assert dict(rows(again, "order_item_id", "return_probability")) == pytest.approx(dict(chances))
     assert chances and all(0 <= chance <= 1 for _, chance in chances)
 
 

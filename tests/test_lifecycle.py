@@ -168,6 +168,21 @@ def test_the_return_window_counts_calendar_days(spark, export):
     assert rows(process_returns(spark, folder), "seq", "return_id") == [(1, 1), (2, None), (3, 2), (4, None)]
 
 
+def test_restocking_once_and_refunding_a_line_conserve_stock_and_money(spark, export, output):
+    folder = export(
+        orders=records("id", (1,), (2,), **ORDER),
+        order_items=records("id order_id quantity", (1, 1, 2), (2, 1, 50), (3, 2, 3), product_id=1, unit_price=7),
+        inventory=records("warehouse_id", (1,), (2,), product_id=1, quantity_available=0),
+        request_log=log(
+            {"action": "cancel_order", "order_id": 1}, {"action": "process_return", "order_id": 2, "order_item_id": 3}
+        ),
+    )
+    assert rows(cancel_orders(spark, folder, output, restock_once=True), "units_restored") == [(52,)]
+    returned = process_returns(spark, folder, output, restock_once=True, refund_line=True)
+    assert rows(returned, "refund_amount") == [(21,)]
+    assert rows(Store(spark, output).read("inventory"), "warehouse_id", "quantity_available") == [(1, 55), (2, 0)]
+
+
 def test_a_replay_resumes_after_a_stop_and_moves_stock_twice(spark, export, output, stop_at_commit):
     folder = export(
         products=[{"id": 1, "base_price": 100}],

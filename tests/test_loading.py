@@ -6,17 +6,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallbook import Shop, Store
+from stallbook.lifecycle.refunds import refund_payments
 from stallbook.loading.by_year import orders_in_year, partition_orders_by_year
 from stallbook.loading.catalog import load_catalog
-from stallbook.loading.layout import cluster_table, cluster_tables, customer_orders, order_items_projection, read_clustered
+from stallbook.loading.fold import export_marketplace
+from stallbook.loading.layout import (
+    cluster_table,
+    cluster_tables,
+    customer_orders,
+    order_items_projection,
+    read_clustered,
+)
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.loading.orders import load_orders
 from stallbook.loading.payments import derive_payments
-from stallbook.sources.schemas import SchemaMismatch
+from stallbook.sources.schemas import ORDER_STATUSES, SchemaMismatch
 from stallbook.sql_equivalents import sql_equivalents
-from tests.support.exports import records, table_path
+from tests.support.exports import read_export, records, table_path
 from tests.support.frames import assert_matches_sql, assert_same_rows, executed_plan, rows
 
+LISTS = {"category_ids", "attempts", "refunds"}
+
 
 def test_a_missing_or_mistyped_column_fails_the_load_before_it_writes(spark, export, output):
     folder = export()
@@ -37,6 +47,35 @@ def test_append_adds_only_new_keys_and_replace_starts_over(spark, export, output
     assert ("orders", 1, 1) in rows(load_marketplace(spark, first, output))
 
 
+def comparable(record: dict) -> tuple:
+    """A row with its lists reduced to their non-null entries, in any order."""
+    lists = {name: sorted(map(repr, filter(None, record[name] or []))) for name in record.keys() & LISTS}
+    return tuple(map(repr, (record | lists).values()))
+
+
+def test_loading_and_exporting_again_loses_only_what_the_load_rejects_or_tidies(spark, sample, output, tmp_path):
+    load_marketplace(spark, sample, output)
+    export_marketplace(spark, tmp_path / "again", loaded=output)
+    # The request log is not one of the loaded tables.
+    expected = read_export(sample) | {"request_log": []}
+    defaulted = (order | {"status": "pending"} if order["status"] is None else order for order in expected["orders"])
+    expected["orders"] = [order for order in defaulted if order["status"] in ORDER_STATUSES]
+    for product in expected["products"]:
+        product["category_ids"] = set(product["category_ids"] or [])
+    for user in expected["users"]:
+        if user["business_name"] is None:
+            user.update(commission_rate=None, is_verified=None)
+    for table, found in read_export(tmp_path / "again").items():
+        assert_same_rows(map(comparable, found), map(comparable, expected[table]), table)
+
+
+def test_jobs_go_on_from_the_loaded_tables(spark, messy, output):
+    load_marketplace(spark, messy, output)
+    assert_matches_sql(load_catalog(spark, messy, output), sql_equivalents()["load_catalog"], messy)
+    refunded = rows(refund_payments(spark, messy, output).where("accepted"), "payment_id")
+    assert refunded and rows(Store(spark, output).read("refunds").select("payment_id").dropna()) == refunded
+
+
 def test_an_order_load_resumes_with_another_batch_size(spark, messy, output, stop_at_commit):
     with stop_at_commit(output, 3):
         load_orders(spark, messy, output, batches=5)

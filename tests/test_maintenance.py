@@ -40,7 +40,8 @@ def test_only_crossings_alert_and_a_raised_threshold_is_one(spark, export):
 def test_a_late_status_change_does_not_overwrite_a_newer_one(spark, messy, output):
     shop = Shop.open(spark, messy)
     for part in ("seq >= 500000", "seq < 600000"):
-        merged = merge_order_status_changes(spark, shop.with_tables(request_log=shop["request_log"].where(part)), output)
+        feed = shop.with_tables(request_log=shop["request_log"].where(part))
+        merged = merge_order_status_changes(spark, feed, output)
     assert_matches_sql(merged, sql_equivalents()["merge_order_status_changes"], messy)
 
 

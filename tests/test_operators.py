@@ -107,7 +107,8 @@ def test_key_ranges_cover_every_row_once(events):
 
 @pytest.mark.parametrize("join", [attach, look_up, unseen])
 def test_spark_can_split_a_hot_key_in_the_join(spark, join):
-    facts = materialize(spark.range(40_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) as key", "uuid() as pad"))
+    ids = spark.range(40_000, numPartitions=8)
+    facts = materialize(ids.selectExpr("if(id % 4 > 0, 0, id) as key", "uuid() as pad"))
     summary = facts.groupBy("key").count()
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -37,7 +37,8 @@ def test_a_suite_is_run_again_for_another_input_or_time(spark, empty, export, ou
 def test_published_objects_replace_earlier_ones_and_can_be_queried_from_any_session(spark, empty, messy, output):
     assert [count for _, _, count in rows(publish_reports(spark, empty, output))] == [0] * 7
     published = rows(publish_reports(spark, messy, output))
-    assert [name for name, kind, _ in published if kind == "table"] == ["product_avg_ratings", "top_products_per_seller"]
+    tables = [name for name, kind, _ in published if kind == "table"]
+    assert tables == ["product_avg_ratings", "top_products_per_seller"]
     analyst = spark.newSession()
     register_views(Shop.open(analyst, messy), Store(analyst, output))
     for name, _, count in published:

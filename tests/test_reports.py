@@ -43,6 +43,11 @@ def test_a_customer_active_in_every_month_of_the_lookback_is_left_out(spark, exp
     assert rows(found, "customer_id") == [(2,)]
 
 
+def test_distinct_spans_give_one_row_per_customer(spark, messy):
+    per_order = customers.customer_order_span(spark, messy).drop("order_id")
+    assert rows(customers.customer_order_span(spark, messy, distinct=True)) == rows(per_order.distinct())
+
+
 def test_best_products_keep_ties_and_the_summary_table_cuts_them(spark, export):
     lines = records("product_id quantity", (2, 5), (1, 5), (3, 4), order_id=1, seller_id=1)
     folder = export(users=USERS, products=PRODUCTS, order_items=numbered(lines))
@@ -56,14 +61,16 @@ def test_months_and_days_without_sales_are_skipped(spark, export):
     folder = export(users=USERS, orders=numbered(history), order_items=numbered(lines))
     growth = rows(trends.seller_revenue_growth(spark, folder), "order_month", "growth_percentage")
     assert growth == [("2026-01", None), ("2026-03", 50)]
-    assert rows(trends.rolling_daily_revenue(spark, folder)) == [(date(2026, 1, 31), 10, 10), (date(2026, 3, 1), 30, 20)]
+    daily = rows(trends.rolling_daily_revenue(spark, folder))
+    assert daily == [(date(2026, 1, 31), 10, 10), (date(2026, 3, 1), 30, 20)]
 
 
 def test_a_steady_climber_is_compared_with_every_earlier_month(spark, export):
     history = records("created_at", ("2026-01-20",), ("2026-02-20",), ("2026-03-10",), customer_id=1)
     units = [(order, product, sold) for order in (1, 2, 3) for product, sold in ((1, 2 * order - 1), (8, 2), (9, 4))]
     lines = numbered(records("order_id product_id quantity", *units))
-    found = product_sales.product_rank_improvers(spark, export(products=PRODUCTS, orders=numbered(history), order_items=lines))
+    folder = export(products=PRODUCTS, orders=numbered(history), order_items=lines)
+    found = product_sales.product_rank_improvers(spark, folder)
     assert rows(found, "previous_rank", "current_rank") == [(2, 1), (3, 1), (3, 2)]
 
 
@@ -103,13 +110,14 @@ def test_cart_boundaries(spark, export):
 
 
 def test_reports_see_refunds_that_jobs_paid_after_the_export(spark, export, output):
+    exported_refunds = [{"amount": Decimal(2)}]
     folder = export(
         users=USERS,
         products=PRODUCTS,
         orders=[{"id": 1, "customer_id": 1, "created_at": "2026-01-01"}],
         order_items=[{"id": 1, "order_id": 1, "product_id": 1}],
         payments=[{"id": 1, "order_id": 1, "status": "success"}],
-        returns=records("id refunds", (1, [{"amount": Decimal(2)}]), (2, None), order_id=1, order_item_id=1, customer_id=1),
+        returns=records("id refunds", (1, exported_refunds), (2, None), order_id=1, order_item_id=1, customer_id=1),
         request_log=log({"action": "refund_payment", "payment_id": 1, "return_id": 1, "amount": 5}),
     )
     refund_payments(spark, folder, output)

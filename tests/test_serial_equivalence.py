@@ -1,7 +1,5 @@
 """The request jobs leave every table as handling the requests one at a time would."""
 
-import pytest
-
 from stallbook import Shop
 from stallbook.lifecycle.cancellation import cancel_orders
 from stallbook.lifecycle.delivery import mark_orders_delivered

@@ -4,11 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import sleep
 
-from stallbook import Store
+from stallbook import Shop, Store
 from stallbook.plans.registry import JOBS
-from stallbook.sources.schemas import EXPORT
+from stallbook.sources.schemas import EXPORT, ddl
 from stallbook.sql_equivalents import sql_equivalents
 from stallbook.streaming.ledgers import stream_invoices
+from stallbook.streaming.requests import stream_request_log
 from stallbook.streaming.runner import Pace
 from stallbook.streaming.stock import stream_update_inventory
 from tests.support.exports import read_export, table_path, write_table
@@ -70,6 +71,17 @@ def test_a_batch_lost_before_its_commit_is_redone_and_logged_once(spark, messy,
     assert_same_rows(logged.collect(), (vars(movement).values() for movement in expected))
 
 
+def test_a_streamed_log_ends_like_one_handled_serially(spark, messy, tmp_path, output):
+    tables = read_export(messy)
+    first, second, third = three_parts("request_log", tables["request_log"])
+    arriving = tmp_path / "arriving"
+    for number, part in enumerate([first + second, third]):
+        write_table(arriving / f"{number}.parquet", "request_log", part)
+        log = spark.readStream.schema(ddl(EXPORT["request_log"])).parquet(str(arriving))
+        stream_request_log(spark, Shop.open(spark, messy).with_tables(request_log=log), output)
+    SerialShop(tables, follow_on=True, alerts=True).run().assert_equals(Shop.open(spark, messy, output))
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, messy, output):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_invoices, spark, messy, output, pace=Pace(interval="1 second"))
