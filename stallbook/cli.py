@@ -9,6 +9,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.loading.layout import with_clustered_copies
 from stallbook.plans.listings import first_page, page_rows
 from stallbook.plans.registry import JOBS, Job
 from stallbook.session import build_session
@@ -36,11 +37,12 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = signature(job).parameters
         if "source" in parameters:
             command.add_argument("--input", required=True, help="folder of the exported tables")
+            command.add_argument("--state", help="read tables as changed by the jobs that wrote to this folder")
+            command.add_argument("--clustered", help="read the copies that cluster_tables wrote to this folder")
         if "output" in parameters:
             command.add_argument("--output", required=True, help="folder that the job writes to")
         else:
             command.add_argument("--output", help="store the whole result in this folder")
-        command.add_argument("--state", help="read tables as changed by the jobs that wrote to this folder")
         command.add_argument("--rows", type=int, help="number of rows to print")
         command.add_argument("--master", help="Spark master, if not set by spark-submit")
         for option in _options(job):
@@ -54,7 +56,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = signature(job).parameters
     values = {option.name: _value(option, arguments) for option in _options(job)}
     if "source" in parameters:
-        values["source"] = Shop.open(spark, arguments.input, arguments.state)
+        values["source"] = _open_shop(spark, arguments)
     if "output" in parameters:
         return job(spark, output=arguments.output, **values)
     result = job(spark, **values)
@@ -65,6 +67,11 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return store.read(arguments.job)
 
 
+def _open_shop(spark: SparkSession, arguments: argparse.Namespace) -> Shop:
+    shop = Shop.open(spark, arguments.input, arguments.state)
+    return with_clustered_copies(shop, Store(spark, arguments.clustered)) if arguments.clustered else shop
+
+
 def _options(job: Job) -> list[Parameter]:
     return [option for option in signature(job).parameters.values() if option.kind is Parameter.KEYWORD_ONLY]
 

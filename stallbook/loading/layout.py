@@ -65,6 +65,12 @@ def cluster_tables(
     )
 
 
+def with_clustered_copies(shop: Shop, store: Store) -> Shop:
+    """The shop reading what ``cluster_tables`` stored, so that its joins on the order id need no shuffle."""
+    copies = {table: read_clustered(store, _copy_name(table, [key])) for table, key in ORDER_KEYS.items()}
+    return shop.with_tables(**copies)
+
+
 def read_clustered(store: Store, table: str) -> DataFrame:
     """Read a clustered copy through the session's catalog, which is where Spark looks for buckets."""
     stored, (path,) = store.tables[table], store.paths(table)
@@ -128,7 +134,11 @@ def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[st
     # Rebalancing gives each bucket one writer, and a hot bucket several.
     rows = shop[table].hint("rebalance", buckets, *keys)
     layout = {"keys": list(keys), "order": order, "buckets": buckets}
-    return Replace(f"{table}_by_{'_'.join(keys)}", rows, layout, write)
+    return Replace(_copy_name(table, keys), rows, layout, write)
+
+
+def _copy_name(table: str, keys: Sequence[str]) -> str:
+    return f"{table}_by_{'_'.join(keys)}"
 
 
 def _catalog_name(path: str) -> str:

@@ -36,7 +36,7 @@ def replay_request_log(
     A logged status change is judged by the order's status at that point, not by its ``old_status``.
 
     About ``batch_rows`` requests are committed at a time, with all their effects; a rerun goes on from
-    the last commit.
+    the last commit. Use smaller batches if many requests name orders that the log itself places.
     """
     shop = Shop.for_update(spark, source, output)
     log = unhandled(shop, shop["request_log"])
@@ -60,13 +60,16 @@ def replayed_outcomes(shop: Shop) -> DataFrame:
 
 def plan_replay(shop: Shop, log: DataFrame) -> list[Change]:
     """Decide log rows of any actions, and return the changes that would apply them."""
-    log = materialize(log.distinct())
+    is_known = F.col("action").isin(*ACTION_COLUMNS)
+    unknown = log.where(~is_known).select("seq", "action").distinct()
+    log = materialize(log.where(is_known).distinct(), partition_by="action")
     sales, after_sales = settle(shop, log)
     return [
         *_placement_changes(shop, sales),
         *_order_changes(shop, sales.placed, after_sales),
         *_stock_changes(shop, log, sales.steps),
-        *_read_only_outcomes(shop, log, sales.closings),
+        Append(OUTCOMES, _quotes(shop, log, sales.closings)),
+        Append(OUTCOMES, with_verdict(unknown, {INVALID: "true"}).withColumn("message", F.lit("Unknown action"))),
     ]
 
 
@@ -123,9 +126,6 @@ def _stock_changes(shop: Shop, log: DataFrame, steps: DataFrame) -> list[Change]
     ]
 
 
-def _read_only_outcomes(shop: Shop, log: DataFrame, closings: DataFrame) -> list[Change]:
+def _quotes(shop: Shop, log: DataFrame, closings: DataFrame) -> DataFrame:
     baskets = with_coupon(rows_of(log, "apply_coupon"), shop["coupons"]).join(closings, "coupon_id", "left")
-    quotes = quote(baskets.withColumn("uses_left", F.expr("if(seq > closes_at, 0, uses_left)")))
-    unknown = log.where(~F.col("action").isin(*ACTION_COLUMNS)).select("seq", "action")
-    refused = with_verdict(unknown, {INVALID: "true"}).withColumn("message", F.lit("Unknown action"))
-    return [Append(OUTCOMES, quotes), Append(OUTCOMES, refused)]
+    return quote(baskets.withColumn("uses_left", F.expr("if(seq > closes_at, 0, uses_left)")))

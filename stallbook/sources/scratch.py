@@ -33,7 +33,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and read them back, in their own session or in ``spark``, cutting their lineage.
 
     Parquet is used rather than ``checkpoint()`` so that later steps can prune columns, and so that
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    write_parquet(rows, path)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

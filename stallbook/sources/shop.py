@@ -33,13 +33,25 @@ class Shop:
         """Open an export for reading, as changed by the jobs that wrote to the folder ``state``."""
         split_skewed_joins(spark)
         shop = source if isinstance(source, Shop) else cls(spark, str(source))
-        return replace(shop, store=Store(spark, state)) if state else shop
+        if state is None:
+            return shop
+        store = Store(spark, state)
+        if not store.version:
+            raise FileNotFoundError(f"no job has written to {state}")
+        return replace(shop, store=store)
 
     @classmethod
     def for_update(cls, spark: SparkSession, source: "Source", output: str | None) -> "Shop":
-        """Open an export for a job that keeps its changes in ``output``, or in scratch space if None."""
-        shop = cls.open(spark, source, output)
-        return shop if shop.store else replace(shop, store=Store(spark))
+        """Open a shop for a job that keeps its changes in ``output``.
+
+        Without ``output`` they go to the shop's own store, or else to scratch space.
+        """
+        shop = cls.open(spark, source)
+        if shop.store is None:
+            return replace(shop, store=Store(spark, output))
+        if output is not None and str(output) != shop.store.root:
+            raise ValueError(f"this job changes the state that it reads, {shop.store.root}, not {output}")
+        return shop
 
     def with_tables(self, **frames: DataFrame) -> "Shop":
         """The same shop with some tables taken from DataFrames instead of the export's files."""

@@ -17,7 +17,7 @@ from tests.support.frames import settings
 from tests.support.messy import messy_tables
 
 # The tests are many short queries, which never repay the JVM's optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
 
 
 @pytest.fixture(scope="session")

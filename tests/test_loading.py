@@ -15,15 +15,16 @@ from stallbook.loading.layout import (
     cluster_tables,
     customer_orders,
     order_items_projection,
-    read_clustered,
+    with_clustered_copies,
 )
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.loading.orders import load_orders
 from stallbook.loading.payments import derive_payments
+from stallbook.reports.orders import delivered_order_items
 from stallbook.sources.schemas import ORDER_STATUSES, SchemaMismatch
 from stallbook.sql_equivalents import sql_equivalents
 from tests.support.exports import read_export, records, table_path
-from tests.support.frames import assert_matches_sql, assert_same_rows, executed_plan, rows
+from tests.support.frames import assert_matches_sql, assert_same_rows, executed_plan, rows, settings
 
 LISTS = {"category_ids", "attempts", "refunds"}
 
@@ -111,10 +112,12 @@ def test_clustered_copies_join_without_a_shuffle_in_a_later_session(spark, messy
     assert "Exchange" not in executed_plan(cluster_tables(spark, messy, output, buckets=3))
     for table in spark.catalog.listTables():
         spark.sql(f"drop table {table.name}")
-    store = Store(spark, output)
-    orders, lines = read_clustered(store, "orders_by_id"), read_clustered(store, "order_items_by_order_id")
-    assert "Exchange" not in executed_plan(lines.join(orders.hint("merge"), lines.order_id == orders.id))
-    assert_same_rows(lines.collect(), Shop.open(spark, messy)["order_items"].collect())
+    shop = Shop.open(spark, messy)
+    clustered = with_clustered_copies(shop, Store(spark, output))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in executed_plan(delivered_order_items(spark, clustered))
+    for table in clustered.frames:
+        assert rows(clustered[table]) == rows(shop[table])
 
 
 def assert_files_sorted(folder: str, *columns: str) -> None:

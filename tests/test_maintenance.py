@@ -2,6 +2,7 @@
 
 from stallbook import Shop, Store
 from stallbook.maintenance.alerts import low_stock_alerts
+from stallbook.maintenance.audit import audit_constraints
 from stallbook.maintenance.order_status import merge_order_status_changes
 from stallbook.maintenance.ratings import refresh_product_ratings
 from stallbook.maintenance.revenue import refresh_monthly_revenue
@@ -27,6 +28,19 @@ def test_the_three_stock_jobs_build_one_ledger_and_the_reconciled_balances(spark
     assert_matches_sql(shop["stock_movements"].select(*columns), sql_equivalents()["stream_stock_movements"], messy)
 
 
+def test_the_audit_counts_repeated_and_null_keys(spark, export):
+    folder = export(
+        inventory=records("product_id warehouse_id", (1, 1), (1, 1), (1, 1), (1, 2), (1, None), (1, None)),
+        feedback=records("id stars", (None, 0), (7, 6), (7, None)),
+    )
+    audit = audit_constraints(spark, folder)
+    assert rows(audit.where("table_name = 'inventory' and violating_rows > 0"), "rule", "violating_rows") == [
+        ("product_id, warehouse_id unique", 2),
+        ("warehouse_id not null", 2),
+    ]
+    assert_matches_sql(audit, sql_equivalents()["audit_constraints"], folder)
+
+
 def test_only_crossings_alert_and_a_raised_threshold_is_one(spark, export):
     stock_row = {"product_id": 1, "warehouse_id": 1}
     counts = [(10, 10), (9, 10), (8, 10), (15, 10), (3, 10), (3, 2), (3, 4), (None, 4), (1, 4)]

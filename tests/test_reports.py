@@ -132,10 +132,12 @@ def test_a_first_page_is_a_top_k_of_the_whole_report(spark, sample):
     assert "TakeOrderedAndProject" in executed_plan(page)
 
 
-@pytest.mark.parametrize("name", READING_ORDER)
-def test_reports_run_in_the_jvm_without_cross_joins(spark, messy, name):
-    plan = in_reading_order(name, JOBS[name](spark, messy))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan)
+def test_reports_run_in_the_jvm_without_cross_joins(spark, messy, for_each):
+    def check(name):
+        plan = in_reading_order(name, JOBS[name](spark, messy))._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow", plan)
+
+    for_each(READING_ORDER, check)
 
 
 @pytest.mark.parametrize(

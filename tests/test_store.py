@@ -86,6 +86,13 @@ def test_changing_an_exported_table_stores_only_the_changed_rows(spark, export,
     assert spark.read.parquet(*map(str, parquet_files(output))).count() == 1
 
 
+def test_a_wrong_state_folder_is_an_error_rather_than_the_unchanged_export(spark, empty, output, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Shop.open(spark, empty, output)
+    with pytest.raises(ValueError, match="changes the state that it reads"):
+        Shop.for_update(spark, Shop.for_update(spark, empty, output), tmp_path / "elsewhere")
+
+
 def test_a_table_given_as_a_dataframe_is_copied_when_it_first_changes(spark, output):
     shop = Shop.for_update(spark, Shop(spark).with_tables(coupons=spark.range(2)), output)
     shop.commit([Append("coupons", spark.range(2, 3))])
