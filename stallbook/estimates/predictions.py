@@ -39,7 +39,8 @@ class EffectsModel:
         training, scored = (rows.withColumn("estimate", start) for rows in (training, scored))
         for key, prior in self.priors.items():
             groups = training.where(f"{key} is not null").groupBy(key)
-            effects = materialize(groups.agg(F.expr(self.fit.format(prior=prior)).alias("effect")))
+            # Rounding hides the order in which floating-point sums were added, so reruns agree.
+            effects = materialize(groups.agg(F.round(F.expr(self.fit.format(prior=prior)), 6).alias("effect")))
             training, scored = (
                 rows.join(effects, key, "left").withColumn("estimate", F.expr(self.apply)).drop("effect")
                 for rows in (training, scored)

@@ -57,7 +57,8 @@ def settle(shop: Shop, log: DataFrame) -> tuple[Sales, AfterSales]:
         halves = [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
         sales, after_sales = run_together(shop.spark, halves)
         named = _named_orders(sales.placed, history)
-        if named.isEmpty() if assumed is None else same_rows(assumed, named):
+        as_assumed = named.isEmpty() if assumed is None else same_rows(assumed, named)
+        if as_assumed:
             return sales, after_sales
         assumed = materialize(named)
 

@@ -1,9 +1,9 @@
 """Streams over the request log that remember each stock row between micro-batches.
 
 The log must arrive in ``seq`` order, apart from repeats: a row at or below the last ``seq`` seen for its
-stock row is taken for one. State is the stored inventory, committed with each batch's output, so that a
-batch can use the same hot-key splitting as the batch jobs; per-key state in a stateful operator would
-send all of a hot product's requests through one task.
+stock row is taken for one. The state is the stored inventory, committed with each batch's output. That
+lets a batch split hot keys as the batch jobs do, where a stateful operator would send all of a hot
+product's requests through one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession

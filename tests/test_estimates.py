@@ -66,14 +66,14 @@ def test_the_outcomes_of_scored_rows_do_not_leak_into_predictions(spark, messy):
     stars = rows(predict_ratings(spark, shop), "id", "predicted_stars")
     flipped = shop["feedback"].withColumn("stars", F.expr("if(year(created_at) < 2026, stars, 6 - stars)"))
     again = rows(predict_ratings(spark, shop.with_tables(feedback=flipped)), "id", "predicted_stars")
-    assert dict(again) == pytest.approx(dict(stars))
+    assert again == stars
     assert stars and all(1 <= predicted <= 5 for _, predicted in stars)
 
     lines = predict_line_returns(spark, shop)
     all_returned = shop["returns"].unionByName(lines.select("order_item_id"), allowMissingColumns=True)
     chances = rows(lines, "order_item_id", "return_probability")
     again = predict_line_returns(spark, shop.with_tables(returns=all_returned))
-    assert dict(rows(again, "order_item_id", "return_probability")) == pytest.approx(dict(chances))
+    assert rows(again, "order_item_id", "return_probability") == chances
     assert chances and all(0 <= chance <= 1 for _, chance in chances)
 
 
