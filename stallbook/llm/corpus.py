@@ -8,16 +8,24 @@ from stallbook.session import split_skewed_joins
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
-    split_skewed_joins(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
-    """The named columns as ``doc_id`` and ``text``, followed by ``others``; a null text becomes empty."""
+    """The named columns as ``doc_id`` and ``text``, followed by ``others``; a null text becomes empty.
+
+    Any text may be copied through a third of a corpus, so the session is also told to split skewed joins.
+    """
+    split_skewed_joins(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), *others)
 
 
+def hashed_texts(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """``id_and_text`` with a ``text_hash``, which tells rows apart even where ids are null or repeated."""
+    return id_and_text(docs, id_col, text_col, *others).withColumn("text_hash", F.xxhash64("text"))
+
+
 def in_fold(key: str, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a key's text leaves the remainder ``fold``; a null key is in no fold."""
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)

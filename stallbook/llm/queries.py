@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.llm.corpus import in_fold, read_table
 from stallbook.llm.decontamination import find_overlaps, flag_contaminated
 from stallbook.llm.html_text import extract_main_text
+from stallbook.llm.jaccard_join import jaccard_join
 from stallbook.llm.language_id import identify_languages, train_language_models
 from stallbook.llm.licenses import scan_licenses
 from stallbook.llm.packing import cut_into_pieces, pack_pieces
@@ -33,6 +34,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and the number of documents that it links with directly."""
+    return jaccard_join(read_table(spark, folder, "documents")).drop("text_hash")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of every document's secrets, counted by kind and by verdict; a document's owner is its source."""
 

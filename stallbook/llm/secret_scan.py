@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.buffers import as_lists, map_texts
-from stallbook.llm.corpus import id_and_text
+from stallbook.llm.corpus import hashed_texts
+from stallbook.llm.joins import broadcast_if_few
 from stallbook.operators.joins import attach
 from stallbook.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def scan_secrets(
     and count once; ids may be null. An empty table gives no rows.
     """
     holders = [F.col(owner_col).alias("owner"), F.col(repository_col or id_col).alias("repository")]
-    texts = id_and_text(docs, id_col, text_col, *holders).withColumn("text_hash", F.xxhash64("text"))
+    texts = hashed_texts(docs, id_col, text_col, *holders)
     scanned = materialize(map_texts(texts, lambda: _find_candidates, f"candidates array<{_CANDIDATE_DDL}>", 1 << 24))
     candidates = scanned.select("doc_id", "text_hash", "owner", "repository", F.inline("candidates"))
 
@@ -115,20 +116,30 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, scan: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", mask: str = "<SECRET>"
+    docs: DataFrame,
+    scan: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length_col: str | None = None,
+    mask: str = "[SECRET]",
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``mask`` in place of each finding of their scan but the examples.
 
-    Overlapping findings become one mask. Other texts, null and empty ones included, stay as they are.
+    Overlapping findings become one mask, and ``length_col`` gets the new length of a text that changed. Other rows,
+    those with null and empty texts included, stay as they are.
     """
     harmful = F.filter("findings", lambda finding: finding["verdict"] != EXAMPLE)
     key = ["doc_id", "text_hash"]
     spans = materialize(scan.select(*key, harmful.alias("spans")).where(F.size("spans") > 0).distinct())
-    rows = id_and_text(docs, id_col, text_col, F.struct("*").alias("row")).withColumn("text_hash", F.xxhash64("text"))
-    text = F.col("row")[text_col]
-    redacted = F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans"), mask))
-    joined = attach(rows.drop("text"), spans, key, "left")
-    return joined.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
+    rows = hashed_texts(docs, id_col, text_col, F.struct("*").alias("row"))
+    affected = broadcast_if_few(spans.select(*key))
+    masked = attach(attach(rows, affected, key, "left_semi"), spans, key)
+    masked = masked.select(F.col("row").withField(text_col, _masked(F.col("text"), F.col("spans"), mask)).alias("row"))
+    changed = masked.select("row.*")
+    if length_col is not None:
+        changed = changed.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    return attach(rows, affected, key, "left_anti").select("row.*").union(changed)
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
