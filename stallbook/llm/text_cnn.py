@@ -1,7 +1,7 @@
 """A convolutional text classifier in NumPy: hashed word embeddings, filters of several widths and max pooling.
 
-A word's embedding is the sum of three rows of one table: two chosen by hashes of the word, so that a collision
-confuses only a part of it, and one by a hash of its stem, which its inflected forms share.
+A word's embedding is the sum of several rows of one table: two chosen by hashes of the word, so that a collision
+confuses only a part of it, and two for each of its stems, which its inflected forms share.
 """
 
 from dataclasses import dataclass
@@ -17,19 +17,20 @@ BUCKETS = 1 << 19
 DIMENSIONS = 8
 FILTERS_PER_WIDTH = 8
 
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 _PADDING = max(WIDTHS) - 1
 _SLAB = 1 << 13
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
-_SMOOTHING = 6
+_SMOOTHING = 3
+_BLAME_ROUNDS = 30
 _FILTER_MASK = np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] > np.repeat(np.arange(_PADDING, -1, -1), DIMENSIONS)
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
 class Encoded:
-    """Texts end to end, as three table rows per word. Each text is followed by padding, which is row 0."""
+    """Texts end to end, as the table rows of each word. Each text is followed by padding, which is row 0."""
 
     rows: np.ndarray
     offsets: np.ndarray
@@ -54,13 +55,13 @@ def encode(texts: pa.Array) -> Encoded:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, byte_offsets = utf8_bytes(plain)
     starts, lengths, word_offsets = find_words(_IS_WORD_BYTE.take(data), byte_offsets)
-    words = hash_words(data, starts, lengths)
-    stems = scramble(hash_words(data, starts, np.minimum(lengths, _STEM_BYTES)))
+    units = [hash_words(data, starts, lengths)]
+    units += [scramble(hash_words(data, starts, np.minimum(lengths, stem)) + stem) for stem in _STEM_BYTES]
     counts = np.diff(word_offsets)
     offsets = offsets_of(counts + _PADDING)
-    rows = np.zeros((3, offsets[-1]), np.int32)
+    rows = np.zeros((2 * len(units), offsets[-1]), np.int32)
     positions = np.repeat(offsets[:-1], counts) + places(counts)
-    for row, hashes in zip(rows, (words, words >> 32, stems)):
+    for row, hashes in zip(rows, (unit >> shift for unit in units for shift in (0, 32))):
         row[positions] = (hashes & (BUCKETS - 1)) + 1
     return Encoded(rows, offsets)
 
@@ -144,21 +145,41 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _initial_network(texts: Encoded, labels: np.ndarray, rng: np.random.Generator) -> Network:
-    """Random weights, but with each embedding as long as its words are telling of the positive class.
+    """Random weights, but with two dimensions of each embedding set to the evidence against its words.
 
     From a start that is wholly random, the pooled windows rarely land on the few words that matter in a long
-    text, and the network learns its training texts by heart instead.
+    text, and the network learns its training texts by heart instead. For that reason rare words start at zero too.
     """
-    holders = np.zeros((2, BUCKETS + 1), np.float32)
-    for label, start, stop in zip(labels, texts.offsets, texts.offsets[1:]):
-        holders[label, texts.rows[:, start:stop]] += 1
     prior = (labels.sum() + 0.5) / (len(labels) + 2)
-    lift = np.maximum((holders[1] + _SMOOTHING * prior) / (holders.sum(axis=0) + _SMOOTHING) - prior, 0) / (1 - prior)
-    embeddings = rng.standard_normal((BUCKETS + 1, DIMENSIONS), np.float32)
-    embeddings[:, 0] = 1
-    embeddings *= (lift**2)[:, None]
+    evidence = np.zeros((BUCKETS + 1, 3), np.float32)
+    for first, second in zip(texts.rows[::2], texts.rows[1::2]):
+        units, per_unit = _evidence(first.astype(np.int64) << 32 | second, texts.offsets, labels, prior)
+        np.maximum.at(evidence, np.array([units >> 32, units & 0xFFFFFFFF]), per_unit)
+    embeddings = rng.standard_normal((BUCKETS + 1, DIMENSIONS), np.float32) * 0.3 * evidence.max(axis=1, keepdims=True)
+    embeddings[:, :2] = evidence[:, :2]
     embeddings[0] = 0
     filters = 0.1 * rng.standard_normal(_FILTER_MASK.shape, np.float32) * _FILTER_MASK
-    filters[:, -DIMENSIONS] = 1
+    filters[:, -DIMENSIONS:][:, :2] = 0.5
     zeros = np.zeros(len(filters), np.float32)
     return Network(embeddings, filters, zeros, zeros + 0.1, np.float32([np.log(prior / (1 - prior))]))
+
+
+def _evidence(units: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words or stems, and for each its blame, its squared lift and the share of texts that hold it.
+
+    Lift is how far positives exceed the prior among those texts. Blame is the chance that the unit alone makes a text
+    positive, in a noisy-or model fitted by EM, where a unit that explains many texts clears the bystanders.
+    """
+    per_text = [np.sort(own) for own in np.split(units, offsets[1:-1])]
+    per_text = [own[np.diff(own, prepend=0) != 0] for own in per_text]
+    distinct, holders = np.unique(np.concatenate(per_text), return_counts=True)
+    positives = [per_text[text] for text in np.flatnonzero(labels)]
+    unit_of = np.searchsorted(distinct, np.concatenate([units[:0], *positives]))
+    text_of = np.repeat(np.arange(len(positives)), list(map(len, positives)))
+    blame = np.full(len(distinct), 1e-3)
+    for _ in range(_BLAME_ROUNDS):
+        explained = 1 - 0.999 * np.exp(np.bincount(text_of, np.log1p(-blame[unit_of])))
+        blame *= np.bincount(unit_of, 1 / explained[text_of], len(distinct)) / (holders + _SMOOTHING)
+    excess = np.bincount(unit_of, minlength=len(distinct)) - prior * holders
+    lift = np.maximum(excess, 0) / (holders + 2 * _SMOOTHING) / (1 - prior)
+    return distinct, np.column_stack([blame, lift**2, holders / (len(labels) + _SMOOTHING)]).astype(np.float32)

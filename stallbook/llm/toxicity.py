@@ -43,7 +43,7 @@ def train_toxicity_model(
     label_col: str = "toxic",
     max_rows: int = 12_000,
     max_bytes: int = 32 << 20,
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the classifier on the whole texts of a repeatable sample of the labelled documents.
@@ -54,10 +54,14 @@ def train_toxicity_model(
     labelled text the model calls nothing toxic.
     """
     sample = _sample(id_and_text(docs, id_col, text_col), labels.select(id_col, label_col), max_rows, max_bytes)
-    texts = sample["text"].combine_chunks()
+    return fit_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
+
+
+def fit_model(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
+    """The model for labelled texts that are in memory."""
     encoded = Encoded.concatenate([encode(texts[part]) for part in chunks(texts) or [slice(0)]])
     originals = _originals(encoded)
-    encoded, toxic = encoded.take(originals), sample["label"].to_numpy()[originals]
+    encoded, toxic = encoded.take(originals), labels[originals]
 
     unseen_logits, fold_of = np.zeros(len(toxic)), np.arange(len(toxic)) % _CALIBRATION_FOLDS
     for fold in range(_CALIBRATION_FOLDS):
