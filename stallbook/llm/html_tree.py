@@ -93,6 +93,10 @@ class _TreeBuilder(HTMLParser):
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Browsers read "<![" as the start of a comment, where the standard library may raise an error.
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         element = self._current
         element.children.append(data)

@@ -91,7 +91,7 @@ def _with_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
 
 
 def _passages(text: Column) -> Column:
-    paragraphs, lines = F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.split(text, "\n")
+    paragraphs, lines = F.split(text, r"\n\s*\n"), F.split(text, "\n")
     sentences = F.split(text, r"(?<=[.!?])\s+")
     return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
 
