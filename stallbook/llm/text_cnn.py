@@ -40,8 +40,9 @@ class Encoded:
 
     def take(self, texts: np.ndarray) -> "Encoded":
         """The texts with these indexes."""
-        lengths = self.offsets[texts + 1] - self.offsets[texts]
-        return Encoded(self.rows[:, np.repeat(self.offsets[texts], lengths) + places(lengths)], offsets_of(lengths))
+        starts, stops = self.offsets[texts], self.offsets[texts + 1]
+        parts = (self.rows[:, start:stop] for start, stop in zip(starts, stops))
+        return Encoded(np.hstack([self.rows[:, :0], *parts]), offsets_of(stops - starts))
 
     @staticmethod
     def concatenate(parts: list["Encoded"]) -> "Encoded":

@@ -41,8 +41,8 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_rows: int = 12_000,
-    max_bytes: int = 32 << 20,
+    max_rows: int = 8_000,
+    max_bytes: int = 20 << 20,
     steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
