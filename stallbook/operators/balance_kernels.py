@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 NO_FLOOR = -(2**63)
 
-# Blocks whose steps span more units than this pass on the steps themselves instead of a table.
+# The most units that the steps of a block may span for all its entry balances to be tabulated.
 MAX_TABLE_REACH = 4_000_000
 
 
@@ -32,9 +32,14 @@ def walk(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
 
 
 def summarize_block(block: pa.Table, labels: Sequence[str], position: str) -> pa.Table:
-    """One row that tells which balance leaves a block of steps, whichever balance enters it."""
+    """One row that tells which balance leaves a block of steps, whichever of those possible enters it.
+
+    That is a curve, unless the steps are the shorter way to say it, which takes quantities beyond their number.
+    """
     floors, deltas = _steps(block.sort_by(position))
-    curve = exit_curve(floors, deltas, block["_lowest"][0].as_py())
+    lowest, highest = block["_lowest"][0].as_py(), block["_highest"][0].as_py()
+    is_narrow = highest - lowest < len(deltas)
+    curve = traced_curve(floors, deltas, lowest, highest) if is_narrow else exit_curve(floors, deltas, lowest)
     is_curve = curve is not None and len(curve[0]) <= len(deltas)
     inputs, outputs = curve if is_curve else (floors, deltas)
     numbers = pa.list_(pa.int64())
@@ -65,6 +70,23 @@ def chain_blocks(
         yield batch.select([*keys, block]).append_column("_opening", pa.array(entries, pa.int64()))
 
 
+def traced_curve(
+    floors: Sequence[int], deltas: Sequence[int], lowest: int, highest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """An ``exit_curve`` for a range of entry balances and quantities of any size, by walking all entries at once.
+
+    Entries that reach the same balance are walked as one from then on, and soon few are left.
+    """
+    balances = np.arange(lowest, highest + 1)
+    balance_of_entry = np.arange(len(balances))
+    for number, (floor, delta) in enumerate(zip(floors, deltas), 1):
+        balances += delta * (balances >= floor)
+        if number.bit_count() == 1:
+            balances, merged = np.unique(balances, return_inverse=True)
+            balance_of_entry = merged[balance_of_entry]
+    return _corners(balances[balance_of_entry], lowest)
+
+
 def exit_curve(floors: Sequence[int], deltas: Sequence[int], lowest: int) -> tuple[np.ndarray, np.ndarray] | None:
     """The corners of the function from a block's entry balance, at least ``lowest``, to its exit balance.
 
@@ -95,8 +117,7 @@ def exit_curve(floors: Sequence[int], deltas: Sequence[int], lowest: int) -> tup
         gap_start, gap_end = cut - delta, cut + gap
     exits = np.concatenate([table[:gap_start], table[gap_end:]])
     start = min(max(lowest - first_entry, 0), len(exits) - 1)
-    corners = np.unique([start, *(np.flatnonzero(np.diff(exits[start:], 2)) + start + 1), len(exits) - 1])
-    return corners + first_entry, exits[corners].astype(np.int64)
+    return _corners(exits[start:], first_entry + start)
 
 
 def follow_curve(balance: int, entries: np.ndarray, exits: np.ndarray) -> int:
@@ -113,6 +134,11 @@ def follow_steps(balance: int, floors: np.ndarray, deltas: np.ndarray) -> int:
     return balance
 
 
+def _corners(exits: np.ndarray, first_entry: int) -> tuple[np.ndarray, np.ndarray]:
+    corners = np.unique([0, *(np.flatnonzero(np.diff(exits, 2)) + 1), len(exits) - 1])
+    return corners + first_entry, exits[corners].astype(np.int64)
+
+
 def _steps(rows: pa.RecordBatch | pa.Table) -> tuple[list[int], list[int]]:
     return _integers(rows["_floor"], NO_FLOOR), _integers(rows["_delta"])
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators import balance_kernels
@@ -16,6 +16,7 @@ from stallbook.operators.balance_kernels import chain_blocks, summarize_block, w
 from stallbook.operators.joins import attach
 from stallbook.operators.ordered import BLOCK, POSITION, OrderedGroups
 from stallbook.sources.schemas import ddl
+from stallbook.sources.scratch import materialize
 
 # The kernels travel with the tasks, so executors need only NumPy and PyArrow installed.
 cloudpickle.register_pickle_by_value(balance_kernels)
@@ -30,11 +31,12 @@ def with_balance(groups: OrderedGroups, *, opening: str, floor: str, delta: str)
     null. A row adds ``delta`` unless the balance is below its ``floor``; rows without a floor always
     apply, and rows with one may only subtract.
 
+    A running sum serves every group in which no step is refused; only the others are walked in Python.
     A hot group is not walked in one task. Each of its blocks is reduced, in parallel, to a function
     from entry balance to exit balance; chaining those gives each block its true entry balance, and
     the blocks are then walked in parallel as well.
     """
-    steps = {"_opening": opening, "_floor": floor, "_delta": delta}
+    steps = {"_opening": opening, "_floor": floor, "_delta": f"coalesce({delta}, 0)"}
     groups = groups.with_columns(**{name: f"cast({value} as bigint)" for name, value in steps.items()})
     walked = _walk(groups.ordinary, groups.keys, groups.order)
     if groups.hot is not None:
@@ -45,22 +47,60 @@ def with_balance(groups: OrderedGroups, *, opening: str, floor: str, delta: str)
 
 
 def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    schema = ddl(dict(rows.dtypes) | {"balance_before": "bigint"})
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(partial(walk, keys=keys), schema)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = F.sum("_delta").over(group.rowsBetween(Window.unboundedPreceding, -1))
+    summed = rows.withColumn("balance_before", F.col("_opening") + F.zeroifnull(so_far))
+    any_refused = F.expr("bool_or((balance_before < _floor and _delta != 0) is true)")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = summed.withColumn("_contested", any_refused.over(whole_group))
+    # The window has put each group in one partition, and both branches read that same shuffle.
+    contested = marked.where("_contested").select(*rows.columns).sortWithinPartitions(*keys, *order)
+    walked = contested.mapInArrow(partial(walk, keys=keys), ddl(dict(summed.dtypes)))
+    return marked.where("not _contested").drop("_contested").unionByName(walked)
 
 
 def _entry_balances(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = [*keys, BLOCK, "_opening"]
     label_types = dict(hot.select(*labels).dtypes)
-    # One row per hot key: the bound below which its balance cannot fall, and summaries need not reach.
-    bound = "least(min(_opening), min(_floor + _delta), 0) + sum(if(_floor is null, least(_delta, 0), 0))"
-    bounds = hot.groupBy(*keys).agg(F.expr(bound).alias("_lowest"))
+    blocks = materialize(_entry_ranges(hot, keys))
+    # A block that refuses nothing even at its lowest entry balance only shifts that balance.
+    shifts = blocks.where("not _contested").selectExpr(*labels, "true", "array(0L)", "array(_net)")
+    ranges = blocks.where("_contested").select(*keys, BLOCK, "_lowest", "_highest")
     return (
-        attach(hot.select(*labels, POSITION, "_floor", "_delta"), F.broadcast(bounds), keys)
+        attach(hot.select(*labels, POSITION, "_floor", "_delta"), ranges, [*keys, BLOCK])
         .groupBy(*keys, BLOCK)
         .applyInArrow(lambda block: summarize_block(block, labels, POSITION), ddl(label_types | _SUMMARY))
+        .union(shifts)
         .repartition(*keys)
         .sortWithinPartitions(*keys, BLOCK)
         .mapInArrow(partial(chain_blocks, keys=keys, block=BLOCK), ddl(label_types))
     )
+
+
+def _entry_ranges(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per block: the ``_lowest`` and ``_highest`` balance that can enter it, from running sums alone.
+
+    The balance is at least what it would be if every refused step had taken it to the bottom, and at most what it
+    would be if each had found it just under the floor. For stock, these are less than one removal apart.
+    """
+    moved = F.sum("_delta").over(Window.partitionBy(*keys, BLOCK).orderBy(POSITION))
+    totals = (
+        "min(_opening) as _opening",
+        "sum(_delta) as _net",
+        "min(_moved) as _dip",
+        "max(if(_delta < 0, _floor - 1 - _moved, null)) as _stuck",
+        "max(if(_delta < 0, _floor + _delta - _moved, null)) as _needed",
+        "least(min(_floor + _delta), 0) as _landing",
+        "sum(if(_floor is null, least(_delta, 0), 0)) as _forced",
+    )
+    blocks = hot.withColumn("_moved", moved).groupBy(*keys, BLOCK).agg(*map(F.expr, totals))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    bottom = F.least("_opening", F.min("_landing").over(group)) + F.sum("_forced").over(group)
+    before = F.col("_before")
+    return (
+        blocks.withColumn("_before", F.zeroifnull(F.sum("_net").over(earlier)))
+        .withColumn("_lowest", before + F.greatest("_opening", bottom - F.expr("min(_before + _dip)").over(earlier)))
+        .withColumn("_highest", before + F.greatest("_opening", F.expr("max(_stuck - _before)").over(earlier)))
+        .withColumn("_contested", F.expr("(_opening is not null and _lowest < _needed) is true"))
+    )

@@ -47,6 +47,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two frames holds; neither may have repeated rows."""
+    return left.unionByName(right).groupBy(*left.columns).count().where("count = 1").drop("count")
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames, neither with repeated rows, hold the same rows."""
-    return left.unionByName(right).groupBy(*left.columns).count().where("count = 1").isEmpty()
+    return differing_rows(left, right).isEmpty()
+
+
+def in_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table between the least and the greatest ``key`` of a batch of rows.
+
+    The bounds reach the Parquet scan, so a history that was written batch by batch is mostly skipped unread.
+    """
+    if is_small(table):
+        return table
+    return table.where(F.col(key).between(*rows.select(F.min(key), F.max(key)).first()))

@@ -1,6 +1,6 @@
 """Ranks over groups that are too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,20 +48,20 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], score: str, *, descending:
     return attach(rows, ranks, [*keys, score])
 
 
-def top_ranked(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    n: int,
-    ranking: Callable[[], Column] = F.rank,
-) -> DataFrame:
-    """Keep the rows of each group whose ``rank`` is at most ``n``.
+def top_scores(rows: DataFrame, keys: Sequence[str], score: str, n: int, *, dense: bool = False) -> DataFrame:
+    """Keep the rows of each group whose ``rank`` by a falling integer score is at most ``n``; ties share a rank."""
+    if n <= _group_limit(rows):
+        return _limited_window(rows, keys, [F.desc(score)], n, F.dense_rank() if dense else F.rank())
+    rank = F.col("dense_rank" if dense else "rank")
+    return with_ranks(rows, keys, score).where(rank <= n).select(*rows.columns, rank.cast("int").alias("rank"))
 
-    The filter sits directly on the window, so Spark drops the rows that cannot make it in every map
-    task, before the shuffle.
-    """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("rank", ranking().over(window)).where(f"rank <= {n:d}")
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Keep the first ``n`` rows of each group in an order without ties, numbered by ``rank``."""
+    if n <= _group_limit(rows):
+        return _limited_window(rows, keys, order, n, F.row_number())
+    numbered = OrderedGroups.of(rows, keys, order).with_row_number("rank").rows
+    return numbered.where(f"rank <= {n:d}").withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_tiles(rows: DataFrame, order: Sequence[Column | str], tiles: int) -> DataFrame:
@@ -72,3 +72,12 @@ def with_tiles(rows: DataFrame, order: Sequence[Column | str], tiles: int) -> Da
     tile = " + ".join(f"cast(_place > {end} as int)" for end in tile_ends)
     numbered = OrderedGroups.of(rows, [], order).with_row_number("_place").rows
     return numbered.withColumn("tile", F.expr(tile)).drop("_place")
+
+
+def _group_limit(rows: DataFrame) -> int:
+    """Up to this rank, Spark drops the rows that cannot make it in every map task, before a window's shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _limited_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: Column) -> DataFrame:
+    return rows.withColumn("rank", rank.over(Window.partitionBy(*keys).orderBy(*order))).where(f"rank <= {n:d}")

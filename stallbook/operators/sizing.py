@@ -1,16 +1,36 @@
 """Telling small inputs from large ones without running a job."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from stallbook.session import block_rows
+from stallbook.sources.files import SharedPath
 
 _BYTES_PER_ROW = 32
+_SMALL_BLOCKS = 4
+_SMALL_FILES = 64
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate, which it takes from the files, is no more than about one block.
+    """Whether the rows come from a few Parquet files whose footers count no more than a few blocks of rows.
 
-    Operators skip their precautions against skew for such input. Results never depend on the answer.
+    Spark's own estimate must be small too, which rules out joins that could multiply them. It cannot decide alone,
+    as it goes by compressed bytes. Operators skip their precautions against skew for such input; results never
+    depend on the answer.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= block_rows(rows.sparkSession) * _BYTES_PER_ROW
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    if int(str(plan.stats().sizeInBytes())) > block_rows(spark) * _BYTES_PER_ROW:
+        return False
+    count, leaves = 0, plan.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.maxRows().isDefined():
+            count += leaf.maxRows().get()
+        elif leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+            files = leaf.relation().inputFiles()
+            if len(files) > _SMALL_FILES:
+                return False
+            count += sum(SharedPath(spark, unquote(file)).parquet_rows() for file in files)
+        else:
+            return False
+    return count <= _SMALL_BLOCKS * block_rows(spark)

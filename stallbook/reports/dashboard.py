@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import RATING, cents, from_cents, line_cents, rounded_mean
 from stallbook.operators.joins import attach
-from stallbook.operators.ranking import top_ranked
+from stallbook.operators.ranking import first_rows
 from stallbook.reports.measures import named_sellers, product_names, rating_totals, ratings_in, units_by
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Replace, Store
@@ -36,7 +36,7 @@ def top_products(shop: Shop) -> DataFrame:
     """``seller_id``, ``product_id`` and ``top_product`` among known products; ties go to the lowest id."""
     sold = units_by(shop["order_items"], "seller_id", "product_id")
     known = sold.join(product_names(shop, "top_product"), "product_id")
-    top = top_ranked(known, ["seller_id"], [F.desc("units"), "product_id"], 1, F.row_number)
+    top = first_rows(known, ["seller_id"], [F.desc("units"), "product_id"], 1)
     return top.select("seller_id", "product_id", "top_product")
 
 

@@ -9,7 +9,7 @@ from stallbook.defaults import AS_OF
 from stallbook.functions.dates import before, month_label
 from stallbook.functions.money import from_cents
 from stallbook.operators.hierarchy import with_lineage
-from stallbook.operators.ranking import top_ranked, with_ranks, with_tiles
+from stallbook.operators.ranking import top_scores, with_ranks, with_tiles
 from stallbook.reports.measures import (
     by_category,
     category_names,
@@ -36,7 +36,7 @@ def category_product_rank(spark: SparkSession, source: Source) -> DataFrame:
 def category_top_products(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
     """Find the ``n`` products with the highest revenue in each category, keeping ties."""
     shop = Shop.open(spark, source)
-    top = top_ranked(_sold_by_category(shop), ["category_id"], [F.desc("cents")], n)
+    top = top_scores(_sold_by_category(shop), ["category_id"], "cents", n)
     return _name_ranked_products(shop, top)
 
 
@@ -67,7 +67,7 @@ def category_top_sellers(spark: SparkSession, source: Source, *, n: int = 3) ->
         .agg(F.expr("sum(cents) as cents"))
         .join(named_sellers(shop), "seller_id")
     )
-    top = top_ranked(sellers, ["category_id"], [F.desc("cents")], n, F.dense_rank)
+    top = top_scores(sellers, ["category_id"], "cents", n, dense=True)
     return top.join(category_names(shop), "category_id").select(
         "category_id",
         "seller_id",

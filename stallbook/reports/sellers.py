@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import AMOUNT, from_cents, percentage, rounded_mean
-from stallbook.operators.ranking import top_ranked, with_ranks
+from stallbook.functions.money import AMOUNT, from_cents, percentage
+from stallbook.operators.ranking import top_scores, with_ranks
 from stallbook.reports.measures import (
     delivered_orders,
     named_sellers,
@@ -38,7 +38,7 @@ def seller_best_products(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop.open(spark, source)
     sold = units_by(shop["order_items"], "seller_id", "product_id")
     return (
-        top_ranked(sold, ["seller_id"], [F.desc("units")], 1)
+        top_scores(sold, ["seller_id"], "units", 1)
         .join(named_sellers(shop, "seller_name"), "seller_id")
         .join(product_names(shop, "best_selling_product"), "product_id")
         .withColumnRenamed("units", "total_qty_sold")
@@ -54,7 +54,9 @@ def sellers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop.open(spark, source)
     lines = shop["order_items"].join(delivered_orders(shop).selectExpr("id as order_id"), "order_id")
     revenue = materialize(revenue_by(lines, "seller_id"))
-    platform = revenue.selectExpr("struct(sum(cents) as cents, count(cents) as sellers)").scalar()
+    # The platform's total can outgrow any one amount, so it stays a wide whole number until it is divided.
+    platform = revenue.selectExpr("struct(sum(cast(cents as decimal(24,0))) as cents, count(cents) as sellers)").scalar()
+    mean = "(2 * platform.cents + if(platform.cents < 0, -1, 1) * platform.sellers) div (2 * platform.sellers)"
     return (
         revenue.join(named_sellers(shop), "seller_id")
         .withColumn("platform", platform)
@@ -63,7 +65,7 @@ def sellers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFrame:
             "seller_id",
             "business_name",
             from_cents("cents").alias("total_revenue"),
-            rounded_mean(from_cents("platform.cents"), F.col("platform.sellers")).alias("platform_avg"),
+            from_cents(mean).alias("platform_avg"),
         )
     )
 
@@ -97,7 +99,7 @@ def sellers_by_unique_customers(spark: SparkSession, source: Source, *, n: int =
         .agg(F.expr("count(distinct customer_id) as unique_customers"))
     )
     return (
-        top_ranked(reach, [], [F.desc("unique_customers")], n)
+        top_scores(reach, [], "unique_customers", n)
         .join(named_sellers(shop), "seller_id")
         .selectExpr("seller_id", "cast(rank as bigint) as customer_rank", "business_name", "unique_customers")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import cents, from_cents, percentage, rounded_mean
-from stallbook.operators.ranking import top_ranked
+from stallbook.operators.ranking import top_scores
 from stallbook.reports.measures import named_sellers, seller_month_revenue
 from stallbook.sources.shop import Shop, Source
 
@@ -53,7 +53,7 @@ def seller_revenue_drops(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_best_month(spark: SparkSession, source: Source) -> DataFrame:
     """Find each named seller's best month by revenue, keeping ties."""
-    return top_ranked(_seller_months(spark, source), ["seller_id"], [F.desc("cents")], 1).select(
+    return top_scores(_seller_months(spark, source), ["seller_id"], "cents", 1).select(
         *_SELLER_MONTH, from_cents("cents").alias("monthly_revenue"), F.expr("rank as month_rank")
     )
 

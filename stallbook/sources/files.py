@@ -9,6 +9,7 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,7 +28,23 @@ class SharedPath:
 
     def fingerprint(self) -> str:
         """A text that changes when files at the path are added, removed or replaced."""
-        return f"{self.uri()}:{self.size()}:{self._fs.getFileStatus(self._path).getModificationTime()}"
+        status = self._fs.getFileStatus(self._path)
+        if status.isFile():
+            return f"{self.uri()}:{status.getLen()}:{status.getModificationTime()}"
+        # Spark lists a large folder in parallel, and opens no file for these columns.
+        files = self._spark.read.load(self.uri(), "binaryFile", recursiveFileLookup=True)
+        return f"{self.uri()}:{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
+
+    def parquet_rows(self) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        jvm, configuration = self._spark._jvm, self._fs.getConf()
+        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, configuration)
+        options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -13,6 +13,8 @@ from stallbook.operators.balance_kernels import (
     exit_curve,
     follow_curve,
     follow_steps,
+    summarize_block,
+    traced_curve,
     walk,
 )
 
@@ -36,6 +38,25 @@ def test_curve_of_a_contested_block_is_far_smaller_than_the_block():
     assert len(entries) < len(deltas) / 20
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(free_steps | floored_steps, min_size=1, max_size=40), st.integers(-30, 30), st.integers(0, 30))
+def test_traced_curve_gives_the_exit_balance_of_every_entry_in_its_range(steps, lowest, width):
+    floors, deltas = zip(*steps)
+    curve = traced_curve(floors, deltas, lowest, lowest + width)
+    for entry in range(lowest, lowest + width + 1):
+        assert follow_curve(entry, *curve) == follow_steps(entry, np.array(floors), np.array(deltas))
+
+
+def test_a_full_block_of_quantities_up_to_ten_thousand_gets_a_summary_no_longer_than_its_range():
+    draws = Random(0)
+    deltas = np.array([draws.choice([-1, -1, 1]) * draws.randint(1, 10_000) for _ in range(65_536)])
+    floors, same = np.where(deltas < 0, -deltas, NO_FLOOR), np.zeros(len(deltas), np.int64)
+    block = pa.table({"at": range(len(deltas)), "_floor": floors, "_delta": deltas, "_lowest": same, "_highest": same + 9999})
+    (summary,) = summarize_block(block, ["at"], "at").to_pylist()
+    assert summary["is_curve"] and len(summary["inputs"]) <= 10_000
+    assert follow_curve(1234, summary["inputs"], summary["outputs"]) == follow_steps(1234, floors, deltas)
+
+
 def test_huge_quantities_get_no_table():
     assert exit_curve([MAX_TABLE_REACH], [-MAX_TABLE_REACH], 0) is None
 

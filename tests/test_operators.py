@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stallbook.operators import balances
+from stallbook.operators.balance_kernels import walk
 from stallbook.operators.balances import with_balance
 from stallbook.operators.batches import key_ranges
 from stallbook.operators.hierarchy import with_lineage
 from stallbook.operators.hot_keys import find_hot_keys, left_join_many, with_group_totals
 from stallbook.operators.joins import attach, look_up, unseen
 from stallbook.operators.ordered import BLOCK, OrderedGroups, count_where, latest, lowest
-from stallbook.operators.ranking import with_ranks, with_tiles
+from stallbook.operators.ranking import first_rows, top_scores, with_ranks, with_tiles
 from stallbook.sources.scratch import materialize
 from tests.support.frames import executed_plan, rows, settings
 
@@ -91,6 +93,33 @@ def test_balances_of_hot_groups_match_a_loop(spark, tiny_blocks, unit):
     assert rows(walked, "seq", "balance_before") == sorted(expected)
 
 
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark):
+    assert find_hot_keys(materialize(spark.range(2_000_000).selectExpr("7L as key")), ["key"]) is not None
+
+
+def test_ranks_beyond_the_limit_of_sparks_own_top_k_are_the_same_and_stay_parallel(spark, events, tiny_blocks):
+    def tops():
+        ranked = (top_scores(events, [], "score", 20), top_scores(events, ["key"], "score", 3, dense=True))
+        return *ranked, first_rows(events, [], ["id"], 20)
+
+    expected = list(map(rows, tops()))
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        for found, same in zip(tops(), expected):
+            assert rows(found) == same and "rank(" not in executed_plan(found)
+
+
+def test_only_groups_with_a_refused_step_are_sent_to_python(spark, monkeypatch):
+    def walk_contested(batches, keys):
+        for batch in walk(batches, keys):
+            assert set(batch["key"].to_pylist()) == {2}
+            yield batch
+
+    monkeypatch.setattr(balances, "walk", walk_contested)
+    steps = spark.sql("values (1, 1, 4), (1, 2, 1), (2, 3, 4), (2, 4, 3), (2, 5, 1)").toDF("key", "seq", "units")
+    walked = with_balance(OrderedGroups.of(steps, ["key"], ["seq"]), opening="5", floor="units", delta="-units")
+    assert rows(walked, "seq", "balance_before") == [(1, 5), (2, 1), (3, 5), (4, 1), (5, 1)]
+
+
 @pytest.mark.parametrize("depth", [5, 6, 250])
 def test_lineage_reaches_any_depth_and_skips_cycles(spark, depth):
     chain = spark.range(depth + 1).selectExpr("id", "nullif(id - 1, -1) as parent_id")
