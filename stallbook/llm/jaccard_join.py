@@ -22,7 +22,7 @@ from stallbook.llm.joins import broadcast_if_few
 from stallbook.llm.neighbourhoods import first_cells, linkable_sets, sketch_texts, with_shingles
 from stallbook.llm.voronoi import PIVOT_CANDIDATES, join_cell, split_chunk
 from stallbook.operators.joins import attach, stack
-from stallbook.operators.ranking import top_ranked
+from stallbook.operators.ranking import first_rows
 from stallbook.session import shuffle_partitions
 from stallbook.sources.scratch import materialize
 
@@ -144,7 +144,7 @@ def _split(rows: DataFrame, columns: list[str], percent: int, core_half_percent:
     """Split large cells into regions, a chunk per task, sending the pivot candidates along with every chunk."""
     rows = rows.withColumn("parent_load", F.col("cell_load")).select(*columns)
     chunks = F.ceil(F.col("parent_load") / task_sets)
-    drawn = top_ranked(rows.where("resident"), ["cell"], [F.xxhash64("set_id")], PIVOT_CANDIDATES, F.row_number)
+    drawn = first_rows(rows.where("resident"), ["cell"], [F.xxhash64("set_id")], PIVOT_CANDIDATES)
     candidates = drawn.select(*columns, F.explode(F.sequence(F.lit(0), chunks - 1)), F.lit(True))
     members = rows.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), chunks), "is_candidate": F.lit(False)})
     by_chunk = members.union(candidates).groupBy("cell", "chunk")
