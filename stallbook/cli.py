@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "source" in parameters:
             command.add_argument("--input", required=True, help="folder of the exported tables")
             command.add_argument("--state", help="read tables as changed by the jobs that wrote to this folder")
-            command.add_argument("--clustered", help="read the copies that cluster_tables wrote to this folder")
+            command.add_argument("--clustered", help="read the clustered and narrow copies in this folder")
         if "output" in parameters:
             command.add_argument("--output", required=True, help="folder that the job writes to")
         else:

@@ -34,11 +34,13 @@ def partition_orders_by_year(
 
 
 def orders_in_year(spark: SparkSession, source: Source, output: str | None = None, *, year: int = 2025) -> DataFrame:
-    """Read one year of orders from just the partition that holds it, writing the copy if it is missing."""
-    store = Store(spark, output)
-    if TABLE not in store:
-        _write_copy(Shop.open(spark, source), store, YEAR_BOUNDS)
-    partition = partition_of(year, store.tables[TABLE].properties["bounds"])
+    """Read one year of orders from just the partition that holds it, writing the copy if it is missing or stale."""
+    shop, store = Shop.open(spark, source), Store(spark, output)
+    written = store.tables[TABLE].properties if TABLE in store else {}
+    bounds = written.get("bounds", YEAR_BOUNDS)
+    if written.get("input") != shop.fingerprint(["orders"]):
+        _write_copy(shop, store, bounds)
+    partition = partition_of(year, bounds)
     return (
         store.read(TABLE)
         .where(f"partition_name = '{partition}'")
@@ -60,6 +62,5 @@ def _write_copy(shop: Shop, store: Store, bounds: Sequence[int]) -> None:
         "cast(null as date) as delivered_at",
     ).withColumn("partition_name", first_match(ranges | {LAST_PARTITION: "true"}))
     by_range = partial(write_parquet, partition_by="partition_name")
-    store.commit(
-        [Replace(TABLE, copy, {"bounds": list(bounds)}, by_range), Replace(f"{TABLE}_quarantine", rejected)]
-    )
+    stamp = {"bounds": list(bounds), "input": shop.fingerprint(["orders"])}
+    store.commit([Replace(TABLE, copy, stamp, by_range), Replace(f"{TABLE}_quarantine", rejected)])

@@ -1,64 +1,60 @@
-"""Turning normalised tables back into the shape of the export, which all other jobs read."""
+"""Turning normalised tables back into an export, and checking a load by that round trip."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.loading.marketplace import load_marketplace
+from stallbook.loading.normalize import key_of
 from stallbook.operators.joins import stack
-from stallbook.sources.export import write_export
-from stallbook.sources.schemas import EXPORT, conform
-from stallbook.sources.store import Store
+from stallbook.sources.normalized import folded
+from stallbook.sources.schemas import DATABASE, EXPORT, EXPORT_NAMES, conform
+from stallbook.sources.scratch import scratch_path
+from stallbook.sources.shop import Shop, Source
+from stallbook.sources.store import Replace, Store
 
 
-def export_marketplace(spark: SparkSession, output: str, *, loaded: str) -> DataFrame:
-    """Write the normalised tables in the store ``loaded`` as a new export, and count its rows."""
-    store = Store(spark, loaded)
-    return write_export(spark, fold_tables({table: store.read(table) for table in store.tables}), output)
+def export_marketplace(
+    spark: SparkSession, source: Source, output: str | None = None, *, loaded: str | None = None
+) -> DataFrame:
+    """Fold the normalised tables back into an export, and count how each table's rows compare with the source's.
+
+    ``loaded`` is the folder that ``load_marketplace`` wrote; without it the source is loaded first. The eleven tables
+    are replaced in one commit, and any job can take ``output`` as its input. Lists are compared without regard to
+    order or null entries, and categories without regard to repeats.
+    """
+    if loaded is None:
+        load_marketplace(spark, source, loaded := scratch_path(spark))
+    normalized, store = Shop.open(spark, Shop(spark), loaded), Store(spark, output)
+    names = {table: EXPORT_NAMES.get(table, table) for table in DATABASE}
+    store.commit([Replace(name, conform(normalized[t], EXPORT[t]), {"exported": True}) for t, name in names.items()])
+    original = Shop.open(spark, source)
+    return stack(_compare(table, original[table], store.read(name)) for table, name in names.items())
 
 
 def fold_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The exported tables, given the 21 normalised ones from a store, a catalog or a database.
+    """The exported tables, given the 21 normalised ones from a catalog or a database.
 
     Pass the result to ``Shop.with_tables`` to run jobs on such tables directly.
     """
-
-    def keyed(table: str, **names: str) -> DataFrame:
-        return tables[table].selectExpr(*(f"{column} as {name}" for name, column in names.items()))
-
-    def profiles(table: str) -> DataFrame:
-        return tables[table].drop("id").withColumnRenamed("user_id", "id")
-
-    brands = keyed("brands", brand_id="id", brand_name="name")
-    warehouses = keyed("warehouses", warehouse_id="id", warehouse_name="name", warehouse_location="location")
-    carts = keyed("cart", cart_id="id", user_id="user_id", cart_created_at="created_at")
-    coupons = _per_parent(tables["coupon_usage"], "order_id", "min(coupon_id) as coupon_id")
-    links = _lists(tables["product_categories"], "product_id", "category_id", "category_ids")
-    attempt = "struct(attempt_number, status, response_code, attempted_at)"
-    attempts = _lists(tables["payment_transactions"], "payment_id", attempt, "attempts")
-    refunds = _lists(tables["refunds"], "return_id", "struct(amount, method)", "refunds")
-    sellers, customers = profiles("seller_profiles"), profiles("customer_profiles")
-    folded = {
-        "users": tables["users"].join(sellers, "id", "left").join(customers, "id", "left"),
-        "categories": tables["categories"],
-        "products": tables["products"].join(brands, "brand_id", "left").join(links, "id", "left"),
-        "inventory": tables["inventory"].join(warehouses, "warehouse_id", "left"),
-        "coupons": tables["coupons"],
-        "orders": tables["orders"].join(coupons, "id", "left"),
-        "order_items": tables["order_items"],
-        "payments": tables["payments"].join(attempts, "id", "left"),
-        "feedback": stack(tables[f"{kind}s"].withColumn("kind", F.lit(kind)) for kind in ("rating", "review")),
-        "returns": tables["returns"].join(refunds, "id", "left"),
-        "cart_items": tables["cart_items"].join(carts, "cart_id", "left"),
-    }
-    return {table: conform(rows, EXPORT[table]) for table, rows in folded.items()}
-
-
-def _lists(children: DataFrame, parent: str, entry: str, name: str) -> DataFrame:
-    # The export holds a parent's children in one value, so each list is as bounded as one exported row.
-    return _per_parent(children, parent, f"sort_array(collect_list({entry})) as {name}")
-
-
-def _per_parent(children: DataFrame, parent: str, aggregate: str) -> DataFrame:
-    by_parent = children.where(f"{parent} is not null").groupBy(parent)
-    return by_parent.agg(F.expr(aggregate)).withColumnRenamed(parent, "id")
+    return {table: conform(folded(table, tables.__getitem__), EXPORT[table]) for table in DATABASE}
+
+
+def _compare(table: str, source: DataFrame, exported: DataFrame) -> DataFrame:
+    def comparable(column: str, data_type: str) -> str:
+        if not data_type.startswith("array"):
+            return column
+        entries = f"array_distinct({column})" if column == "category_ids" else column
+        return f"coalesce(sort_array(array_compact({entries})), array()) as {column}"
+
+    key, row = key_of(table), f"struct({', '.join(comparable(*column) for column in EXPORT[table].items())})"
+    pairs = source.selectExpr(*key, f"{row} as before").join(exported.selectExpr(*key, f"{row} as after"), key, "full")
+    return pairs.select(
+        F.lit(EXPORT_NAMES.get(table, table)).alias("table_name"),
+        F.expr("count(before) as rows_source"),
+        F.expr("count(after) as rows_exported"),
+        F.expr("count_if(before = after) as rows_equal"),
+        F.expr("count_if(before != after) as rows_changed"),
+        F.expr("count_if(after is null) as rows_missing"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.operators.hot_keys import find_hot_keys
 from stallbook.operators.joins import stack
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.reports.measures import revenue_by
 from stallbook.session import shuffle_partitions
 from stallbook.sources.files import SharedPath
 from stallbook.sources.schemas import ddl
@@ -18,7 +19,10 @@ from stallbook.sources.store import Replace, Store
 
 ORDER_KEYS = {"orders": "id", "order_items": "order_id", "payments": "order_id"}
 PROJECTION = ("order_id", "product_id", "quantity", "unit_price")
+NARROW = "order_items_projection"
 BY_CUSTOMER = "orders_by_customer"
+BY_PRODUCT = "order_items_by_product"
+BY_SELLER = "order_items_by_seller"
 
 
 def cluster_table(
@@ -66,9 +70,23 @@ def cluster_tables(
 
 
 def with_clustered_copies(shop: Shop, store: Store) -> Shop:
-    """The shop reading what ``cluster_tables`` stored, so that its joins on the order id need no shuffle."""
-    copies = {table: read_clustered(store, _copy_name(table, [key])) for table, key in ORDER_KEYS.items()}
-    return shop.with_tables(**copies)
+    """The shop reading whichever copies a store holds, and refusing any that is older than its table.
+
+    A table is read from its copy by ``cluster_tables`` or else by ``cluster_table``, so that joins and aggregates on
+    that copy's keys need no shuffle. Revenue per product is read from ``order_items_projection``.
+    """
+    bucketed = [name for name, copy in store.tables.items() if "buckets" in copy.properties]
+    by_order = [name for table, key in ORDER_KEYS.items() if (name := _copy_name(table, [key])) in bucketed]
+    chosen = {store.tables[name].properties["table"]: name for name in bucketed + by_order}
+    sources = {name: table for table, name in chosen.items()} | ({NARROW: "order_items"} if NARROW in store else {})
+    if not sources:
+        raise FileNotFoundError(f"no copies are stored in {store.root}")
+    if stale := [name for name, table in sources.items() if not _is_current(shop, store, name, table)]:
+        raise ValueError(f"the source has changed since {', '.join(stale)} was written to {store.root}")
+    frames = {table: read_clustered(store, name) for table, name in chosen.items()}
+    if NARROW in store:
+        frames["product_revenue"] = revenue_by(store.read(NARROW), "product_id")
+    return shop.with_tables(**frames)
 
 
 def read_clustered(store: Store, table: str) -> DataFrame:
@@ -87,11 +105,41 @@ def read_clustered(store: Store, table: str) -> DataFrame:
 
 
 def order_items_projection(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replace a narrow copy of the order lines for revenue scans, each file sorted, and return it."""
+    """Replace a narrow copy of the order lines for revenue scans, sorted by order, and return it."""
     store = Store(spark, output)
-    narrow = Shop.open(spark, source)["order_items"].select(*PROJECTION)
-    store.commit([Replace("order_items_projection", narrow.sortWithinPartitions(*PROJECTION))])
-    return store.read("order_items_projection")
+    store.commit([_narrow_copy(Shop.open(spark, source))])
+    return store.read(NARROW)
+
+
+def sales_from_line_copies(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    product_id: int | None = None,
+    seller_id: int | None = None,
+    shards: int = 8,
+) -> DataFrame:
+    """Total the sales of every product and seller, or of just the given ones, from copies of the order lines.
+
+    There is a copy by product, one by seller and the narrow one, each written if it is missing or stale. A lookup
+    opens one of a copy's ``shards`` folders and skips the row groups of other ids. ``counterparts`` counts a
+    product's sellers, or a seller's products.
+    """
+    shop, store = Shop.open(spark, source), Store(spark, output)
+    writers = {
+        NARROW: partial(_narrow_copy, shop),
+        BY_PRODUCT: partial(_sharded_copy, shop, "order_items", BY_PRODUCT, "product_id", ["order_id"], shards),
+        BY_SELLER: partial(_sharded_copy, shop, "order_items", BY_SELLER, "seller_id", ["order_id"], shards),
+    }
+    if due := [write() for name, write in writers.items() if not _is_current(shop, store, name, "order_items")]:
+        store.commit(due)
+    if product_id is None and seller_id is None:
+        products, amounts, sellers = store.read(BY_PRODUCT), store.read(NARROW), store.read(BY_SELLER)
+    else:
+        products = amounts = _look_up(store, BY_PRODUCT, "product_id", product_id)
+        sellers = _look_up(store, BY_SELLER, "seller_id", seller_id)
+    return _sales("product", "seller_id", products, amounts).union(_sales("seller", "product_id", sellers, sellers))
 
 
 def customer_orders(
@@ -104,25 +152,55 @@ def customer_orders(
 ) -> DataFrame:
     """List one customer's orders, newest first; by default those of the lowest customer id.
 
-    They are read from a copy, written if it is missing, that has ``shards`` folders of customers and is
-    sorted by customer within each. A lookup opens one folder and skips other customers' row groups.
+    They are read from a copy, written if it is missing or stale, that has ``shards`` folders of customers and
+    is sorted by customer within each. A lookup opens one folder and skips other customers' row groups.
     """
-    store = Store(spark, output)
+    shop, store = Shop.open(spark, source), Store(spark, output)
     newest_first = [F.desc("created_at"), "id"]
-    if BY_CUSTOMER not in store:
-        layout = ["shard", "customer_id", *newest_first]
-        sharded = Shop.open(spark, source)["orders"].withColumn("shard", _shard(F.col("customer_id"), shards))
-        arranged = sharded.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        store.commit([Replace(BY_CUSTOMER, arranged, {"shards": shards}, partial(write_parquet, partition_by="shard"))])
-    copy = store.read(BY_CUSTOMER)
+    if not _is_current(shop, store, BY_CUSTOMER, "orders"):
+        store.commit([_sharded_copy(shop, "orders", BY_CUSTOMER, "customer_id", newest_first, shards)])
     if customer_id is None:
-        customer_id = copy.selectExpr("min(customer_id)").first()[0]
-    wanted = F.lit(customer_id).cast("bigint")
-    in_shard = copy.where(F.col("shard") == _shard(wanted, store.tables[BY_CUSTOMER].properties["shards"]))
-    orders = in_shard.where(F.col("customer_id") == wanted).select("id", "total_amount", "created_at")
+        customer_id = store.read(BY_CUSTOMER).selectExpr("min(customer_id)").first()[0]
+    orders = _look_up(store, BY_CUSTOMER, "customer_id", customer_id).select("id", "total_amount", "created_at")
     return OrderedGroups.of(orders, [], newest_first).with_row_number("list_position").rows
 
 
+def _is_current(shop: Shop, store: Store, copy: str, table: str) -> bool:
+    return copy in store and store.tables[copy].properties.get("input") == shop.fingerprint([table])
+
+
+def _narrow_copy(shop: Shop) -> Replace:
+    narrow = shop["order_items"].select(*PROJECTION).orderBy(*PROJECTION)
+    return Replace(NARROW, narrow, {"input": shop.fingerprint(["order_items"])})
+
+
+def _sharded_copy(shop: Shop, table: str, copy: str, key: str, order: list[Column | str], shards: int) -> Replace:
+    # Ranges reach into the order within a key, so the rows of a hot key are written by many tasks.
+    arranged = shop[table].withColumn("shard", _shard(F.col(key), shards)).orderBy("shard", key, *order)
+    layout = {"shards": shards, "input": shop.fingerprint([table])}
+    return Replace(copy, arranged, layout, partial(write_parquet, partition_by="shard"))
+
+
+def _look_up(store: Store, copy: str, key: str, value: int | None) -> DataFrame:
+    wanted, shards = F.lit(value).cast("bigint"), store.tables[copy].properties["shards"]
+    return store.read(copy).where(F.col("shard") == _shard(wanted, shards)).where(F.col(key) == wanted)
+
+
+def _sales(dimension: str, counterpart: str, lines: DataFrame, amounts: DataFrame) -> DataFrame:
+    key = f"{dimension}_id"
+    counts = lines.groupBy(key).agg(
+        F.expr("count(*) as line_count"),
+        F.expr("count(distinct order_id) as order_count"),
+        F.expr(f"count(distinct {counterpart}) as counterparts"),
+    )
+    sums = amounts.groupBy(key).agg(
+        F.expr("sum(quantity) as units"), F.expr("cast(sum(unit_price * quantity) as decimal(38,2)) as revenue")
+    )
+    return counts.join(sums, key).selectExpr(
+        f"'{dimension}' as dimension", f"{key} as key_id", "line_count", "order_count", "units", "revenue", "counterparts"
+    )
+
+
 def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[str], buckets: int | None) -> Replace:
     buckets = buckets or shuffle_partitions(shop.spark)
     order = list(dict.fromkeys([*keys, *sort_by]))
@@ -133,7 +211,7 @@ def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[st
 
     # Rebalancing gives each bucket one writer, and a hot bucket several.
     rows = shop[table].hint("rebalance", buckets, *keys)
-    layout = {"keys": list(keys), "order": order, "buckets": buckets}
+    layout = {"table": table, "keys": list(keys), "order": order, "buckets": buckets, "input": shop.fingerprint([table])}
     return Replace(_copy_name(table, keys), rows, layout, write)
 
 

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from stallbook.loading.normalize import QUARANTINE, key_of, normalized_tables
 from stallbook.operators.joins import unseen
 from stallbook.session import run_together
-from stallbook.sources.schemas import EXPORT
+from stallbook.sources.schemas import DATABASE
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Replace, Store
 
 MODES = ("replace", "append")
 
-_INPUTS = [table for table in EXPORT if table != "request_log"]
-
 
 def load_marketplace(
     spark: SparkSession, source: Source, output: str | None = None, *, mode: str = "replace"
@@ -29,8 +27,8 @@ def load_marketplace(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     shop, store = Shop.open(spark, source), Store(spark, output)
-    shop.check_schemas(_INPUTS)
-    stamp = {"input": shop.fingerprint(_INPUTS)}
+    shop.check_schemas(DATABASE)
+    stamp = {"input": shop.fingerprint(DATABASE)}
 
     def load(table: str, rows: DataFrame) -> None:
         if mode == "append":

@@ -65,7 +65,9 @@ def normalized_tables(shop: Shop) -> dict[str, DataFrame]:
         "brands": products.selectExpr("brand_id as id", "brand_name as name").dropna().distinct(),
         "products": with_default_rating(products.drop("brand_name", "category_ids")),
         "product_categories": by_category(products.selectExpr("id as product_id", "category_ids")),
-        "warehouses": _parents(inventory, "warehouse_id", name="warehouse_name", location="warehouse_location"),
+        "warehouses": _parents(
+            inventory, "warehouse_id", "product_id", name="warehouse_name", location="warehouse_location"
+        ),
         "inventory": inventory.drop("warehouse_name", "warehouse_location"),
         "coupons": shop["coupons"],
         "orders": orders,
@@ -80,15 +82,15 @@ def normalized_tables(shop: Shop) -> dict[str, DataFrame]:
         ),
         "returns": returns.drop("refunds"),
         "refunds": _children(returns, "return_id", "refunds").selectExpr("*", "cast(null as bigint) as payment_id"),
-        "cart": _parents(carts, "cart_id", user_id="user_id", created_at="cart_created_at"),
+        "cart": _parents(carts, "cart_id", "id", user_id="user_id", created_at="cart_created_at"),
         "cart_items": carts.drop("user_id", "cart_created_at"),
     }
 
 
-def _parents(rows: DataFrame, key: str, **columns: str) -> DataFrame:
-    # Rows may disagree about their parent; the lowest value of each column makes the choice repeatable.
-    lowest = (F.expr(f"min({column}) as {name}") for name, column in columns.items())
-    return rows.groupBy(key).agg(*lowest).withColumnRenamed(key, "id")
+def _parents(rows: DataFrame, key: str, first_by: str, **columns: str) -> DataFrame:
+    # Rows may disagree about their parent; the first row decides, even where it has a null.
+    firsts = (F.expr(f"min_by({column}, {first_by}) as {name}") for name, column in columns.items())
+    return rows.groupBy(key).agg(*firsts).withColumnRenamed(key, "id")
 
 
 def _children(parents: DataFrame, parent_key: str, entries: str) -> DataFrame:

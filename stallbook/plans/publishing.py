@@ -1,44 +1,117 @@
-"""Publishing the summary tables and dashboard views, for analysts to query by name in SQL."""
+"""Publishing the summary tables and dashboard views, for analysts to query by name in SQL.
 
+They go into Spark's catalog, so they outlive the session, and the application too where the catalog is a metastore.
+The statements of the views are in the folder ``views``.
+"""
+
+from dataclasses import replace
 from datetime import datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.defaults import AS_OF
+from stallbook.lifecycle.placement import place_orders
 from stallbook.operators.joins import stack
-from stallbook.plans.suites import build_report
-from stallbook.reports.carts import abandoned_cart_view
-from stallbook.reports.catalog import low_stock_view
-from stallbook.reports.dashboard import product_ratings, seller_dashboard, top_products
-from stallbook.reports.orders import customer_order_history_view
-from stallbook.reports.trends import monthly_revenue_view
+from stallbook.reports.dashboard import product_ratings, top_products
+from stallbook.sources.catalog import DASHBOARD_TABLES, PUBLISHED, VIEWED_TABLES, database_of, expose
+from stallbook.sources.normalized import folded_sql
+from stallbook.sources.schemas import conform, stored_columns
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Declare, Replace, Store
 
 SUMMARIES = {"product_avg_ratings": product_ratings, "top_products_per_seller": top_products}
-LIVE_VIEWS = (monthly_revenue_view, low_stock_view, customer_order_history_view, abandoned_cart_view)
+
+# Every published object, and the column whose sum shows at a glance whether it has changed.
+CONTROL_TOTALS = {
+    "product_avg_ratings": "total_ratings",
+    "top_products_per_seller": None,
+    "seller_dashboard_view": "total_revenue",
+    "monthly_revenue_view": "monthly_revenue",
+    "low_stock_view": "units_below_threshold",
+    "customer_order_history_view": "total_amount",
+    "abandoned_cart_view": "total_cart_value",
+}
+VIEWS = tuple(name for name in CONTROL_TOTALS if name not in SUMMARIES)
+
+_TOTALS_BEFORE = "dashboard_totals"
+_EXPORTED_REFUNDS = """
+    select id as return_id, refund.amount from {returns} lateral view explode(array_compact(refunds)) as refund
+    union all"""
 
 
 def publish_reports(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF, database: str = "default"
 ) -> DataFrame:
-    """Replace the two summary tables, register them and the five views, and count the rows of each."""
-    shop, store = Shop.open(spark, source), Store(spark, output)
-    store.commit([Replace(table, summarize(shop)) for table, summarize in SUMMARIES.items()])
+    """Replace the two summary tables and the five views in a catalog database, and count the rows of each.
+
+    The summaries stay as they are stored. The views follow every later commit to the shop's state, which is
+    ``output`` unless the shop was opened with a state of its own.
+    """
+    shop = Shop.open(spark, source)
+    in_state = shop.store is not None and str(output) == shop.store.root
+    summaries = shop.store if in_state else Store(spark, output)
+    shop = replace(shop, store=shop.store or summaries)
+    summaries.commit([Replace(table, summarize(shop)) for table, summarize in SUMMARIES.items()])
+    register_views(shop, summaries, as_of, database)
+    kinds = dict.fromkeys(SUMMARIES, "table") | dict.fromkeys(VIEWS, "view")
     return stack(
-        spark.sql(f"select '{name}' as object_name, '{kind}' as kind, count(*) as row_count from {name}")
-        for name, kind in register_views(shop, store, as_of).items()
+        spark.sql(f"select '{name}' as object_name, '{kind}' as kind, count(*) as row_count from {database}.{name}")
+        for name, kind in kinds.items()
     )
 
 
-def register_views(shop: Shop, store: Store, as_of: datetime = AS_OF) -> dict[str, str]:
-    """Make published objects queryable in this session without storing them again; returns each one's kind.
+def query_live_dashboards(
+    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF, database: str = "default"
+) -> DataFrame:
+    """Publish the dashboards over a copy of the shop, place the logged orders, and show what an analyst sees.
 
-    Views belong to a session, so another session calls this once with the same store.
+    Returns each object's row count and control total before and after the orders, as a new session reads them by
+    name. A rerun publishes no new summaries, places only orders that are still pending, and keeps the first "before".
     """
-    tables = {table: store.read(table) for table in SUMMARIES}
-    views = {view.__name__: build_report(view, shop, as_of) for view in LIVE_VIEWS}
-    views["seller_dashboard_view"] = seller_dashboard(shop, *tables.values())
-    for name, rows in (tables | views).items():
-        rows.createOrReplaceTempView(name)
-    return dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
+    shop = Shop.for_update(spark, source, output)
+    uncopied = [table for table in DASHBOARD_TABLES if not shop.has_changed(table)]
+    changes = [Replace(table, conform(shop[table], stored_columns(table))) for table in uncopied]
+    changes += [Replace(table, summarize(shop)) for table, summarize in SUMMARIES.items() if table not in shop.store]
+    if changes:
+        shop.commit(changes)
+    register_views(shop, shop.store, as_of, database)
+    if not shop.has_changed(_TOTALS_BEFORE):
+        shop.commit([Replace(_TOTALS_BEFORE, _as_analyst(spark, database, "before"))])
+    place_orders(spark, shop)
+    return shop.store.read(_TOTALS_BEFORE).union(materialize(_as_analyst(spark, database, "after"), spark))
+
+
+def register_views(shop: Shop, summaries: Store, as_of: datetime = AS_OF, database: str = "default") -> None:
+    """Enter stored summaries and the views in the catalog, without computing anything."""
+    starts = shop.starting_points([*DASHBOARD_TABLES, "refunds"])
+    copies = [change for change in starts if isinstance(change, Replace)]
+    if copies or PUBLISHED not in shop.store.marks:
+        shop.commit(copies, {PUBLISHED: 1})
+    # The export's own tables are only drafted, so that the store does not get tied to this export.
+    tables = shop.store.stage([change for change in starts if isinstance(change, Declare)])
+    underlying = database_of(shop.spark, shop.store.root)
+    expose(tables, VIEWED_TABLES & tables.tables.keys(), underlying)
+    expose(summaries, SUMMARIES, database)
+
+    names = {table: f"{underlying}.{table}" for table in VIEWED_TABLES} | {name: f"{database}.{name}" for name in SUMMARIES}
+    if shop.is_normalized:
+        names |= {table: folded_sql(table, underlying) for table in DASHBOARD_TABLES}
+    names["exported_refunds"] = "" if shop.is_normalized else _EXPORTED_REFUNDS.format(**names)
+    for view in VIEWS:
+        statement = (files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
+        shop.spark.sql(f"create or replace view {database}.{view} as {statement.format(as_of=as_of, **names)}")
+
+
+def _as_analyst(spark: SparkSession, database: str, phase: str) -> DataFrame:
+    analyst = spark.newSession()
+    return stack(
+        analyst.table(f"{database}.{name}").selectExpr(
+            f"'{name}' as object_name",
+            f"'{phase}' as phase",
+            "count(*) as row_count",
+            f"cast({f'coalesce(sum({column}), 0)' if column else 'null'} as decimal(38,2)) as total",
+        )
+        for name, column in CONTROL_TOTALS.items()
+    )

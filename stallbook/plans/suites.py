@@ -8,9 +8,10 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.defaults import AS_OF
+from stallbook.loading.marketplace import load_marketplace
 from stallbook.reports import carts, catalog, customers, measures, orders, product_sales, sellers, trends
 from stallbook.session import run_together
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, scratch_path
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Replace, Store
 
@@ -64,6 +65,7 @@ WINDOW_REPORTS = (
 
 _WINDOW_INPUTS = ("users", "categories", "products", "orders", "order_items", "cart_items")
 _RELATIONAL_INPUTS = (*_WINDOW_INPUTS, "coupons", "payments", "feedback", "returns")
+_SHARED = (measures.seller_month_revenue, measures.product_revenue)
 
 
 def run_relational_reports(
@@ -80,8 +82,20 @@ def run_window_reports(
 
     Revenue per seller-month and per product is computed once for the eight reports that start from it.
     """
-    shared = (measures.seller_month_revenue, measures.product_revenue)
-    return _run_suite(Shop.open(spark, source), Store(spark, output), WINDOW_REPORTS, _WINDOW_INPUTS, as_of, shared)
+    return _run_suite(Shop.open(spark, source), Store(spark, output), WINDOW_REPORTS, _WINDOW_INPUTS, as_of, _SHARED)
+
+
+def report_loaded_marketplace(
+    spark: SparkSession, source: Source, output: str | None = None, *, loaded: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store all forty reports from the normalised tables alone, and count their rows.
+
+    ``loaded`` is the folder that ``load_marketplace`` wrote; without it the source is loaded first.
+    """
+    if loaded is None:
+        load_marketplace(spark, source, loaded := scratch_path(spark))
+    shop, reports = Shop.open(spark, Shop(spark), loaded), RELATIONAL_REPORTS + WINDOW_REPORTS
+    return _run_suite(shop, Store(spark, output), reports, _RELATIONAL_INPUTS, as_of, _SHARED)
 
 
 def build_report(report: Report, shop: Shop, as_of: datetime) -> DataFrame:
@@ -99,7 +113,8 @@ def _run_suite(
     shared: Sequence[Callable[[Shop], DataFrame]] = (),
 ) -> DataFrame:
     # Each report is committed on its own, stamped with its input, so a rerun computes only what is missing.
-    shop.check_schemas(inputs)
+    if not shop.is_normalized:
+        shop.check_schemas(inputs)
     stamp = {"input": shop.fingerprint(inputs), "as_of": as_of.isoformat()}
     missing = [report for report in reports if not store.is_stamped(report.__name__, stamp)]
     if missing:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import AMOUNT, rounded_mean
 from stallbook.operators.hierarchy import with_lineage
 from stallbook.operators.joins import attach
-from stallbook.operators.ranking import top_ranked
+from stallbook.operators.ranking import first_rows
 from stallbook.reports.measures import (
     average_stars,
     by_category,
@@ -78,7 +78,7 @@ def products_above_category_avg(spark: SparkSession, source: Source) -> DataFram
 def top_priced_per_seller(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:
     """Find each named seller's ``n`` most expensive products; ties go to the lowest product id."""
     shop = Shop.open(spark, source)
-    dearest = top_ranked(shop["products"], ["seller_id"], [F.desc("base_price"), "id"], n, F.row_number)
+    dearest = first_rows(shop["products"], ["seller_id"], [F.desc("base_price"), "id"], n)
     return dearest.join(named_sellers(shop, "seller_name"), "seller_id").selectExpr(
         "seller_id",
         "rank as price_rank",
@@ -122,7 +122,7 @@ def category_paths(
 def unused_coupons(spark: SparkSession, source: Source) -> DataFrame:
     """List the coupons that no order has used, whatever their ``used_count`` claims."""
     shop = Shop.open(spark, source)
-    used = shop["orders"].selectExpr("coupon_id as id").distinct()
+    used = shop["coupon_usage" if shop.is_normalized else "orders"].selectExpr("coupon_id as id").distinct()
     unused = shop["coupons"].join(used, "id", "left_anti")
     return unused.select("id", "code", "type", "discount_value", "max_uses", "used_count", "expires_at")
 

@@ -113,9 +113,10 @@ def with_refunds(shop: Shop, returns: DataFrame) -> DataFrame:
     """
     entries = F.expr("explode_outer(array_compact(refunds))")
     if shop.has_changed("refunds"):
-        exported = shop["returns"].select(F.expr("id as return_id"), entries.alias("refund"))
-        paid_since = shop["refunds"].selectExpr("return_id", "struct(amount, method) as refund")
-        refunded = returns.join(exported.where("refund is not null").union(paid_since), "return_id", "left")
+        paid = shop["refunds"].selectExpr("return_id", "struct(amount, method) as refund")
+        if not shop.is_normalized:
+            paid = paid.union(shop["returns"].select("id", entries.alias("refund")).where("refund is not null"))
+        refunded = returns.join(paid, "return_id", "left")
     else:
         refunded = returns.withColumn("refund", entries)
     fields = ("refund.amount as refund_amount", "refund.method as refund_method")

@@ -138,6 +138,9 @@ EXPORT: dict[str, Columns] = {
     },
 }
 
+# The exported tables that a shop's database holds.
+DATABASE = tuple(table for table in EXPORT if table != "request_log")
+
 # Tables that are exported under another name.
 EXPORT_NAMES = {"orders": "shop_orders", "returns": "order_returns"}
 
@@ -213,20 +216,13 @@ LEDGERS: dict[str, Columns] = {
         "change_kind": TEXT,
         "merge": "int",
     },
-    "counted_orders": {"id": ID},
+    "counted_lines": {"id": ID},
     "live_ratings": {"product_id": ID, "total_ratings": "bigint", "avg_rating": RATING},
     "live_carts": {"cart_id": ID, "product_id": ID, "cart_item_id": ID, "quantity": "int", "added_at": TIME},
     "live_revenue": {"seller_id": ID, "order_month": TEXT, "monthly_revenue": TOTAL, "line_count": "bigint"},
     "arrived_orders": {"order_id": ID, "month": "date"},
     "waiting_lines": {"order_id": ID, "seller_id": ID, "cents": "bigint", "lines": "bigint"},
-    "movement_progress": {
-        "product_id": ID,
-        "warehouse_id": ID,
-        "accepted_requests": "bigint",
-        "rejected_requests": "bigint",
-        "last_seq": ID,
-    },
-    "count_progress": {"product_id": ID, "warehouse_id": ID, "last_seq": ID},
+    "late_requests": {"seq": ID, "action": TEXT, "product_id": ID, "warehouse_id": ID, "handled_after": ID},
     "request_outcomes": {
         "seq": ID,
         "action": TEXT,
@@ -239,6 +235,9 @@ LEDGERS: dict[str, Columns] = {
         "product_id": ID,
         "warehouse_id": ID,
         "quantity": "int",
+        "requested_at": TIME,
+        "reorder_threshold": "int",
+        "balance_before": "bigint",
         "balance_after": "bigint",
         "total_amount": TOTAL,
         "discount": TOTAL,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.session import run_together, split_skewed_joins
 from stallbook.sources import schemas
 from stallbook.sources.files import SharedPath
+from stallbook.sources.normalized import folded, parts_of
 from stallbook.sources.store import Change, Declare, Draft, Replace, Store
 
 
@@ -20,19 +21,21 @@ class Shop:
     """Resolves table names to DataFrames, and commits changes to them.
 
     A table is read from the store if a job has changed it, else from ``frames``, else from
-    ``<folder>/<name>.parquet``. Ledgers that no job has written yet are empty.
+    ``<folder>/<name>.parquet``. Ledgers that no job has written yet are empty. A store of normalised tables
+    is read in the shape of the export.
     """
 
     spark: SparkSession
     folder: str | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     store: Store | None = None
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source", state: str | None = None) -> "Shop":
         """Open an export for reading, as changed by the jobs that wrote to the folder ``state``."""
         split_skewed_joins(spark)
-        shop = source if isinstance(source, Shop) else cls(spark, str(source))
+        shop = source if isinstance(source, Shop) else cls(spark, str(source), locations=_locations(spark, source))
         if state is None:
             return shop
         store = Store(spark, state)
@@ -58,8 +61,15 @@ class Shop:
         return replace(self, frames={**self.frames, **frames})
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self.is_normalized and table in schemas.DATABASE:
+            return folded(table, self.store.read)
         return self.store.read(table) if self.has_changed(table) else self.exported(table)
 
+    @property
+    def is_normalized(self) -> bool:
+        """Whether the store holds the tables that ``load_marketplace`` writes."""
+        return self.has_changed("brands")
+
     def has_changed(self, table: str) -> bool:
         """Whether a job has written the table."""
         return self.store is not None and table in self.store
@@ -76,7 +86,8 @@ class Shop:
         """The Parquet file or folder of an exported table."""
         if self.folder is None:
             raise KeyError(f"this shop has no export folder to read {table} from")
-        return f"{self.folder}/{schemas.EXPORT_NAMES.get(table, table)}.parquet"
+        name = schemas.EXPORT_NAMES.get(table, table)
+        return self.locations.get(name, f"{self.folder}/{name}.parquet")
 
     def check_schemas(self, tables: Iterable[str]) -> None:
         """Fail on a missing or mistyped column; a plain scan would read a missing one as null."""
@@ -97,9 +108,13 @@ class Shop:
         and holds only the new and updated rows.
         """
         replaced = {change.table for change in changes if isinstance(change, Replace)}
-        new = {change.table for change in changes if change.table not in self.store} - replaced
-        known = sorted(new & (schemas.EXPORT.keys() | schemas.LEDGERS.keys()))
-        return self.store.stage([*map(self._starting_point, known), *changes])
+        changed = {change.table for change in changes}
+        return self.store.stage([*self.starting_points(changed - replaced), *changes])
+
+    def starting_points(self, tables: Iterable[str]) -> list[Change]:
+        """The changes that bring those of these exported tables and ledgers into the store that it lacks."""
+        known = schemas.EXPORT.keys() | schemas.LEDGERS.keys()
+        return [self._starting_point(table) for table in sorted(tables) if table in known and table not in self.store]
 
     def _starting_point(self, table: str) -> Change:
         columns = schemas.stored_columns(table)
@@ -114,11 +129,19 @@ class Shop:
         schemas.check_columns(table, dict(rows.dtypes))
 
     def _fingerprint(self, table: str) -> str:
+        if self.is_normalized and table in schemas.DATABASE:
+            return repr([self.store.tables[part] for part in parts_of(table)])
         if self.has_changed(table):
-            return f"{self.store.paths(table)}:{self.store.tables[table].patch}"
+            return repr(self.store.tables[table])
         if table in self.frames:
             return uuid4().hex
         return SharedPath(self.spark, self.path(table)).fingerprint()
 
 
 Source = str | PathLike | Shop
+
+
+def _locations(spark: SparkSession, folder: str | PathLike) -> dict[str, str]:
+    """Where the tables are if the folder is an export that ``export_marketplace`` committed."""
+    written = Store(spark, str(folder))
+    return {name: written.paths(name)[0] for name, table in written.tables.items() if table.properties.get("exported")}

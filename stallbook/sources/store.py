@@ -11,10 +11,11 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.session import run_together
+from stallbook.sources.catalog import PUBLISHED, VIEWED_TABLES, database_of, expose
 from stallbook.sources.files import OwnFolder, SharedPath
 from stallbook.sources.schemas import Columns, conform, ddl, empty_table
 from stallbook.sources.scratch import scratch_path, write_parquet
@@ -22,6 +23,8 @@ from stallbook.sources.scratch import scratch_path, write_parquet
 # A table is due for compaction beyond this many folders, or this share of updated bytes.
 MAX_FOLDERS = 256
 MAX_PATCH_SHARE = 0.25
+# This many patches of one generation become one of the next, so a row is rewritten once per generation.
+PATCHES_PER_MERGE = 4
 
 
 @dataclass(frozen=True)
@@ -65,12 +68,13 @@ Change = Declare | Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are: in ``origin`` and ``folders``, unless ``patch`` has their key."""
+    """Where a table's rows are: in ``origin`` and ``folders``, unless a later one of ``patches`` has their key."""
 
     columns: Columns
     origin: str | None = None
     folders: Sequence[str] = ()
-    patch: str | None = None
+    patches: Sequence[str] = ()
+    upserts: int = 0
     key: Sequence[str] = ()
     properties: dict = field(default_factory=dict)
 
@@ -97,7 +101,7 @@ class Snapshot:
         """The table's rows. Later commits do not affect the DataFrame."""
         stored = self.tables[table]
         rows = self._scan(stored.columns, self.paths(table))
-        return _patched(rows, self._patch(stored), stored.key) if stored.patch else rows
+        return _patched(rows, self._patches(stored), stored.key)
 
     def is_stamped(self, table: str, properties: dict) -> bool:
         """Whether the table was last replaced with these properties and has not changed since."""
@@ -109,12 +113,18 @@ class Snapshot:
         own = [f"{self.root}/{folder}" for folder in stored.folders]
         return [stored.origin, *own] if stored.origin else own
 
+    def updated_keys(self, table: str) -> DataFrame | None:
+        """The keys that upserts have written since the table was last replaced, if there were any."""
+        stored = self.tables[table]
+        paths = [f"{self.root}/{patch}" for patch in stored.patches]
+        return self._scan(stored.columns, paths).select(*stored.key) if paths else None
+
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, counted from storage."""
         return count_rows(self.spark, {table: self.read(table) for table in tables})
 
-    def _patch(self, stored: StoredTable) -> DataFrame:
-        return self._scan(stored.columns, [f"{self.root}/{stored.patch}"])
+    def _patches(self, stored: StoredTable) -> list[DataFrame]:
+        return [self._scan(stored.columns, [f"{self.root}/{patch}"]) for patch in stored.patches]
 
     def _scan(self, columns: Columns, paths: list[str]) -> DataFrame:
         if not paths:
@@ -133,6 +143,9 @@ class Store(Snapshot):
         self.marks: dict[str, int] = {}
         self.version = self._latest_version() if root else 0
         self._lock = Lock()
+        # The folders that this object committed, and for those no longer in use the last version that used them.
+        self._written: dict[str, OwnFolder] = {}
+        self._retired: list[tuple[int, OwnFolder]] = []
         if self.version:
             self.tables, self.marks = self._load(self.version)
 
@@ -161,16 +174,22 @@ class Store(Snapshot):
             self.commit([Replace(table, self.read(table).hint("rebalance")) for table in due])
         return due
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the folders that this object wrote and that none of the last ``keep_versions`` versions uses."""
+        while self._retired and self._retired[0][0] <= self.version - keep_versions:
+            self._retired.pop(0)[1].remove()
+
     def _is_fragmented(self, table: str) -> bool:
         stored = self.tables[table]
         if len(stored.folders) > MAX_FOLDERS:
             return True
-        if not stored.patch:
+        if not stored.patches:
             return False
         size = sum(SharedPath(self.spark, path).size() for path in self.paths(table))
-        return SharedPath(self.spark, f"{self.root}/{stored.patch}").size() > MAX_PATCH_SHARE * size
+        patched = sum(SharedPath(self.spark, f"{self.root}/{patch}").size() for patch in stored.patches)
+        return patched > MAX_PATCH_SHARE * size
 
-    def _record(self, base: Tables, changed: Tables, marks: dict[str, int]) -> None:
+    def _record(self, base: Tables, changed: Tables, marks: dict[str, int], folders: dict[str, OwnFolder]) -> None:
         with self._lock:
             if any(self.tables.get(name) != base.get(name) for name in changed):
                 raise ConcurrentCommit(self.root)
@@ -180,6 +199,9 @@ class Store(Snapshot):
                 self._commit_file(self.version + 1).create_text(json.dumps(listing, indent=1))
             except FileExistsError as taken:
                 raise ConcurrentCommit(self.root) from taken
+            self._written |= folders
+            in_use = {folder for table in tables.values() for folder in (*table.folders, *table.patches)}
+            self._retired += [(self.version, self._written.pop(name)) for name in self._written.keys() - in_use]
             self.tables, self.marks, self.version = tables, marks, self.version + 1
 
     def _load(self, version: int) -> tuple[Tables, dict[str, int]]:
@@ -208,7 +230,7 @@ class Draft(Snapshot):
         self._base = store.tables
         super().__init__(store.spark, store.root, dict(self._base))
         self._changed: Tables = {}
-        self._folders: list[OwnFolder] = []
+        self._folders: dict[str, OwnFolder] = {}
         self._writes: list[Callable[[], None]] = []
 
     def write(self, changes: Sequence[Change]) -> None:
@@ -221,16 +243,18 @@ class Draft(Snapshot):
     def publish(self, marks: dict[str, int] | None = None) -> None:
         """Make all the staged changes visible at once."""
         try:
-            self._store._record(self._base, self._changed, marks or {})
+            self._store._record(self._base, self._changed, marks or {}, self._folders)
         except ConcurrentCommit:
             self.discard()
             raise
-        self._folders = []
+        self._folders = {}
+        if PUBLISHED in self._store.marks:
+            expose(self._store, self._changed.keys() & VIEWED_TABLES, database_of(self.spark, self.root))
 
     def discard(self) -> None:
         """Roll back: remove the folders that this draft wrote."""
         while self._folders:
-            self._folders.pop().remove()
+            self._folders.popitem()[1].remove()
 
     def _plan(self, change: Change) -> StoredTable:
         if isinstance(change, Declare):
@@ -244,15 +268,18 @@ class Draft(Snapshot):
         rows = conform(change.rows, stored.columns)
         if isinstance(change, Append) or not (stored.origin or stored.folders):
             return replace(stored, folders=[*stored.folders, self._queue(change.table, rows)], properties={})
-        if stored.patch:
-            rows = _patched(self._patch(stored), rows, change.key)
+        # The patches are the digits of the number of upserts, and each carry merges a generation.
+        count, older = stored.upserts + 1, len(stored.patches)
+        while count % PATCHES_PER_MERGE == 0:
+            count, older = count // PATCHES_PER_MERGE, older - (PATCHES_PER_MERGE - 1)
+        rows = _latest([*self._patches(replace(stored, patches=stored.patches[older:])), rows], change.key)
         # Changed rows come a few from every task that scans the table; rebalancing gathers them into few files.
-        patch = self._queue(change.table, rows.hint("rebalance"))
-        return replace(stored, patch=patch, key=change.key, properties={})
+        patches = [*stored.patches[:older], self._queue(change.table, rows.hint("rebalance"))]
+        return replace(stored, patches=patches, upserts=stored.upserts + 1, key=change.key, properties={})
 
     def _queue(self, table: str, rows: DataFrame, write: Callable = write_parquet) -> str:
         folder = OwnFolder(self.spark, f"{self.root}/{table}")
-        self._folders.append(folder)
+        self._folders[f"{table}/{folder.name}"] = folder
         self._writes.append(partial(write, rows, folder.path))
         return f"{table}/{folder.name}"
 
@@ -276,5 +303,15 @@ def _merge_appends(changes: Sequence[Change]) -> list[Change]:
     return list(merged.values())
 
 
-def _patched(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return newer.unionByName(rows.join(newer, list(key), "left_anti"))
+def _patched(rows: DataFrame, patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    if not patches:
+        return rows
+    return _latest(patches, key).unionByName(rows.join(reduce(DataFrame.union, patches), list(key), "left_anti"))
+
+
+def _latest(patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(patches) == 1:
+        return patches[0]
+    aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(patches)))
+    ranked = aged.withColumn("_age", F.row_number().over(Window.partitionBy(*key).orderBy("_age")))
+    return ranked.where("_age = 1").drop("_age")

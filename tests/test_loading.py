@@ -15,15 +15,17 @@ from stallbook.loading.layout import (
     cluster_tables,
     customer_orders,
     order_items_projection,
+    sales_from_line_copies,
     with_clustered_copies,
 )
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.loading.orders import load_orders
 from stallbook.loading.payments import derive_payments
 from stallbook.reports.orders import delivered_order_items
-from stallbook.sources.schemas import ORDER_STATUSES, SchemaMismatch
+from stallbook.reports.product_sales import category_top_products
+from stallbook.sources.schemas import DATABASE, ORDER_STATUSES, SchemaMismatch
 from stallbook.sql_equivalents import sql_equivalents
-from tests.support.exports import read_export, records, table_path
+from tests.support.exports import read_export, records, table_path, write_table
 from tests.support.frames import assert_matches_sql, assert_same_rows, executed_plan, rows, settings
 
 LISTS = {"category_ids", "attempts", "refunds"}
@@ -56,9 +58,8 @@ def comparable(record: dict) -> tuple:
 
 def test_loading_and_exporting_again_loses_only_what_the_load_rejects_or_tidies(spark, sample, output, tmp_path):
     load_marketplace(spark, sample, output)
-    export_marketplace(spark, tmp_path / "again", loaded=output)
-    # The request log is not one of the loaded tables.
-    expected = read_export(sample) | {"request_log": []}
+    export_marketplace(spark, sample, tmp_path / "again", loaded=output)
+    expected, again = read_export(sample), Shop.open(spark, tmp_path / "again")
     defaulted = (order | {"status": "pending"} if order["status"] is None else order for order in expected["orders"])
     expected["orders"] = [order for order in defaulted if order["status"] in ORDER_STATUSES]
     for product in expected["products"]:
@@ -66,7 +67,9 @@ def test_loading_and_exporting_again_loses_only_what_the_load_rejects_or_tidies(
     for user in expected["users"]:
         if user["business_name"] is None:
             user.update(commission_rate=None, is_verified=None)
-    for table, found in read_export(tmp_path / "again").items():
+    again.check_schemas(DATABASE)
+    for table in DATABASE:
+        found = pq.read_table(again.path(table)).to_pylist()
         assert_same_rows(map(comparable, found), map(comparable, expected[table]), table)
 
 
@@ -111,7 +114,8 @@ def test_a_year_that_shares_its_partition_is_read_from_that_partition_alone(spar
 def test_clustered_copies_join_without_a_shuffle_in_a_later_session(spark, messy, output):
     assert "Exchange" not in executed_plan(cluster_tables(spark, messy, output, buckets=3))
     for table in spark.catalog.listTables():
-        spark.sql(f"drop table {table.name}")
+        if table.tableType == "EXTERNAL":
+            spark.sql(f"drop table {table.name}")
     shop = Shop.open(spark, messy)
     clustered = with_clustered_copies(shop, Store(spark, output))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -146,3 +150,32 @@ def test_a_customer_lookup_reuses_the_copy_and_prunes_it(spark, messy, output):
     assert Store(spark, output).version == 1
     plan = executed_plan(found)
     assert "PartitionFilters: [isnotnull(shard" in plan and "EqualTo(customer_id,5)" in plan
+
+
+def test_copies_are_rewritten_or_refused_once_a_file_inside_their_table_has_changed(spark, export, tmp_path):
+    folder, copies = tmp_path / "changing", [str(tmp_path / name) for name in ("by_year", "by_customer", "clustered")]
+
+    def deliver(order_id: int) -> None:
+        order = {"id": order_id, "customer_id": 1, "created_at": "2025-05-05"}
+        write_table(table_path(folder, "orders") / "part.parquet", "orders", [order])
+
+    deliver(1)
+    cluster_table(spark, folder, copies[2], table="orders", keys=["customer_id"], buckets=1)
+    for order_id in (1, 2):
+        deliver(order_id)
+        assert rows(orders_in_year(spark, folder, copies[0]), "id") == [(order_id,)]
+        assert rows(customer_orders(spark, folder, copies[1]), "id") == [(order_id,)]
+    with pytest.raises(ValueError, match="the source has changed"):
+        with_clustered_copies(Shop.open(spark, folder), Store(spark, copies[2]))
+
+
+def test_line_copies_are_reused_pruned_by_a_lookup_and_serve_product_revenue(spark, messy, output):
+    everything = rows(sales_from_line_copies(spark, messy, output))
+    product, seller = everything[0], everything[-1]
+    found = sales_from_line_copies(spark, messy, output, product_id=product[1], seller_id=seller[1])
+    assert rows(found) == [product, seller] and Store(spark, output).version == 1
+    assert "PartitionFilters: [isnotnull(shard" in executed_plan(found)
+
+    report = category_top_products(spark, with_clustered_copies(Shop.open(spark, messy), Store(spark, output)))
+    assert not any("order_items.parquet" in file for file in report.inputFiles())
+    assert_matches_sql(report, sql_equivalents()["category_top_products"], messy)

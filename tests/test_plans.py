@@ -5,9 +5,13 @@ from datetime import datetime
 import pytest
 
 from stallbook import Shop, Store
-from stallbook.plans.publishing import publish_reports, register_views
-from stallbook.plans.suites import run_relational_reports, run_window_reports
+from stallbook.loading.marketplace import load_marketplace
+from stallbook.plans.publishing import CONTROL_TOTALS, SUMMARIES, publish_reports, query_live_dashboards
+from stallbook.plans.registry import JOBS
+from stallbook.plans.suites import report_loaded_marketplace, run_relational_reports, run_window_reports
+from stallbook.sources.schemas import ORDER_STATUSES
 from stallbook.sql_equivalents import sql_equivalents
+from tests.support.exports import read_export
 from tests.support.frames import assert_matches_sql, rows
 
 SQL = sql_equivalents()
@@ -40,7 +44,37 @@ def test_published_objects_replace_earlier_ones_and_can_be_queried_from_any_sess
     tables = [name for name, kind, _ in published if kind == "table"]
     assert tables == ["product_avg_ratings", "top_products_per_seller"]
     analyst = spark.newSession()
-    register_views(Shop.open(analyst, messy), Store(analyst, output))
     for name, _, count in published:
         assert spark.table(name).count() == count
         assert_matches_sql(analyst.sql(f"select * from {name}"), SQL[name], messy)
+
+
+def test_views_follow_placed_orders_and_summaries_do_not(spark, messy, output):
+    totals = rows(query_live_dashboards(spark, messy, output))
+    seen = {(name, phase): figures for name, phase, *figures in totals}
+    assert len(seen) == 2 * len(CONTROL_TOTALS)
+    assert all(seen[name, "before"] == seen[name, "after"] for name in SUMMARIES)
+    analyst, now = spark.newSession(), Shop.open(spark, messy, output)
+    for view in ("monthly_revenue_view", "low_stock_view", "customer_order_history_view"):
+        assert seen[view, "before"] != seen[view, "after"]
+        assert rows(analyst.table(view)) == rows(JOBS[view](spark, now))
+    assert rows(query_live_dashboards(spark, messy, output)) == totals
+
+
+def test_all_reports_and_views_run_on_the_loaded_tables(spark, messy, export, output, tmp_path, for_each):
+    tables, loaded = read_export(messy), str(tmp_path / "loaded")
+    defaulted = (order | {"status": "pending"} if order["status"] is None else order for order in tables["orders"])
+    tables["orders"] = [order for order in defaulted if order["status"] in ORDER_STATUSES]
+    firsts = {item["cart_id"]: item for item in sorted(tables["cart_items"], key=lambda item: -item["id"])}
+    for item in tables["cart_items"]:
+        item.update({column: firsts[item["cart_id"]][column] for column in ("user_id", "cart_created_at")})
+    tidied = export(**tables)
+
+    load_marketplace(spark, messy, loaded)
+    assert report_loaded_marketplace(spark, "nowhere", output, loaded=loaded).count() == 40
+    store = Store(spark, output)
+    # The coupon of a quarantined order has still been used.
+    sources = dict.fromkeys(store.tables, tidied) | {"unused_coupons": messy}
+    for_each(sources, lambda report: assert_matches_sql(store.read(report), SQL[report], sources[report]))
+    publish_reports(spark, Shop.open(spark, "nowhere", loaded), database="loaded")
+    for_each(CONTROL_TOTALS, lambda name: assert_matches_sql(spark.table(f"loaded.{name}"), SQL[name], tidied))

@@ -73,7 +73,7 @@ def test_compaction_folds_updates_in_and_keeps_the_rows(spark, output, numbers):
     store.commit([Upsert("busy", numbers(2, 4, "y"))])
     assert rows(compact_store(spark, output)) == [("busy", 4, True), ("calm", 3, False)]
     compacted = Store(spark, output)
-    assert compacted.tables["busy"].patch is None
+    assert not compacted.tables["busy"].patches
     assert rows(compacted.read("busy")) == rows(store.read("busy"))
 
 
