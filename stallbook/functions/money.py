@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(10,2)"
+LARGEST_AMOUNT = "99999999.99"
 TOTAL = "decimal(18,2)"
 RATING = "decimal(12,2)"
 

@@ -1,6 +1,4 @@
-"""Looking up coupons, quoting discounts, and sharing out capped coupons among competing orders."""
-
-from collections.abc import Callable
+"""Looking up coupons and quoting discounts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +6,9 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import TOTAL, percent_of
 from stallbook.functions.text import lower_case, template
 from stallbook.lifecycle.outcomes import with_verdict
-from stallbook.operators.joins import attach, same_rows
-from stallbook.operators.ordered import OrderedGroups
-from stallbook.operators.ranking import top_ranked
+from stallbook.operators.joins import attach
+from stallbook.operators.ranking import first_rows
 from stallbook.sources.requests import requests_of
-from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 
 # Why a quote gives no discount, in order of precedence.
@@ -28,7 +24,7 @@ QUOTE_MESSAGE = "Coupon applied successfully — discount Rs {discount}"
 def with_coupon(requests: DataFrame, coupons: DataFrame) -> DataFrame:
     """Add the terms of the coupon that ``coupon_code`` names, ignoring case; the lowest id wins."""
     coded = coupons.withColumn("_code", lower_case("code"))
-    terms = top_ranked(coded, ["_code"], ["id"], 1).selectExpr(
+    terms = first_rows(coded, ["_code"], ["id"], 1).selectExpr(
         "_code",
         "id as coupon_id",
         "type as coupon_type",
@@ -62,33 +58,3 @@ def apply_coupons(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop.open(spark, source)
     baskets = requests_of(shop["request_log"], "apply_coupon")
     return quote(with_coupon(baskets, shop["coupons"])).select("seq", "discount", "message")
-
-
-def settle_coupons(guess: DataFrame, attempt: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Find when each coupon runs out, given that stock and coupons each decide who gets the other.
-
-    ``attempt`` takes closings (``coupon_id`` and ``closes_at``, the ``seq`` of its last use), walks the
-    stock with them, and returns the priced orders with their ``balance_before``. Those balances give new
-    closings, until the two agree. ``guess`` holds the balances to start from. Returns the closings and
-    the rows of the last attempt.
-
-    A request depends only on earlier ones, so each attempt is right further into the log than the last,
-    and the only closings that reproduce themselves are those of one-at-a-time handling.
-    """
-    demand = guess.where("viable and coupon_id is not null").groupBy("coupon_id", "uses_left").count()
-    scarce = materialize(demand.where("count >= uses_left").select("coupon_id"))
-    closings = _closings(guess, scarce)
-    while True:
-        walked = materialize(attempt(closings))
-        revised = _closings(walked, scarce)
-        if same_rows(closings, revised):
-            return closings, walked
-        closings = revised
-
-
-def _closings(orders: DataFrame, scarce: DataFrame) -> DataFrame:
-    # The orders that would use up a scarce coupon if it were still open.
-    claims = orders.where("viable and balance_before >= quantity").join(scarce, "coupon_id", "left_semi")
-    uses = OrderedGroups.of(claims.select("coupon_id", "seq", "uses_left"), ["coupon_id"], ["seq"])
-    last_uses = uses.with_row_number("use").rows.where("use = uses_left")
-    return materialize(last_uses.selectExpr("coupon_id", "seq as closes_at"))

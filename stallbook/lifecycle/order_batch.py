@@ -8,7 +8,6 @@ from stallbook.lifecycle.placement import ACTION, plan_placements
 from stallbook.loading.normalize import coupon_usage
 from stallbook.operators.joins import stack
 from stallbook.sources.schemas import conform, stored_columns
-from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Draft, Replace, Snapshot, Store, count_rows
 
@@ -42,20 +41,19 @@ def rehearse_order_batch(spark: SparkSession, source: Source, output: str | None
 
     Returns each table's row count before the attempt, inside it, and after the rollback.
     """
-    shop = _with_stored_tables(spark, source, output)
+    shop = Shop.for_update(spark, source, output)
+    # Exported tables are only referred to, not copied, so that a rehearsal writes little besides the batch.
+    usage = [] if shop.has_changed("coupon_usage") else [Replace("coupon_usage", coupon_usage(shop.exported("orders")))]
+    shop.commit([*shop.starting_points(TABLES), *usage])
     before = _counts(shop.store)
     draft = _stage_batch(shop)
     try:
-        staged = materialize(draft.row_counts(TABLES))
+        staged = _counts(draft)
     finally:
         draft.discard()
-    _check_unchanged(shop.store, before)
-    counts = {
-        "rows_before": shop.store.row_counts(TABLES),
-        "rows_staged": staged,
-        "rows_after": Store(spark, shop.store.root).row_counts(TABLES),
-    }
-    return _side_by_side(counts)
+    after = _check_unchanged(shop.store, before)
+    lines = ", ".join(f"('{table}', {before[table]}L, {staged[table]}L, {after[table]}L)" for table in TABLES)
+    return spark.sql(f"values {lines}").toDF("table_name", "rows_before", "rows_staged", "rows_after")
 
 
 def _with_stored_tables(spark: SparkSession, source: Source, output: str | None) -> Shop:
@@ -82,14 +80,22 @@ def _counts(tables: Snapshot) -> dict[str, int]:
     return dict(tables.row_counts(TABLES).collect())
 
 
-def _check_unchanged(store: Store, expected: dict[str, int]) -> None:
+def _check_unchanged(store: Store, expected: dict[str, int]) -> dict[str, int]:
     found = _counts(Store(store.spark, store.root))
     if found != expected:
         raise RollbackFailed(f"expected {expected} in {store.root}, found {found}")
+    return found
+
+
+def _updated_rows(before: Snapshot, after: Snapshot, table: str) -> DataFrame:
+    old, new, keys = before.read(table), after.read(table), after.updated_keys(table)
+    if keys is not None:
+        old, new = (rows.join(keys, keys.columns, "left_semi") for rows in (old, new))
+    return new.subtract(old)
 
 
 def _receipt(before: Snapshot, after: Snapshot) -> DataFrame:
-    updates = {table: after.read(table).subtract(before.read(table)) for table in UPDATED}
+    updates = {table: _updated_rows(before, after, table) for table in UPDATED}
     counts = {
         "rows_before": before.row_counts(TABLES),
         "rows_updated": count_rows(after.spark, updates),

@@ -1,11 +1,14 @@
 """Placing orders against shared stock and capped coupons."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import AMOUNT, TOTAL
+from stallbook.functions.money import AMOUNT, LARGEST_AMOUNT
 from stallbook.functions.text import template
-from stallbook.lifecycle.coupons import discount_on, settle_coupons, with_coupon
+from stallbook.lifecycle.contest import Contest
+from stallbook.lifecycle.coupons import discount_on, with_coupon
 from stallbook.lifecycle.outcomes import (
     INVALID,
     NOT_FOUND,
@@ -35,19 +38,21 @@ REFUSALS = {
     "Not enough stock available": "balance_before < quantity",
     "Coupon is invalid or expired": "has_bad_coupon or seq > closes_at",
     "Order total is below coupon minimum value": "is_below_minimum",
+    "Overflow": "is_too_large",
 }
 
 # The columns of a priced order that competition for stock and coupons depends on.
 CONTEST = ("seq", *STOCK_KEY, "quantity", "viable", "coupon_id", "uses_left")
 
-_WORKINGS = ("viable", "uses_left", "has_bad_coupon", "is_below_minimum", "balance_before", "closes_at")
+_WORKINGS = ("viable", "uses_left", "has_bad_coupon", "is_below_minimum", "is_too_large", "balance_before", "closes_at")
 
 
 def place_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Place the logged orders, each succeeding or failing whole, and return every request's outcome.
 
     An accepted request adds an order, its line, a payment, a stock movement and any coupon use, and
-    draws down stock and the coupon. A refused one changes nothing, so it never blocks a later one.
+    draws down stock and the coupon. A refused one changes nothing, so it never blocks a later one. An
+    order whose amounts the tables cannot hold is refused as an overflow.
     """
     shop = Shop.for_update(spark, source, output)
     shop.commit(plan_placements(shop, pending(shop, ACTION)))
@@ -58,18 +63,9 @@ def plan_placements(shop: Shop, requests: DataFrame) -> list[Change]:
     """Decide order requests, and return the changes that would apply them."""
     stock = shop["inventory"].select(*STOCK_KEY, "quantity_available")
     priced = materialize(look_up(price_orders(shop, requests), stock, STOCK_KEY, keys_from=requests))
-    queues = OrderedGroups.of(priced.select(*CONTEST, "quantity_available"), STOCK_KEY, ["seq"])
-
-    def attempt(closings: DataFrame) -> DataFrame:
-        return with_balance(
-            queues.transform(lambda rows: rows.join(closings, "coupon_id", "left")),
-            opening="quantity_available",
-            floor="if(viable, quantity, null)",
-            delta="if(viable and (seq > closes_at) is not true, -quantity, 0)",
-        )
-
-    closings, walked = settle_coupons(priced.withColumnRenamed("quantity_available", "balance_before"), attempt)
-    placed, refused = decide_orders(shop, priced, walked, closings)
+    steps = priced.selectExpr(*CONTEST, "struct(cast(quantity_available as bigint) as balance) as state_before")
+    contest = Contest.settle(steps, _walk_orders)
+    placed, refused = decide_orders(shop, priced, contest.steps, contest.closings)
     return [
         record(ACTION, stack([placed, refused])),
         adjust_stock(shop["inventory"], placed.selectExpr(*STOCK_KEY, "-quantity as change")),
@@ -86,6 +82,7 @@ def price_orders(shop: Shop, requests: DataFrame) -> DataFrame:
         with_coupon(look_up(requests, products, ["product_id"]), shop["coupons"])
         .withColumn("gross", F.expr("base_price * quantity"))
         .withColumn("discount", discount_on("gross"))
+        .withColumn("net", F.expr("gross - coalesce(discount, 0)"))
         .selectExpr(
             *requests.drop("coupon_code").columns,
             "seller_id",
@@ -94,7 +91,8 @@ def price_orders(shop: Shop, requests: DataFrame) -> DataFrame:
             "uses_left",
             "coupon_code is not null and (expires_at > requested_at and uses_left > 0) is not true as has_bad_coupon",
             "gross < min_order_value as is_below_minimum",
-            f"try_cast(gross - coalesce(discount, 0) as {TOTAL}) as total_amount",
+            f"greatest(abs(gross), abs(discount), abs(net)) > {LARGEST_AMOUNT} as is_too_large",
+            f"try_cast(net as {AMOUNT}) as total_amount",
         )
         .withColumns(unopposed)
         .withColumn("viable", F.expr(passes(REFUSALS)))
@@ -102,18 +100,21 @@ def price_orders(shop: Shop, requests: DataFrame) -> DataFrame:
     )
 
 
-def decide_orders(shop: Shop, priced: DataFrame, walked: DataFrame, closings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decide_orders(
+    tables: Shop | Mapping[str, DataFrame], priced: DataFrame, walked: DataFrame, closings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The placed orders, with the ids of their order, line and payment, and the refused requests.
 
-    ``walked`` has each request's ``balance_before``, and ``closings`` tell when coupons ran out.
+    ``walked`` has each request's ``balance_before``, and ``closings`` tell when coupons ran out. Ids go on
+    from the highest in ``tables``.
     """
     contested = priced.join(walked.select("seq", "balance_before"), "seq", "left").join(closings, "coupon_id", "left")
     decided = materialize(with_verdict(contested, REFUSALS).drop(*_WORKINGS))
     placed = with_new_ids(
         decided.where("accepted"),
-        order_id=shop["orders"],
-        order_item_id=shop["order_items"],
-        payment_id=shop["payments"],
+        order_id=tables["orders"],
+        order_item_id=tables["order_items"],
+        payment_id=tables["payments"],
     )
     return materialize(placed), decided.where("not accepted").select("seq", "action", "accepted", "reason")
 
@@ -124,17 +125,14 @@ def gateway_reference(payment_id: str) -> Column:
 
 
 def new_rows(placed: DataFrame) -> dict[str, DataFrame]:
-    """The rows that placed orders add, by table.
-
-    A total too large for the orders table is stored there as null; the outcome keeps the exact amount.
-    """
+    """The rows that placed orders add, by table."""
     return {
         "orders": placed.selectExpr(
             "order_id as id",
             "customer_id",
             "address_id as shipping_address_id",
             "'confirmed' as status",
-            f"try_cast(total_amount as {AMOUNT}) as total_amount",
+            "total_amount",
             "requested_at as created_at",
             "coupon_id",
             "payment_id",
@@ -163,3 +161,11 @@ def count_coupon_uses(coupons: DataFrame, placed: DataFrame) -> Upsert:
     """The change that raises ``used_count`` for the coupons of placed orders."""
     uses = placed.groupBy(F.expr("coupon_id as id")).count()
     return Upsert("coupons", coupons.join(uses, "id").withColumn("used_count", F.expr("used_count + count")))
+
+
+def _walk_orders(steps: DataFrame, closings: DataFrame) -> DataFrame:
+    queues = OrderedGroups.of(steps, STOCK_KEY, ["seq"]).transform(lambda rows: rows.join(closings, "coupon_id", "left"))
+    delta = "if(viable and (seq > closes_at) is not true, -quantity, 0)"
+    walked = with_balance(queues, opening="state_before.balance", floor="if(viable, quantity, null)", delta=delta)
+    after = f"struct(balance_before + if(balance_before >= quantity, {delta}, 0) as balance)"
+    return walked.withColumn("state_after", F.expr(after)).drop("closes_at")

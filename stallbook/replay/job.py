@@ -10,13 +10,14 @@ from stallbook.lifecycle import inventory as movements
 from stallbook.lifecycle.coupons import quote, with_coupon
 from stallbook.lifecycle.outcomes import INVALID, NOT_FOUND, OUTCOMES, mark_refunded, record, with_verdict
 from stallbook.maintenance import stock_rules
+from stallbook.maintenance.alerts import STOCK_COUNT
 from stallbook.maintenance.invoices import invoices_of
 from stallbook.operators.batches import key_ranges
-from stallbook.operators.joins import stack, unseen
+from stallbook.operators.joins import in_range_of, stack, unseen
 from stallbook.replay.orders import STATUS_CHANGE, changed_orders, status_cancellations
 from stallbook.replay.payments import refunded_payments
 from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
-from stallbook.replay.stock import STOCK_COUNT, changed_stock, raised_alerts, request_balances
+from stallbook.replay.stock import changed_stock, raised_alerts, request_balances
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, STOCK_KEY
 from stallbook.sources.scratch import materialize, scratch_scope
@@ -36,7 +37,7 @@ def replay_request_log(
     A logged status change is judged by the order's status at that point, not by its ``old_status``.
 
     About ``batch_rows`` requests are committed at a time, with all their effects; a rerun goes on from
-    the last commit. Use smaller batches if many requests name orders that the log itself places.
+    the last commit.
     """
     shop = Shop.for_update(spark, source, output)
     log = unhandled(shop, shop["request_log"])
@@ -50,7 +51,7 @@ def replay_request_log(
 
 def unhandled(shop: Shop, log: DataFrame) -> DataFrame:
     """The log rows that have no stored outcome yet."""
-    return unseen(log, shop[OUTCOMES], ["seq"])
+    return unseen(log, in_range_of(shop[OUTCOMES], log, "seq"), ["seq"])
 
 
 def replayed_outcomes(shop: Shop) -> DataFrame:
@@ -67,8 +68,8 @@ def plan_replay(shop: Shop, log: DataFrame) -> list[Change]:
     return [
         *_placement_changes(shop, sales),
         *_order_changes(shop, sales.placed, after_sales),
-        *_stock_changes(shop, log, sales.steps),
-        Append(OUTCOMES, _quotes(shop, log, sales.closings)),
+        *_stock_changes(shop, log, sales.contest.steps),
+        Append(OUTCOMES, _quotes(shop, log, sales.contest.closings)),
         Append(OUTCOMES, with_verdict(unknown, {INVALID: "true"}).withColumn("message", F.lit("Unknown action"))),
     ]
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.lifecycle import cancellation, placement, returns
+from stallbook.lifecycle.contest import Contest
 from stallbook.maintenance.stock_rules import cancelled_lines, restored_per_product
-from stallbook.operators.joins import same_rows, stack
+from stallbook.operators.joins import attach, differing_rows, stack
 from stallbook.replay.orders import order_history, status_cancellations
 from stallbook.replay.payments import decided_deliveries, decided_refunds, paid_returns, payment_fates
-from stallbook.replay.stock import request_balances, stock_history
+from stallbook.replay.stock import request_balances, restock_steps, stock_history
 from stallbook.session import run_together
 from stallbook.sources.requests import rows_of
 from stallbook.sources.scratch import materialize
@@ -24,8 +25,7 @@ ORDER_TABLES = ("orders", "order_items", "payments")
 class Sales:
     """How the competition for stock and coupons turns out."""
 
-    steps: DataFrame
-    closings: DataFrame
+    contest: Contest
     placed: DataFrame
     refused: DataFrame
 
@@ -45,22 +45,17 @@ def settle(shop: Shop, log: DataFrame) -> tuple[Sales, AfterSales]:
     """Decide distinct requests of all actions as if they ran one at a time.
 
     Order histories decide what is restocked, and stock decides which orders are placed. That closes a
-    circle only where a request names an order placed in the same stretch; the pass is then repeated
-    with those orders known, until it reproduces them. As with coupons, each pass is right further into
-    the log than the last.
+    circle only where a request names an order placed in the same stretch; see ``_follow_new_orders``.
     """
     priced = materialize(placement.price_orders(shop, rows_of(log, placement.ACTION)))
-    assumed = None
-    while True:
-        orders, items, payments = with_placed(shop, assumed)
-        history = order_history(log, orders, items, payments)
-        halves = [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
-        sales, after_sales = run_together(shop.spark, halves)
-        named = _named_orders(sales.placed, history)
-        as_assumed = named.isEmpty() if assumed is None else same_rows(assumed, named)
-        if as_assumed:
-            return sales, after_sales
-        assumed = materialize(named)
+    orders, items, payments = with_placed(shop, None)
+    history = order_history(log, orders, items, payments)
+    halves = [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
+    sales, after_sales = run_together(shop.spark, halves)
+    if not _names_any(history, sales.placed):
+        return sales, after_sales
+    sales, history = _follow_new_orders(shop, log, priced, history, sales)
+    return sales, _after_sales(shop, history, with_placed(shop, sales.placed)[-1])
 
 
 def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
@@ -74,9 +69,65 @@ def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
 
 
 def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
-    closings, steps = stock_history(log, priced, _restocks(history, items), shop["inventory"])
-    placed, refused = placement.decide_orders(shop, priced, request_balances(steps, placement.ACTION), closings)
-    return Sales(steps, closings, placed, refused)
+    contest = stock_history(log, priced, _restocks(history, items), shop["inventory"])
+    balances = request_balances(contest.steps, placement.ACTION)
+    return Sales(contest, *placement.decide_orders(shop, priced, balances, contest.closings))
+
+
+def _follow_new_orders(
+    shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, sales: Sales
+) -> tuple[Sales, DataFrame]:
+    """Correct a first pass, which knew no order of this stretch, until the orders that requests name stay the same.
+
+    A pass decides only the requests about orders that changed in the last one. It walks only the products whose
+    restocking that alters, and numbers only the later orders, so it is right further into the log and never goes
+    back. The shop's tables are read before the first of these passes, and not again.
+    """
+    last_ids = {table: shop[table].selectExpr("coalesce(max(id), 0)").first()[0] for table in ORDER_TABLES}
+    is_new = f"order_id > {last_ids['orders']}"
+    # Orders and payments are numbered in step, so a new payment's id tells its order.
+    meant = f"coalesce(order_id, try_add(payment_id, {last_ids['orders'] - last_ids['payments']})) as order_id"
+    waiting = materialize(log.join(history.selectExpr("seq", meant).where(is_new).toDF("seq", "meant"), "seq"))
+    # Lines and payments that were left behind by a deleted order belong to a new order that gets its id.
+    strays = Shop(shop.spark).with_tables(
+        orders=shop["orders"].limit(0),
+        order_items=materialize(shop["order_items"].where(is_new)),
+        payments=materialize(shop["payments"].where(is_new)),
+    )
+    products = stack(rows.select("product_id") for rows in (priced.where("viable"), strays["order_items"])).distinct()
+    inventory = materialize(attach(shop["inventory"], products, ["product_id"], "left_semi"))
+    sales = Sales(sales.contest.narrowed(products), sales.placed, sales.refused)
+
+    assumed, decided = sales.placed.limit(0), history.limit(0)
+    restocks = _restocks(decided, strays["order_items"])
+    while True:
+        named = materialize(sales.placed.join(waiting.selectExpr("meant as order_id").distinct(), "order_id"))
+        changed = differing_rows(assumed, named).selectExpr("order_id as meant")
+        asking = materialize(waiting.join(changed, "meant", "left_semi"))
+        if asking.isEmpty():
+            break
+        orders, items, payments = with_placed(strays, named)
+        redone = order_history(asking, orders, items, payments)
+        assumed, decided = named, materialize(stack([decided.join(asking, "seq", "left_anti"), redone]))
+        earlier = restocks
+        restocks = materialize(stack([earlier.join(asking, "seq", "left_anti"), _restocks(redone, items)]))
+        moved = materialize(differing_rows(earlier, restocks).select("seq", "product_id"))
+        (start,) = moved.selectExpr("min(seq)").first()
+        if start is None:
+            break
+        steps = restock_steps(restocks.join(moved, moved.columns, "left_semi"), inventory)
+        sales = _decided_from(start, sales, sales.contest.revised(moved, steps), priced, last_ids)
+    return sales, materialize(stack([history.join(decided, "seq", "left_anti"), decided]))
+
+
+def _decided_from(start: int, sales: Sales, contest: Contest, priced: DataFrame, last_ids: dict[str, int]) -> Sales:
+    """The sales before ``start`` as they are, and the others as a revised contest has them."""
+    placed, refused = (rows.where(f"seq < {start}") for rows in (sales.placed, sales.refused))
+    count, one_row = placed.count(), priced.sparkSession.range(1, numPartitions=1)
+    highest = {table: one_row.selectExpr(f"{last + count}L as id") for table, last in last_ids.items()}
+    later = (rows.where(f"seq >= {start}") for rows in (priced, request_balances(contest.steps, placement.ACTION)))
+    now_placed, now_refused = placement.decide_orders(highest, *later, contest.closings)
+    return Sales(contest, placed.unionByName(now_placed), refused.unionByName(now_refused))
 
 
 def _after_sales(shop: Shop, history: DataFrame, payments: DataFrame) -> AfterSales:
@@ -104,6 +155,6 @@ def _restocks(history: DataFrame, items: DataFrame) -> DataFrame:
     return stack([cancelled, returned])
 
 
-def _named_orders(placed: DataFrame, history: DataFrame) -> DataFrame:
+def _names_any(history: DataFrame, placed: DataFrame) -> bool:
     matches = (placed.join(history.select(key).distinct(), key, "left_semi") for key in ("order_id", "payment_id"))
-    return stack(matches).distinct()
+    return not stack(matches).isEmpty()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.lifecycle import inventory as movements
-from stallbook.lifecycle.coupons import settle_coupons
+from stallbook.lifecycle.contest import Contest
 from stallbook.lifecycle.placement import CONTEST
-from stallbook.maintenance.alerts import alerts_for
+from stallbook.maintenance.alerts import STOCK_COUNT, alerts_for
 from stallbook.maintenance.stock_rules import first_warehouses, with_first_flag
 from stallbook.operators.balances import with_balance
 from stallbook.operators.joins import attach, stack
@@ -19,32 +19,19 @@ from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 
-STOCK_COUNT = "stock_count"
-
 _REQUEST = ("seq", "requested_at", "action", "product_id")
 _IS_COUNT = f"action = '{STOCK_COUNT}'"
 
 
-def stock_history(
-    log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The coupon closings, and every step with its ``balance_before`` and ``balance_after``.
-
-    An order is also deducted at its product's first warehouse, wherever it was placed. The other
-    warehouses never depend on the first, so they are walked before it.
-    """
-    steps = materialize(_with_openings(materialize(_steps(log, priced, restocks, inventory))))
-    stretch = [*STOCK_KEY, "counted_at"]
-    first = OrderedGroups.of(steps.where("is_first"), stretch, ["seq"])
-    others = OrderedGroups.of(steps.where("not is_first"), stretch, ["seq"])
+def stock_history(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame) -> Contest:
+    """The settled contest, in which every step has its ``balance_before`` and ``balance_after``."""
+    steps = stack([_request_steps(log, priced, inventory), restock_steps(restocks, inventory)])
+    return Contest.settle(materialize(steps), _walk_stock)
 
-    def attempt(closings: DataFrame) -> DataFrame:
-        elsewhere = materialize(_walk(others, closings, skip="false"))
-        sold = elsewhere.where("viable and balance_after < balance_before").selectExpr("seq", "true as sold")
-        echoed = first.transform(lambda rows: rows.join(sold, "seq", "left"))
-        return elsewhere.unionByName(_walk(echoed, closings, skip="is_echo and sold is null").drop("sold"))
 
-    return settle_coupons(steps.withColumnRenamed("opening", "balance_before"), attempt)
+def restock_steps(restocks: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The steps by which restocked products come back at each of their warehouses."""
+    return attach(restocks.select(*_REQUEST, "change", "times"), _stored_states(inventory), ["product_id"])
 
 
 def request_balances(steps: DataFrame, action: str) -> DataFrame:
@@ -77,7 +64,7 @@ def changed_stock(inventory: DataFrame, steps: DataFrame) -> DataFrame:
     return inventory.drop("quantity_available", "reorder_threshold").join(final, STOCK_KEY)
 
 
-def _steps(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame) -> DataFrame:
+def _request_steps(log: DataFrame, priced: DataFrame, inventory: DataFrame) -> DataFrame:
     orders = attach(priced, first_warehouses(inventory, "first_id"), ["product_id"])
     steps = [
         orders.selectExpr(
@@ -94,11 +81,26 @@ def _steps(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: Da
         rows_of(log, movements.ACTION).selectExpr(
             *_REQUEST, "warehouse_id", f"{movements.FLOOR} as floor", f"{movements.DELTA} as change", "1 as times"
         ),
-        restocks.select(*_REQUEST, "change", "times").join(inventory.select(*STOCK_KEY), "product_id"),
         rows_of(log, STOCK_COUNT),
     ]
-    stock = with_first_flag(inventory.select(*STOCK_KEY, "quantity_available", "reorder_threshold"))
-    return attach(stack(steps), stock, STOCK_KEY)
+    return attach(stack(steps), _stored_states(inventory), STOCK_KEY)
+
+
+def _stored_states(inventory: DataFrame) -> DataFrame:
+    state = "struct(cast(quantity_available as bigint) as balance, reorder_threshold as threshold) as state_before"
+    return with_first_flag(inventory.selectExpr(*STOCK_KEY, state))
+
+
+def _walk_stock(steps: DataFrame, closings: DataFrame) -> DataFrame:
+    # An order is also deducted at its product's first warehouse, wherever it was placed. The other
+    # warehouses never depend on the first, so they are walked before it.
+    opened, stretch = materialize(_with_openings(steps)), [*STOCK_KEY, "counted_at"]
+    first, others = (OrderedGroups.of(opened.where(rows), stretch, ["seq"]) for rows in ("is_first", "not is_first"))
+    elsewhere = materialize(_walk(others, closings, skip="false"))
+    sold = elsewhere.where("viable and balance_after < balance_before").selectExpr("seq", "true as sold")
+    echoed = first.transform(lambda rows: rows.join(sold, "seq", "left"))
+    walked = elsewhere.unionByName(_walk(echoed, closings, skip="is_echo and sold is null").drop("sold"))
+    return walked.withColumn("state_after", F.expr("struct(balance_after as balance, threshold)"))
 
 
 def _with_openings(steps: DataFrame) -> DataFrame:
@@ -109,11 +111,11 @@ def _with_openings(steps: DataFrame) -> DataFrame:
         .with_preceding(counted=last_count)
         .with_columns(
             counted_at="counted.seq",
-            opening="if(counted is null, quantity_available, counted.quantity)",
-            old_threshold="if(counted is null, reorder_threshold, counted.threshold)",
+            opening="if(counted is null, state_before.balance, counted.quantity)",
+            old_threshold="if(counted is null, state_before.threshold, counted.threshold)",
         )
         .with_columns(threshold=f"if({_IS_COUNT}, threshold, old_threshold)")
-        .rows.drop("counted", "quantity_available", "reorder_threshold")
+        .rows.drop("counted")
     )
 
 
@@ -122,4 +124,4 @@ def _walk(stretches: OrderedGroups, closings: DataFrame, skip: str) -> DataFrame
     gated = gated.with_columns(delta=f"if(seq > closes_at or {skip}, 0, change * times)")
     after = f"if({_IS_COUNT}, quantity, balance_before + if(balance_before < floor, 0, delta))"
     walked = with_balance(gated, opening="opening", floor="floor", delta="delta")
-    return walked.withColumn("balance_after", F.expr(after)).drop("opening", "floor", "delta", "closes_at")
+    return walked.withColumn("balance_after", F.expr(after)).drop("opening", "delta", "closes_at")

@@ -147,14 +147,15 @@ class SerialShop:
         refuse_if(customer is None or not at_least(quantity, 1), "Invalid request")
         refuse_if(not shelf or not product or None in (shelf.quantity_available, product.base_price), "Not found")
         refuse_if(shelf.quantity_available < quantity, "Not enough stock available")
-        total = product.base_price * quantity
+        total, discount = product.base_price * quantity, 0
         if request["coupon_code"] is not None:
             usable = coupon and below(self.now, coupon.expires_at) and below(coupon.used_count, coupon.max_uses)
             refuse_if(not usable, "Coupon is invalid or expired")
             refuse_if(below(total, coupon.min_order_value), "Order total is below coupon minimum value")
             value = coupon.discount_value or 0
-            total -= value if coupon.type == "flat" else percent(total, value)
-            coupon.used_count += 1
+            discount = value if coupon.type == "flat" else percent(total, value)
+        refuse_if(max(abs(total), abs(discount), abs(total - discount)) >= 10**8, "Overflow")
+        total -= discount
         order = self.add("orders", customer, request["address_id"], "confirmed", total, self.now, None, None)
         line = self.add("order_items", order.id, product.id, product.seller_id, quantity, product.base_price)
         payment = self.add("payments", order.id, request["method"], "success")
@@ -166,6 +167,7 @@ class SerialShop:
         self.move([shelf], -quantity)
         self.note(line, [shelf], "stock_out", f"Order placed — order id {order.id}")
         if coupon:
+            coupon.used_count += 1
             order.coupon_id = coupon.id
             self.insert("coupon_usage", coupon.id, customer, order.id)
 

@@ -70,6 +70,17 @@ def test_a_refused_order_uses_neither_stock_nor_coupon(spark, contested):
     ]
 
 
+def test_an_order_too_large_to_store_is_refused_and_leaves_its_stock(spark, export, output):
+    folder = export(
+        products=[{"id": 1, "base_price": 60_000_000}],
+        inventory=[{"product_id": 1, "warehouse_id": 1, "quantity_available": 2}],
+        request_log=log(order_request(1, 3), order_request(1, 2), order_request(1, 1)),
+    )
+    reasons = rows(place_orders(spark, folder, output), "seq", "reason")
+    assert reasons == [(1, "Not enough stock available"), (2, "Overflow"), (3, None)]
+    assert rows(Store(spark, output).read("orders"), "total_amount") == [(60_000_000,)]
+
+
 def test_an_order_batch_survives_a_failure_midway_and_a_second_commit(spark, contested, output, monkeypatch):
     def plan_with_a_failing_write(shop, requests):
         failing = spark.range(1).where("assert_true(id < 0, 'gateway down') is null")
