@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stallbook.lifecycle.outcomes import (
     INVALID,
     NOT_FOUND,
+    OUTCOMES,
     logged,
+    note_late,
     pending,
     record,
     stored_outcomes,
@@ -15,12 +17,12 @@ from stallbook.lifecycle.outcomes import (
 from stallbook.maintenance.alerts import alerts_for, stored_alerts
 from stallbook.maintenance.stock_rules import adjust_stock
 from stallbook.operators.balances import with_balance
-from stallbook.operators.joins import look_up
+from stallbook.operators.joins import look_up, stack, unseen
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append
+from stallbook.sources.store import Append, Change
 
 ACTION = "update_inventory"
 
@@ -39,19 +41,38 @@ REFUSALS = {
 
 def update_inventory(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply the logged stock movements, and return every request's outcome and the balance after it."""
-    shop = _apply(spark, source, output, alerts=False)
+    shop = Shop.for_update(spark, source, output)
+    shop.commit(plan_movements(shop))
     return stored_outcomes(shop, ACTION, *STOCK_KEY, "accepted", "reason", "balance_after")
 
 
 def update_inventory_with_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Apply the logged stock movements, and return the low-stock alerts committed along with them."""
-    return stored_alerts(_apply(spark, source, output, alerts=True), ACTION)
+    """Apply the logged stock movements, and return the low-stock alerts committed along with them.
+
+    Movements that another job has applied without alerts raise theirs now.
+    """
+    shop = Shop.for_update(spark, source, output)
+    shop.commit(plan_movements(shop, alerts=True))
+    return stored_alerts(shop, ACTION)
 
 
-def decide_movements(requests: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Decide requests that carry the ``quantity_available`` of their stock row."""
-    queues = OrderedGroups.of(requests, STOCK_KEY, ["seq"], sized_by)
-    return with_movement_verdict(with_balance(queues, opening="quantity_available", floor=FLOOR, delta=DELTA))
+def plan_movements(shop: Shop, alerts: bool = False) -> list[Change]:
+    """Decide the log's pending movements, and return the changes that would apply them."""
+    stock = shop["inventory"].select(*STOCK_KEY, "quantity_available", "reorder_threshold")
+    requests = look_up(pending(shop, ACTION), stock, STOCK_KEY)
+    queues = OrderedGroups.of(requests, STOCK_KEY, ["seq"], sized_by=logged(shop, ACTION))
+    walked = with_balance(queues, opening="quantity_available", floor=FLOOR, delta=DELTA)
+    decided = materialize(with_movement_verdict(walked))
+    changes = [
+        record(ACTION, decided),
+        adjust_stock(shop["inventory"], decided),
+        Append("stock_movements", movement_rows(decided)),
+        *note_late(shop, ACTION, decided),
+    ]
+    if alerts:
+        due = stack(map(_alerts_of, [decided, shop[OUTCOMES].where(f"action = '{ACTION}'")]))
+        changes.append(Append("inventory_alerts", unseen(due, shop["inventory_alerts"], ["seq"])))
+    return changes
 
 
 def with_movement_verdict(walked: DataFrame) -> DataFrame:
@@ -70,24 +91,7 @@ def movement_rows(decided: DataFrame) -> DataFrame:
     )
 
 
-def _apply(spark: SparkSession, source: Source, output: str | None, alerts: bool) -> Shop:
-    shop = Shop.for_update(spark, source, output)
-    stock = shop["inventory"].select(*STOCK_KEY, "quantity_available", "reorder_threshold")
-    requests = look_up(pending(shop, ACTION), stock, STOCK_KEY)
-    decided = materialize(decide_movements(requests, sized_by=logged(shop, ACTION)))
-    changes = [
-        record(ACTION, decided),
-        adjust_stock(shop["inventory"], decided),
-        Append("stock_movements", movement_rows(decided)),
-    ]
-    if alerts:
-        updates = decided.selectExpr(
-            "*",
-            "balance_before as old_qty",
-            "balance_after as current_qty",
-            "reorder_threshold as old_threshold",
-            "reorder_threshold as threshold",
-        )
-        changes.append(Append("inventory_alerts", alerts_for(updates)))
-    shop.commit(changes)
-    return shop
+def _alerts_of(decided: DataFrame) -> DataFrame:
+    balances = ("balance_before as old_qty", "balance_after as current_qty")
+    thresholds = ("reorder_threshold as old_threshold", "reorder_threshold as threshold")
+    return alerts_for(decided.selectExpr("*", *balances, *thresholds))

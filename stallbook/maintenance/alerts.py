@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.lifecycle.outcomes import NOT_FOUND, logged, note_late, pending, record, with_verdict
+from stallbook.operators.joins import look_up
 from stallbook.operators.ordered import OrderedGroups, latest
-from stallbook.sources.requests import requests_of
 from stallbook.sources.schemas import STOCK_KEY
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append
+from stallbook.sources.store import Append, Change, Upsert
+
+STOCK_COUNT = "stock_count"
 
 
 def alerts_for(updates: DataFrame) -> DataFrame:
@@ -20,19 +24,32 @@ def alerts_for(updates: DataFrame) -> DataFrame:
     )
 
 
-def count_updates(counts: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Pair each stock count with the values it replaces: the previous count's, or else the stored row's.
+def plan_counts(shop: Shop) -> list[Change]:
+    """The changes that apply the log's pending stock counts and raise their alerts.
 
-    ``counts`` carry the ``quantity_available`` and ``reorder_threshold`` of their stock row.
+    A count replaces the values of the previous count of its stock row, or else those that are stored.
     """
-    history = OrderedGroups.of(counts, STOCK_KEY, ["seq"], sized_by)
-    return history.with_preceding(old=latest("struct(quantity, threshold)")).rows.withColumns(
-        {
-            "current_qty": F.expr("quantity"),
-            "old_qty": F.expr("if(old is null, quantity_available, old.quantity)"),
-            "old_threshold": F.expr("if(old is null, reorder_threshold, old.threshold)"),
-        }
+    levels = ("quantity_available", "reorder_threshold")
+    stock = shop["inventory"].selectExpr(*STOCK_KEY, *levels, "true as stocked")
+    counts = with_verdict(look_up(pending(shop, STOCK_COUNT), stock, STOCK_KEY), {NOT_FOUND: "stocked is null"})
+    history = OrderedGroups.of(counts, STOCK_KEY, ["seq"], sized_by=logged(shop, STOCK_COUNT))
+    updates = materialize(
+        history.with_preceding(old=latest("struct(quantity, threshold)")).rows.selectExpr(
+            *counts.drop(*levels).columns,
+            "quantity as current_qty",
+            "if(old is null, quantity_available, old.quantity) as old_qty",
+            "if(old is null, reorder_threshold, old.threshold) as old_threshold",
+        )
+    )
+    last = updates.groupBy(*STOCK_KEY).agg(
+        F.expr("max_by(quantity, seq) as quantity_available"), F.expr("max_by(threshold, seq) as reorder_threshold")
     )
+    return [
+        record(STOCK_COUNT, updates),
+        Upsert("inventory", shop["inventory"].drop(*levels).join(last, STOCK_KEY), STOCK_KEY),
+        Append("inventory_alerts", alerts_for(updates.where("accepted"))),
+        *note_late(shop, STOCK_COUNT, updates),
+    ]
 
 
 def stored_alerts(shop: Shop, action: str, quantity_type: str = "bigint") -> DataFrame:
@@ -43,13 +60,10 @@ def stored_alerts(shop: Shop, action: str, quantity_type: str = "bigint") -> Dat
 
 
 def low_stock_alerts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Raise an alert each time a stock count takes a row below its threshold, and return all so far.
+    """Apply the logged stock counts, alert each time one takes a row below its threshold, and return all alerts.
 
     Raising the threshold above the stock alerts too. Counts of unknown stock rows are ignored.
     """
     shop = Shop.for_update(spark, source, output)
-    log = shop["request_log"].where("action = 'stock_count'")
-    stock = shop["inventory"].select(*STOCK_KEY, "quantity_available", "reorder_threshold")
-    alerts = alerts_for(count_updates(requests_of(log, "stock_count").join(stock, STOCK_KEY), sized_by=log))
-    shop.commit([Append("inventory_alerts", alerts.join(shop["inventory_alerts"], "seq", "left_anti"))])
-    return stored_alerts(shop, "stock_count", "int")
+    shop.commit(plan_counts(shop))
+    return stored_alerts(shop, STOCK_COUNT, "int")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stallbook.defaults import NEW_RATINGS_SINCE
 from stallbook.functions.dates import moment
 from stallbook.functions.money import RATING
+from stallbook.operators.joins import attach
 from stallbook.reports.measures import average_stars, ratings_in
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Replace, Upsert
 
@@ -29,14 +31,12 @@ def refresh_product_ratings(
     shop = Shop.for_update(spark, source, output)
     if "avg_rating" not in shop["products"].columns:
         shop.commit([Replace("products", with_default_rating(shop["products"]))])
-    means = (
-        ratings_in(shop["feedback"])
+    ratings = ratings_in(shop["feedback"])
+    touched = ratings.where(F.col("created_at") >= moment(since)).select("product_id").distinct()
+    means = materialize(
+        attach(ratings, touched, ["product_id"], "left_semi")
         .groupBy(F.expr("product_id as id"))
-        .agg(
-            average_stars().alias("avg_rating"),
-            F.bool_or(F.col("created_at") >= moment(since)).alias("refreshed"),
-        )
-        .where("refreshed")
+        .agg(average_stars().alias("avg_rating"), F.lit(True).alias("refreshed"))
     )
     shop.commit([Upsert("products", shop["products"].drop("avg_rating").join(means, "id"))])
     return (

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import REVENUE_SNAPSHOT_BEFORE
-from stallbook.functions.dates import moment
-from stallbook.functions.money import TOTAL, from_cents
+from stallbook.functions.dates import moment, month_label
+from stallbook.functions.money import TOTAL, from_cents, line_cents
 from stallbook.operators.joins import attach
-from stallbook.reports.measures import sales_by_seller_month
+from stallbook.reports.measures import order_months
 from stallbook.sources.schemas import SELLER_MONTH_KEY
+from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Upsert
 
@@ -30,13 +31,14 @@ def add_revenue(stored: DataFrame, gains: DataFrame) -> DataFrame:
     )
 
 
-def merge_new_orders(shop: Shop, orders: DataFrame) -> None:
-    """Add the revenue of orders that are not counted yet, writing only the seller-months they touch."""
+def merge_new_lines(shop: Shop, lines: DataFrame) -> None:
+    """Add the revenue of dated lines that are not counted yet, writing only the seller-months they touch."""
     merge = shop.store.marks.get(_TABLE, 0) + 1
-    merged = add_revenue(shop[_TABLE], sales_by_seller_month(shop["order_items"], orders)).withColumns(
+    gains = lines.groupBy("seller_id", "month").agg(F.sum("cents").alias("cents"))
+    merged = add_revenue(shop[_TABLE], gains.withColumn("order_month", month_label("month"))).withColumns(
         {"change_kind": F.expr("if(merge is null, 'inserted', 'updated')"), "merge": F.lit(merge)}
     )
-    shop.commit([Upsert(_TABLE, merged, SELLER_MONTH_KEY), Append("counted_orders", orders)], {_TABLE: merge})
+    shop.commit([Upsert(_TABLE, merged, SELLER_MONTH_KEY), Append("counted_lines", lines)], {_TABLE: merge})
 
 
 def refresh_monthly_revenue(
@@ -46,19 +48,19 @@ def refresh_monthly_revenue(
     *,
     snapshot_before: datetime = REVENUE_SNAPSHOT_BEFORE,
 ) -> DataFrame:
-    """Bring stored seller-month revenue up to date from the new orders alone.
+    """Bring stored seller-month revenue up to date from the new sales alone.
 
-    A first run starts by storing the orders created before ``snapshot_before``. New orders are told by
-    id rather than by time, so one that is entered months late is still counted, once. Returns the table
-    with what the latest merge did to each row.
+    A first run starts by storing the orders created before ``snapshot_before``. What is new is told by line id
+    rather than by time, so a line counts once, whenever it and its order are both there. Returns the table with
+    what the latest merge did to each row.
     """
     shop = Shop.for_update(spark, source, output)
     if _TABLE not in shop.store.marks:
-        merge_new_orders(shop, shop["orders"].where(F.col("created_at") < moment(snapshot_before)))
-    new = attach(shop["orders"], shop["counted_orders"], ["id"], "left_anti")
+        merge_new_lines(shop, _uncounted(shop, shop["orders"].where(F.col("created_at") < moment(snapshot_before))))
+    new = _uncounted(shop, shop["orders"])
     only_snapshot = shop.store.marks[_TABLE] == 1
     if only_snapshot or not new.isEmpty():
-        merge_new_orders(shop, new)
+        merge_new_lines(shop, new)
     touched = f"merge = {shop.store.marks[_TABLE]}"
     return shop[_TABLE].selectExpr(
         *SELLER_MONTH_KEY,
@@ -66,3 +68,9 @@ def refresh_monthly_revenue(
         f"if({touched}, previous_revenue, monthly_revenue) as previous_revenue",
         f"if({touched}, change_kind, 'unchanged') as change_kind",
     )
+
+
+def _uncounted(shop: Shop, orders: DataFrame) -> DataFrame:
+    lines = attach(shop["order_items"].where("seller_id is not null"), shop["counted_lines"], ["id"], "left_anti")
+    dated = lines.join(order_months(orders), "order_id")
+    return materialize(dated.select("id", "seller_id", "month", line_cents().alias("cents")))

@@ -1,6 +1,7 @@
 """Keeping stock balances and the movement ledger in step with order lines, returns and cancellations.
 
-Balances and ledger are committed together, so the ledger also tells a rerun which events are done.
+Balances and ledger are committed together, by these jobs and by their stream alike, so the ledger tells
+either of them which events are done.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from stallbook.sources.requests import cancellations_in
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append
+from stallbook.sources.store import Append, Change
 
 
 def deduct_stock_for_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -33,8 +34,8 @@ def deduct_stock_for_items(spark: SparkSession, source: Source, output: str | No
     There is no stock check, so balances can go negative. Returns the totals per stock row.
     """
     shop = Shop.for_update(spark, source, output)
-    lines = sold_lines(not_logged(shop["order_items"], "id", ITEM_INSERTED, shop["stock_movements"]))
-    return _apply(shop, ITEM_INSERTED, lines, line_totals(lines), "-change as units_deducted")
+    shop.commit(plan_sales(shop, shop["order_items"]))
+    return _totals_so_far(shop, ITEM_INSERTED, "-change as units_deducted")
 
 
 def restock_for_returns(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -43,9 +44,8 @@ def restock_for_returns(spark: SparkSession, source: Source, output: str | None
     Returns the totals per stock row.
     """
     shop = Shop.for_update(spark, source, output)
-    returns = not_logged(shop["returns"], "id", RETURN_INSERTED, shop["stock_movements"])
-    lines = returned_lines(returns, shop["order_items"])
-    return _apply(shop, RETURN_INSERTED, lines, line_totals(lines), "change as units_restored")
+    shop.commit(plan_returns(shop, shop["returns"]))
+    return _totals_so_far(shop, RETURN_INSERTED, "change as units_restored")
 
 
 def restock_for_cancellations(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -54,10 +54,27 @@ def restock_for_cancellations(spark: SparkSession, source: Source, output: str |
     Returns the totals per stock row.
     """
     shop = Shop.for_update(spark, source, output)
+    shop.commit(plan_cancellations(shop, shop["request_log"]))
+    return _totals_so_far(shop, STATUS_CANCELLED, "change as units_restored")
+
+
+def plan_sales(shop: Shop, items: DataFrame) -> list[Change]:
+    """The changes that deduct and log those of these order lines that are not in the ledger yet."""
+    lines = sold_lines(not_logged(items, "id", ITEM_INSERTED, shop["stock_movements"]))
+    return _changes(shop, ITEM_INSERTED, lines, line_totals(lines))
+
+
+def plan_returns(shop: Shop, returns: DataFrame) -> list[Change]:
+    """The changes that restock and log those of these returns that are not in the ledger yet."""
+    lines = returned_lines(not_logged(returns, "id", RETURN_INSERTED, shop["stock_movements"]), shop["order_items"])
+    return _changes(shop, RETURN_INSERTED, lines, line_totals(lines))
+
+
+def plan_cancellations(shop: Shop, log: DataFrame) -> list[Change]:
+    """The changes that restock and log those of a log's changes to cancelled that are not in the ledger yet."""
     items = shop["order_items"]
-    new = not_logged(cancellations_in(shop["request_log"]), "seq", STATUS_CANCELLED, shop["stock_movements"])
-    totals = cancellation_totals(new, items)
-    return _apply(shop, STATUS_CANCELLED, cancelled_lines(new, items), totals, "change as units_restored")
+    new = not_logged(cancellations_in(log), "seq", STATUS_CANCELLED, shop["stock_movements"])
+    return _changes(shop, STATUS_CANCELLED, cancelled_lines(new, items), cancellation_totals(new, items))
 
 
 def reconcile_stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,16 +100,17 @@ def reconcile_stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _apply(shop: Shop, rule: StockRule, lines: DataFrame, totals: DataFrame, units: str) -> DataFrame:
+def _changes(shop: Shop, rule: StockRule, lines: DataFrame, totals: DataFrame) -> list[Change]:
     inventory = shop["inventory"]
     effects = materialize(rule.effects(totals, inventory))
-    shop.commit(
-        [
-            adjust_stock(inventory, effects),
-            Append("stock_movements", rule.movements(lines, inventory)),
-            Append("stock_adjustments", effects),
-        ]
-    )
+    return [
+        adjust_stock(inventory, effects),
+        Append("stock_movements", rule.movements(lines, inventory)),
+        Append("stock_adjustments", effects),
+    ]
+
+
+def _totals_so_far(shop: Shop, rule: StockRule, units: str) -> DataFrame:
     so_far = shop["stock_adjustments"].where(f"cause = '{rule.cause}'")
     summed = _with_sums(shop["inventory"], so_far, "change", "movements_logged")
     return summed.selectExpr(*STOCK_KEY, units, "movements_logged", "quantity_available")

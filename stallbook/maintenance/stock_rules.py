@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import template
-from stallbook.operators.joins import attach, unseen
+from stallbook.operators.joins import attach, in_range_of, unseen
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.store import Upsert
 
@@ -141,4 +141,4 @@ def adjust_stock(inventory: DataFrame, changes: DataFrame) -> Upsert:
 def not_logged(events: DataFrame, key: str, rule: StockRule, ledger: DataFrame) -> DataFrame:
     """The events whose ``key`` is not yet the source of a movement under this rule."""
     logged = ledger.where(f"cause = '{rule.cause}'").selectExpr(f"source_id as {key}")
-    return unseen(events, logged, [key])
+    return unseen(events, in_range_of(logged, events, key), [key])

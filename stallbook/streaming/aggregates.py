@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_label
 from stallbook.functions.money import line_cents
 from stallbook.maintenance.revenue import add_revenue
-from stallbook.operators.joins import look_up, stack
+from stallbook.operators.joins import attach, in_range_of, look_up, stack, unseen
 from stallbook.reports.carts import CART_KEY, latest_additions
 from stallbook.reports.measures import order_months, rating_totals, ratings_in
 from stallbook.sources.schemas import SELLER_MONTH_KEY
@@ -15,6 +15,8 @@ from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Append, Change, Replace, Upsert
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
+_BATCHES_BETWEEN_CLEARINGS = 64
+
 
 def stream_product_ratings(
     spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = CATCH_UP
@@ -69,19 +71,29 @@ def stream_monthly_revenue(
 
 
 def _match_lines(shop: Shop, events: DataFrame) -> list[Change]:
+    """New lines meet all orders so far, and waiting lines meet the new orders; each order comes only once."""
     orders = events.where("month is not null").select("order_id", "month")
     lines = events.where("month is null").selectExpr("order_id", "seller_id", "cents", "1L as lines")
-    dated = look_up(lines.union(shop["waiting_lines"]), orders.union(shop["arrived_orders"]), ["order_id"])
+    known = orders.union(in_range_of(shop["arrived_orders"], lines, "order_id"))
+    waited = attach(in_range_of(shop["waiting_lines"], orders, "order_id"), orders, ["order_id"])
     totals = materialize(
-        dated.groupBy("seller_id", "month", F.expr("if(month is null, order_id, null) as order_id")).agg(
-            F.expr("sum(cents) as cents"), F.expr("sum(lines) as lines")
-        )
+        stack([look_up(lines, known, ["order_id"]), waited])
+        .groupBy("seller_id", "month", F.expr("if(month is null, order_id, null) as order_id"))
+        .agg(F.expr("sum(cents) as cents"), F.expr("sum(lines) as lines"))
     )
     gains = totals.where("month is not null").withColumn("order_month", month_label("month"))
-    merged = add_revenue(shop["live_revenue"], gains)
+    merged = add_revenue(in_range_of(shop["live_revenue"], gains, "order_month"), gains)
     counted = merged.withColumn("line_count", F.expr("coalesce(line_count, 0) + lines"))
     return [
         Upsert("live_revenue", counted, SELLER_MONTH_KEY),
         Append("arrived_orders", orders),
-        Replace("waiting_lines", totals.where("month is null").select(*lines.columns)),
+        _keep_waiting(shop, totals.where("month is null").select(*lines.columns), orders),
     ]
+
+
+def _keep_waiting(shop: Shop, lines: DataFrame, new_orders: DataFrame) -> Change:
+    """Lines whose order has come can never match again, so they are cleared out only now and then."""
+    if not shop.has_changed("waiting_lines") or len(shop.store.paths("waiting_lines")) < _BATCHES_BETWEEN_CLEARINGS:
+        return Append("waiting_lines", lines)
+    unmatched = unseen(shop["waiting_lines"], shop["arrived_orders"].union(new_orders), ["order_id"])
+    return Replace("waiting_lines", unmatched.union(lines))

@@ -1,21 +1,13 @@
 """Streams that append to ledgers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.maintenance.invoices import issue_invoices
-from stallbook.maintenance.stock_rules import (
-    ITEM_INSERTED,
-    RETURN_INSERTED,
-    STATUS_CANCELLED,
-    StockRule,
-    cancelled_lines,
-    not_logged,
-    returned_lines,
-    sold_lines,
-)
-from stallbook.sources.requests import BECAME_CANCELLED
+from stallbook.maintenance.stock import plan_cancellations, plan_returns, plan_sales
+from stallbook.sources.requests import rows_of
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 
@@ -32,30 +24,15 @@ def stream_invoices(
 def stream_stock_movements(
     spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Log stock movements as order lines, returns and cancellations arrive, and return the ledger."""
+    """Move stock and log it as order lines, returns and cancellations arrive, and return the ledger."""
     shop = Shop.for_update(spark, source, output)
-
-    def log(rule: StockRule, lines: DataFrame) -> list[Change]:
-        return [Append("stock_movements", rule.movements(lines, shop["inventory"]))]
-
-    def log_sales(lines: DataFrame) -> list[Change]:
-        return log(ITEM_INSERTED, sold_lines(lines))
-
-    def log_returns(returns: DataFrame) -> list[Change]:
-        return log(RETURN_INSERTED, returned_lines(returns, shop["order_items"]))
-
-    def log_cancellations(changes: DataFrame) -> list[Change]:
-        # Only the request log repeats rows, so only its events are checked against the ledger.
-        new = not_logged(changes.distinct(), "seq", STATUS_CANCELLED, shop["stock_movements"])
-        return log(STATUS_CANCELLED, cancelled_lines(new, shop["order_items"]))
-
-    cancellations = arrivals(shop, "request_log", pace).where(BECAME_CANCELLED).select("seq", "order_id")
+    status_changes = rows_of(arrivals(shop, "request_log", pace), "status_change")
     follow(
         shop,
         pace,
-        Feed("sales", arrivals(shop, "order_items", pace).drop("seller_id", "unit_price"), log_sales),
-        Feed("returns", arrivals(shop, "returns", pace).select("id", "order_item_id"), log_returns),
-        Feed("cancellations", cancellations, log_cancellations),
+        Feed("sales", arrivals(shop, "order_items", pace).drop("seller_id", "unit_price"), partial(plan_sales, shop)),
+        Feed("returns", arrivals(shop, "returns", pace).select("id", "order_item_id"), partial(plan_returns, shop)),
+        Feed("cancellations", status_changes, partial(plan_cancellations, shop)),
     )
     return shop["stock_movements"].select(
         "movement_type", "source_id", "order_item_id", "warehouse_id", "product_id", "quantity", "note"

@@ -19,11 +19,13 @@ class Pace:
     """How a stream runs.
 
     ``files_per_batch`` limits the size of a micro-batch. With an ``interval``, such as ``"1 minute"``,
-    the job keeps watching for files until it is stopped; without, it ends once it has caught up.
+    the job keeps watching for files until it is stopped; without, it ends once it has caught up. Files that
+    the running job wrote are removed once none of the last ``keep_versions`` commits needs them.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int = 100
 
 
 CATCH_UP = Pace()
@@ -66,6 +68,7 @@ def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
             if number > shop.store.marks.get(feed.name, -1):
                 shop.store.compact()
                 shop.commit(feed.changes_for(rows), {feed.name: number})
+                shop.store.expire(pace.keep_versions)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with ExitStack() as running:

@@ -1,36 +1,35 @@
 """Streams over the request log that remember each stock row between micro-batches.
 
-The log must arrive in ``seq`` order, apart from repeats: a row at or below the last ``seq`` seen for its
-stock row is taken for one. The state is the stored inventory, committed with each batch's output. That
-lets a batch split hot keys as the batch jobs do, where a stateful operator would send all of a hot
-product's requests through one task.
+A micro-batch is handled exactly as the batch job would handle it, against the same record of outcomes, so a repeated
+request counts once whichever of the two met it first. That also splits hot keys, where a stateful operator would send
+all of a hot product's requests through one task.
+
+Each micro-batch is taken in ``seq`` order, and by default a whole backlog is one micro-batch. A request that comes
+after a later one for its stock row is handled when it comes, and listed in the table ``late_requests``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.lifecycle.inventory import ACTION, decide_movements, movement_rows
-from stallbook.maintenance.alerts import alerts_for, count_updates, stored_alerts
-from stallbook.maintenance.stock_rules import adjust_stock
-from stallbook.operators.joins import look_up
+from stallbook.lifecycle.inventory import ACTION, plan_movements
+from stallbook.lifecycle.outcomes import stored_outcomes
+from stallbook.maintenance.alerts import STOCK_COUNT, plan_counts, stored_alerts
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
-from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change, Upsert
+from stallbook.sources.store import Change
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
-_LEVELS = ("quantity_available", "reorder_threshold")
-
 
 def stream_low_stock_alerts(
     spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert whenever an arriving stock count takes a row below its threshold; return all so far."""
     shop = Shop.for_update(spark, source, output)
-    counts = rows_of(arrivals(shop, "request_log", pace), "stock_count")
-    follow(shop, pace, Feed("count_progress", counts, lambda batch: _raise_alerts(shop, batch)))
-    return stored_alerts(shop, "stock_count", "int")
+    _follow_requests(shop, pace, STOCK_COUNT, plan_counts)
+    return stored_alerts(shop, STOCK_COUNT, "int")
 
 
 def stream_update_inventory(
@@ -41,42 +40,15 @@ def stream_update_inventory(
     Returns the balance and the request counts of every stock row that has had a request.
     """
     shop = Shop.for_update(spark, source, output)
-    requests = rows_of(arrivals(shop, "request_log", pace), ACTION)
-    follow(shop, pace, Feed("movement_progress", requests, lambda batch: _move_stock(shop, batch)))
-    balances = shop["movement_progress"].join(shop["inventory"], STOCK_KEY)
-    return balances.selectExpr(
-        *STOCK_KEY, "cast(quantity_available as bigint) as quantity_available", "accepted_requests", "rejected_requests"
-    )
-
-
-def _raise_alerts(shop: Shop, counts: DataFrame) -> list[Change]:
-    updates = materialize(count_updates(_new_requests(shop, counts, "count_progress"), sized_by=counts))
-    last = updates.groupBy(*STOCK_KEY).agg(
-        F.expr("max_by(quantity, seq) as quantity_available"),
-        F.expr("max_by(threshold, seq) as reorder_threshold"),
-        F.expr("max(seq) as last_seq"),
+    _follow_requests(shop, pace, ACTION, plan_movements)
+    counts = stored_outcomes(shop, ACTION, *STOCK_KEY, "accepted").groupBy(*STOCK_KEY).agg(
+        F.expr("count_if(accepted) as accepted_requests"), F.expr("count_if(not accepted) as rejected_requests")
     )
-    return [
-        Append("inventory_alerts", alerts_for(updates)),
-        Upsert("inventory", shop["inventory"].drop(*_LEVELS).join(last, STOCK_KEY), STOCK_KEY),
-        Upsert("count_progress", last, STOCK_KEY),
-    ]
-
-
-def _move_stock(shop: Shop, requests: DataFrame) -> list[Change]:
-    decided = materialize(decide_movements(_new_requests(shop, requests, "movement_progress"), sized_by=requests))
-    progress = decided.groupBy(*STOCK_KEY).agg(
-        F.expr("coalesce(max(accepted_requests), 0) + count_if(accepted) as accepted_requests"),
-        F.expr("coalesce(max(rejected_requests), 0) + count_if(not accepted) as rejected_requests"),
-        F.expr("max(seq) as last_seq"),
+    return counts.join(shop["inventory"], STOCK_KEY).selectExpr(
+        *STOCK_KEY, "cast(quantity_available as bigint) as quantity_available", "accepted_requests", "rejected_requests"
     )
-    return [
-        Append("stock_movements", movement_rows(decided)),
-        adjust_stock(shop["inventory"], decided),
-        Upsert("movement_progress", progress, STOCK_KEY),
-    ]
 
 
-def _new_requests(shop: Shop, requests: DataFrame, progress: str) -> DataFrame:
-    new = look_up(requests.distinct(), shop[progress], STOCK_KEY).where("last_seq is null or seq > last_seq")
-    return new.join(shop["inventory"].select(*STOCK_KEY, *_LEVELS), STOCK_KEY)
+def _follow_requests(shop: Shop, pace: Pace, action: str, plan: Callable[[Shop], list[Change]]) -> None:
+    requests = rows_of(arrivals(shop, "request_log", pace), action)
+    follow(shop, pace, Feed(action, requests, lambda batch: plan(shop.with_tables(request_log=batch))))

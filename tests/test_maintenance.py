@@ -73,4 +73,13 @@ def test_an_order_entered_late_updates_its_old_month_and_writes_no_other(spark,
     store = Store(spark, output)
     table = store.tables["monthly_revenue"]
     assert table.folders == store.at(1).tables["monthly_revenue"].folders
-    assert rows(spark.read.parquet(f"{output}/{table.patch}"), "order_month") == [("2025-06",)]
+    (patch,) = table.patches
+    assert rows(spark.read.parquet(f"{output}/{patch}"), "order_month") == [("2025-06",)]
+
+
+def test_a_line_that_comes_after_its_order_is_still_counted(spark, export, output):
+    orders = records("id created_at", (1, "2025-06-01"))
+    lines = records("id", (1,), (2,), order_id=1, seller_id=1, quantity=1, unit_price=10)
+    refresh_monthly_revenue(spark, export(orders=orders, order_items=lines[:1]), output)
+    found = refresh_monthly_revenue(spark, export(orders=orders, order_items=lines), output)
+    assert rows(found) == [(1, "2025-06", 20, 10, "updated")]
