@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stallbook.defaults import TRAIN_BEFORE
 from stallbook.functions.dates import moment
@@ -24,7 +25,8 @@ class EffectsModel:
 
     ``priors`` maps each grouping column, in fitting order, to the weight of evidence that "no effect" is
     given. ``fit`` aggregates ``label`` and ``estimate`` into an ``effect``, and ``apply`` gives the new
-    estimate. ``fallback`` is the estimate when there is nothing to learn from.
+    estimate. ``fallback`` is the estimate when there is nothing to learn from. In a column of lists each
+    entry gets an effect, and a list the mean of its entries' effects.
     """
 
     priors: dict[str, float]
@@ -38,15 +40,24 @@ class EffectsModel:
         start = F.lit(self.fallback if mean is None else mean)
         training, scored = (rows.withColumn("estimate", start) for rows in (training, scored))
         for key, prior in self.priors.items():
-            groups = training.where(f"{key} is not null").groupBy(key)
-            # Rounding hides the order in which floating-point sums were added, so reruns agree.
-            effects = materialize(groups.agg(F.round(F.expr(self.fit.format(prior=prior)), 6).alias("effect")))
+            effects = self._effects(training, key, prior)
+            if isinstance(training.schema[key].dataType, ArrayType):
+                lists = training.select(key).union(scored.select(key)).distinct()
+                entries = lists.withColumn("entry", F.explode(key)).join(effects.toDF("entry", "effect"), "entry")
+                effects = materialize(entries.groupBy(key).agg(F.round(F.avg("effect"), 9).alias("effect")))
             training, scored = (
                 rows.join(effects, key, "left").withColumn("estimate", F.expr(self.apply)).drop("effect")
                 for rows in (training, scored)
             )
         return scored
 
+    def _effects(self, training: DataFrame, key: str, prior: float) -> DataFrame:
+        if isinstance(training.schema[key].dataType, ArrayType):
+            training = training.withColumn(key, F.explode(key))
+        groups = training.where(f"{key} is not null").groupBy(key)
+        # Rounding hides the order in which floating-point sums were added, so reruns agree.
+        return materialize(groups.agg(F.round(F.expr(self.fit.format(prior=prior)), 6).alias("effect")))
+
 
 # Stars added to or taken from the mean; a prior counts as that many ratings.
 STARS = EffectsModel(
@@ -58,7 +69,7 @@ STARS = EffectsModel(
 
 # Factors on the return rate, as returns seen over returns expected; a prior counts as that many returns.
 RETURN_RATE = EffectsModel(
-    priors={"price_band": 5, "quantity_band": 5, "category_id": 3, "product_id": 6, "customer_id": 4},
+    priors={"price_band": 5, "quantity_band": 5, "categories": 3, "product_id": 6, "customer_id": 4},
     fit="(sum(label) + {prior}) / (sum(estimate) + {prior})",
     apply="least(estimate * coalesce(effect, 1), 1)",
     fallback=0.0,
@@ -85,7 +96,8 @@ def predict_line_returns(
     shop = Shop.open(spark, source)
     orders = delivered_orders(shop).withColumn("is_past", F.col("created_at") < moment(train_before))
     returned = shop["returns"].selectExpr("order_item_id as id", "true as returned").distinct()
-    categories = shop["products"].selectExpr("id as product_id", "get(category_ids, 0) as category_id")
+    distinct_entries = "sort_array(array_distinct(array_compact(category_ids))) as categories"
+    categories = shop["products"].selectExpr("id as product_id", distinct_entries)
     lines = materialize(
         shop["order_items"]
         .join(orders.selectExpr("id as order_id", "customer_id", "is_past"), "order_id")
@@ -96,7 +108,7 @@ def predict_line_returns(
             "is_past",
             "product_id",
             "customer_id",
-            "category_id",
+            "categories",
             "floor(log2(1 + unit_price)) as price_band",
             "if(quantity > 5, 5, quantity) as quantity_band",
             "cast(returned is true as int) as label",

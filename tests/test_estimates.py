@@ -86,3 +86,8 @@ def test_models_answer_without_any_history(spark, export):
     assert rows(predict_ratings(spark, folder)) == [(1, 1, None, 3.0)]
     assert rows(predict_line_returns(spark, folder)) == [(1, False, 0.0)]
     assert rows(approx_revenue_quantiles(spark, folder)) == []
+
+
+def test_the_order_of_a_products_categories_changes_no_prediction(spark, shop):
+    reordered = shop.with_tables(products=shop["products"].withColumn("category_ids", F.reverse("category_ids")))
+    assert rows(predict_line_returns(spark, reordered)) == rows(predict_line_returns(spark, shop))
