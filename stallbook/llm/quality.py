@@ -35,8 +35,8 @@ THRESHOLDS = (
     Threshold("repeated_phrases", "n_repeat_words", "n_words", at_most=0.5),
     Threshold("word_length", "word_chars", "n_words", at_least=2.5, at_most=14),
     Threshold("symbols", "n_symbols", "n_words", at_most=0.1),
-    Threshold("letters", "n_letters", "word_chars", at_least=0.6),
-    Threshold("capitals", "n_capitals", "n_letters", at_most=0.4),
+    Threshold("letters", "n_non_letters", "word_chars", at_most=0.4),
+    Threshold("capitals", "n_capitals", "word_chars", at_most=0.4),
     Threshold("stop_words", "n_stop_words", "n_words", at_least=0.03),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
     Threshold("repeated_line_text", "dup_line_chars", "line_chars", at_most=0.3),
@@ -78,13 +78,14 @@ def text_counts(text: Column, stop_words: Iterable[str] = ALL_STOP_WORDS) -> Col
     count. A duplicate line equals an earlier one. Repeat words lie in a three-word window that occurs twice or more.
     """
 
-    def count(words: Column, lines: Column, distinct_lines: Column) -> Column:
+    def count(words: Column, lines: Column, unusual: Column) -> Column:
+        distinct_lines = F.array_distinct(lines)
         counts = {
             "n_words": F.size(words),
             "word_chars": _total_length(words),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_symbols": _characters_but(unusual, "[^#*$%&|<>]+"),
+            "n_non_letters": _characters_but(unusual, r"[\p{L}\p{M}]+"),
+            "n_capitals": _characters_but(unusual, r"\P{Lu}+"),
             "n_stop_words": _count_if(words, lambda word: word.isin(_spellings(stop_words))),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
@@ -97,31 +98,48 @@ def text_counts(text: Column, stop_words: Iterable[str] = ALL_STOP_WORDS) -> Col
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    parts = F.struct(matches(text, _WORD).alias("words"), worded_lines.alias("lines"))
-    return bind(parts, lambda part: count(part["words"], part["lines"], F.array_distinct(part["lines"])))
+    # One pass sets aside the few characters that are neither lower case nor white space, for the counts by class.
+    unusual = F.concat_ws("", matches(text, rf"[^a-zß-öø-ÿ{_SPACE}]+"))
+    parts = F.struct(matches(text, _WORD).alias("words"), worded_lines.alias("lines"), unusual.alias("unusual"))
+    return bind(parts, lambda part: count(part["words"], part["lines"], part["unusual"]))
 
 
 def _repeat_words(words: Column, width: int = 3) -> Column:
-    """Sorting the windows puts equal ones side by side, so the cost is n log n in the length of the text."""
+    """Sorting windows puts equal ones side by side: all of them by a hash first, then the few left by their words."""
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(width)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, index: Column) -> Column:
-            return own["phrase"].isin(F.get(windows, index - 1)["phrase"], F.get(windows, index + 1)["phrase"])
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-        spans = F.transform(F.filter(windows, has_twin), lambda own: F.sequence(own["start"], own["start"] + width - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    keys = map_windows(words, width, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = _with_a_twin(keys, lambda key: F.shiftright(key, 32))
+    repeated = _with_a_twin(F.transform(suspects, spelled_out), lambda own: own["phrase"])
+    spans = F.transform(repeated, lambda own: F.sequence(own["start"], own["start"] + (width - 1)))
+    return F.size(F.array_distinct(F.flatten(spans)))
 
-    return bind(F.sort_array(map_windows(words, width, window)), covered)
+
+def _with_a_twin(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, index + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twins)
 
 
 def _spellings(words: Iterable[str]) -> list[str]:
     return sorted({spelling for word in words for spelling in (word, word.capitalize(), word.upper())})
 
 
+def _characters_but(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, ""))
+
+
 def _count_if(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, condition))
 
