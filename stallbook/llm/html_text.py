@@ -57,7 +57,7 @@ def main_text(html: str) -> str:
     """
     elements = parse_html(html)
     margins = _margins(elements)
-    content = _select_content(elements, margins)
+    content = _select_content([element for element in elements if element not in margins])
     blocks = (" ".join(block.split()) for block in _blocks(elements[0], content, margins))
     return "\n\n".join(block for block in blocks if block)
 
@@ -75,32 +75,33 @@ def _main_texts(pages: pa.Array) -> list[pa.Array]:
     return [pa.array([main_text(html) for html in pages.to_pylist()], pa.string())]
 
 
-def _select_content(elements: list[Element], margins: set[Element]) -> set[Element]:
-    """The subtree with the greatest density sum, and its rivals under nodes as dense as its path from the body."""
-    body = elements[0]
-    elements = [element for element in elements if element not in margins]
+def _select_content(elements: list[Element]) -> set[Element]:
+    """The subtree with the greatest density sum, its title, and its continuations.
+
+    A continuation lies under nodes that are as dense as the path from the body to that subtree.
+    """
     density, density_sum = _densities(elements)
+    weighted = {element: total * _layout_weight(element) for element, total in density_sum.items()}
     best_below: dict[Element, Element] = {}
     for element in reversed(elements):
-        options = [best_below[child] for child in element.children if isinstance(child, Element) and child in best_below]
-        if element.tag in _SELECTABLE:
-            options.insert(0, element)
+        options = [element] * (element in weighted) + [best_below[c] for c in _children(element) if c in best_below]
         if options:
-            best_below[element] = max(options, key=density_sum.get)
+            best_below[element] = max(options, key=weighted.get)
 
-    best = best_below[body]
+    best = best_below[elements[0]]
     path = list(_ancestry(best))
     if article := next((element for element in path if element.tag == "article"), None):
         return {article}
     threshold = min(density[element] for element in path)
-    content, pending = set(), [next((element for element in path if element.tag == "main"), body)]
+    content, pending = set(), [elements[0]]
     while pending:
         element = pending.pop()
         if element in best_below and density[element] >= threshold:
-            if density_sum[best_below[element]] >= _RIVAL_SHARE * density_sum[best]:
-                content.add(best_below[element])
-            pending.extend(child for child in element.children if isinstance(child, Element))
-    return content | _titled_wrapper(path, elements)
+            rival = best_below[element]
+            if weighted[rival] >= _RIVAL_SHARE * weighted[best] and _could_continue(rival, best):
+                content.add(rival)
+            pending.extend(_children(element))
+    return {best, *content, *_opening(path, elements)}
 
 
 def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Element, float]]:
@@ -119,15 +120,38 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
     return density, density_sum
 
 
-def _titled_wrapper(path: list[Element], elements: list[Element]) -> set[Element]:
-    """What holds both the densest subtree and its title, which is too short ever to be dense, or else the title."""
-    headings = [element for element in elements[: elements.index(path[0])] if element.tag in HEADINGS]
-    title = next((heading for heading in reversed(headings) if heading.tag == "h1" and not heading.link_chars), None)
-    if title is None or any(isinstance(child, Element) and child.tag == "h1" for child in path[0].children):
-        return set()
-    on_path = set(path)
-    wrapper = next(element for element in _ancestry(title) if element in on_path)
-    return {title if wrapper.parent is None else wrapper}
+def _layout_weight(element: Element) -> float:
+    """Paragraphs under a title are likelier to be the article than a list of boxes, such as readers' remarks."""
+    if not _holds_paragraphs(element):
+        return 0.5
+    return 3 if _is_titled(element) else 1
+
+
+def _could_continue(rival: Element, best: Element) -> bool:
+    style = best.attributes.get("class")
+    is_alike = rival.attributes.get("class") == style and (style is not None or rival.parent is best.parent)
+    return is_alike and _holds_paragraphs(rival)
+
+
+def _opening(path: list[Element], elements: list[Element]) -> list[Element]:
+    """The title before the densest subtree, which is too short ever to be dense, and what their wrapper has between."""
+    earlier = elements[: elements.index(path[0])]
+    titles = [element for element in earlier if element.tag == "h1" and not element.link_chars]
+    if not titles or _is_titled(path[0]):
+        return []
+    wrappers = set(path[1:-1])
+    if wrappers.isdisjoint(_ancestry(titles[-1])):
+        return titles[-1:]
+    return [element for element in earlier[earlier.index(titles[-1]) :] if element not in wrappers]
+
+
+def _holds_paragraphs(element: Element) -> bool:
+    elsewhere = sum(child.chars for child in _children(element) if child.tag in _SELECTABLE or child.tag in HEADINGS)
+    return 2 * elsewhere <= element.chars
+
+
+def _is_titled(element: Element) -> bool:
+    return any(child.tag in ("h1", "header") for child in _children(element))
 
 
 def _margins(elements: list[Element]) -> set[Element]:
@@ -170,11 +194,15 @@ def _is_margin(element: Element, in_landmark: bool) -> bool:
 
 
 def _has_plain_block(element: Element) -> bool:
-    """Whether a child other than a heading is mostly plain text, as in a wrapper around a menu and a short article."""
-    blocks = (child for child in element.children if isinstance(child, Element) and child.tag in CONTAINERS)
+    """Whether a container inside is mostly plain text, as in a wrapper around a menu and a short article."""
+    blocks = (child for child in _children(element) if child.tag in CONTAINERS)
     return any(block.chars > 2 * block.link_chars or block.chars - block.link_chars > 80 for block in blocks)
 
 
+def _children(element: Element) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element)]
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

@@ -17,13 +17,16 @@ PARAGRAPHS = [prose(number, 45) for number in range(4)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8))
 REMARKS = "".join(f"<div><b>Reader</b><p>{prose(number, 90)}</p></div>" for number in range(10, 16))
+SCRAPS = "<p> </p> <div> </div> <td> <tr> <h1> <svg> <br/> <a\thref> </a> <nav> <![ < &# x".split(" ")
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>"
-    f"<div>{BODY}</div><aside>{prose(20, 50)}</aside><footer>Filed under</footer></article></main><footer>Legal</footer>",
-    "named": f'<div class="wrap has-sidebar"><div id="cookieNotice">{prose(21, 40)}</div><div class="post"><h1>Title</h1>'
-    f'<div class="entry">{BODY}<div class="ad-slot">Buy</div></div></div><div id="comments">{REMARKS}</div></div>',
+    f"<div>{BODY}</div><aside>{prose(20, 50)}</aside><footer>Tags</footer></article></main><footer>Legal</footer>",
+    "named": f'<div class="wrap has-sidebar"><div id="cookieNotice">{prose(21, 40)}</div><div class="post">'
+    f'<h1>Title</h1><div>{BODY}<div class="ad-slot">Buy</div></div></div><div id="comments">{REMARKS}</div></div>',
     "unmarked": f"<div><ul>{LINKS}</ul></div><div>We use cookies.</div><div><h1>Title</h1>{BODY}<ul>{LINKS}</ul></div>"
     f'<div><h3>More</h3><ul>{LINKS}</ul></div><div>Copyright <a href="/">Site</a></div>',
+    "unmarked remarks": f"<ul>{LINKS}</ul><div><div><h1>Title</h1>{BODY}</div><div><h3>6</h3>{REMARKS}</div></div>",
+    "title apart": f'<ul>{LINKS}</ul><div><h1>Title</h1><div class="x1">{BODY}</div><div class="x2"><p>{prose(9, 90)}',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{BODY}<tr><td>Copyright</table>",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div><h2>Title</h2>{'<br> <br>'.join(PARAGRAPHS)}</div>",
     "in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div><button>Send</button></form>",
@@ -39,7 +42,7 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a&amp;b\n\t&#233;<b>t<i>é</b> <a href='/'>link</a><br>on<!-- no --><li>x<li>&lt;y&gt;</article>"
+    page = "<article><p> a&amp;b\n\t&#233;<b>t<i>é</b> <a href='/'>link</a><br>on<!-- no --><li>x<li>&lt;y&gt;"
     assert main_text(page) == "a&b été link on\n\nx\n\n<y>"
 
 
@@ -60,7 +63,7 @@ def test_very_deep_and_very_long_pages():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <tr> <h1> <svg> <br/> <a\thref> </a> <nav> <![ < &# x".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
