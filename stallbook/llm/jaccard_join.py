@@ -148,8 +148,8 @@ def _split(rows: DataFrame, columns: list[str], percent: int, core_half_percent:
     candidates = drawn.select(*columns, F.explode(F.sequence(F.lit(0), chunks - 1)), F.lit(True))
     members = rows.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), chunks), "is_candidate": F.lit(False)})
     by_chunk = members.union(candidates).groupBy("cell", "chunk")
-    regions = by_chunk.applyInArrow(lambda part: split_chunk(part, percent, core_half_percent), members.schema.toNullable())
-    return regions.select(*columns)
+    schema = members.schema.toNullable()
+    return by_chunk.applyInArrow(lambda part: split_chunk(part, percent, core_half_percent), schema).select(*columns)
 
 
 def _tight_regions(rows: DataFrame, slice_load: int) -> DataFrame:

@@ -84,9 +84,9 @@ def _anchors(bigrams: list[str], percent: int) -> list[str]:
 
 def _with_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The templates of two words or more, normalised by the very expression that normalises the documents."""
-    texts = [{"license": name, "text": text} for name, text in templates]
-    rows = spark.range(1, numPartitions=1).select(F.inline(constant(texts, "array<struct<license string, text string>>")))
-    normalised = rows.select("license", bind(_words(F.col("text")), _bigrams).alias("bigrams"))
+    rows = spark.range(1, numPartitions=1).select(F.explode(constant(list(templates), "array<array<string>>")))
+    name, text = F.col("col")[0], F.col("col")[1]
+    normalised = rows.select(name.alias("license"), bind(_words(text), _bigrams).alias("bigrams"))
     return [row.asDict() for row in normalised.collect() if row.bigrams]
 
 

@@ -70,9 +70,10 @@ def first_cells(sets: DataFrame, percent: int) -> DataFrame:
         .where("prefix > 0")
     )
     home = F.element_at("shared", F.col("prefix"))["leader"].alias("home")
-    reduced = materialize(ordered.select("set_id", "size", "copies", "prefix", home, F.col("shared.shingle").alias("shingles")))
+    shingles = F.col("shared.shingle").alias("shingles")
+    reduced = materialize(ordered.select("set_id", "size", "copies", "prefix", home, shingles))
 
-    prefixes = reduced.select("set_id", "size", "home", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
+    prefixes = reduced.selectExpr("set_id", "size", "home", "explode(slice(shingles, 1, prefix)) as shingle")
     homes = prefixes.groupBy("shingle", F.col("home").alias("cell")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )

@@ -62,7 +62,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_phrases"])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_quality_rules(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,7 +165,7 @@ def _initial_network(texts: Encoded, labels: np.ndarray, rng: np.random.Generato
     return Network(embeddings, filters, zeros, zeros + 0.1, np.float32([np.log(prior / (1 - prior))]))
 
 
-def _evidence(units: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(units: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, ...]:
     """The distinct words or stems, and for each its blame, its squared lift and the share of texts that hold it.
 
     Lift is how far positives exceed the prior among those texts. Blame is the chance that the unit alone makes a text

@@ -41,7 +41,8 @@ class Cell:
         nearest, in_window = to_residents.argmin(axis=1), self.windows(to_probes)
         for region in np.unique(nearest):
             reach = to_residents[nearest == region, region].max() + self.radius + _SLACK
-            inside, around = residents[nearest == region], probes[in_window[:, region] & (to_probes[:, region] <= reach)]
+            inside = residents[nearest == region]
+            around = probes[in_window[:, region] & (to_probes[:, region] <= reach)]
             if len(inside) > _LEAF_RESIDENTS and 2 * len(around) <= len(probes):
                 yield from self.links(inside, around)
             else:

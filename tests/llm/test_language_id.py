@@ -76,7 +76,7 @@ def test_held_out_documents_get_their_language(spark, sample):
 def test_odd_rows_and_a_model_cut_to_its_bound(odd_docs):
     models = train_language_models(odd_docs, max_grams=1000)
     assert all(0 < len(kept) <= 500 for kept, _ in models.counts.values())
-    expected = [(doc_id, lang or "en" if text and any(map(str.isalpha, text)) else "und") for doc_id, text, lang, _ in odd_rows()]
+    expected = [(row[0], row[2] or "en" if any(map(str.isalpha, row[1] or "")) else "und") for row in odd_rows()]
     found = identify_languages(odd_docs, models).collect()
     assert bag(row[:2] for row in found) == bag(expected)
     assert all((row.score == 0) == (row.code_bits is None) == (row.lang_pred == "und") for row in found)

@@ -21,7 +21,10 @@ KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
 
 def brute_force(text: str, percent: int) -> tuple:
     passages = {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)}
-    best = [min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN) for own in map(bigrams, passages)]
+    best = [
+        min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN)
+        for own in map(bigrams, passages)
+    ]
     hits = sorted(hit for hit in best if -hit[0] >= percent / 100)
     return (hits[0][1], -hits[0][0], tuple(sorted({name for _, name in hits}))) if hits else (None, None, ())
 
@@ -48,7 +51,8 @@ def test_similar_licences_are_told_apart_and_a_mention_is_no_licence(spark):
         "RELEASED under the MIT licence!\nAll rights reserved": ["LicenseRef-AllRightsReserved", "MIT"],
         "We compared the MIT License with the Apache License before choosing one.": [],
     }
-    assert [row.licenses for row in sorted(scan_licenses(frame(spark, enumerate(texts))).collect())] == list(texts.values())
+    found = sorted(scan_licenses(frame(spark, enumerate(texts))).collect())
+    assert [row.licenses for row in found] == list(texts.values())
 
 
 def test_no_documents_or_no_templates(odd_docs, no_docs):

@@ -68,7 +68,8 @@ def test_a_child_holds_every_item_once_and_overfills_no_bin(lengths, seed):
 def test_islands_need_fewer_sequences_than_best_fit_decreasing(spark):
     lengths = triplets(40)
     greedy = BinPacking(np.array(lengths), 1000, np.random.default_rng(0)).founders(1)[0].max() + 1
-    pieces = spark.createDataFrame(pa.table({"doc_id": range(120), "piece": [0] * 120, "ids_crc32": [0] * 120, "length": lengths}))
+    documents = spark.createDataFrame(pa.table({"doc_id": range(120), "length": lengths}))
+    pieces = documents.selectExpr("*", "0 as piece", "0 as ids_crc32")
     loads = pack_pieces(pieces, 1000).groupBy("sequence_id").sum("length").collect()
     assert len(loads) < greedy and max(load for _, load in loads) <= 1000
 

@@ -44,7 +44,7 @@ def test_each_rule_names_itself_and_a_value_on_its_bound_passes(spark):
         clean + "9" * 200: ["letters"],
         clean + "x" * 600: ["word_length"],
         re.sub(r"\b(the|of|and)\b", r"\1x", clean): ["stop_words"],
-        clean + "".join(f"\nok\nok\nw{n}" for n in range(3)).replace("ok\nok", "ok\nok\nok"): ["repeated_lines"],
+        clean + "".join(f"\nok\nok\nok\nw{n}" for n in range(3)): ["repeated_lines"],
         "\n".join(f"- {line}" for line in lines): ["bullet_lines"],
         "\n".join(f"{line}..." for line in lines): ["ellipsis_lines"],
     }
@@ -53,7 +53,8 @@ def test_each_rule_names_itself_and_a_value_on_its_bound_passes(spark):
 
 
 def test_another_table_of_thresholds_and_an_empty_table_of_documents(odd_docs, no_docs):
-    assert bag(apply_quality_rules(odd_docs, [Threshold("long", "n_words", at_least=99)]).where("kept")[["doc_id"]]) == {(7,): 1}
+    kept = apply_quality_rules(odd_docs, [Threshold("long", "n_words", at_least=99)]).where("kept")
+    assert [row.doc_id for row in kept.collect()] == [7]
     assert apply_quality_rules(no_docs, []).isEmpty()
 
 

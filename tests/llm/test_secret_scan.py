@@ -16,7 +16,7 @@ BASE = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
-FRAGMENTS = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "Q7W9E2", "0123456789abcdef", "\n"]
+FRAGMENTS = 'token|API_KEY|Passwd|ſecret|=|: |"| |😀|AKIA|Q7W9E2|0123456789abcdef|\n'.split("|")
 OWN, TEAM, TUTORIAL = "q8Zr2LmX0vB7", "Hj5kP1wN9sT3", "Ab3dEf6hIj9L"
 
 
@@ -48,7 +48,10 @@ def test_ownership_separates_examples_from_live_credentials_and_only_those_are_m
     rows += [(40, "password=changeme1"), (41, f"token={'0123456789abcdef' * 2}; end"), (42, "clean"), (43, None)]
     docs = frame(spark, rows)
     scan = scan_secrets(docs)
-    found = {row.doc_id: [(f.kind, f.n_owners, f.n_repositories, f.verdict) for f in row.findings] for row in scan.collect()}
+    found = {
+        row.doc_id: [(finding.kind, finding.n_owners, finding.n_repositories, finding.verdict) for finding in row[2]]
+        for row in scan.collect()
+    }
     assert found[0] == [("assign", 5, 10, "example")]
     assert found[10] == [("assign", 1, 12, "live"), ("bearer", 1, 12, "live")]
     assert found[30] == [("assign", 2, 2, "shared")]
@@ -59,7 +62,8 @@ def test_ownership_separates_examples_from_live_credentials_and_only_those_are_m
     assert redacted.dtypes == docs.dtypes
     texts = {row.doc_id: (row.text, row.n_chars) for row in redacted.collect()}
     assert len(texts) == len(rows)
-    assert [texts[doc_id][0] for doc_id in (0, 10, 42, 43)] == [rows[0][1], "é secret: '[SECRET]' Bearer [SECRET]", "clean", None]
+    assert [texts[doc_id][0] for doc_id in (0, 42, 43)] == [rows[0][1], "clean", None]
+    assert texts[10][0] == "é secret: '[SECRET]' Bearer [SECRET]"
     assert texts[41] == ("token=[SECRET]; end", 19)
 
 
