@@ -69,7 +69,7 @@ STARS = EffectsModel(
 
 # Factors on the return rate, as returns seen over returns expected; a prior counts as that many returns.
 RETURN_RATE = EffectsModel(
-    priors={"price_band": 5, "quantity_band": 5, "categories": 3, "product_id": 6, "customer_id": 4},
+    priors={"price_band": 5, "quantity_band": 5, "categories": 3, "product_id": 3, "customer_id": 4},
     fit="(sum(label) + {prior}) / (sum(estimate) + {prior})",
     apply="least(estimate * coalesce(effect, 1), 1)",
     fallback=0.0,
