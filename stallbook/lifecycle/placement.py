@@ -164,7 +164,8 @@ def count_coupon_uses(coupons: DataFrame, placed: DataFrame) -> Upsert:
 
 
 def _walk_orders(steps: DataFrame, closings: DataFrame) -> DataFrame:
-    queues = OrderedGroups.of(steps, STOCK_KEY, ["seq"]).transform(lambda rows: rows.join(closings, "coupon_id", "left"))
+    queues = OrderedGroups.of(steps, STOCK_KEY, ["seq"])
+    queues = queues.transform(lambda rows: rows.join(closings, "coupon_id", "left"))
     delta = "if(viable and (seq > closes_at) is not true, -quantity, 0)"
     walked = with_balance(queues, opening="state_before.balance", floor="if(viable, quantity, null)", delta=delta)
     after = f"struct(balance_before + if(balance_before >= quantity, {delta}, 0) as balance)"

@@ -196,9 +196,8 @@ def _sales(dimension: str, counterpart: str, lines: DataFrame, amounts: DataFram
     sums = amounts.groupBy(key).agg(
         F.expr("sum(quantity) as units"), F.expr("cast(sum(unit_price * quantity) as decimal(38,2)) as revenue")
     )
-    return counts.join(sums, key).selectExpr(
-        f"'{dimension}' as dimension", f"{key} as key_id", "line_count", "order_count", "units", "revenue", "counterparts"
-    )
+    figures = ("line_count", "order_count", "units", "revenue", "counterparts")
+    return counts.join(sums, key).selectExpr(f"'{dimension}' as dimension", f"{key} as key_id", *figures)
 
 
 def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[str], buckets: int | None) -> Replace:
@@ -211,8 +210,8 @@ def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[st
 
     # Rebalancing gives each bucket one writer, and a hot bucket several.
     rows = shop[table].hint("rebalance", buckets, *keys)
-    layout = {"table": table, "keys": list(keys), "order": order, "buckets": buckets, "input": shop.fingerprint([table])}
-    return Replace(_copy_name(table, keys), rows, layout, write)
+    layout = {"table": table, "keys": list(keys), "order": order, "buckets": buckets}
+    return Replace(_copy_name(table, keys), rows, layout | {"input": shop.fingerprint([table])}, write)
 
 
 def _copy_name(table: str, keys: Sequence[str]) -> str:

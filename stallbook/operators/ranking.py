@@ -51,7 +51,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], score: str, *, descending:
 def top_scores(rows: DataFrame, keys: Sequence[str], score: str, n: int, *, dense: bool = False) -> DataFrame:
     """Keep the rows of each group whose ``rank`` by a falling integer score is at most ``n``; ties share a rank."""
     if n <= _group_limit(rows):
-        return _limited_window(rows, keys, [F.desc(score)], n, F.dense_rank() if dense else F.rank())
+        return _top(rows, keys, [F.desc(score)], n, F.dense_rank() if dense else F.rank())
     rank = F.col("dense_rank" if dense else "rank")
     return with_ranks(rows, keys, score).where(rank <= n).select(*rows.columns, rank.cast("int").alias("rank"))
 
@@ -59,7 +59,7 @@ def top_scores(rows: DataFrame, keys: Sequence[str], score: str, n: int, *, dens
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """Keep the first ``n`` rows of each group in an order without ties, numbered by ``rank``."""
     if n <= _group_limit(rows):
-        return _limited_window(rows, keys, order, n, F.row_number())
+        return _top(rows, keys, order, n, F.row_number())
     numbered = OrderedGroups.of(rows, keys, order).with_row_number("rank").rows
     return numbered.where(f"rank <= {n:d}").withColumn("rank", F.col("rank").cast("int"))
 
@@ -79,5 +79,5 @@ def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
-def _limited_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: Column) -> DataFrame:
+def _top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: Column) -> DataFrame:
     return rows.withColumn("rank", rank.over(Window.partitionBy(*keys).orderBy(*order))).where(f"rank <= {n:d}")

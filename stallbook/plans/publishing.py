@@ -42,7 +42,12 @@ _EXPORTED_REFUNDS = """
 
 
 def publish_reports(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF, database: str = "default"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    database: str = "default",
 ) -> DataFrame:
     """Replace the two summary tables and the five views in a catalog database, and count the rows of each.
 
@@ -63,7 +68,12 @@ def publish_reports(
 
 
 def query_live_dashboards(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = AS_OF, database: str = "default"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    database: str = "default",
 ) -> DataFrame:
     """Publish the dashboards over a copy of the shop, place the logged orders, and show what an analyst sees.
 
@@ -95,7 +105,8 @@ def register_views(shop: Shop, summaries: Store, as_of: datetime = AS_OF, databa
     expose(tables, VIEWED_TABLES & tables.tables.keys(), underlying)
     expose(summaries, SUMMARIES, database)
 
-    names = {table: f"{underlying}.{table}" for table in VIEWED_TABLES} | {name: f"{database}.{name}" for name in SUMMARIES}
+    names = {table: f"{underlying}.{table}" for table in VIEWED_TABLES}
+    names |= {table: f"{database}.{table}" for table in SUMMARIES}
     if shop.is_normalized:
         names |= {table: folded_sql(table, underlying) for table in DASHBOARD_TABLES}
     names["exported_refunds"] = "" if shop.is_normalized else _EXPORTED_REFUNDS.format(**names)

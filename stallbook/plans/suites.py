@@ -86,7 +86,12 @@ def run_window_reports(
 
 
 def report_loaded_marketplace(
-    spark: SparkSession, source: Source, output: str | None = None, *, loaded: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    loaded: str | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Store all forty reports from the normalised tables alone, and count their rows.
 

@@ -55,7 +55,8 @@ def sellers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFrame:
     lines = shop["order_items"].join(delivered_orders(shop).selectExpr("id as order_id"), "order_id")
     revenue = materialize(revenue_by(lines, "seller_id"))
     # The platform's total can outgrow any one amount, so it stays a wide whole number until it is divided.
-    platform = revenue.selectExpr("struct(sum(cast(cents as decimal(24,0))) as cents, count(cents) as sellers)").scalar()
+    total = "sum(cast(cents as decimal(24,0)))"
+    platform = revenue.selectExpr(f"struct({total} as cents, count(cents) as sellers)").scalar()
     mean = "(2 * platform.cents + if(platform.cents < 0, -1, 1) * platform.sellers) div (2 * platform.sellers)"
     return (
         revenue.join(named_sellers(shop), "seller_id")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 Reader = Callable[[str], DataFrame]
 
+_SELLER_PROFILE = ("business_name", "commission_rate", "is_verified")
 _ATTEMPT = "struct(attempt_number, status, response_code, attempted_at)"
 
 # What was split off each exported table: (its column, the other table, that table's column, the columns to bring back).
 _SPLIT_OFF: dict[str, list[tuple[str, str, str, dict[str, str]]]] = {
     "users": [
         ("id", "customer_profiles", "user_id", {"loyalty_points": "min(loyalty_points)"}),
-        ("id", "seller_profiles", "user_id", {c: f"min({c})" for c in ("business_name", "commission_rate", "is_verified")}),
+        ("id", "seller_profiles", "user_id", {column: f"min({column})" for column in _SELLER_PROFILE}),
     ],
     "products": [
         ("brand_id", "brands", "id", {"brand_name": "min(name)"}),

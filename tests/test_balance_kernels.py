@@ -51,7 +51,8 @@ def test_a_full_block_of_quantities_up_to_ten_thousand_gets_a_summary_no_longer_
     draws = Random(0)
     deltas = np.array([draws.choice([-1, -1, 1]) * draws.randint(1, 10_000) for _ in range(65_536)])
     floors, same = np.where(deltas < 0, -deltas, NO_FLOOR), np.zeros(len(deltas), np.int64)
-    block = pa.table({"at": range(len(deltas)), "_floor": floors, "_delta": deltas, "_lowest": same, "_highest": same + 9999})
+    steps = {"at": range(len(deltas)), "_floor": floors, "_delta": deltas}
+    block = pa.table(steps | {"_lowest": same, "_highest": same + 9999})
     (summary,) = summarize_block(block, ["at"], "at").to_pylist()
     assert summary["is_curve"] and len(summary["inputs"]) <= 10_000
     assert follow_curve(1234, summary["inputs"], summary["outputs"]) == follow_steps(1234, floors, deltas)

@@ -1,6 +1,7 @@
 """Repeated passes and small batches cost what has changed, and jobs that share a store apply each effect once."""
 
 from datetime import timedelta
+from itertools import permutations
 from pathlib import Path
 from time import sleep
 
@@ -13,6 +14,7 @@ from stallbook.lifecycle import placement
 from stallbook.plans.registry import JOBS
 from stallbook.replay import settlement, stock
 from stallbook.replay.job import plan_replay
+from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.store import Replace, Upsert
 from stallbook.sql_equivalents import sql_equivalents
 from stallbook.streaming.runner import Pace
@@ -24,7 +26,6 @@ UNRELATED = range(100, 140)
 SHARING_A_STORE = [
     ("update_inventory", "stream_update_inventory"),
     ("update_inventory", "update_inventory_with_alerts"),
-    ("deduct_stock_for_items", "stream_stock_movements"),
     ("low_stock_alerts", "stream_low_stock_alerts"),
 ]
 
@@ -35,9 +36,10 @@ def order(product_id: int, coupon: int | None = None) -> dict:
 
 
 def one_of_each(product_ids: list[int]) -> dict:
+    ids = list(zip(product_ids))
     return {
-        "products": records("id", *zip(product_ids), base_price=10),
-        "inventory": records("product_id", *zip(product_ids), warehouse_id=1, quantity_available=1, reorder_threshold=1),
+        "products": records("id", *ids, base_price=10),
+        "inventory": records("product_id", *ids, warehouse_id=1, quantity_available=1, reorder_threshold=1),
     }
 
 
@@ -70,7 +72,7 @@ def test_a_chain_of_one_use_coupons_walks_unrelated_products_once(spark, export,
 
 
 def test_orders_that_wait_for_cancellations_redo_neither_the_prefix_nor_the_scans(spark, export, calls):
-    chain = [request for number in (1, 2, 3) for request in (order(1), {"action": "cancel_order", "order_id": 40 + number})]
+    chain = [request for new in (41, 42, 43) for request in (order(1), {"action": "cancel_order", "order_id": new})]
     folder = export(**one_of_each([1, *UNRELATED]), request_log=log(*map(order, UNRELATED), *chain, order(1)))
     shop = Shop.for_update(spark, folder, None)
     walks, histories = calls(stock, "_walk_stock"), calls(settlement, "order_history")
@@ -92,6 +94,20 @@ def test_a_job_and_its_twin_on_one_store_apply_each_effect_once(spark, messy, tm
     for_each(SHARING_A_STORE + [pair[::-1] for pair in SHARING_A_STORE], check)
 
 
+def test_deducting_sales_before_or_after_the_stock_stream_moves_stock_once(spark, messy, tmp_path, for_each):
+    closing = rows(JOBS["reconcile_stock_ledger"](spark, messy), *STOCK_KEY, "closing_quantity")
+
+    def check(pair: tuple[str, str]) -> None:
+        output = str(tmp_path / "-".join(pair))
+        results = {name: JOBS[name](spark, messy, output) for name in pair}
+        shop = Shop.open(spark, messy, output)
+        assert rows(shop["inventory"], *STOCK_KEY, "quantity_available") == closing
+        ledger = shop["stock_movements"].select(*results["stream_stock_movements"].columns)
+        assert_matches_sql(ledger, sql_equivalents()["stream_stock_movements"], messy)
+
+    for_each(list(permutations(["deduct_stock_for_items", "stream_stock_movements"])), check)
+
+
 def test_a_log_cut_into_files_in_its_own_order_loses_no_request(spark, messy, tmp_path, for_each):
     tables, feed = read_export(messy), tmp_path / "feed"
     requests = tables["request_log"]

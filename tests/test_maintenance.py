@@ -73,8 +73,7 @@ def test_an_order_entered_late_updates_its_old_month_and_writes_no_other(spark,
     store = Store(spark, output)
     table = store.tables["monthly_revenue"]
     assert table.folders == store.at(1).tables["monthly_revenue"].folders
-    (patch,) = table.patches
-    assert rows(spark.read.parquet(f"{output}/{patch}"), "order_month") == [("2025-06",)]
+    assert rows(store.updated_keys("monthly_revenue"), "order_month") == [("2025-06",)]
 
 
 def test_a_line_that_comes_after_its_order_is_still_counted(spark, export, output):

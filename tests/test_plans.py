@@ -65,9 +65,12 @@ def test_all_reports_and_views_run_on_the_loaded_tables(spark, messy, export, ou
     tables, loaded = read_export(messy), str(tmp_path / "loaded")
     defaulted = (order | {"status": "pending"} if order["status"] is None else order for order in tables["orders"])
     tables["orders"] = [order for order in defaulted if order["status"] in ORDER_STATUSES]
-    firsts = {item["cart_id"]: item for item in sorted(tables["cart_items"], key=lambda item: -item["id"])}
-    for item in tables["cart_items"]:
-        item.update({column: firsts[item["cart_id"]][column] for column in ("user_id", "cart_created_at")})
+    for table, parent, first_by, shared in (
+        ("cart_items", "cart_id", "id", ("user_id", "cart_created_at")),
+        ("inventory", "warehouse_id", "product_id", ("warehouse_name", "warehouse_location")),
+    ):
+        firsts = {row[parent]: row for row in sorted(tables[table], key=lambda row: -row[first_by])}
+        tables[table] = [row | {column: firsts[row[parent]][column] for column in shared} for row in tables[table]]
     tidied = export(**tables)
 
     load_marketplace(spark, messy, loaded)

@@ -121,7 +121,11 @@ EXPECTED = {
     "category_product_rank": ({}, "category_id product_id revenue_rank", "a 1 1; a 2 1; a 5 3; a 3 4; b 1 1"),
     "category_top_products": ({"n": 2}, "category_id product_id revenue_rank", "a 1 1; a 2 1; b 1 1"),
     "product_revenue_quartiles": ({}, "product_id revenue_quartile", "1 1; 2 1; 4 2; 5 3; 3 4"),
-    "category_top_sellers": ({}, "category_id seller_id category_revenue seller_rank", "a 1 70.00 1; a 2 20.00 2; b 1 40.00 1"),
+    "category_top_sellers": (
+        {},
+        "category_id seller_id category_revenue seller_rank",
+        "a 1 70.00 1; a 2 20.00 2; b 1 40.00 1",
+    ),
     "seller_revenue_percentile": ({}, "seller_id percentile_rank", "1 100.00; 2 0.00; 3 0.00"),
     "customer_order_sequence": ({}, "order_id order_sequence", "1 1; 2 2; 3 3; 4 1; 5 1; 6 1"),
     "customer_order_span": ({}, "order_id total_orders", "1 3; 2 3; 3 3; 4 1; 5 1; 6 1"),
@@ -143,11 +147,23 @@ EXPECTED = {
         "seller_id running_total",
         "1 30.00; 1 40.00; 1 70.00; 2 0.00; 2 20.00; 2 20.00; 3 5.00; 3 20.00",
     ),
-    "seller_revenue_change": ({}, "seller_id revenue_change", "1 -; 1 -20.00; 1 20.00; 2 -; 2 20.00; 2 -; 3 -; 3 10.00"),
-    "seller_revenue_growth": ({}, "seller_id growth_percentage", "1 -; 1 -66.67; 1 200.00; 2 -; 2 -; 2 -; 3 -; 3 200.00"),
+    "seller_revenue_change": (
+        {},
+        "seller_id revenue_change",
+        "1 -; 1 -20.00; 1 20.00; 2 -; 2 20.00; 2 -; 3 -; 3 10.00",
+    ),
+    "seller_revenue_growth": (
+        {},
+        "seller_id growth_percentage",
+        "1 -; 1 -66.67; 1 200.00; 2 -; 2 -; 2 -; 3 -; 3 200.00",
+    ),
     "seller_revenue_drops": ({}, "seller_id order_month change", "1 2026-01 -20.00"),
     "seller_best_month": ({}, "seller_id order_month", "1 2025-12; 1 2026-03; 2 2026-01; 3 2026-04"),
-    "cumulative_daily_orders": ({}, "order_date cumulative_orders", "2025-12-31 1; 2026-01-01 3; 2026-03-02 4; 2026-04-01 7"),
+    "cumulative_daily_orders": (
+        {},
+        "order_date cumulative_orders",
+        "2025-12-31 1; 2026-01-01 3; 2026-03-02 4; 2026-04-01 7",
+    ),
     "dedupe_cart_items": ({}, "product_id cart_item_id", "1 2; 2 4"),
     "product_avg_ratings": ({}, "product_id avg_rating total_ratings", "1 1.67 4; 2 1.00 1; 5 1.00 1; 90 - 1"),
     "low_stock_view": ({}, "product_id warehouse_id units_below_threshold", "1 2 2147483649"),
