@@ -7,6 +7,7 @@ group of a Spark stage, and between stages its best packing migrates to the next
 
 import os
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +25,7 @@ from stallbook.llm.tokens import Tokenizer, Vocabulary, load_vocabulary
 from stallbook.session import shuffle_partitions
 from stallbook.sources.scratch import materialize
 
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 16 << 20
 _POPULATION = "block bigint, island int, lengths array<int>, packings array<array<int>>, bins int"
 
 
@@ -78,7 +79,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     shorter = np.cumsum([histogram.get(length, 0) for length in range(capacity)]).tolist()
     blocks = max(-(-shorter[-1] // evolution.block_pieces), 1)
     rank = F.element_at(constant(shorter, "array<bigint>"), F.col("length").cast("int")) + F.col("rank")
-    ranked = materialize(number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank").withColumn("rank", rank))
+    within_length = number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank")
+    ranked = materialize(within_length.withColumn("rank", rank))
 
     # Ranks follow length, so dealing them out in turn gives every block the same mix. Full pieces need no search.
     short = ranked.where(F.col("length") < capacity)
@@ -141,7 +143,7 @@ def _best_packings(blocks: DataFrame, capacity: int, evolution: Evolution) -> Da
     return islands.where(F.col("lengths").isNotNull()).groupBy("block").agg(best)
 
 
-def _epoch(capacity: int, evolution: Evolution, epoch: int):
+def _epoch(capacity: int, evolution: Evolution, epoch: int) -> Callable[[pa.Table], pa.Table]:
     def evolve_island(rows: pa.Table) -> pa.Table:
         """From an island's own row and any migrant's, which has no lengths, make its next row and its migrant's."""
         block, island = rows["block"][0].as_py(), rows["island"][0].as_py()

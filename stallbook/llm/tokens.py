@@ -1,18 +1,18 @@
 """Token ids of a byte-level BPE vocabulary that is stored in the ``tokenizers`` JSON format."""
 
 import json
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+import pyarrow.compute as pc
+from tiktoken import Encoding
 
-from stallbook.llm.buffers import as_lists, utf8_bytes
+from stallbook.llm.buffers import as_lists, offsets_of, utf8_bytes
 
 # The pattern by which byte-level tokenizers split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_RUNS_PER_SLAB = 1 << 14
+_SPACED_WORD = r"^[ \n][^\pZ\pC]+$"
 
 Vocabulary = tuple[dict[bytes, int], dict[str, int]]
 
@@ -44,33 +44,51 @@ class Tokenizer:
     """Gives the ids that ``tokenizers`` gives with ``add_special_tokens=False``, in about a tenth of the time."""
 
     def __init__(self, vocabulary: Vocabulary):
-        ordinary, self._special = vocabulary
-        self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens=self._special
-        )
+        ordinary, special = vocabulary
+        self._encoding = Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens=special)
+        tokens = ordinary | {token.encode(): rank for token, rank in special.items()}
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts meet.
 
-        No token spans the place before a space that touches a visible ASCII character. The texts are cut there
-        into runs, mostly single words, and each distinct run is encoded once.
+        The texts are cut into runs, mostly single words, and each distinct run is encoded once.
         """
         data, offsets = utf8_bytes(texts)
-        visible = (data > 32) & (data < 127)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1 : len(data) - 1] = (data[1:-1] == 32) & (visible[:-2] | visible[2:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _token_boundaries(data, offsets)
         runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = runs.dictionary_encode()
-        slabs = [coded.dictionary[at : at + _RUNS_PER_SLAB] for at in range(0, len(coded.dictionary) + 1, _RUNS_PER_SLAB)]
-        ids = pa.concat_arrays([self._encode_runs(slab.to_pylist()) for slab in slabs]).take(coded.indices)
+        is_word = pc.match_substring_regex(coded.dictionary, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        words, others = coded.dictionary.filter(is_word), coded.dictionary.filter(~is_word)
+        encoded = pa.concat_arrays([self._encode_together(words), self._encode_apart(others)])
+        place = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        ids = encoded.take(place).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
-    def _encode_runs(self, runs: list[str]) -> pa.ListArray:
-        together = "".join(runs)
-        if any(token in together for token in self._special):
-            encoded = [self._encoding.encode(run, allowed_special="all") for run in runs]
-        else:
-            encoded = list(map(self._encoding.encode_ordinary, runs))
-        return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64))
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Spaced words can be joined in any order without changing their tokens, so one call encodes them all."""
+        data, offsets = utf8_bytes(words)
+        ids = self._ids(data.tobytes().decode())
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+    def _encode_apart(self, runs: pa.Array) -> pa.ListArray:
+        return pa.array([self._ids(run) for run in runs.to_pylist()], pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+
+
+def _token_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no token spans, whatever surrounds them.
+
+    They lie between texts, before a space or line feed that touches a visible ASCII character, and before a comma or
+    full stop that follows a lower-case ASCII letter.
+    """
+    visible, before, here = (data > 32) & (data < 127), data[:-2], data[1:-1]
+    is_cut = np.zeros(len(data) + 1, bool)
+    inner = is_cut[1 : len(here) + 1]
+    inner |= ((here == ord(" ")) | (here == ord("\n"))) & (visible[:-2] | visible[2:])
+    inner |= ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
