@@ -61,7 +61,8 @@ def note_late(shop: Shop, action: str, requests: DataFrame) -> list[Append]:
         return []
     later = shop[OUTCOMES].where(f"action = '{action}'").where(F.col("seq") > requests.select(F.min("seq")).first()[0])
     ahead = later.groupBy(*STOCK_KEY).agg(F.max("seq").alias("handled_after"))
-    return [Append("late_requests", attach(requests, ahead, STOCK_KEY).where("seq < handled_after"))]
+    late = attach(requests, ahead, STOCK_KEY).where("seq < handled_after")
+    return [] if late.isEmpty() else [Append("late_requests", late)]
 
 
 def with_verdict(requests: DataFrame, refusals: dict[str, str]) -> DataFrame:
