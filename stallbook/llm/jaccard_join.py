@@ -124,15 +124,15 @@ def _join_cells(cells: DataFrame, percent: int, core_half_percent: int, task_set
         loads = stored.groupBy("cell", "parent_load").agg(F.sum("load").alias("cell_load"))
         is_tight = (2 * F.col("cell_load") > F.col("parent_load")).eqNullSafe(True).alias("is_tight")
         crowded = materialize(loads.where(F.col("cell_load") > task_sets).select("cell", "cell_load", is_tight))
-        kinds = {row.is_tight for row in crowded.select("is_tight").distinct().collect()}
+        any_tight, any_loose = crowded.selectExpr("bool_or(is_tight)", "bool_or(not is_tight)").first()
         rows = stored.join(broadcast_if_few(crowded), "cell", "left")
         small.append(rows.where("cell_load is null").select("cell", *_SET, "resident", F.lit(True).alias("probe")))
-        if True in kinds:
+        if any_tight:
             tight = rows.where("is_tight")
             tight = tight.join(broadcast_if_few(materialize(_tight_regions(tight, task_sets // 2))), "cell")
             small.append(_tiles(tight))
             core_links.append(_core_links(tight))
-        if False in kinds:
+        if any_loose:
             cells = _split(rows.where("not is_tight"), stored.columns, percent, core_half_percent, task_sets)
     # The work in a cell is far out of proportion to its bytes, so the partitions are not merged by size.
     by_cell = stack(small).repartition(shuffle_partitions(spark), "cell").groupBy("cell")
