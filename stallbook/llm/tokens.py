@@ -18,7 +18,7 @@ Vocabulary = tuple[dict[bytes, int], dict[str, int]]
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """The ordinary and the special tokens of a tokenizer file. Only the driver needs to see the file.
+    """The ordinary and the special tokens of a tokenizer file. The executors need not see the file.
 
     Raises ValueError for a tokenizer that is not plain byte-level BPE with its ids in the order of its merges.
     """
