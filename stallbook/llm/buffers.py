@@ -8,10 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 CHUNK_BYTES = 1 << 20
 _WORDS_PER_SLAB = 1 << 15
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -23,13 +25,30 @@ def map_texts(
     """
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         kernel = make_kernel()
         for batch in batches:
             for part in chunks(batch["text"], chunk_bytes):
                 passed = batch[part].drop_columns("text").columns
                 yield pa.record_batch([*passed, *kernel(batch["text"][part])], names=schema.names)
 
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of long texts, which keeps the memory outside the JVM's heap small.
+
+    Both the JVM and Python hold several copies of a batch, so batches are limited unless the session sets its own
+    limit. Workers outlive their task, so each hands back what its allocator has cached.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     return rows.mapInArrow(run, schema)
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import Kernel, map_texts, utf8_bytes
+from stallbook.llm.buffers import Kernel, map_batches, map_texts, utf8_bytes
 from stallbook.llm.corpus import id_and_text
 from stallbook.llm.ppm import MAX_ORDER, code_lengths, context_tree, gram_windows
 from stallbook.operators.joins import attach
@@ -41,8 +41,7 @@ def train_language_models(
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     counts = materialize(
-        labelled.dropna()
-        .mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
+        map_batches(labelled.dropna(), partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )

@@ -25,7 +25,7 @@ from stallbook.llm.tokens import Tokenizer, Vocabulary, load_vocabulary
 from stallbook.session import shuffle_partitions
 from stallbook.sources.scratch import materialize
 
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 _POPULATION = "block bigint, island int, lengths array<int>, packings array<array<int>>, bins int"
 
 

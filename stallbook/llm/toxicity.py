@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import chunks, map_texts, scramble
+from stallbook.llm.buffers import chunks, map_batches, map_texts, scramble
 from stallbook.llm.corpus import id_and_text
 from stallbook.llm.stop_words import STOP_WORDS
 from stallbook.llm.text_cnn import BUCKETS, Encoded, Network, encode, fit_network, sigmoid
@@ -91,7 +91,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text")
             for part in chunks(texts):
                 yield batch[part].filter(model.score(texts[part])[0] < 0.5)
 
-    return docs.mapInArrow(clean_rows, docs.schema)
+    return map_batches(docs, clean_rows, docs.schema)
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> np.ndarray:
