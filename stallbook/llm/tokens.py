@@ -86,6 +86,8 @@ def _token_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     full stop that follows a lower-case ASCII letter.
     """
     visible, before, here = (data > 32) & (data < 127), data[:-2], data[1:-1]
+    # White space at the end of a text does not touch the start of the next.
+    visible[offsets[offsets < len(data)]] = False
     is_cut = np.zeros(len(data) + 1, bool)
     inner = is_cut[1 : len(here) + 1]
     inner |= ((here == ord(" ")) | (here == ord("\n"))) & (visible[:-2] | visible[2:])

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stallbook.llm.grouping_ga import BinPacking
@@ -39,6 +39,7 @@ def tokenizer(tokenizer_file):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1, max_size=5))
+@example(texts=["\n\n", "a"])
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer, plain_ids, texts):
     ids, offsets = tokenizer.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
