@@ -46,6 +46,7 @@ class Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         ordinary, special = vocabulary
         self._encoding = Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens=special)
+        self._special_starts = {token.encode()[0] for token in special}
         tokens = ordinary | {token.encode(): rank for token, rank in special.items()}
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
@@ -56,7 +57,7 @@ class Tokenizer:
         The texts are cut into runs, mostly single words, and each distinct run is encoded once.
         """
         data, offsets = utf8_bytes(texts)
-        cuts = _token_boundaries(data, offsets)
+        cuts = _token_boundaries(data, offsets, self._special_starts)
         runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = runs.dictionary_encode()
         is_word = pc.match_substring_regex(coded.dictionary, _SPACED_WORD).to_numpy(zero_copy_only=False)
@@ -79,15 +80,17 @@ class Tokenizer:
         return self._encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
 
-def _token_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _token_boundaries(data: np.ndarray, offsets: np.ndarray, special_starts: set[int]) -> np.ndarray:
     """Places that no token spans, whatever surrounds them.
 
     They lie between texts, before a space or line feed that touches a visible ASCII character, and before a comma or
     full stop that follows a lower-case ASCII letter.
     """
     visible, before, here = (data > 32) & (data < 127), data[:-2], data[1:-1]
-    # White space at the end of a text does not touch the start of the next.
+    # White space before the next text, or before a special token, is split as if nothing followed it.
     visible[offsets[offsets < len(data)]] = False
+    for byte in special_starts:
+        visible &= data != byte
     is_cut = np.zeros(len(data) + 1, bool)
     inner = is_cut[1 : len(here) + 1]
     inner |= ((here == ord(" ")) | (here == ord("\n"))) & (visible[:-2] | visible[2:])

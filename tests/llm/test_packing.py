@@ -39,7 +39,7 @@ def tokenizer(tokenizer_file):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1, max_size=5))
-@example(texts=["\n\n", "a"])
+@example(texts=["\n\n", "a\n\n<|endoftext|>"])
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer, plain_ids, texts):
     ids, offsets = tokenizer.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
