@@ -96,8 +96,7 @@ def _with_components(
             .groupBy("digest", "size")
             .agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"), first)
         )
-        heads = members.select("set_id", "head").join(sets.select("set_id"), "set_id", "left_semi")
-        linkable = materialize(linkable_sets(sets.withColumn("text_hash", F.col("first.text_hash")), heads, percent))
+        linkable = materialize(linkable_sets(sets.withColumn("text_hash", F.col("first.text_hash")), members, percent))
         cells = first_cells(materialize(with_shingles(linkable, texts, width).select(*_SET)), percent)
         found = materialize(_join_cells(cells, percent, 100 + percent if count_links else 2 * percent, task_sets))
         roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")

@@ -35,10 +35,14 @@ def sketch_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def linkable_sets(sets: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """The ``sets`` whose head has enough shingles in common with other heads; most sets of a corpus do not."""
-    holders = heads.select("set_id", F.explode("head").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id")).where("holders = 1")
-    counted = sets.join(alone.groupBy("set_id").agg(F.count("*").alias("alone")), "set_id", "left")
+    """The ``sets`` whose head has enough shingles in common with other heads; most sets of a corpus do not.
+
+    ``heads`` has a row for every copy, as picking one per set would shuffle them all. A set has the least id of its
+    copies, so a shingle is in its head alone if it has that least holder and no more holders than the set has copies.
+    """
+    postings = heads.select("set_id", F.explode("head").alias("shingle"))
+    held = postings.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
+    counted = sets.join(held.groupBy("set_id", "copies").agg(F.count("*").alias("alone")), ["set_id", "copies"], "left")
     smallest_partner = _required(F.col("size"), percent)
     in_common = _head_size(F.col("size"), percent) - F.zeroifnull("alone")
     return counted.where(in_common >= _margin(smallest_partner, percent)).drop("alone")
