@@ -6,6 +6,7 @@ cannot tell an article from other prose, so what a page itself marks as comments
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from math import e, log
 
 import pyarrow as pa
@@ -31,8 +32,8 @@ _SELECTABLE = frozenset("article body center div form main section td".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further subtree must have this share of the greatest density sum.
-_RIVAL_SHARE = 0.3
+# Bare text in an unnamed box of the body is a notice if it has less than this share of the article's density sum.
+_NOTICE_SHARE = 0.3
 # A container with at least two links and this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.7
 
@@ -78,7 +79,7 @@ def _main_texts(pages: pa.Array) -> list[pa.Array]:
 def _select_content(elements: list[Element]) -> set[Element]:
     """The subtree with the greatest density sum, its title, and its continuations.
 
-    A continuation lies under nodes that are as dense as the path from the body to that subtree.
+    A continuation lies under nodes that are as dense as the path from the body to that subtree, however short it is.
     """
     density, density_sum = _densities(elements)
     weighted = {element: total * _layout_weight(element) for element, total in density_sum.items()}
@@ -93,12 +94,15 @@ def _select_content(elements: list[Element]) -> set[Element]:
     if article := next((element for element in path if element.tag == "article"), None):
         return {article}
     threshold = min(density[element] for element in path)
-    content, pending = set(), [elements[0]]
+    notice_limit = _NOTICE_SHARE * min(weighted[best], density_sum[best])
+    dense = {element for element in elements if density[element] >= threshold}
+    content, pending = set(_sections(path, dense)), [elements[0]]
     while pending:
         element = pending.pop()
-        if element in best_below and density[element] >= threshold:
+        if element in best_below and element in dense:
             rival = best_below[element]
-            if weighted[rival] >= _RIVAL_SHARE * weighted[best] and _could_continue(rival, best):
+            is_notice = _is_bare(rival) and weighted[rival] < notice_limit
+            if not is_notice and _could_continue(rival, best):
                 content.add(rival)
             pending.extend(_children(element))
     return {best, *content, *_opening(path, elements)}
@@ -133,6 +137,43 @@ def _could_continue(rival: Element, best: Element) -> bool:
     return is_alike and _holds_paragraphs(rival)
 
 
+def _sections(path: list[Element], dense: set[Element]) -> Iterator[Element]:
+    """The dense sections beside the densest subtree, and beside the sections and mere wrappers around it."""
+    for part, parent in pairwise(path):
+        others = [child for child in _children(parent) if child is not part]
+        if siblings := [child for child in others if child in dense and _is_section_beside(child, part)]:
+            yield from (part, *siblings)
+        if parent.tag != "section" and _wrapped(parent) is not part:
+            return
+
+
+def _is_section_beside(sibling: Element, part: Element) -> bool:
+    """A section is tagged as one, or is paragraphs that have a heading or the class of the part beside them."""
+    if sibling.tag == "section":
+        return True
+    if sibling.tag not in _SELECTABLE or _is_bare(sibling):
+        return False
+    layers = [sibling]
+    while inner := _wrapped(layers[-1]):
+        layers.append(inner)
+    has_heading = any(child.tag in HEADINGS for layer in layers for child in _children(layer))
+    is_alike = sibling.attributes.get("class") == part.attributes.get("class")
+    return (has_heading or is_alike) and _holds_paragraphs(layers[-1])
+
+
+def _wrapped(element: Element) -> Element | None:
+    """The container that holds all the text of an element's children apart from headings, if there is one."""
+    filled = [child for child in _children(element) if child.chars and child.tag not in HEADINGS]
+    return filled[0] if len(filled) == 1 and filled[0].tag in _SELECTABLE else None
+
+
+def _is_bare(element: Element) -> bool:
+    """Whether nothing ties a box to the article: it has no wrapper but the body, no class, and no blocks inside."""
+    if element.parent is None or element.parent.parent is not None or element.attributes.get("class"):
+        return False
+    return not any(child.tag in BLOCKS for child in _children(element))
+
+
 def _opening(path: list[Element], elements: list[Element]) -> list[Element]:
     """The title before the densest subtree, which is too short ever to be dense, and what their wrapper has between."""
     earlier = elements[: elements.index(path[0])]

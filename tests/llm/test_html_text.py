@@ -41,6 +41,25 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(page).split("\n\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("later_paragraphs", [1, 3])
+@pytest.mark.parametrize(
+    "sections",
+    [
+        "<main><section>{}</section><section>{}</section></main>",
+        '<main><section class="lead">{}</section><section class="more">{}</section></main>',
+        "<main><section><div>{}</div></section><section><div>{}</div></section></main>",
+        '<div><div class="lead">{}</div><div class="more">{}</div></div>',
+        f'<main><section>{{}}</section><section class="comments">{BODY}</section><section>{{}}</section></main>',
+        "<div>We use cookies.</div><div>{}</div><div>{}</div>",
+    ],
+    ids=["plain", "own classes", "wrapped", "boxes", "margin between", "in the body"],
+)
+def test_unequal_sections_without_an_article_tag_are_all_kept(sections, later_paragraphs):
+    later = [prose(30 + number, 45) for number in range(later_paragraphs)]
+    page = sections.format(f"<h1>Title</h1>{BODY}", "<h2>More</h2>" + "".join(f"<p>{text}</p>" for text in later))
+    assert main_text(f"<nav>{LINKS}</nav>{page}").split("\n\n") == ["Title", *PARAGRAPHS, "More", *later]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;b\n\t&#233;<b>t<i>é</b> <a href='/'>link</a><br>on<!-- no --><li>x<li>&lt;y&gt;"
     assert main_text(page) == "a&b été link on\n\nx\n\n<y>"
