@@ -9,6 +9,9 @@ from stallbook.llm.corpus import id_and_text
 from stallbook.llm.expressions import bind, constant, map_windows, matches
 from stallbook.llm.license_templates import TEMPLATES
 
+_PARAGRAPH_BREAK = r"\n\s*\n"
+_HITS = "array<struct<minus_dice double, license string>>"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -20,8 +23,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row, whatever its id: doc_id, license, dice and licenses.
 
-    The whole text and each of its paragraphs, lines and sentences is a passage. Case, punctuation, white space
-    and the spelling "licence" are ignored. A passage carries the licence of its closest template, given as
+    The whole text and each of its lines, sentences, paragraphs and runs of paragraphs is a passage. Case, punctuation,
+    white space and the spelling "licence" are ignored. A passage carries the licence of its closest template, given as
     (licence, text), if their Dice coefficient reaches ``percent``. ``licenses`` lists those found, sorted;
     ``license`` and ``dice`` are the closest match, and ties go to the first licence in alphabetical order.
     Texts without a match, null and empty ones included, get nulls and an empty list.
@@ -33,6 +36,7 @@ def scan_licenses(
     known = _with_bigrams(docs.sparkSession, templates)
     anchors = sorted({word for template in known for word in _anchors(template["bigrams"], percent)})
     candidates = constant(known, "array<struct<license string, bigrams array<string>>>")
+    vocabulary = constant(sorted({bigram for template in known for bigram in template["bigrams"]}), "array<string>")
 
     def may_match(words: Column) -> Column:
         return F.arrays_overlap(words, constant(anchors, "array<string>"))
@@ -41,7 +45,10 @@ def scan_licenses(
         return bind(_bigrams(words), lambda bigrams: _closest(bigrams, candidates, percent))
 
     text = F.col("text")
-    found = F.array_compact(F.transform(F.filter(F.transform(_passages(text), _words), may_match), closest))
+    in_passages = F.array_compact(F.transform(F.filter(F.transform(_passages(text), _words), may_match), closest))
+    reachable = _reachable(F.array_intersect(bind(_words(text), _bigrams), vocabulary), candidates, percent)
+    in_runs = bind(reachable, lambda remaining: _closest_to_runs(text, remaining, percent))
+    found = F.concat(in_passages, F.when(text.rlike(_PARAGRAPH_BREAK), in_runs).otherwise(F.array()))
     # Unpacked by a generator, so that a later filter on the result cannot make Spark scan the text again.
     hits = F.explode(F.array(F.when(may_match(_words(text)), found).otherwise(F.array())))
     scanned = id_and_text(docs, id_col, text_col).select("doc_id", hits.alias("hits"))
@@ -73,6 +80,57 @@ def _closest(bigrams: Column, templates: Column, percent: int) -> Column:
     return F.array_min(F.filter(scores, lambda scored: -scored["minus_dice"] >= percent / 100))
 
 
+def _reachable(bigrams: Column, templates: Column, percent: int) -> Column:
+    """The templates of which a text has so many bigrams that some part of it could reach the threshold."""
+
+    def is_covered(own: Column, wanted: Column) -> Column:
+        return F.size(F.array_intersect(wanted, own)) * (200 - percent) >= F.size(wanted) * percent
+
+    return bind(bigrams, lambda own: F.filter(templates, lambda template: is_covered(own, template["bigrams"])))
+
+
+def _closest_to_runs(text: Column, templates: Column, percent: int) -> Column:
+    """The distinct results of ``_closest`` for all runs of two or more paragraphs, found in one pass over them.
+
+    A run is extended until it has too many distinct bigrams to match the longest template. Runs that end together
+    are nested, so those of equal size are equal and one stands for all: repeated paragraphs cannot pile up runs.
+    """
+    no_hits = F.array().cast(_HITS)
+
+    def distinct(runs: Column) -> Column:
+        return F.filter(runs, lambda run, at: ~F.size(run).eqNullSafe(F.size(F.get(runs, at + 1))))
+
+    def scan(longest: Column) -> Column:
+        def may_fit(run: Column) -> Column:
+            return F.size(run).cast("bigint") * percent <= longest * (200 - percent)
+
+        def extend(state: Column, words: Column) -> Column:
+            def advance(runs: Column) -> Column:
+                hits = F.array_compact(F.transform(runs, lambda run: _closest(run, templates, percent)))
+                return F.struct(
+                    F.slice(words, -1, 1).alias("last_word"),
+                    F.concat(runs, F.filter(F.array(_bigrams(words)), may_fit)).alias("runs"),
+                    F.array_union(state["hits"], hits).alias("hits"),
+                )
+
+            def grow(added: Column) -> Column:
+                return F.filter(F.transform(state["runs"], lambda run: F.array_union(run, added)), may_fit)
+
+            grown = bind(bind(F.concat(state["last_word"], words), _bigrams), grow)
+            return bind(bind(grown, distinct), advance)
+
+        paragraphs = F.filter(F.transform(F.split(text, _PARAGRAPH_BREAK), _words), lambda words: F.size(words) > 0)
+        start = F.struct(
+            F.array().cast("array<string>").alias("last_word"),
+            F.array().cast("array<array<string>>").alias("runs"),
+            no_hits.alias("hits"),
+        )
+        return F.aggregate(paragraphs, start, extend)["hits"]
+
+    sizes = F.transform(templates, lambda template: F.size(template["bigrams"]))
+    return F.when(F.size(templates) > 0, bind(F.array_max(sizes), scan)).otherwise(no_hits)
+
+
 def _anchors(bigrams: list[str], percent: int) -> list[str]:
     """Words of which any passage that matches the template has at least one; long words are taken as rare."""
     anchors, without_anchor = [], [bigram.split() for bigram in bigrams]
@@ -91,7 +149,7 @@ def _with_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
 
 
 def _passages(text: Column) -> Column:
-    paragraphs, lines = F.split(text, r"\n\s*\n"), F.split(text, "\n")
+    paragraphs, lines = F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")
     sentences = F.split(text, r"(?<=[.!?])\s+")
     return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -21,6 +22,8 @@ KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
 
 def brute_force(text: str, percent: int) -> tuple:
     passages = {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)}
+    paragraphs = re.split(r"\n\s*\n", text)
+    passages |= {" ".join(paragraphs[start:stop]) for start, stop in combinations(range(len(paragraphs) + 1), 2)}
     best = [
         min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN)
         for own in map(bigrams, passages)
@@ -55,6 +58,26 @@ def test_similar_licences_are_told_apart_and_a_mention_is_no_licence(spark):
     assert [row.licenses for row in found] == list(texts.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_document(spark):
+    around = "\n\n".join([*(prose(number, 60) for number in range(30)), *["this software"] * 1000])
+    licences = {"BSD-2-Clause": BSD_2_CLAUSE, "BSD-3-Clause": BSD_3_CLAUSE, "MIT": MIT}
+    docs = frame(spark, enumerate(f"{around}\n\n{text}\n\n{around}" for text in licences.values()))
+    assert [row[1:] for row in sorted(scan_licenses(docs).collect())] == [(name, 1.0, [name]) for name in licences]
+
+
+@pytest.mark.parametrize("percent", [80, 50])
+def test_runs_of_paragraphs_equal_brute_force(spark, percent):
+    # Made up for the test: notices that are corrupted, broken at random, and have repeated and wordless paragraphs.
+    rng, texts = random.Random(percent), []
+    for number, (_, template) in enumerate(TEMPLATES[-30:]):
+        words = edited(template, [rng.randrange(3)]).split()
+        cuts = [0, *sorted(rng.choices(range(len(words)), k=5)), len(words)]
+        parts = [f"{' '.join(words[start:stop])}.\n \n" * rng.choice([1, 1, 3]) for start, stop in zip(cuts, cuts[1:])]
+        texts.append(f"{prose(number, 200)}\n\n{''.join(parts)}{prose(-number, 4)}")
+    found = sorted(scan_licenses(frame(spark, enumerate(texts)), percent=percent).collect())
+    assert [(*row[1:3], tuple(row[3])) for row in found] == [brute_force(text, percent) for text in texts]
+
+
 def test_no_documents_or_no_templates(odd_docs, no_docs):
     assert scan_licenses(no_docs).isEmpty()
     assert scan_licenses(odd_docs, []).where("license is not null").isEmpty()
