@@ -1,31 +1,48 @@
 """Language identification: a text is in the language whose PPM model compresses it best."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import Kernel, map_batches, map_texts, utf8_bytes
+from stallbook.llm.buffers import Kernel, as_lists, map_batches, map_texts, utf8_bytes
 from stallbook.llm.corpus import id_and_text
+from stallbook.llm.expressions import constant
 from stallbook.llm.ppm import MAX_ORDER, code_lengths, context_tree, gram_windows
-from stallbook.operators.joins import attach
+from stallbook.llm.ppm_tables import ContextTables, context_tables, joined_code_lengths
 from stallbook.sources.scratch import materialize
 
+Coder = Callable[[np.ndarray], np.ndarray]
+
 UNDETERMINED = "und"
 _CHUNK_BYTES = 1 << 23
 
 
+@dataclass(frozen=True)
+class LargeModels:
+    """Trees that stay in Spark, with the corpus's commonest grams, sorted, and their code lengths under each tree."""
+
+    tables: ContextTables
+    common: np.ndarray
+    common_bits: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """Frozen statistics: per language, its grams of ``order`` + 1 bytes and how often each occurred."""
+    """Frozen statistics: per language, all its grams of ``order`` + 1 bytes and how often each occurred.
+
+    A language is either in ``counts``, or in ``large`` if it has too many grams to be sent to every task.
+    """
 
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    large: LargeModels | None = None
 
 
 def train_language_models(
@@ -34,8 +51,9 @@ def train_language_models(
     """Count the byte contexts of every whole text, per language.
 
     Rows with a null language or a null or empty text teach nothing; repeated rows count each time.
-    ``max_grams`` bounds the models, which are collected and sent to every task: each language gets an equal
-    share, and one with more grams than that forgets its rarest, which are then reached by escapes.
+    ``max_grams`` bounds what is collected and sent to every task, and changes no result beyond rounding. If there
+    are more grams, the languages with more than an equal share stay in scratch tables, which must still exist when
+    the models are used. The room that the others leave goes to the code lengths of the commonest grams.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -45,9 +63,13 @@ def train_language_models(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    kept = _most_frequent(counts, max_grams).toArrow()
+    sizes = dict(counts.groupBy("lang").count().collect())
+    all_fit = sum(sizes.values()) <= max_grams
+    large = [] if all_fit else [lang for lang, size in sizes.items() if size * len(sizes) > max_grams]
+    kept = counts.where(~F.col("lang").isin(large)).toArrow()
     by_language = {lang: kept.filter(pc.field("lang") == lang) for lang in sorted(kept["lang"].unique().to_pylist())}
-    return LanguageModels(order, {lang: (t["gram"].to_numpy(), t["n"].to_numpy()) for lang, t in by_language.items()})
+    small = {lang: (t["gram"].to_numpy(), t["n"].to_numpy()) for lang, t in by_language.items()}
+    return LanguageModels(order, small, _large_models(counts, large, order, max_grams - len(kept)) if large else None)
 
 
 def identify_languages(
@@ -61,7 +83,11 @@ def identify_languages(
     null bits. Long texts are coded in windows of bounded size, with the same result.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    scored = map_texts(texts, partial(_best_language, models), "lang string, score double, bits double", _CHUNK_BYTES)
+    if models.large:
+        scored = _best_language_by_join(texts, models)
+    else:
+        columns = "lang string, score double, bits double"
+        scored = map_texts(texts, partial(_best_language, models), columns, _CHUNK_BYTES)
     decided = F.col("has_letter") & F.col("lang").isNotNull()
     return scored.select(
         "doc_id",
@@ -80,34 +106,101 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's share of grams, cut at a band of counts so that no task sorts a whole language."""
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    banded = counts.withColumn("band", F.expr("floor(log2(n)) * 64 + pmod(xxhash64(gram), 64)"))
-    running = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    bands = banded.groupBy("lang", "band").count().withColumn("running", running).where(F.col("running") <= share)
-    lowest = bands.groupBy("lang").agg(F.min("band").alias("lowest"))
-    return attach(banded, lowest, ["lang"]).where("band >= lowest").select("lang", "gram", "n")
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` grams, cut at a band of counts so that no task sorts them all."""
+    totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    banded = totals.withColumn("band", F.expr("floor(log2(n)) * 64 + pmod(xxhash64(gram), 64)"))
+    bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    running = accumulate(size for _, size in bands)
+    too_low = next((band for (band, _), total in zip(bands, running) if total > limit), -1)
+    return banded.where(F.col("band") > too_low).select("gram")
+
+
+def _large_models(counts: DataFrame, languages: list[str], order: int, room: int) -> LargeModels:
+    tables = context_tables(counts, languages, order)
+    common = joined_code_lengths(tables, _most_frequent(counts, room // len(languages))).toArrow().sort_by("gram")
+    bits = common["bits"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))
+    return LargeModels(tables, common["gram"].to_numpy(), bits.T)
 
 
 def _best_language(models: LanguageModels) -> Kernel:
     if not models.counts:
         return lambda texts: [pa.nulls(len(texts), kind) for kind in (pa.string(), pa.float64(), pa.float64())]
-    languages = pa.array(list(models.counts))
-    trees = [context_tree(grams, counts, models.order) for grams, counts in models.counts.values()]
+    languages, coders = pa.array(list(models.counts)), _coders(models)
 
     def kernel(texts: pa.Array) -> list:
-        data, offsets = utf8_bytes(texts)
-        bits = np.zeros((len(trees), len(texts)))
-        for start, window in gram_windows(data, offsets, models.order):
-            # The statistics are frozen, so equal grams cost the same and each is coded once.
-            coded = pc.dictionary_encode(window)
-            distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            bounds = np.clip(offsets - start, 0, len(window))
-            present = np.flatnonzero(np.diff(bounds))
-            for totals, tree in zip(bits, trees):
-                totals[present] += np.add.reduceat(code_lengths(tree, distinct).take(index), bounds[present])
+        bits = _total_bits(texts, coders, models.order)
         shortest = bits.min(axis=0)
         return [languages.take(bits.argmin(axis=0)), 1 / np.exp2(shortest - bits).sum(axis=0), shortest]
 
     return kernel
+
+
+def _best_language_by_join(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """The columns of ``_best_language``: tasks code what was sent to them, and a join adds the remaining grams."""
+    large = models.large
+    make_kernel = partial(_partial_bits, replace(models, large=None), large.common, large.common_bits)
+    coded = map_texts(texts, make_kernel, "sent array<double>, rest array<struct<gram bigint, n bigint>>")
+    coded = materialize(coded.withColumn("row", F.monotonically_increasing_id()))
+    rest = coded.select("row", F.inline("rest"))
+    lengths = materialize(joined_code_lengths(large.tables, rest.select("gram").distinct()))
+    sums = [F.sum(F.col("n") * F.col("bits")[index]) for index in range(len(large.tables.languages))]
+    added = rest.join(lengths, "gram").groupBy("row").agg(F.array(*sums).alias("added"))
+
+    totals = F.transform("sent", lambda sent, index: sent + F.coalesce(F.get("added", index), F.lit(0.0)))
+    languages = constant([*large.tables.languages, *models.counts], "array<string>")
+    options = F.zip_with(totals, languages, lambda bits, lang: F.struct(bits.alias("bits"), lang.alias("lang")))
+    compared = coded.join(added, "row", "left").select("doc_id", "has_letter", options.alias("options"))
+    best = compared.select("*", F.inline(F.array(F.array_min("options"))))
+    odds = F.aggregate("options", F.lit(0.0), lambda total, option: total + F.pow(2.0, F.col("bits") - option["bits"]))
+    return best.withColumn("score", 1 / odds)
+
+
+def _partial_bits(small: LanguageModels, common: np.ndarray, common_bits: np.ndarray) -> Kernel:
+    """Per text: its bits under the large models, from common grams only, then the small ones; and its other grams."""
+    # A last entry above every gram, at no cost, stands for those that are not common.
+    known = np.append(common, np.iinfo(np.int64).max)
+
+    def place(grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(known, grams)
+        return np.where(known[at] == grams, at, len(common))
+
+    def look_up(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return bits[place(grams)]
+
+    coders = [*(partial(look_up, np.append(bits, 0.0)) for bits in common_bits), *_coders(small)]
+
+    def kernel(texts: pa.Array) -> list:
+        data, offsets = utf8_bytes(texts)
+        tallies = [pa.schema(dict.fromkeys(("text", "gram", "n"), pa.int64())).empty_table()]
+        for start, window in gram_windows(data, offsets, small.order):
+            at = np.flatnonzero(place(window) == len(common))
+            others = pa.table({"text": np.searchsorted(offsets, start + at, "right") - 1, "gram": window[at]})
+            tally = others.group_by(["text", "gram"], use_threads=False).aggregate([("gram", "count")])
+            tallies.append(tally.rename_columns({"gram_count": "n"}).select(["text", "gram", "n"]))
+        text, gram, n = (column.to_numpy() for column in pa.concat_tables(tallies).sort_by("text").columns)
+        rest = pa.record_batch({"gram": gram, "n": n}).to_struct_array()
+        bits = _total_bits(texts, coders, small.order).T.ravel()
+        sent = as_lists(bits, np.full(len(texts), len(coders)))
+        return [sent, as_lists(rest, np.bincount(text, minlength=len(texts)))]
+
+    return kernel
+
+
+def _coders(models: LanguageModels) -> list[Coder]:
+    return [partial(code_lengths, context_tree(grams, n, models.order)) for grams, n in models.counts.values()]
+
+
+def _total_bits(texts: pa.Array, coders: list[Coder], order: int) -> np.ndarray:
+    """The code lengths of the texts, one row per coder."""
+    data, offsets = utf8_bytes(texts)
+    bits = np.zeros((len(coders), len(texts)))
+    for start, window in gram_windows(data, offsets, order):
+        # The statistics are frozen, so equal grams cost the same and each is coded once.
+        coded = pc.dictionary_encode(window)
+        distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        bounds = np.clip(offsets - start, 0, len(window))
+        present = np.flatnonzero(np.diff(bounds))
+        for totals, coder in zip(bits, coders):
+            totals[present] += np.add.reduceat(coder(distinct).take(index), bounds[present])
+    return bits

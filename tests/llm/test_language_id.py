@@ -82,6 +82,22 @@ def test_odd_rows_and_a_model_cut_to_its_bound(odd_docs):
     assert all((row.score == 0) == (row.code_bits is None) == (row.lang_pred == "und") for row in found)
 
 
+@pytest.mark.parametrize("order, max_grams", [(3, 300), (ppm.MAX_ORDER, 0), (0, 20)])
+def test_code_lengths_are_exact_however_few_grams_are_sent_to_the_tasks(spark, order, max_grams):
+    training = {"en": prose(1, 200), "sv": prose(1, 200), "fr": prose(2, 150).replace("e", "é"), "de": "ßüß ü"}
+    texts = [*training.values(), prose(3, 40), prose(3, 40), "thé 漢字 zq", "a"]
+    labelled = frame(spark, [(0, text, lang) for lang, text in training.items()])
+    models = train_language_models(labelled, order=order, max_grams=max_grams)
+    found = sorted(identify_languages(frame(spark, enumerate([*texts, "", None])), models).collect())
+    for row, text in zip(found, texts):
+        bits = {lang: textbook_bits([sample], text, order) for lang, sample in sorted(training.items())}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        assert row[1:] == (best, pytest.approx(score), pytest.approx(bits[best], rel=1e-12))
+    assert [row[1:] for row in found[len(texts) :]] == [("und", 0, None)] * 2
+    assert sum(len(kept) for kept, _ in models.counts.values()) + models.large.common_bits.size <= max_grams
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = frame(spark, [(1, "same", "sv"), (2, "same", "da")])
     assert bag(identify_languages(docs, train_language_models(docs)).select("lang_pred", "score")) == {("da", 0.5): 2}
