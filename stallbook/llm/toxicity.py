@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold for each language."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.buffers import chunks, map_batches, map_texts, scramble
 from stallbook.llm.corpus import id_and_text
+from stallbook.llm.joins import broadcast_if_few
 from stallbook.llm.stop_words import STOP_WORDS
 from stallbook.llm.text_cnn import BUCKETS, Encoded, Network, encode, fit_network, sigmoid
 from stallbook.sources.scratch import materialize
 
 LANGUAGES = ("und", *STOP_WORDS)
 _CALIBRATION_FOLDS = 3
+_BINS_PER_LOGIT = 100
 _SKETCH_SIZE = 16
 
 
@@ -50,15 +53,24 @@ def train_toxicity_model(
 
     The sample is collected, and holds at most ``max_rows`` texts and ``max_bytes`` of them. Copies and near copies
     in it count once. Null ids and labels teach nothing, and a document labelled both ways is toxic. Thresholds are
-    calibrated on cross-validated predictions, by the language that a text's stop words suggest. Without any
-    labelled text the model calls nothing toxic.
+    calibrated by the language that a text's stop words suggest, on cross-validated predictions for the sample and
+    on the network's for every other distinct labelled text. Without any labelled text the model calls nothing toxic.
     """
-    sample = _sample(id_and_text(docs, id_col, text_col), labels.select(id_col, label_col), max_rows, max_bytes)
-    return fit_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
-
-
-def fit_model(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
-    """The model for labelled texts that are in memory."""
+    texts = id_and_text(docs, id_col, text_col)
+    known = _one_label_each(texts, labels.select(id_col, label_col))
+    sample = _sample(texts, known, max_rows, max_bytes)
+    tally_others = partial(_tally_others, texts.join(broadcast_if_few(known), "doc_id"), sample.select(["draw"]))
+    return fit_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed, tally_others)
+
+
+def fit_model(
+    texts: pa.Array,
+    labels: np.ndarray,
+    steps: int,
+    seed: int,
+    tally_others: Callable[[Network], list[np.ndarray]] | None = None,
+) -> ToxicityModel:
+    """The model for labelled texts that are in memory; ``tally_others`` gives further rows for ``calibrate``."""
     encoded = Encoded.concatenate([encode(texts[part]) for part in chunks(texts) or [slice(0)]])
     originals = _originals(encoded)
     encoded, toxic = encoded.take(originals), labels[originals]
@@ -67,8 +79,11 @@ def fit_model(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Tox
     for fold in range(_CALIBRATION_FOLDS):
         seen, unseen = np.flatnonzero(fold_of != fold), np.flatnonzero(fold_of == fold)
         unseen_logits[unseen] = fit_network(encoded.take(seen), toxic[seen], steps, seed).logits(encoded.take(unseen))
-    thresholds = calibrate(unseen_logits, toxic, _languages(encoded))
-    return ToxicityModel(fit_network(encoded, toxic, steps, seed), thresholds)
+    network = fit_network(encoded, toxic, steps, seed)
+    evidence = [unseen_logits, toxic, _languages(encoded), np.ones(len(toxic))]
+    if tally_others:
+        evidence = [np.concatenate(parts) for parts in zip(evidence, tally_others(network))]
+    return ToxicityModel(network, calibrate(*evidence))
 
 
 def score_toxicity(
@@ -94,23 +109,48 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text")
     return map_batches(docs, clean_rows, docs.schema)
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """Per language, the shift of the log-odds with the least squared error; little evidence keeps the overall one."""
+def calibrate(
+    logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, counts: np.ndarray | int = 1
+) -> np.ndarray:
+    """Per language, the shift of the log-odds with the least squared error; little evidence keeps the overall one.
+
+    ``counts`` says how many texts each row stands for.
+    """
+    counts = np.broadcast_to(counts, len(labels))
 
     def best_shift(rows: np.ndarray, expected: float, stiffness: float) -> float:
         shifts = expected + np.linspace(-10, 10, 201)
-        errors = [np.sum((sigmoid(logits[rows] - shift) - labels[rows]) ** 2) for shift in shifts]
+        errors = [np.sum(counts[rows] * (sigmoid(logits[rows] - shift) - labels[rows]) ** 2) for shift in shifts]
         return shifts[np.argmin(errors + stiffness * (shifts - expected) ** 2)]
 
     overall = best_shift(np.arange(len(labels)), 0.0, 0.02)
     return np.array([best_shift(languages == language, overall, 0.1) for language in range(len(LANGUAGES))])
 
 
+def _one_label_each(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.toDF("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    return materialize(known.groupBy("doc_id").agg(F.max(F.col("label").cast("boolean")).cast("int").alias("label")))
+
+
+def _tally_others(labelled: DataFrame, draws: pa.Table, network: Network) -> list[np.ndarray]:
+    """The distinct labelled texts outside the sample, counted in Spark: binned logits, labels, languages and counts."""
+
+    def kernel(texts: pa.Array) -> list[np.ndarray]:
+        encoded = encode(texts)
+        return [np.rint(network.logits(encoded) * _BINS_PER_LOGIT).astype(np.int64), _languages(encoded)]
+
+    sampled = F.broadcast(labelled.sparkSession.createDataFrame(draws))
+    others = labelled.select(F.md5("text").alias("draw"), "label", "text").join(sampled, "draw", "left_anti")
+    scored = map_texts(others, lambda: kernel, "bin bigint, language bigint")
+    distinct = scored.groupBy("draw").agg(*(F.max(name).alias(name) for name in ("bin", "label", "language")))
+    tally = sorted(distinct.groupBy("bin", "label", "language").count().collect())
+    bins, labels, languages, counts = np.array(tally, np.int64).reshape(-1, 4).T
+    return [bins / _BINS_PER_LOGIT, labels, languages, counts]
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """Ids are drawn first and broadcast, at most ``max_rows`` of them, so that the corpus is not shuffled."""
-    known = labels.toDF("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    one_each = known.groupBy("doc_id").agg(F.max(F.col("label").cast("boolean")).cast("int").alias("label"))
-    drawn = one_each.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = materialize(
         docs.join(F.broadcast(drawn), "doc_id")
         .groupBy("text")

@@ -96,3 +96,14 @@ def test_without_labelled_texts_nothing_is_toxic(spark, odd_docs, no_docs):
     model = train_toxicity_model(no_docs, spark.sql("select 1L as doc_id, 1 as toxic"))
     assert {row.predicted for row in score_toxicity(odd_docs, model).collect()} == {0}
     assert score_toxicity(no_docs, model).isEmpty()
+
+
+def test_labels_outside_the_sample_set_the_threshold_of_a_rare_language(spark):
+    # The word "gronk" is made up for the test: an insult in the English texts, and harmless in the German ones.
+    in_draw_order = [row.id for row in spark.sql("select id from range(500) order by xxhash64(id)").collect()]
+    texts = [f"{prose(n, 30)} {'der die und das ' * 5 * (n >= 200)}{'gronk' * (n % 4 == 0)}" for n in range(500)]
+    docs = frame(spark, zip(in_draw_order, texts))
+    toxic = in_draw_order[:200:4]
+    labels = docs.select("doc_id", docs["doc_id"].isin(toxic).alias("toxic"))
+    model = train_toxicity_model(docs, labels, max_rows=200)
+    assert {row.doc_id for row in score_toxicity(docs, model).where("predicted = 1").collect()} == set(toxic)
