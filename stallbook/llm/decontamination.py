@@ -6,6 +6,7 @@ checked to be lossless: every overlap within the tolerance holds at least one se
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from stallbook.sources.scratch import materialize
 
 # Three masks of five words that together survive any four substitutions among sixteen words.
 MASKS = ("110111", "11010011", "101000000111")
+# Stands for a mask over all the words of a text, however many.
+_WHOLE_TEXT = ""
 
 
 def find_overlaps(
@@ -31,6 +34,7 @@ def find_overlaps(
     window: int = 16,
     substitutions: int = 4,
     min_words: int = 8,
+    min_chars: int = 20,
     masks: Sequence[str] = MASKS,
 ) -> DataFrame:
     """One row per distinct text, item and alignment that overlap: text_key, item_id, start, end and matched_words.
@@ -38,19 +42,23 @@ def find_overlaps(
     Words are lower-cased runs of letters and digits. An overlap is ``window`` consecutive words of an item, of which
     at most ``substitutions`` differ from, or lie beyond, the document's words beside them. A shorter item must
     appear whole, with no more than its share of substitutions and as many as the masks survive; an item under
-    ``min_words`` proves nothing and is ignored. ``start`` and ``end`` (exclusive) count the document's words from 0.
+    ``min_words`` is allowed none. If its words also have under ``min_chars`` characters, it could occur by chance, and
+    overlaps only a text of just those words. ``start`` and ``end`` (exclusive) count the document's words from 0.
 
-    Null and empty texts overlap nothing. Items with the same words are reported under their lowest id.
+    Null, empty and wordless texts overlap nothing. Items with the same words are reported under their lowest id.
     """
     if mask_tolerance(masks, window, substitutions) < substitutions or mask_tolerance(masks, min_words, 0) < 0:
         raise ValueError("these masks can miss overlaps of that length and tolerance")
     lengths = range(min_words, window + 1)
     required = [length - mask_tolerance(masks, length, length * substitutions // window) for length in lengths]
-    items = _distinct_items(benchmark, item_id_col, item_text_col, min_words)
-    item_seeds = materialize(_seeds(items, "item_key", masks).withColumnRenamed("position", "item_position"))
+    items = _distinct_items(benchmark, item_id_col, item_text_col, min_words, min_chars)
+    own_masks = sorted(row.own_mask for row in items.select("own_mask").dropna().distinct().collect())
+    spaced = _seeds(items.where("own_mask is null"), "item_key", masks)
+    solid = (_seeds(items.where(F.col("own_mask") == mask), "item_key", [mask]) for mask in own_masks)
+    item_seeds = materialize(reduce(DataFrame.union, solid, spaced).withColumnRenamed("position", "item_position"))
 
     texts = docs.select(_text_key(text_col).alias("text_key"), _words(text_col).alias("words"))
-    hits = _seeds(texts, "text_key", masks).join(broadcast_if_few(item_seeds), "seed")
+    hits = _seeds(texts, "text_key", [*masks, *own_masks]).join(broadcast_if_few(item_seeds), "seed")
     shift = F.col("position") - F.col("item_position")
     alignments = materialize(hits.select("text_key", "item_key", shift.alias("shift")).distinct())
 
@@ -67,7 +75,7 @@ def find_overlaps(
         "item_id",
         F.col("words").alias("item_words"),
         span.alias("span"),
-        F.get(F.lit(required), span - min_words).alias("required"),
+        F.when(span < min_words, span).otherwise(F.get(F.lit(required), span - min_words)).alias("required"),
     )
     pairs = alignments.join(wanted, "item_key").join(suspects, "text_key")
     return pairs.select("text_key", "item_id", F.inline(_verified_overlap()))
@@ -114,10 +122,14 @@ def mask_tolerance(masks: Sequence[str], length: int, limit: int) -> int:
     return limit
 
 
-def _distinct_items(benchmark: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+def _distinct_items(benchmark: DataFrame, id_col: str, text_col: str, min_words: int, min_chars: int) -> DataFrame:
+    """The items that have words. One too short for spaced seeds gets an ``own_mask``, which covers all of it."""
     items = benchmark.groupBy(_words(text_col).alias("words")).agg(F.min(id_col).alias("item_id"))
     key = F.unhex(F.md5(F.concat_ws(" ", "words")))
-    return materialize(items.where(F.size("words") >= min_words).withColumn("item_key", key))
+    is_telling = F.length(F.concat_ws("", "words")) >= min_chars
+    solid = F.when(is_telling, F.repeat(F.lit("1"), F.size("words"))).otherwise(_WHOLE_TEXT)
+    own_mask = F.when(F.size("words") < min_words, solid)
+    return materialize(items.where(F.size("words") > 0).withColumns({"item_key": key, "own_mask": own_mask}))
 
 
 def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
@@ -125,11 +137,13 @@ def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     hashed = texts.select(key, F.explode(F.array(F.transform("words", lambda word: F.xxhash64(word)))).alias("hashes"))
     at_each_word = hashed.select(key, "hashes", F.posexplode_outer("hashes").alias("position", "word"))
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
+        if mask == _WHOLE_TEXT:
+            return F.when(F.col("position") == 0, F.xxhash64("hashes"))
         words = [F.get("hashes", F.col("position") + step) for step, bit in enumerate(mask) if bit == "1"]
-        return F.when(F.col("position") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(number), *words))
+        return F.when(F.col("position") + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *words))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
+    seeds = F.array(*map(seed, masks))
     return at_each_word.select(key, "position", F.explode(seeds).alias("seed")).where("seed is not null")
 
 

@@ -22,8 +22,11 @@ def words_of(text: str | None) -> list[str]:
 def overlaps(text: str | None, item_text: str) -> bool:
     words, item = dict(enumerate(words_of(text))), words_of(item_text)
     span = min(len(item), 16)
+    if span < 8:
+        own, wanted = f" {' '.join(words.values())} ", f" {' '.join(item)} "
+        return wanted in own if len("".join(item)) >= 20 else wanted == own
     rare = {word: at for at, word in enumerate(item) if word not in ("the", "of", "and")}
-    for shift in {at - rare[word] for at, word in words.items() if word in rare} if span >= 8 else ():
+    for shift in {at - rare[word] for at, word in words.items() if word in rare}:
         differs = [word != words.get(at + shift) for at, word in enumerate(item)]
         if any(sum(differs[at : at + span]) <= ALLOWED[span] for at in range(len(item) - span + 1)):
             return True
@@ -57,6 +60,24 @@ def test_the_result_equals_trying_every_alignment(spark, broadcast_rows):
     assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id, count in expected if not count)
 
 
+def test_short_items_are_matched_whole(spark):
+    # These benchmark questions are made up for the test.
+    question, unspaced = "Which river crosses Velmoria?", "从前有一座很高的蓝色小山，山上住着几只会唱歌的绿色小猫？"
+    cases = [
+        (question, 1, 4),
+        (f"{prose(1, 30)} {question.upper()} {prose(2, 30)}", 1, 4),
+        ("Which road crosses Velmoria?", None, 0),
+        (f"问题：{unspaced}答案：三只。", 2, 2),
+        ("The end.", 3, 2),
+        (f"{prose(3, 30)} the end", None, 0),
+        ("?!", None, 0),
+    ]
+    docs = frame(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    benchmark = frame(spark, [(1, question), (2, unspaced), (3, "the end"), (4, "?!")])
+    flagged = sorted(flag_contaminated(docs, find_overlaps(docs, benchmark, item_id_col="doc_id")).collect())
+    assert [(row.item_id, row.matched_words) for row in flagged] == [case[1:] for case in cases]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(no_docs):
     assert mask_tolerance(["11111"], 16, 4) == 2 and mask_tolerance(MASKS, 16, 5) == 4
     with pytest.raises(ValueError, match="can miss"):
