@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.llm.corpus import read_table
 from stallbook.llm.decontamination import drop_contaminated, find_overlaps
 from stallbook.llm.jaccard_join import drop_near_duplicates
-from stallbook.llm.queries import sequence_layout
+from stallbook.llm.queries import packed_pieces
 from stallbook.llm.secret_scan import redact_secrets, scan_secrets
 from stallbook.llm.toxicity import drop_toxic, train_toxicity_model
 from stallbook.sources.scratch import scratch_path, scratch_scope
@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence; a null text counts as empty."""
-    return sequence_layout(docs)
+    """Give each piece of each document its token ids and its place in a sequence; a null text counts as empty."""
+    return packed_pieces(docs)
 
 
 STAGES = [

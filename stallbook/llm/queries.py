@@ -14,6 +14,7 @@ from stallbook.llm.quality import apply_quality_rules
 from stallbook.llm.secret_scan import EXAMPLE, LIVE, RULES, scan_secrets
 from stallbook.llm.sharding import assign_shards
 from stallbook.llm.toxicity import score_toxicity, train_toxicity_model
+from stallbook.sources.scratch import materialize
 
 SHARDS = 24
 SEQUENCE_TOKENS = 1024
@@ -97,3 +98,11 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The pieces of these documents with their sequences and offsets, but a checksum in place of their tokens."""
     return pack_pieces(cut_into_pieces(docs, SEQUENCE_TOKENS, END_TOKEN, with_ids=False), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """``sequence_layout`` with each piece's token ``ids``, which are joined on last so that they are shuffled once."""
+    pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, END_TOKEN)
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    layout = pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return layout.join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")

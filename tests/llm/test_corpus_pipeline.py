@@ -3,10 +3,14 @@
 The insult and the credential in this file are made up for the test.
 """
 
+import struct
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from stallbook.llm.corpus import read_table
+from stallbook.llm.queries import sequence_layout
 from stallbook.sources.scratch import materialize
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose
 
@@ -53,5 +57,11 @@ def test_each_stage_takes_effect(spark, corpus):
     assert bag(pieces.where("piece = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+def test_the_last_stage_returns_the_tokens_of_every_piece(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert all(zlib.crc32(struct.pack(f"<{row.length}i", *row.ids)) == row.ids_crc32 for row in pieces)
+    assert bag(row[:-1] for row in pieces) == bag(sequence_layout(odd_docs))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).isEmpty()
