@@ -1,15 +1,17 @@
 """Texts as flat NumPy arrays, for kernels that work on many documents at once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
+RecordStep = Callable[[dict], Iterable[dict]]
 
 CHUNK_BYTES = 1 << 20
 _WORDS_PER_SLAB = 1 << 15
@@ -52,6 +54,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run, schema)
 
 
+def map_records(rows: DataFrame, make_step: Callable[[], RecordStep], columns: str) -> DataFrame:
+    """Replace each row, as a dict, by the rows that a step gives for it; only ``columns`` (in DDL) are kept of them.
+
+    The step is made once per task, and meets the task's rows in order.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Batches) -> Batches:
+        step = make_step()
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([result for row in batch.to_pylist() for result in step(row)], schema)
+
+    return map_batches(rows, run, columns)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive ranges of texts, each of at most ``chunk_bytes`` besides its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -7,7 +7,7 @@ from stallbook.session import split_skewed_joins
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One table of a corpus folder, such as ``documents``, ``pages``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.llm.joins import broadcast_if_few
+from stallbook.operators.joins import attach
 from stallbook.session import shuffle_partitions
+from stallbook.sources.scratch import materialize
 
 _LANES_PER_PARTITION = 2
 
@@ -21,3 +24,20 @@ def number_rows(rows: DataFrame, key: str, order: list[str], name: str) -> DataF
     lane_starts = dealt.groupBy(key, "lane").count().select(key, "lane", before.alias("lane_start"))
     place = F.row_number().over(Window.partitionBy(key, "lane").orderBy(*order)) - 1
     return dealt.join(lane_starts, [key, "lane"]).select(*rows.columns, (F.col("lane_start") + place).alias(name))
+
+
+def rank_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``position``, which counts from 0 along ``order`` within each value of ``key``, and that group's ``size``.
+
+    Nulls come first, and are a group too. All rows are sorted by range, so a large group spans many tasks, and only the
+    lengths of its runs meet. ``rows`` is read twice, and its ``order`` columns should be short.
+    """
+    in_order = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    # Range boundaries are sampled anew in every execution, so the runs hold only once they are written.
+    stored = materialize(in_order.withColumns({"run": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    runs = stored.groupBy(key, "run").agg(F.count("*").alias("rows"), F.max("row").alias("last"))
+    group = Window.partitionBy(key)
+    shift = F.sum("rows").over(group.orderBy("run")) - 1 - F.col("last")
+    shifts = materialize(runs.select(key, "run", shift.alias("shift"), F.sum("rows").over(group).alias("size")))
+    placed = attach(stored, broadcast_if_few(shifts), [key, "run"])
+    return placed.select(*rows.columns, (F.col("row") + F.col("shift")).alias("position"), "size")
