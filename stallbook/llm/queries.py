@@ -14,11 +14,14 @@ from stallbook.llm.quality import apply_quality_rules
 from stallbook.llm.secret_scan import EXAMPLE, LIVE, RULES, scan_secrets
 from stallbook.llm.sharding import assign_shards
 from stallbook.llm.toxicity import score_toxicity, train_toxicity_model
+from stallbook.llm.whitening import fit_whitening, identity_error, is_usable, usual_dimension, whiten
 from stallbook.sources.scratch import materialize
 
 SHARDS = 24
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +98,34 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_layout(read_table(spark, folder, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every finite embedding of the usual length, one row for each.
+
+    Entries are rounded down to whole steps of 1/256, and the fit sees each of the ``n`` distinct vectors once, so that
+    copies do not tilt it. ``deviation`` is the squared distance from their mean in steps, times n squared: a whole
+    number, or null if it exceeds 64 bits. Vectors that span fewer than four directions give fewer components.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    dimension = usual_dimension(embeddings)
+    in_steps = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    usable = embeddings.where(is_usable("embedding", dimension))
+    vectors = materialize(usable.select("vec_id", in_steps.alias("embedding")))
+    distinct = materialize(vectors.select("embedding").distinct())
+    model = fit_whitening(distinct, components=WHITENED_COMPONENTS, dimension=dimension)
+
+    described = F.struct("vec_id", _deviation(distinct, model.count).alias("deviation"))
+    whitened = whiten(vectors.withColumn("vec_id", described), model)
+    return whitened.select("vec_id.*", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The pieces of these documents with their sequences and offsets, but a checksum in place of their tokens."""
     return pack_pieces(cut_into_pieces(docs, SEQUENCE_TOKENS, END_TOKEN, with_ids=False), SEQUENCE_TOKENS)
@@ -106,3 +137,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     layout = pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
     return layout.join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    entries = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
