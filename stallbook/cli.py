@@ -13,8 +13,9 @@ from stallbook.loading.layout import with_clustered_copies
 from stallbook.plans.listings import first_page, page_rows
 from stallbook.plans.registry import JOBS, Job
 from stallbook.session import build_session
+from stallbook.sources.changes import Replace
 from stallbook.sources.shop import Shop
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 from stallbook.streaming.runner import Pace
 
 

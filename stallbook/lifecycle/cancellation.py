@@ -15,10 +15,10 @@ from stallbook.lifecycle.outcomes import (
 )
 from stallbook.maintenance.stock_rules import CANCEL_ORDER, adjust_stock, cancelled_lines, restored_per_product
 from stallbook.operators.joins import look_up, stack
+from stallbook.sources.changes import Append, Upsert
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Upsert
 
 ACTION = "cancel_order"
 WINDOW_HOURS = 24

@@ -16,9 +16,9 @@ from stallbook.lifecycle.outcomes import (
 )
 from stallbook.maintenance.invoices import tax_on
 from stallbook.operators.joins import look_up
+from stallbook.sources.changes import Append, Upsert
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Upsert
 
 ACTION = "mark_order_delivered"
 INVOICE_NUMBER = "INV-{order_id}-{seconds}"

@@ -19,10 +19,10 @@ from stallbook.maintenance.stock_rules import adjust_stock
 from stallbook.operators.balances import with_balance
 from stallbook.operators.joins import look_up, stack, unseen
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.sources.changes import Append, Change
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change
 
 ACTION = "update_inventory"
 

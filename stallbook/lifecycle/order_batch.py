@@ -7,9 +7,11 @@ from stallbook.lifecycle.outcomes import pending
 from stallbook.lifecycle.placement import ACTION, plan_placements
 from stallbook.loading.normalize import coupon_usage
 from stallbook.operators.joins import stack
+from stallbook.sources.changes import Replace
+from stallbook.sources.partitions import partition_in
 from stallbook.sources.schemas import conform, stored_columns
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Draft, Replace, Snapshot, Store, count_rows
+from stallbook.sources.store import Draft, Snapshot, Store, count_rows
 
 APPENDED = ("orders", "order_items", "payments", "stock_movements", "coupon_usage")
 UPDATED = ("inventory", "coupons")
@@ -88,10 +90,8 @@ def _check_unchanged(store: Store, expected: dict[str, int]) -> dict[str, int]:
 
 
 def _updated_rows(before: Snapshot, after: Snapshot, table: str) -> DataFrame:
-    old, new, keys = before.read(table), after.read(table), after.updated_keys(table)
-    if keys is not None:
-        old, new = (rows.join(keys, keys.columns, "left_semi") for rows in (old, new))
-    return new.subtract(old)
+    rewritten = set(map(partition_in, after.tables[table].folders.keys() - before.tables[table].folders.keys()))
+    return after.read(table, rewritten.__contains__).subtract(before.read(table, rewritten.__contains__))
 
 
 def _receipt(before: Snapshot, after: Snapshot) -> DataFrame:

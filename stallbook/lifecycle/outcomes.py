@@ -10,10 +10,10 @@ from stallbook.functions.text import first_match
 from stallbook.operators.hot_keys import with_group_totals
 from stallbook.operators.joins import attach, in_range_of, unseen
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.sources.changes import Append, Upsert
 from stallbook.sources.requests import requests_of, rows_of
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.shop import Shop
-from stallbook.sources.store import Append, Upsert
 
 OUTCOMES = "request_outcomes"
 INVALID = "Invalid request"

@@ -15,9 +15,9 @@ from stallbook.lifecycle.outcomes import (
     stored_outcomes,
 )
 from stallbook.operators.joins import look_up
+from stallbook.sources.changes import Append, Change
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change
 
 ACTION = "refund_payment"
 

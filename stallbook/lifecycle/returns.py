@@ -16,10 +16,10 @@ from stallbook.lifecycle.refunds import pay_back, payment_facts
 from stallbook.maintenance.stock_rules import PROCESS_RETURN, adjust_stock, first_warehouses
 from stallbook.operators.joins import attach, look_up, stack
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.sources.changes import Append
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append
 
 ACTION = "process_return"
 WINDOW_DAYS = 7

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.text import first_match
 from stallbook.loading.normalize import split_by_status
+from stallbook.sources.changes import Replace
 from stallbook.sources.scratch import write_parquet
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 TABLE = "orders_partitioned"
 YEAR_BOUNDS = (2025, 2026, 2027)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.text import slug
 from stallbook.loading.marketplace import append_new
 from stallbook.maintenance.ratings import with_default_rating
+from stallbook.sources.changes import Replace
 from stallbook.sources.schemas import LEDGERS, STOCK_KEY, conform
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 OPENING = "opening_stock"
 OPENING_NOTE = "Initial stock"

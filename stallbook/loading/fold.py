@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.loading.normalize import key_of
 from stallbook.operators.joins import stack
+from stallbook.sources.changes import Replace
 from stallbook.sources.normalized import folded
 from stallbook.sources.schemas import DATABASE, EXPORT, EXPORT_NAMES, conform
 from stallbook.sources.scratch import scratch_path
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 
 def export_marketplace(

@@ -11,11 +11,12 @@ from stallbook.operators.joins import stack
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.reports.measures import revenue_by
 from stallbook.session import shuffle_partitions
+from stallbook.sources.changes import Replace
 from stallbook.sources.files import SharedPath
 from stallbook.sources.schemas import ddl
 from stallbook.sources.scratch import write_parquet
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 ORDER_KEYS = {"orders": "id", "order_items": "order_id", "payments": "order_id"}
 PROJECTION = ("order_id", "product_id", "quantity", "unit_price")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stallbook.loading.normalize import QUARANTINE, key_of, normalized_tables
 from stallbook.operators.joins import unseen
 from stallbook.session import run_together
+from stallbook.sources.changes import Append, Replace
 from stallbook.sources.schemas import DATABASE
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Replace, Store
+from stallbook.sources.store import Store
 
 MODES = ("replace", "append")
 

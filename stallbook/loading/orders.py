@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.loading.normalize import QUARANTINE, split_by_status, with_default_status
 from stallbook.operators.batches import key_ranges
 from stallbook.operators.joins import unseen
+from stallbook.sources.changes import Append
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Store
+from stallbook.sources.store import Store
 
 _COLUMNS = ("id", "customer_id", "shipping_address_id", "status", "total_amount", "created_at", "delivered_at")
 

@@ -9,8 +9,9 @@ from stallbook.lifecycle.placement import gateway_reference
 from stallbook.maintenance.invoices import invoices_of
 from stallbook.operators.joins import unseen
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.sources.changes import Append
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Store
+from stallbook.sources.store import Store
 
 # The ways to pay.
 PAYMENT_METHODS = ["card", "upi", "netbanking", "wallet", "cod"]

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stallbook.lifecycle.outcomes import NOT_FOUND, logged, note_late, pending, record, with_verdict
 from stallbook.operators.joins import look_up
 from stallbook.operators.ordered import OrderedGroups, latest
+from stallbook.sources.changes import Append, Change, Upsert
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change, Upsert
 
 STOCK_COUNT = "stock_count"
 

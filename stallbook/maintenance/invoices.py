@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from stallbook.functions.money import AMOUNT, percent_of
 from stallbook.functions.text import template
 from stallbook.operators.joins import unseen
+from stallbook.sources.changes import Append
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append
 
 TAX_PERCENT = 18
 INVOICE_NUMBER = "INV-{order_id}-{payment_id}"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.batches import key_ranges
+from stallbook.sources.changes import Upsert, partitioned_copy
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Upsert
 
 
 def merge_status_batch(shop: Shop, changes: DataFrame) -> None:
@@ -29,7 +29,7 @@ def merge_order_status_changes(
     """
     shop = Shop.for_update(spark, source, output)
     if "last_seq" not in shop["orders"].columns:
-        shop.commit([Replace("orders", shop["orders"].withColumn("last_seq", F.expr("cast(null as bigint)")))])
+        shop.commit(partitioned_copy("orders", shop["orders"].withColumn("last_seq", F.expr("cast(null as bigint)"))))
     changes = shop["request_log"].where("action = 'status_change' and new_status is not null")
     for in_batch in key_ranges(changes, "seq", batches):
         merge_status_batch(shop, changes.where(in_batch))

@@ -10,9 +10,9 @@ from stallbook.functions.dates import moment
 from stallbook.functions.money import RATING
 from stallbook.operators.joins import attach
 from stallbook.reports.measures import average_stars, ratings_in
+from stallbook.sources.changes import Upsert, partitioned_copy
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Upsert
 
 
 def with_default_rating(products: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def refresh_product_ratings(
     """
     shop = Shop.for_update(spark, source, output)
     if "avg_rating" not in shop["products"].columns:
-        shop.commit([Replace("products", with_default_rating(shop["products"]))])
+        shop.commit(partitioned_copy("products", with_default_rating(shop["products"])))
     ratings = ratings_in(shop["feedback"])
     touched = ratings.where(F.col("created_at") >= moment(since)).select("product_id").distinct()
     means = materialize(

@@ -10,10 +10,10 @@ from stallbook.functions.dates import moment, month_label
 from stallbook.functions.money import TOTAL, from_cents, line_cents
 from stallbook.operators.joins import attach
 from stallbook.reports.measures import order_months
+from stallbook.sources.changes import Append, Upsert
 from stallbook.sources.schemas import SELLER_MONTH_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Upsert
 
 _TABLE = "monthly_revenue"
 

@@ -21,11 +21,11 @@ from stallbook.maintenance.stock_rules import (
     sold_lines,
 )
 from stallbook.operators.joins import stack
+from stallbook.sources.changes import Append, Change
 from stallbook.sources.requests import cancellations_in
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change
 
 
 def deduct_stock_for_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import template
 from stallbook.operators.joins import attach, in_range_of, unseen
+from stallbook.sources.changes import Upsert
 from stallbook.sources.schemas import STOCK_KEY
-from stallbook.sources.store import Upsert
 
 _LINE = ("id as order_item_id", "order_id", "product_id", "quantity")
 

@@ -1,9 +1,10 @@
-"""Publishing the summary tables and dashboard views, for analysts to query by name in SQL.
+"""Publishing the shop's tables, the summary tables and dashboard views, for analysts to query by name in SQL.
 
 They go into Spark's catalog, so they outlive the session, and the application too where the catalog is a metastore.
 The statements of the views are in the folder ``views``.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from importlib.resources import files
@@ -14,13 +15,15 @@ from stallbook.defaults import AS_OF
 from stallbook.lifecycle.placement import place_orders
 from stallbook.operators.joins import stack
 from stallbook.reports.dashboard import product_ratings, top_products
-from stallbook.sources.catalog import DASHBOARD_TABLES, PUBLISHED, VIEWED_TABLES, database_of, expose
-from stallbook.sources.normalized import folded_sql
-from stallbook.sources.schemas import conform, stored_columns
+from stallbook.sources.catalog import PUBLISHED, define_view, expose
+from stallbook.sources.changes import Declare, Replace
+from stallbook.sources.normalized import folded_sql, parts_of
+from stallbook.sources.schemas import DATABASE, SHOP_LEDGERS, conform, stored_columns
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Declare, Replace, Store
+from stallbook.sources.store import Store, count_rows
 
+DASHBOARD_TABLES = ("users", "products", "inventory", "orders", "order_items", "payments", "returns", "cart_items")
 SUMMARIES = {"product_avg_ratings": product_ratings, "top_products_per_seller": top_products}
 
 # Every published object, and the column whose sum shows at a glance whether it has changed.
@@ -41,6 +44,18 @@ _EXPORTED_REFUNDS = """
     union all"""
 
 
+def publish_tables(
+    spark: SparkSession, source: Source, output: str | None = None, *, database: str = "shop"
+) -> DataFrame:
+    """Let every session read the shop's tables and ledgers by name, such as ``shop.orders``, and count their rows so.
+
+    They follow every later commit to ``output``, and a query sees each commit in all its tables or in none.
+    """
+    shop = Shop.for_update(spark, source, output)
+    names = register_tables(shop, [*DATABASE, *SHOP_LEDGERS], database)
+    return count_rows(spark, {name: spark.table(f"{database}.{name}") for name in names})
+
+
 def publish_reports(
     spark: SparkSession,
     source: Source,
@@ -93,26 +108,46 @@ def query_live_dashboards(
     return shop.store.read(_TOTALS_BEFORE).union(materialize(_as_analyst(spark, database, "after"), spark))
 
 
+def register_tables(shop: Shop, tables: Sequence[str], database: str) -> list[str]:
+    """Enter tables in a catalog database, and list them. In a normalised store, so are their parts."""
+    underlying = _exposed(shop, tables)
+    shop.spark.sql(f"create database if not exists {database}")
+    names = _stored_names(shop, tables)
+    for name in names:
+        define_view(shop.spark, f"{database}.{name}", f"select * from {underlying}.{name}")
+    return names
+
+
 def register_views(shop: Shop, summaries: Store, as_of: datetime = AS_OF, database: str = "default") -> None:
     """Enter stored summaries and the views in the catalog, without computing anything."""
-    starts = shop.starting_points([*DASHBOARD_TABLES, "refunds"])
-    copies = [change for change in starts if isinstance(change, Replace)]
-    if copies or PUBLISHED not in shop.store.marks:
-        shop.commit(copies, {PUBLISHED: 1})
-    # The export's own tables are only drafted, so that the store does not get tied to this export.
-    tables = shop.store.stage([change for change in starts if isinstance(change, Declare)])
-    underlying = database_of(shop.spark, shop.store.root)
-    expose(tables, VIEWED_TABLES & tables.tables.keys(), underlying)
-    expose(summaries, SUMMARIES, database)
+    underlying = _exposed(shop, [*DASHBOARD_TABLES, "refunds"])
+    snapshots = underlying if summaries is shop.store else expose(summaries)
+    shop.spark.sql(f"create database if not exists {database}")
+    for table in SUMMARIES:
+        define_view(shop.spark, f"{database}.{table}", f"select * from {snapshots}.{table}")
 
-    names = {table: f"{underlying}.{table}" for table in VIEWED_TABLES}
+    names = {table: f"{underlying}.{table}" for table in (*DASHBOARD_TABLES, "refunds")}
     names |= {table: f"{database}.{table}" for table in SUMMARIES}
     if shop.is_normalized:
         names |= {table: folded_sql(table, underlying) for table in DASHBOARD_TABLES}
     names["exported_refunds"] = "" if shop.is_normalized else _EXPORTED_REFUNDS.format(**names)
     for view in VIEWS:
         statement = (files(__package__) / "views" / f"{view}.sql").read_text(encoding="utf-8")
-        shop.spark.sql(f"create or replace view {database}.{view} as {statement.format(as_of=as_of, **names)}")
+        define_view(shop.spark, f"{database}.{view}", statement.format(as_of=as_of, **names))
+
+
+def _exposed(shop: Shop, tables: Sequence[str]) -> str:
+    """Put the shop's store in the catalog, with those of these tables that it lacks, and name its database."""
+    starts = shop.starting_points(_stored_names(shop, tables))
+    copies = [change for change in starts if isinstance(change, Replace)]
+    if copies or PUBLISHED not in shop.store.marks:
+        shop.commit(copies, {PUBLISHED: 1})
+    # The export's own tables are only drafted, so that the store does not get tied to this export.
+    return expose(shop.store.stage([change for change in starts if isinstance(change, Declare)]))
+
+
+def _stored_names(shop: Shop, tables: Sequence[str]) -> list[str]:
+    return sorted(set().union(*map(parts_of, tables)) if shop.is_normalized else tables)
 
 
 def _as_analyst(spark: SparkSession, database: str, phase: str) -> DataFrame:

@@ -11,9 +11,10 @@ from stallbook.defaults import AS_OF
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.reports import carts, catalog, customers, measures, orders, product_sales, sellers, trends
 from stallbook.session import run_together
+from stallbook.sources.changes import Replace
 from stallbook.sources.scratch import materialize, scratch_path
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 Report = Callable[..., DataFrame]
 

@@ -1,14 +1,32 @@
+-- Spark cannot split a hot key on the right of a left join. So an order's payments and returns are dealt into lanes by
+-- their ids. The order first meets its pairs of lanes, and each pair then meets its own rows, in a task of its own.
 with paid as (
+    select order_id, pmod(xxhash64(id), 256) as payment_lane, method as payment_method, status as payment_status
+    from {payments} as payments
+), refunded as (
     {exported_refunds}
     select return_id, amount from {refunds} as refunds
 ), returned as (
-    select order_id, returns.id as return_id, paid.amount as refund_amount
-    from {returns} as returns left join paid on paid.return_id = returns.id
+    select order_id, pmod(xxhash64(id), 256) as return_lane, id as return_id from {returns} as returns
+), payment_lanes as (
+    select distinct order_id, payment_lane from paid
+), return_lanes as (
+    select distinct order_id, return_lane from returned
+), placed as (
+    select orders.id as order_id, email as customer_email, orders.status as order_status, total_amount,
+           orders.created_at
+    from {orders} as orders join {users} as users on users.id = orders.customer_id
+), returned_by_lane as (
+    select returned.order_id as returned_order_id, payment_lane as beside_lane, return_lane as own_lane, return_id,
+           amount
+    from returned
+    left join refunded using (return_id)
+    left join payment_lanes on payment_lanes.order_id <=> returned.order_id
 )
-select orders.id as order_id, email as customer_email, orders.status as order_status, total_amount,
-       orders.created_at, payments.method as payment_method, payments.status as payment_status,
-       if(return_id is null, 'No Return', 'Returned') as return_status, refund_amount
-from {orders} as orders
-join {users} as users on users.id = orders.customer_id
-left join {payments} as payments on payments.order_id = orders.id
-left join returned on returned.order_id = orders.id
+select order_id, customer_email, order_status, total_amount, created_at, payment_method, payment_status,
+       if(return_id is null, 'No Return', 'Returned') as return_status, amount as refund_amount
+from placed
+left join payment_lanes using (order_id)
+left join return_lanes using (order_id)
+left join paid using (order_id, payment_lane)
+left join returned_by_lane on returned_order_id = order_id and beside_lane <=> payment_lane and own_lane = return_lane

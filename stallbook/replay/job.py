@@ -18,11 +18,11 @@ from stallbook.replay.orders import STATUS_CHANGE, changed_orders, status_cancel
 from stallbook.replay.payments import refunded_payments
 from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
 from stallbook.replay.stock import changed_stock, raised_alerts, request_balances
+from stallbook.sources.changes import Append, Change, Upsert
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, STOCK_KEY
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change, Upsert
 
 _RESULT = ("seq", "action", "accepted", "reason", "message", "order_id", "payment_id", "return_id")
 

@@ -7,8 +7,9 @@ from stallbook.functions.money import RATING, cents, from_cents, line_cents, rou
 from stallbook.operators.joins import attach
 from stallbook.operators.ranking import first_rows
 from stallbook.reports.measures import named_sellers, product_names, rating_totals, ratings_in, units_by
+from stallbook.sources.changes import Replace
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Replace, Store
+from stallbook.sources.store import Store
 
 
 def product_avg_ratings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
-"""A shop's tables as views in Spark's catalog, where every session can find them.
+"""A shop's tables in Spark's catalog, where every session can find them and sees each commit whole.
 
-A view lists the folders that make up its table, so each commit to a published store points the views at the new ones.
+Each table is a partitioned external table with one partition per stored folder, and a view of the partitions that
+belong to the current *edition*. The edition's number is itself a view, of one row. A commit first adds and ends
+partitions for the next edition, which no reader can notice, and then alters that one view. Spark looks a view up once
+per query, so a query sees all its tables before the commit or all after it, and a stop halfway changes nothing.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from hashlib import sha256
 from typing import TYPE_CHECKING
 
@@ -11,41 +14,110 @@ from pyspark.sql import SparkSession
 
 from stallbook.sources.files import SharedPath
 from stallbook.sources.normalized import parts_of
+from stallbook.sources.schemas import DATABASE, SHOP_LEDGERS, ddl
 
 if TYPE_CHECKING:
-    from stallbook.sources.store import Snapshot
+    from stallbook.sources.store import Snapshot, StoredTable
 
 # The mark of a store whose tables are in the catalog.
 PUBLISHED = "published"
-# The exported tables that the dashboards read, and all the stored tables that those can be made from.
-DASHBOARD_TABLES = ("users", "products", "inventory", "orders", "order_items", "payments", "returns", "cart_items")
-VIEWED_TABLES = frozenset(part for table in DASHBOARD_TABLES for part in parts_of(table))
+# The stored tables that analysts may read; the others are the workings of jobs.
+PUBLIC_TABLES = frozenset(
+    {*DATABASE, *SHOP_LEDGERS, "product_avg_ratings", "top_products_per_seller"}.union(*map(parts_of, DATABASE))
+)
+# For how many editions a query that was planned earlier still finds its partitions.
+KEPT_EDITIONS = 100
+
+_OPEN_END = 2**62
 
 
 def database_of(spark: SparkSession, root: str) -> str:
-    """The name of the database that holds the views of a store's tables."""
-    return f"stallbook_{sha256(SharedPath(spark, root).uri().encode()).hexdigest()[:16]}"
+    """The name of the database that holds a store's tables."""
+    return f"stallbook_{_digest(SharedPath(spark, root).uri())}"
+
+
+def expose(snapshot: "Snapshot", exposed: Mapping[str, "StoredTable"] | None = None) -> str:
+    """Make the snapshot's public tables the next edition, and name their database.
+
+    ``exposed`` are tables that the catalog is known to hold already, which saves looking at those that are unchanged.
+    """
+    spark, database, exposed = snapshot.spark, database_of(snapshot.spark, snapshot.root), exposed or {}
+    public = {name: stored for name, stored in snapshot.tables.items() if name in PUBLIC_TABLES}
+    changed = [name for name, stored in public.items() if stored != exposed.get(name)]
+    if not changed:
+        return database
+    reshaped = [name for name in changed if name not in exposed or _shape(exposed[name]) != _shape(public[name])]
+    spark.sql(f"create database if not exists {database}")
+    spark.sql(f"create view if not exists {database}.edition as select 0L as number, array('') as copied")
+    edition = spark.table(f"{database}.edition").first().number + 1
+
+    for name in reshaped:
+        _create_table(snapshot, name, f"{database}.{name}_folders")
+    for name in changed:
+        _set_partitions(spark, f"{database}.{name}_folders", snapshot.root, list(public[name].folders), edition)
+    copied = ", ".join(["''", *(f"'{name}'" for name, stored in public.items() if not stored.origin)])
+    spark.sql(f"alter view {database}.edition as select {edition}L as number, array({copied}) as copied")
+    for name in reshaped:
+        define_view(spark, f"{database}.{name}", _current_rows(database, name, public[name]))
+    return database
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or change a view. Unlike ``create or replace``, this leaves no moment at which it is missing."""
+    verb = "alter view" if spark.catalog.tableExists(name) else "create view if not exists"
+    spark.sql(f"{verb} {name} as {query}")
+
+
+def location(spark: SparkSession, path: str) -> str:
+    """The ``location`` clause for a path."""
+    return "location '{}'".format(SharedPath(spark, path).uri().replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _create_table(snapshot: "Snapshot", name: str, table: str) -> None:
+    spark, columns = snapshot.spark, snapshot.tables[name].columns
+    spark.sql(
+        f"""
+        create table if not exists {table} ({ddl(columns)}) using parquet
+        partitioned by (until bigint, since bigint, folder string) {location(spark, f"{snapshot.root}/{name}")}
+        """
+    )
+    present = spark.table(table).columns
+    if added := {column: kind for column, kind in columns.items() if column not in present}:
+        spark.sql(f"alter table {table} add columns ({ddl(added)})")
+
+
+def _set_partitions(spark: SparkSession, table: str, root: str, folders: list[str], edition: int) -> None:
+    """Make these the table's folders from ``edition`` on. The table is external, so no statement touches a file."""
+
+    def spec(until: int | str, since: int | str, folder: str) -> str:
+        return f"partition (until = {until}, since = {since}, folder = '{folder}')"
+
+    missing = {_digest(folder): f"{root}/{folder}" for folder in folders}
+    for (partition,) in spark.sql(f"show partitions {table}").collect():
+        until, since, folder = (part.partition("=")[2] for part in partition.split("/"))
+        if int(until) == _OPEN_END and not missing.pop(folder, None):
+            spark.sql(f"alter table {table} {spec(until, since, folder)} rename to {spec(edition, since, folder)}")
+        elif int(until) <= edition - KEPT_EDITIONS:
+            spark.sql(f"alter table {table} drop {spec(until, since, folder)}")
+    if missing:
+        added = (f"{spec(_OPEN_END, edition, key)} {location(spark, path)}" for key, path in missing.items())
+        spark.sql(f"alter table {table} add {' '.join(added)}")
 
 
-def expose(tables: "Snapshot", names: Iterable[str], database: str) -> None:
-    """Create or replace a view of each named table, as it is in the snapshot."""
-    tables.spark.sql(f"create database if not exists {database}")
-    for name in names:
-        tables.spark.sql(f"create or replace view {database}.{name} as {_select(tables, name)}")
+def _current_rows(database: str, name: str, stored: "StoredTable") -> str:
+    columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in stored.columns.items())
+    number, copied = (f"(select {column} from {database}.edition)" for column in ("number", "copied"))
+    own = f"select {columns} from {database}.{name}_folders where since <= {number} and until > {number}"
+    if not stored.origin:
+        return own
+    # The exported file, which cannot be a partition, counts until an update has copied its rows into the store.
+    exported = f"select {columns} from parquet.`{stored.origin.replace('`', '``')}`"
+    return f"{own} union all {exported} where not array_contains({copied}, '{name}')"
 
 
-def _select(tables: "Snapshot", name: str) -> str:
-    stored = tables.tables[name]
+def _shape(stored: "StoredTable") -> tuple:
+    return stored.columns, stored.origin
 
-    def scan(paths: list[str]) -> str:
-        if not paths:
-            return f"select {', '.join(f'cast(null as {kind}) as `{c}`' for c, kind in stored.columns.items())} limit 0"
-        columns = ", ".join(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in stored.columns.items())
-        uris = (SharedPath(tables.spark, path).uri().replace("`", "``") for path in paths)
-        return " union all ".join(f"select {columns} from parquet.`{uri}`" for uri in uris)
 
-    query, columns = scan(tables.paths(name)), ", ".join(f"`{column}`" for column in stored.columns)
-    for patch in stored.patches:
-        newer, key = scan([f"{tables.root}/{patch}"]), ", ".join(stored.key)
-        query = f"{newer} union all select {columns} from ({query}) left anti join ({newer}) using ({key})"
-    return query
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()[:16]

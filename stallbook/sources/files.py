@@ -26,6 +26,11 @@ class SharedPath:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def sub_folder_sizes(self) -> dict[str, int]:
+        """The bytes in each folder directly below the path, by its name."""
+        folders = [status.getPath() for status in self._fs.listStatus(self._path) if status.isDirectory()]
+        return dict(sorted((path.getName(), self._fs.getContentSummary(path).getLength()) for path in folders))
+
     def fingerprint(self) -> str:
         """A text that changes when files at the path are added, removed or replaced."""
         status = self._fs.getFileStatus(self._path)
@@ -79,6 +84,12 @@ class OwnFolder(SharedPath):
         """Remove the folder and what was written to it."""
         self._fs.delete(self._path, True)
 
+    def keep_only(self, names: set[str]) -> None:
+        """Remove what was written to the folder, but for the sub-folders of these names."""
+        for path in [status.getPath() for status in self._fs.listStatus(self._path)]:
+            if path.getName() not in names:
+                self._fs.delete(path, True)
+
     def remove_on_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
         self._fs.mkdirs(self._path)

@@ -136,10 +136,29 @@ EXPORT: dict[str, Columns] = {
         "old_status": TEXT,
         "new_status": TEXT,
     },
+    "followup_log": {
+        "seq": ID,
+        "requested_at": TIME,
+        "action": TEXT,
+        "placed_seq": ID,
+        "customer_id": ID,
+        "address_id": ID,
+        "product_id": ID,
+        "warehouse_id": ID,
+        "quantity": "int",
+        "amount": AMOUNT,
+        "coupon_code": TEXT,
+        "method": TEXT,
+        "movement": TEXT,
+        "reason_code": TEXT,
+        "item_condition": TEXT,
+        "old_status": TEXT,
+        "new_status": TEXT,
+    },
 }
 
 # The exported tables that a shop's database holds.
-DATABASE = tuple(table for table in EXPORT if table != "request_log")
+DATABASE = tuple(table for table in EXPORT if table not in ("request_log", "followup_log"))
 
 # Tables that are exported under another name.
 EXPORT_NAMES = {"orders": "shop_orders", "returns": "order_returns"}
@@ -230,11 +249,15 @@ LEDGERS: dict[str, Columns] = {
         "reason": TEXT,
         "message": TEXT,
         "order_id": ID,
+        "order_item_id": ID,
         "payment_id": ID,
         "return_id": ID,
         "product_id": ID,
         "warehouse_id": ID,
         "quantity": "int",
+        "threshold": "int",
+        "movement": TEXT,
+        "note": TEXT,
         "requested_at": TIME,
         "reorder_threshold": "int",
         "balance_before": "bigint",
@@ -249,8 +272,43 @@ LEDGERS: dict[str, Columns] = {
         "invoice_number": TEXT,
         "tax_amount": AMOUNT,
         "invoice_total": AMOUNT,
+        "stock_change": "bigint",
+        "movements": "bigint",
+        "invoices": "bigint",
+        "alerts": "bigint",
     },
 }
+LEDGERS["followup_outcomes"] = LEDGERS["request_outcomes"] | {
+    "placed_order_id": ID,
+    "placed_item_id": ID,
+    "placed_payment_id": ID,
+    "order_status": TEXT,
+    "payment_status": TEXT,
+}
+
+# The ledgers that belong to the shop's business, unlike those in which jobs keep their place.
+SHOP_LEDGERS = ("stock_movements", "inventory_alerts", "invoices", "refunds", "coupon_usage")
+
+# What stored tables are partitioned by: ids by their ranges, other columns by their values. No update changes these.
+PARTITION_KEYS = {
+    "products": ["id"],
+    "inventory": ["product_id"],
+    "orders": ["id"],
+    "order_items": ["order_id"],
+    "payments": ["id"],
+    "stock_movements": ["cause", "source_id"],
+    "inventory_alerts": ["seq"],
+    "invoices": ["payment_id"],
+    "request_outcomes": ["seq"],
+    "followup_outcomes": ["seq"],
+    "monthly_revenue": ["order_month"],
+    "counted_lines": ["id"],
+    "live_ratings": ["product_id"],
+    "live_carts": ["cart_id"],
+    "live_revenue": ["order_month"],
+    "arrived_orders": ["order_id"],
+    "waiting_lines": ["order_id"],
+}
 
 
 class SchemaMismatch(ValueError):

@@ -1,9 +1,10 @@
 """The marketplace's tables: an export, with whatever jobs have changed since laid over it."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from hashlib import sha256
+from math import inf
 from os import PathLike
 from uuid import uuid4
 
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.session import run_together, split_skewed_joins
 from stallbook.sources import schemas
+from stallbook.sources.changes import Change, Declare, Replace
 from stallbook.sources.files import SharedPath
 from stallbook.sources.normalized import folded, parts_of
-from stallbook.sources.store import Change, Declare, Draft, Replace, Store
+from stallbook.sources.partitions import partition_in, partitions_of, range_start
+from stallbook.sources.store import Draft, Store
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,20 @@ class Shop:
         return replace(self, frames={**self.frames, **frames})
 
     def __getitem__(self, table: str) -> DataFrame:
-        if self.is_normalized and table in schemas.DATABASE:
-            return folded(table, self.store.read)
-        return self.store.read(table) if self.has_changed(table) else self.exported(table)
+        return self._read(table, lambda partition: True)
+
+    def near(self, table: str, keys: DataFrame) -> DataFrame:
+        """The table less its stored partitions that no row of ``keys`` belongs to; those are not even listed."""
+        if not self._has_partitions(table):
+            return self[table]
+        return self._read(table, partitions_of(keys, self.store.tables[table].partitioning).__contains__)
+
+    def onward(self, table: str, keys: DataFrame) -> DataFrame:
+        """A table that is partitioned by one id, less the stored partitions that lie before all of ``keys``."""
+        if not self._has_partitions(table):
+            return self[table]
+        first = min(map(range_start, partitions_of(keys, self.store.tables[table].partitioning)), default=inf)
+        return self._read(table, lambda partition: range_start(partition) >= first)
 
     @property
     def is_normalized(self) -> bool:
@@ -104,8 +118,8 @@ class Shop:
     def stage(self, changes: Sequence[Change]) -> Draft:
         """Write changes without making them visible yet.
 
-        An exported table is not copied when it first changes: the store refers to the export's files
-        and holds only the new and updated rows.
+        An exported table is not copied while rows are only added to it: the store refers to the export's files.
+        Its first update copies it into partitions, and later ones rewrite just the partitions that they touch.
         """
         replaced = {change.table for change in changes if isinstance(change, Replace)}
         changed = {change.table for change in changes}
@@ -116,6 +130,17 @@ class Shop:
         known = schemas.EXPORT.keys() | schemas.LEDGERS.keys()
         return [self._starting_point(table) for table in sorted(tables) if table in known and table not in self.store]
 
+    def _read(self, table: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        def stored(name: str) -> DataFrame:
+            return self.store.read(name, is_wanted) if name == table else self.store.read(name)
+
+        if self.is_normalized and table in schemas.DATABASE:
+            return folded(table, stored)
+        return stored(table) if self.has_changed(table) else self.exported(table)
+
+    def _has_partitions(self, table: str) -> bool:
+        return self.has_changed(table) and len(set(map(partition_in, self.store.tables[table].folders))) > 1
+
     def _starting_point(self, table: str) -> Change:
         columns = schemas.stored_columns(table)
         if table in self.frames:

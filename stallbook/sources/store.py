@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes each change to a new folder; nothing stored is ever overwritten. A commit then adds one
-numbered JSON file that lists the folders making up every table, and readers follow the highest
+A table is just the rows of its folders. Spark writes each change to new ones, so nothing stored is ever overwritten.
+A commit then adds one numbered JSON file that lists the folders of every table, and readers follow the highest
 number. A job that stops before writing that file has changed nothing.
 """
 
@@ -11,72 +11,37 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.session import run_together
-from stallbook.sources.catalog import PUBLISHED, VIEWED_TABLES, database_of, expose
+from stallbook.sources import partitions
+from stallbook.sources.catalog import PUBLISHED, expose
+from stallbook.sources.changes import Change, Declare, Delete, Replace, Upsert
 from stallbook.sources.files import OwnFolder, SharedPath
-from stallbook.sources.schemas import Columns, conform, ddl, empty_table
-from stallbook.sources.scratch import scratch_path, write_parquet
-
-# A table is due for compaction beyond this many folders, or this share of updated bytes.
-MAX_FOLDERS = 256
-MAX_PATCH_SHARE = 0.25
-# This many patches of one generation become one of the next, so a row is rewritten once per generation.
-PATCHES_PER_MERGE = 4
+from stallbook.sources.schemas import PARTITION_KEYS, Columns, conform, ddl, empty_table
+from stallbook.sources.scratch import materialize, scratch_path, write_parquet
 
 
 @dataclass(frozen=True)
-class Declare:
-    """Start a table without writing: empty, or with the rows of Parquet files kept elsewhere."""
+class StoredTable:
+    """Where a table's rows are: in ``origin``, and in the store's ``folders``, which are given with their bytes."""
 
-    table: str
     columns: Columns
+    partitioning: str | None = None
     origin: str | None = None
-
-
-@dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the whole table. ``write`` chooses the file layout."""
-
-    table: str
-    rows: DataFrame
+    folders: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
-    write: Callable[[DataFrame, str], None] = write_parquet
-
-
-@dataclass(frozen=True)
-class Append:
-    """Add rows to a table."""
 
-    table: str
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Replace the rows that have these keys and add the others. Untouched rows are not rewritten."""
-
-    table: str
-    rows: DataFrame
-    key: Sequence[str] = ("id",)
-
-
-Change = Declare | Replace | Append | Upsert
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Where a table's rows are: in ``origin`` and ``folders``, unless a later one of ``patches`` has their key."""
+    def within(self, is_wanted: Callable[[str], bool]) -> "StoredTable":
+        """The part of the table that can hold rows of the wanted partitions."""
+        names = {folder: partitions.partition_in(folder) for folder in self.folders}
+        return self.without(folder for folder, name in names.items() if name and not is_wanted(name))
 
-    columns: Columns
-    origin: str | None = None
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    upserts: int = 0
-    key: Sequence[str] = ()
-    properties: dict = field(default_factory=dict)
+    def without(self, folders: Iterable[str]) -> "StoredTable":
+        """The table less some of its folders."""
+        dropped = set(folders)
+        return replace(self, folders={folder: size for folder, size in self.folders.items() if folder not in dropped})
 
 
 Tables = dict[str, StoredTable]
@@ -97,39 +62,30 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. Later commits do not affect the DataFrame."""
-        stored = self.tables[table]
-        rows = self._scan(stored.columns, self.paths(table))
-        return _patched(rows, self._patches(stored), stored.key)
+    def read(self, table: str, is_wanted: Callable[[str], bool] = lambda partition: True) -> DataFrame:
+        """The table's rows, less the folders of unwanted partitions. Later commits do not affect the DataFrame."""
+        return self._scan(self.tables[table].within(is_wanted))
 
     def is_stamped(self, table: str, properties: dict) -> bool:
         """Whether the table was last replaced with these properties and has not changed since."""
         return table in self and self.tables[table].properties == properties
 
     def paths(self, table: str) -> list[str]:
-        """The folders that hold the table, not counting updates."""
-        stored = self.tables[table]
-        own = [f"{self.root}/{folder}" for folder in stored.folders]
-        return [stored.origin, *own] if stored.origin else own
-
-    def updated_keys(self, table: str) -> DataFrame | None:
-        """The keys that upserts have written since the table was last replaced, if there were any."""
-        stored = self.tables[table]
-        paths = [f"{self.root}/{patch}" for patch in stored.patches]
-        return self._scan(stored.columns, paths).select(*stored.key) if paths else None
+        """The folders that hold the table."""
+        return self._paths(self.tables[table])
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, counted from storage."""
         return count_rows(self.spark, {table: self.read(table) for table in tables})
 
-    def _patches(self, stored: StoredTable) -> list[DataFrame]:
-        return [self._scan(stored.columns, [f"{self.root}/{patch}"]) for patch in stored.patches]
+    def _paths(self, stored: StoredTable) -> list[str]:
+        own = [f"{self.root}/{folder}" for folder in stored.folders]
+        return [stored.origin, *own] if stored.origin else own
 
-    def _scan(self, columns: Columns, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+    def _scan(self, stored: StoredTable) -> DataFrame:
+        if paths := self._paths(stored):
+            return self.spark.read.schema(ddl(stored.columns)).parquet(*paths)
+        return empty_table(self.spark, stored.columns)
 
 
 class Store(Snapshot):
@@ -140,18 +96,14 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, str(root or scratch_path(spark)), {})
-        self.marks: dict[str, int] = {}
         self.version = self._latest_version() if root else 0
+        self.tables, self.marks = self._load(self.version)
         self._lock = Lock()
-        # The folders that this object committed, and for those no longer in use the last version that used them.
-        self._written: dict[str, OwnFolder] = {}
-        self._retired: list[tuple[int, OwnFolder]] = []
-        if self.version:
-            self.tables, self.marks = self._load(self.version)
+        self._exposed: Tables = {}
 
     def at(self, version: int) -> Snapshot:
         """The tables as they were after an earlier commit."""
-        return Snapshot(self.spark, self.root, self._load(version)[0] if version else {})
+        return Snapshot(self.spark, self.root, self._load(version)[0])
 
     def commit(self, changes: Sequence[Change], marks: dict[str, int] | None = None) -> None:
         """Apply all the changes or none. ``marks`` record a job's progress in the same step."""
@@ -167,29 +119,7 @@ class Store(Snapshot):
             raise
         return draft
 
-    def compact(self) -> list[str]:
-        """Rewrite the tables that appends or updates have made slow to read, and name them."""
-        due = [table for table in self.tables if self._is_fragmented(table)]
-        if due:
-            self.commit([Replace(table, self.read(table).hint("rebalance")) for table in due])
-        return due
-
-    def expire(self, keep_versions: int) -> None:
-        """Remove the folders that this object wrote and that none of the last ``keep_versions`` versions uses."""
-        while self._retired and self._retired[0][0] <= self.version - keep_versions:
-            self._retired.pop(0)[1].remove()
-
-    def _is_fragmented(self, table: str) -> bool:
-        stored = self.tables[table]
-        if len(stored.folders) > MAX_FOLDERS:
-            return True
-        if not stored.patches:
-            return False
-        size = sum(SharedPath(self.spark, path).size() for path in self.paths(table))
-        patched = sum(SharedPath(self.spark, f"{self.root}/{patch}").size() for patch in stored.patches)
-        return patched > MAX_PATCH_SHARE * size
-
-    def _record(self, base: Tables, changed: Tables, marks: dict[str, int], folders: dict[str, OwnFolder]) -> None:
+    def _record(self, base: Tables, changed: Tables, marks: dict[str, int]) -> None:
         with self._lock:
             if any(self.tables.get(name) != base.get(name) for name in changed):
                 raise ConcurrentCommit(self.root)
@@ -199,13 +129,16 @@ class Store(Snapshot):
                 self._commit_file(self.version + 1).create_text(json.dumps(listing, indent=1))
             except FileExistsError as taken:
                 raise ConcurrentCommit(self.root) from taken
-            self._written |= folders
-            in_use = {folder for table in tables.values() for folder in (*table.folders, *table.patches)}
-            self._retired += [(self.version, self._written.pop(name)) for name in self._written.keys() - in_use]
             self.tables, self.marks, self.version = tables, marks, self.version + 1
 
+    def _update_catalog(self) -> None:
+        with self._lock:
+            if PUBLISHED in self.marks:
+                expose(self, self._exposed)
+                self._exposed = self.tables
+
     def _load(self, version: int) -> tuple[Tables, dict[str, int]]:
-        listing = json.loads(self._commit_file(version).read_text())
+        listing = json.loads(self._commit_file(version).read_text()) if version else {"tables": {}, "marks": {}}
         return {name: StoredTable(**table) for name, table in listing["tables"].items()}, listing["marks"]
 
     def _latest_version(self) -> int:
@@ -226,62 +159,74 @@ class Draft(Snapshot):
     """A store's tables with staged changes applied: readable for checks, then published or discarded."""
 
     def __init__(self, store: Store):
-        self._store = store
-        self._base = store.tables
-        super().__init__(store.spark, store.root, dict(self._base))
+        super().__init__(store.spark, store.root, dict(store.tables))
+        self.written: list[OwnFolder] = []
+        self._store, self._base = store, store.tables
         self._changed: Tables = {}
-        self._folders: dict[str, OwnFolder] = {}
-        self._writes: list[Callable[[], None]] = []
+        self._is_published = False
 
     def write(self, changes: Sequence[Change]) -> None:
-        """Write the rows of all the changes, concurrently."""
-        for change in _merge_appends(changes):
-            self.tables[change.table] = self._changed[change.table] = self._plan(change)
-        writes, self._writes = self._writes, []
-        run_together(self.spark, writes)
+        """Write the changes: one write for each table, and the tables concurrently."""
+        tables = list(dict.fromkeys(change.table for change in changes))
+        writes = [partial(self._write, table, [c for c in changes if c.table == table]) for table in tables]
+        self._changed |= dict(zip(tables, run_together(self.spark, writes)))
+        self.tables |= self._changed
 
     def publish(self, marks: dict[str, int] | None = None) -> None:
         """Make all the staged changes visible at once."""
         try:
-            self._store._record(self._base, self._changed, marks or {}, self._folders)
+            self._store._record(self._base, self._changed, marks or {})
         except ConcurrentCommit:
             self.discard()
             raise
-        self._folders = {}
-        if PUBLISHED in self._store.marks:
-            expose(self._store, self._changed.keys() & VIEWED_TABLES, database_of(self.spark, self.root))
+        self._is_published = True
+        self._store._update_catalog()
 
     def discard(self) -> None:
-        """Roll back: remove the folders that this draft wrote."""
-        while self._folders:
-            self._folders.popitem()[1].remove()
-
-    def _plan(self, change: Change) -> StoredTable:
+        """Roll back, unless it is too late: remove the folders that this draft wrote."""
+        while self.written and not self._is_published:
+            self.written.pop().remove()
+
+    def _write(self, table: str, changes: list[Change]) -> StoredTable:
+        kept, new = self.tables.get(table), []
+        for change in changes:
+            kept, new = self._after(change, kept, new)
+        if not new:
+            return kept
+        if crowded := partitions.crowded_folders(kept.folders):
+            new.append(self._scan(StoredTable(kept.columns, folders=dict.fromkeys(crowded))))
+        rows, folder = reduce(DataFrame.unionByName, new), OwnFolder(self.spark, f"{self.root}/{table}")
+        self.written.append(folder)
+        if isinstance(changes[-1], Replace) or not kept.partitioning:
+            getattr(changes[-1], "write", write_parquet)(rows.hint("rebalance") if crowded else rows, folder.path)
+            sizes = {f"{table}/{folder.name}": folder.size()}
+        else:
+            partitions.write_partitions(rows, folder.path, kept.partitioning, PARTITION_KEYS[table])
+            sizes = {f"{table}/{folder.name}/{name}": size for name, size in folder.sub_folder_sizes().items()}
+        return replace(kept, folders=kept.without(crowded).folders | sizes)
+
+    def _after(self, change: Change, kept: StoredTable | None, new: list) -> tuple[StoredTable, list[DataFrame]]:
+        """What stays in place of a table after one more change, and the rows that are still to be written."""
+        if kept is None or isinstance(change, Declare | Replace):
+            columns = change.columns if isinstance(change, Declare) else dict(change.rows.dtypes)
+            kept, new = StoredTable(columns, partitions.partitioning_for(self.spark, change.table, columns)), []
         if isinstance(change, Declare):
-            return StoredTable(change.columns, origin=change.origin)
-        stored = self.tables.get(change.table)
-        if isinstance(change, Replace):
-            folder = self._queue(change.table, change.rows, change.write)
-            return StoredTable(dict(change.rows.dtypes), folders=[folder], properties=change.properties)
-        if stored is None:
-            return self._plan(Replace(change.table, change.rows))
-        rows = conform(change.rows, stored.columns)
-        if isinstance(change, Append) or not (stored.origin or stored.folders):
-            return replace(stored, folders=[*stored.folders, self._queue(change.table, rows)], properties={})
-        # The patches are the digits of the number of upserts, and each carry merges a generation.
-        count, older = stored.upserts + 1, len(stored.patches)
-        while count % PATCHES_PER_MERGE == 0:
-            count, older = count // PATCHES_PER_MERGE, older - (PATCHES_PER_MERGE - 1)
-        rows = _latest([*self._patches(replace(stored, patches=stored.patches[older:])), rows], change.key)
-        # Changed rows come a few from every task that scans the table; rebalancing gathers them into few files.
-        patches = [*stored.patches[:older], self._queue(change.table, rows.hint("rebalance"))]
-        return replace(stored, patches=patches, upserts=stored.upserts + 1, key=change.key, properties={})
-
-    def _queue(self, table: str, rows: DataFrame, write: Callable = write_parquet) -> str:
-        folder = OwnFolder(self.spark, f"{self.root}/{table}")
-        self._folders[f"{table}/{folder.name}"] = folder
-        self._writes.append(partial(write, rows, folder.path))
-        return f"{table}/{folder.name}"
+            return replace(kept, origin=change.origin), []
+        kept = replace(kept, properties=getattr(change, "properties", {}))
+        if isinstance(change, Delete):
+            return self._without_keys(materialize(change.keys), kept, new)
+        rows = conform(change.rows, kept.columns)
+        if isinstance(change, Upsert) and (new or self._paths(kept)):
+            rows = materialize(rows)
+            kept, new = self._without_keys(rows.select(*change.key), kept, new)
+        return kept, [*new, rows]
+
+    def _without_keys(self, keys: DataFrame, kept: StoredTable, new: list) -> tuple[StoredTable, list[DataFrame]]:
+        if not (touched := partitions.partitions_of(keys, kept.partitioning)):
+            return kept, new
+        outdated = kept.within(touched.__contains__)
+        others = reduce(DataFrame.unionByName, new, self._scan(outdated)).join(keys, keys.columns, "left_anti")
+        return replace(kept.without(outdated.folders), origin=None), [others.select(*kept.columns)]
 
 
 def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -290,28 +235,3 @@ def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     zeros = spark.range(1, numPartitions=1).select(names, F.lit(0).alias("n"))
     ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
     return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("n").alias("row_count"))
-
-
-def _merge_appends(changes: Sequence[Change]) -> list[Change]:
-    # One write per table keeps the number of folders down.
-    merged: dict[object, Change] = {}
-    for number, change in enumerate(changes):
-        slot = change.table if isinstance(change, Append) else number
-        if slot in merged:
-            change = Append(change.table, merged[slot].rows.unionByName(change.rows, allowMissingColumns=True))
-        merged[slot] = change
-    return list(merged.values())
-
-
-def _patched(rows: DataFrame, patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    if not patches:
-        return rows
-    return _latest(patches, key).unionByName(rows.join(reduce(DataFrame.union, patches), list(key), "left_anti"))
-
-
-def _latest(patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(patches) == 1:
-        return patches[0]
-    aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(patches)))
-    ranked = aged.withColumn("_age", F.row_number().over(Window.partitionBy(*key).orderBy("_age")))
-    return ranked.where("_age = 1").drop("_age")

@@ -9,10 +9,10 @@ from stallbook.maintenance.revenue import add_revenue
 from stallbook.operators.joins import attach, in_range_of, look_up, stack, unseen
 from stallbook.reports.carts import CART_KEY, latest_additions
 from stallbook.reports.measures import order_months, rating_totals, ratings_in
+from stallbook.sources.changes import Append, Change, Replace, Upsert
 from stallbook.sources.schemas import SELLER_MONTH_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Append, Change, Replace, Upsert
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 _BATCHES_BETWEEN_CLEARINGS = 64

@@ -8,10 +8,11 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from stallbook.sources.changes import Change
 from stallbook.sources.schemas import EXPORT, ddl
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.shop import Shop
-from stallbook.sources.store import Change
+from stallbook.streaming.retention import Retention
 
 
 @dataclass(frozen=True)
@@ -59,16 +60,16 @@ def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
     The batch number is stored in the same commit as its changes, so a batch that Spark repeats after a
     failure is recognised and skipped. Aggregates hand over only the rows that changed.
     """
-    one_writer = Lock()
+    one_writer, retention = Lock(), Retention(pace.keep_versions)
 
     def commit(feed: Feed, batch: DataFrame, number: int) -> None:
         with one_writer, scratch_scope(shop.spark):
             # An aggregate saves its state as it runs, so it must run in full exactly once, even on a repeat.
             rows = materialize(batch, shop.spark) if feed.is_aggregate else batch
             if number > shop.store.marks.get(feed.name, -1):
-                shop.store.compact()
-                shop.commit(feed.changes_for(rows), {feed.name: number})
-                shop.store.expire(pace.keep_versions)
+                draft = shop.stage(feed.changes_for(rows))
+                draft.publish({feed.name: number})
+                retention.note(draft)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with ExitStack() as running:

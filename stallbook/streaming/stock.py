@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from stallbook.lifecycle.inventory import ACTION, plan_movements
 from stallbook.lifecycle.outcomes import stored_outcomes
 from stallbook.maintenance.alerts import STOCK_COUNT, plan_counts, stored_alerts
+from stallbook.sources.changes import Change
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.shop import Shop, Source
-from stallbook.sources.store import Change
 from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
 
 

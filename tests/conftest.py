@@ -11,6 +11,7 @@ import pytest
 
 from stallbook import build_session
 from stallbook.session import BLOCK_ROWS
+from stallbook.sources.partitions import RANGE_BITS
 from stallbook.sources.store import Draft
 from tests.support.exports import write_export
 from tests.support.frames import settings
@@ -79,6 +80,13 @@ def tiny_blocks(spark):
         yield
 
 
+@pytest.fixture
+def narrow_ranges(spark):
+    """Partition new tables by ranges of 16 ids."""
+    with settings(spark, {RANGE_BITS: "4"}):
+        yield
+
+
 @pytest.fixture
 def for_each(subtests):
     """Run ``check(case)`` for several cases at a time, reporting each as a subtest."""

@@ -17,7 +17,7 @@ from stallbook.lifecycle.placement import place_orders, plan_placements
 from stallbook.lifecycle.refunds import refund_payments
 from stallbook.lifecycle.returns import process_returns
 from stallbook.replay.job import replay_request_log
-from stallbook.sources.store import Append
+from stallbook.sources.changes import Append
 from tests.support.exports import log, read_export, records
 from tests.support.frames import rows
 from tests.support.serial_shop import SerialShop

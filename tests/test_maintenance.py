@@ -12,6 +12,7 @@ from stallbook.maintenance.stock import (
     restock_for_cancellations,
     restock_for_returns,
 )
+from stallbook.sources.partitions import partition_in
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sql_equivalents import sql_equivalents
 from tests.support.exports import log, records
@@ -71,9 +72,8 @@ def test_an_order_entered_late_updates_its_old_month_and_writes_no_other(spark,
     found = refresh_monthly_revenue(spark, export(orders=orders, order_items=lines), output)
     assert rows(found) == [(1, "2025-06", 20, 10, "updated"), (1, "2025-07", 10, 10, "unchanged")]
     store = Store(spark, output)
-    table = store.tables["monthly_revenue"]
-    assert table.folders == store.at(1).tables["monthly_revenue"].folders
-    assert rows(store.updated_keys("monthly_revenue"), "order_month") == [("2025-06",)]
+    first, now = (tables.tables["monthly_revenue"].folders.keys() for tables in (store.at(1), store))
+    assert [list(map(partition_in, folders)) for folders in (now - first, now & first)] == [["p2025-06"], ["p2025-07"]]
 
 
 def test_a_line_that_comes_after_its_order_is_still_counted(spark, export, output):

@@ -8,9 +8,12 @@ from urllib.parse import urlparse
 import pytest
 
 from stallbook import Shop, Store
-from stallbook.maintenance.compaction import compact_store
+from stallbook.sources.changes import Append, Delete, Replace, Upsert
+from stallbook.sources.partitions import MOST_SMALL_FOLDERS, partition_in
 from stallbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
-from stallbook.sources.store import Append, ConcurrentCommit, Replace, Upsert
+from stallbook.sources.store import ConcurrentCommit
+from stallbook.streaming.retention import Retention
+from tests.support.exports import records
 from tests.support.frames import rows
 
 
@@ -67,23 +70,50 @@ def test_the_second_of_two_writers_is_refused(spark, output, numbers):
     assert rows(Store(spark, output).read("t")) == [(0, "first")]
 
 
-def test_compaction_folds_updates_in_and_keeps_the_rows(spark, output, numbers):
+def test_updates_and_deletions_rewrite_only_their_partitions(spark, output, numbers, narrow_ranges):
     store = Store(spark, output)
-    store.commit([Replace("calm", numbers(0, 3, "x")), Replace("busy", numbers(0, 3, "x"))])
-    store.commit([Upsert("busy", numbers(2, 4, "y"))])
-    assert rows(compact_store(spark, output)) == [("busy", 4, True), ("calm", 3, False)]
-    compacted = Store(spark, output)
-    assert not compacted.tables["busy"].patches
-    assert rows(compacted.read("busy")) == rows(store.read("busy"))
+    store.commit([Append("orders", numbers(0, 64, "old"))])
+    before = set(store.tables["orders"].folders)
+    store.commit([Upsert("orders", numbers(17, 18, "new")), Delete("orders", spark.range(32, 49))])
+    store.commit([Upsert("orders", numbers(0, 0, "none"))])
+    after = set(store.tables["orders"].folders)
+    assert set(map(partition_in, before & after)) == {"p0"} and set(map(partition_in, after - before)) == {"p16", "p48"}
+    assert rows(store.read("orders")) == [(n, "new" if n == 17 else "old") for n in (*range(32), *range(49, 64))]
+    assert "Join" not in store.read("orders")._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_changing_an_exported_table_stores_only_the_changed_rows(spark, export, output):
-    folder = export(coupons=[{"id": 1, "code": "A"}, {"id": 2, "code": "B"}])
+def test_scattered_ids_make_a_bounded_number_of_partitions(spark, output):
+    store = Store(spark, output)
+    extremes = spark.sql(f"select explode(array({-(2**63)}L, -1L, 0L, null, {2**63 - 1}L)) as id")
+    store.commit([Append("orders", spark.range(2**62, 2**62 + 2**50, 2**36).union(extremes))])
+    assert len(store.tables["orders"].folders) == 6 and store.read("orders").count() == 2**14 + 5
+
+
+def test_an_exported_table_is_copied_only_by_its_first_update(spark, export, output, narrow_ranges):
+    folder = export(orders=records("id", (1,), (20,), status="pending"))
     shop = Shop.for_update(spark, folder, output)
-    shop.commit([Upsert("coupons", spark.sql("select 2 as id, 'changed' as code"))])
-    assert rows(Shop.open(spark, folder, output)["coupons"], "id", "code") == [(1, "A"), (2, "changed")]
-    assert rows(Shop.open(spark, folder)["coupons"], "id", "code") == [(1, "A"), (2, "B")]
+    shop.commit([Append("orders", spark.sql("select 40 as id"))])
     assert spark.read.parquet(*map(str, parquet_files(output))).count() == 1
+    shop.commit([Upsert("orders", spark.sql("select 20 as id, 'shipped' as status"))])
+    changed = Shop.open(spark, folder, output)["orders"]
+    assert rows(changed, "id", "status") == [(1, "pending"), (20, "shipped"), (40, None)]
+    assert rows(Shop.open(spark, folder)["orders"], "status") == [("pending",)] * 2
+    assert rows(shop.near("orders", spark.range(17, 18)), "id") == [(20,)]
+    assert rows(shop.onward("orders", spark.range(17, 18)), "id") == [(20,), (40,)]
+
+
+def test_small_folders_are_merged_and_replaced_ones_expire(spark, output, numbers, narrow_ranges):
+    store, retention = Store(spark, output), Retention(versions=2)
+    store.commit([Append("orders", numbers(0, 48, "first"))])
+    from_an_earlier_run = parquet_files(output)
+    for batch in range(MOST_SMALL_FOLDERS + 4):
+        update = Upsert("orders", numbers(0, 32 if batch == 0 else 1, f"batch {batch}"))
+        draft = store.stage([update, Append("log", numbers(batch, batch + 1, "x"))])
+        draft.publish()
+        retention.note(draft)
+    assert len(store.tables["log"].folders) == 4 and store.read("log").count() == MOST_SMALL_FOLDERS + 4
+    assert from_an_earlier_run <= parquet_files(output) and len(parquet_files(output) - from_an_earlier_run) == 3 + 4
+    assert store.at(store.version - 1).read("orders").count() == 48
 
 
 def test_a_wrong_state_folder_is_an_error_rather_than_the_unchanged_export(spark, empty, output, tmp_path):
