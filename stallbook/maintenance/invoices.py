@@ -17,26 +17,27 @@ def tax_on(total: str) -> Column:
     return percent_of(total, str(TAX_PERCENT)).cast(AMOUNT)
 
 
-def invoices_of(paid: DataFrame) -> DataFrame:
-    """One invoice per row of ``payment_id``, ``order_id`` and ``total_amount``."""
+def invoices_of(paid: DataFrame, *carried: str) -> DataFrame:
+    """One invoice per row of ``payment_id``, ``order_id`` and ``total_amount``, with its ``carried`` columns."""
     return paid.select(
         "payment_id",
         "order_id",
         template(INVOICE_NUMBER).alias("invoice_number"),
         tax_on("total_amount").alias("tax_amount"),
         "total_amount",
+        *carried,
     )
 
 
-def issue_invoices(shop: Shop, payments: DataFrame) -> Append:
+def issue_invoices(shop: Shop, payments: DataFrame, orders: DataFrame) -> Append:
     """Invoices for those successful payments of known orders that have none of their own yet."""
     successful = payments.where("status = 'success'").selectExpr("id as payment_id", "order_id")
-    due = invoices_of(successful.join(shop["orders"].withColumnRenamed("id", "order_id"), "order_id"))
-    return Append("invoices", unseen(due, shop["invoices"], ["payment_id", "invoice_number"]))
+    due = invoices_of(successful.join(orders.withColumnRenamed("id", "order_id"), "order_id"))
+    return Append("invoices", unseen(due, shop.near("invoices", successful), ["payment_id", "invoice_number"]))
 
 
 def invoice_payments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Invoice every successful payment once, for its order's total, and return the stored invoices."""
     shop = Shop.for_update(spark, source, output)
-    shop.commit([issue_invoices(shop, shop["payments"])])
+    shop.commit([issue_invoices(shop, shop["payments"], shop["orders"])])
     return shop["invoices"]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stallbook.defaults import REVENUE_SNAPSHOT_BEFORE
 from stallbook.functions.dates import moment, month_label
 from stallbook.functions.money import TOTAL, from_cents, line_cents
-from stallbook.operators.joins import attach
+from stallbook.operators.joins import attach, look_up, stack, unseen
 from stallbook.reports.measures import order_months
-from stallbook.sources.changes import Append, Upsert
+from stallbook.sources.changes import Append, Change, Delete, Upsert
+from stallbook.sources.increments import increment
 from stallbook.sources.schemas import SELLER_MONTH_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
@@ -31,14 +32,24 @@ def add_revenue(stored: DataFrame, gains: DataFrame) -> DataFrame:
     )
 
 
-def merge_new_lines(shop: Shop, lines: DataFrame) -> None:
-    """Add the revenue of dated lines that are not counted yet, writing only the seller-months they touch."""
-    merge = shop.store.marks.get(_TABLE, 0) + 1
-    gains = lines.groupBy("seller_id", "month").agg(F.sum("cents").alias("cents"))
-    merged = add_revenue(shop[_TABLE], gains.withColumn("order_month", month_label("month"))).withColumns(
-        {"change_kind": F.expr("if(merge is null, 'inserted', 'updated')"), "merge": F.lit(merge)}
+def match_lines(
+    shop: Shop, orders: DataFrame, lines: DataFrame, arrived: str, waiting: str
+) -> tuple[DataFrame, list[Change]]:
+    """What new orders and new lines add to each seller-month, and the changes that remember them.
+
+    New lines meet all orders so far, of which the table ``arrived`` keeps the months. Those that find none go to the
+    table ``waiting``, and meet only new orders from then on. Each order and each line must come once.
+    """
+    known = orders.union(shop.near(arrived, lines))
+    waited = attach(shop.near(waiting, orders), orders, ["order_id"])
+    totals = materialize(
+        stack([look_up(lines.withColumn("lines", F.lit(1)), known, ["order_id"]), waited])
+        .groupBy("seller_id", "month", F.expr("if(month is null, order_id, null) as order_id"))
+        .agg(F.expr("sum(cents) as cents"), F.expr("sum(lines) as lines"))
     )
-    shop.commit([Upsert(_TABLE, merged, SELLER_MONTH_KEY), Append("counted_lines", lines)], {_TABLE: merge})
+    gains = totals.where("month is not null").withColumn("order_month", month_label("month"))
+    matched = [Delete(waiting, waited.select("order_id"))] if shop.has_changed(waiting) else []
+    return gains, [Append(arrived, orders), *matched, Append(waiting, totals.where("month is null"))]
 
 
 def refresh_monthly_revenue(
@@ -50,17 +61,15 @@ def refresh_monthly_revenue(
 ) -> DataFrame:
     """Bring stored seller-month revenue up to date from the new sales alone.
 
-    A first run starts by storing the orders created before ``snapshot_before``. What is new is told by line id
-    rather than by time, so a line counts once, whenever it and its order are both there. Returns the table with
-    what the latest merge did to each row.
+    A first run starts by storing the orders created before ``snapshot_before``. A later one reads only the files that
+    have come since. A line counts once, whenever it and its order are both there, even if a file is delivered again.
+    Returns the table with what the latest merge did to each row.
     """
     shop = Shop.for_update(spark, source, output)
     if _TABLE not in shop.store.marks:
-        merge_new_lines(shop, _uncounted(shop, shop["orders"].where(F.col("created_at") < moment(snapshot_before))))
-    new = _uncounted(shop, shop["orders"])
-    only_snapshot = shop.store.marks[_TABLE] == 1
-    if only_snapshot or not new.isEmpty():
-        merge_new_lines(shop, new)
+        _merge(shop, shop["orders"].where(F.col("created_at") < moment(snapshot_before)), [])
+    orders = increment(shop, "orders", "dated_orders")
+    _merge(shop, orders.rows, orders.progress)
     touched = f"merge = {shop.store.marks[_TABLE]}"
     return shop[_TABLE].selectExpr(
         *SELLER_MONTH_KEY,
@@ -70,7 +79,20 @@ def refresh_monthly_revenue(
     )
 
 
-def _uncounted(shop: Shop, orders: DataFrame) -> DataFrame:
-    lines = attach(shop["order_items"].where("seller_id is not null"), shop["counted_lines"], ["id"], "left_anti")
-    dated = lines.join(order_months(orders), "order_id")
-    return materialize(dated.select("id", "seller_id", "month", line_cents().alias("cents")))
+def _merge(shop: Shop, orders: DataFrame, progress: list[Change]) -> None:
+    """Add the revenue that these orders and the unread lines bring, rewriting only the months that it falls in."""
+    unread, months = increment(shop, "order_items", "counted_lines"), order_months(orders).select("order_id", "month")
+    sold = unread.rows.where("seller_id is not null").select("id", "order_id", "seller_id", line_cents().alias("cents"))
+    lines = unseen(sold, shop.near("counted_lines", sold), ["id"])
+    new_orders = unseen(months, shop.near("dated_orders", months), ["order_id"])
+    gains, changes = match_lines(shop, new_orders, lines, "dated_orders", "undated_lines")
+    changes += [Append("counted_lines", lines), *unread.progress, *progress]
+
+    merge = shop.store.marks.get(_TABLE, 0)
+    # The snapshot and the merge after it count even if they add nothing; a later empty one leaves the last report.
+    if merge < 2 or not gains.isEmpty():
+        merge += 1
+        kind = F.expr("if(merge is null, 'inserted', 'updated')")
+        merged = add_revenue(shop.near(_TABLE, gains), gains).withColumns({"change_kind": kind, "merge": F.lit(merge)})
+        changes.append(Upsert(_TABLE, merged, SELLER_MONTH_KEY))
+    shop.commit(changes, {_TABLE: merge})

@@ -44,7 +44,7 @@ def restock_for_returns(spark: SparkSession, source: Source, output: str | None
     Returns the totals per stock row.
     """
     shop = Shop.for_update(spark, source, output)
-    shop.commit(plan_returns(shop, shop["returns"]))
+    shop.commit(plan_returns(shop, shop["returns"], shop["order_items"]))
     return _totals_so_far(shop, RETURN_INSERTED, "change as units_restored")
 
 
@@ -54,26 +54,25 @@ def restock_for_cancellations(spark: SparkSession, source: Source, output: str |
     Returns the totals per stock row.
     """
     shop = Shop.for_update(spark, source, output)
-    shop.commit(plan_cancellations(shop, shop["request_log"]))
+    shop.commit(plan_cancellations(shop, shop["request_log"], shop["order_items"]))
     return _totals_so_far(shop, STATUS_CANCELLED, "change as units_restored")
 
 
 def plan_sales(shop: Shop, items: DataFrame) -> list[Change]:
     """The changes that deduct and log those of these order lines that are not in the ledger yet."""
-    lines = sold_lines(not_logged(items, "id", ITEM_INSERTED, shop["stock_movements"]))
+    lines = sold_lines(not_logged(shop, items, "id", ITEM_INSERTED))
     return _changes(shop, ITEM_INSERTED, lines, line_totals(lines))
 
 
-def plan_returns(shop: Shop, returns: DataFrame) -> list[Change]:
+def plan_returns(shop: Shop, returns: DataFrame, items: DataFrame) -> list[Change]:
     """The changes that restock and log those of these returns that are not in the ledger yet."""
-    lines = returned_lines(not_logged(returns, "id", RETURN_INSERTED, shop["stock_movements"]), shop["order_items"])
+    lines = returned_lines(not_logged(shop, returns, "id", RETURN_INSERTED), items)
     return _changes(shop, RETURN_INSERTED, lines, line_totals(lines))
 
 
-def plan_cancellations(shop: Shop, log: DataFrame) -> list[Change]:
+def plan_cancellations(shop: Shop, log: DataFrame, items: DataFrame) -> list[Change]:
     """The changes that restock and log those of a log's changes to cancelled that are not in the ledger yet."""
-    items = shop["order_items"]
-    new = not_logged(cancellations_in(log), "seq", STATUS_CANCELLED, shop["stock_movements"])
+    new = not_logged(shop, cancellations_in(log), "seq", STATUS_CANCELLED)
     return _changes(shop, STATUS_CANCELLED, cancelled_lines(new, items), cancellation_totals(new, items))
 
 
@@ -101,7 +100,7 @@ def reconcile_stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _changes(shop: Shop, rule: StockRule, lines: DataFrame, totals: DataFrame) -> list[Change]:
-    inventory = shop["inventory"]
+    inventory = shop.near("inventory", totals)
     effects = materialize(rule.effects(totals, inventory))
     return [
         adjust_stock(inventory, effects),

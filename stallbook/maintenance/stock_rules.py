@@ -13,6 +13,7 @@ from stallbook.functions.text import template
 from stallbook.operators.joins import attach, in_range_of, unseen
 from stallbook.sources.changes import Upsert
 from stallbook.sources.schemas import STOCK_KEY
+from stallbook.sources.shop import Shop
 
 _LINE = ("id as order_item_id", "order_id", "product_id", "quantity")
 
@@ -31,8 +32,8 @@ class StockRule:
     logs_everywhere: bool = False
     logs_unstocked: bool = False
 
-    def movements(self, lines: DataFrame, inventory: DataFrame) -> DataFrame:
-        """The ledger rows for some event lines."""
+    def movements(self, lines: DataFrame, inventory: DataFrame, *carried: str) -> DataFrame:
+        """The ledger rows for some event lines, with the ``carried`` columns of those."""
         if self.logs_everywhere:
             located = lines.join(inventory.select(*STOCK_KEY), "product_id")
         else:
@@ -46,6 +47,7 @@ class StockRule:
             f"'{self.cause}' as cause",
             "source_id",
             "order_item_id",
+            *carried,
         )
 
     def effects(self, totals: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def returned_lines(returns: DataFrame, items: DataFrame) -> DataFrame:
 
 def cancelled_lines(cancellations: DataFrame, items: DataFrame) -> DataFrame:
     """Event lines for cancellations (``seq``, ``order_id``): every line of the order, each time."""
-    return cancellations.selectExpr("seq as source_id", "order_id").join(items.selectExpr(*_LINE), "order_id")
+    return cancellations.selectExpr("seq", "seq as source_id", "order_id").join(items.selectExpr(*_LINE), "order_id")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def adjust_stock(inventory: DataFrame, changes: DataFrame) -> Upsert:
     return Upsert("inventory", moved, STOCK_KEY)
 
 
-def not_logged(events: DataFrame, key: str, rule: StockRule, ledger: DataFrame) -> DataFrame:
+def not_logged(shop: Shop, events: DataFrame, key: str, rule: StockRule) -> DataFrame:
     """The events whose ``key`` is not yet the source of a movement under this rule."""
+    ledger = shop.near("stock_movements", events.selectExpr(f"'{rule.cause}' as cause", f"{key} as source_id"))
     logged = ledger.where(f"cause = '{rule.cause}'").selectExpr(f"source_id as {key}")
     return unseen(events, in_range_of(logged, events, key), [key])

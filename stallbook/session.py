@@ -1,8 +1,10 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,7 @@ BLOCK_ROWS = "spark.stallbook.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 CONCURRENT_ACTIONS = 8
 
+_DEFAULTING = RLock()
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +46,20 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
 
 
+@contextmanager
+def defaulting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give those of these settings that the session leaves open their values, for one block at a time."""
+    with _DEFAULTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def block_rows(spark: SparkSession) -> int:
     """The size of the pieces that a hot group is cut into; smaller groups are never cut."""
     return int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))

@@ -22,6 +22,10 @@ class SharedPath:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, is a single file."""
+        return self._fs.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -236,6 +236,12 @@ LEDGERS: dict[str, Columns] = {
         "merge": "int",
     },
     "counted_lines": {"id": ID},
+    "dated_orders": {"order_id": ID, "month": "date"},
+    "undated_lines": {"order_id": ID, "seller_id": ID, "cents": "bigint", "lines": "bigint"},
+    "product_ids": {"id": ID},
+    "order_totals": {"id": ID, "total_amount": AMOUNT},
+    "lines_by_id": {"id": ID, "order_id": ID, "product_id": ID, "quantity": "int"},
+    "lines_by_order": {"id": ID, "order_id": ID, "product_id": ID, "quantity": "int"},
     "live_ratings": {"product_id": ID, "total_ratings": "bigint", "avg_rating": RATING},
     "live_carts": {"cart_id": ID, "product_id": ID, "cart_item_id": ID, "quantity": "int", "added_at": TIME},
     "live_revenue": {"seller_id": ID, "order_month": TEXT, "monthly_revenue": TOTAL, "line_count": "bigint"},
@@ -289,6 +295,14 @@ LEDGERS["followup_outcomes"] = LEDGERS["request_outcomes"] | {
 # The ledgers that belong to the shop's business, unlike those in which jobs keep their place.
 SHOP_LEDGERS = ("stock_movements", "inventory_alerts", "invoices", "refunds", "coupon_usage")
 
+# The narrow copies in which streams look rows up, and the tables that they follow.
+LOOKUP_COPIES = {
+    "product_ids": "products",
+    "order_totals": "orders",
+    "lines_by_id": "order_items",
+    "lines_by_order": "order_items",
+}
+
 # What stored tables are partitioned by: ids by their ranges, other columns by their values. No update changes these.
 PARTITION_KEYS = {
     "products": ["id"],
@@ -303,6 +317,12 @@ PARTITION_KEYS = {
     "followup_outcomes": ["seq"],
     "monthly_revenue": ["order_month"],
     "counted_lines": ["id"],
+    "dated_orders": ["order_id"],
+    "undated_lines": ["order_id"],
+    "product_ids": ["id"],
+    "order_totals": ["id"],
+    "lines_by_id": ["id"],
+    "lines_by_order": ["order_id"],
     "live_ratings": ["product_id"],
     "live_carts": ["cart_id"],
     "live_revenue": ["order_month"],

@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import month_label
 from stallbook.functions.money import line_cents
-from stallbook.maintenance.revenue import add_revenue
-from stallbook.operators.joins import attach, in_range_of, look_up, stack, unseen
+from stallbook.maintenance.revenue import add_revenue, match_lines
+from stallbook.operators.joins import stack
 from stallbook.reports.carts import CART_KEY, latest_additions
 from stallbook.reports.measures import order_months, rating_totals, ratings_in
-from stallbook.sources.changes import Append, Change, Replace, Upsert
+from stallbook.sources.changes import Change, Upsert
 from stallbook.sources.schemas import SELLER_MONTH_KEY
-from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
-from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
-
-_BATCHES_BETWEEN_CLEARINGS = 64
+from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow, static_side
 
 
 def stream_product_ratings(
@@ -25,7 +21,8 @@ def stream_product_ratings(
     shop = Shop.for_update(spark, source, output)
 
     def upsert(changed: DataFrame) -> list[Change]:
-        known = changed.join(shop["products"].selectExpr("id as product_id"), "product_id")
+        products = static_side(shop, "live_ratings", "product_ids", changed.selectExpr("product_id as id"))
+        known = changed.join(products.selectExpr("id as product_id"), "product_id")
         return [Upsert("live_ratings", known, ["product_id"])]
 
     totals = rating_totals(ratings_in(arrivals(shop, "feedback", pace)))
@@ -66,34 +63,14 @@ def stream_monthly_revenue(
             lines.select("order_id", "seller_id", line_cents().alias("cents")),
         ]
     )
-    follow(shop, pace, Feed("live_revenue", events, lambda batch: _match_lines(shop, batch)))
+    follow(shop, pace, Feed("live_revenue", events, lambda batch: _add_revenue(shop, batch)))
     return shop["live_revenue"]
 
 
-def _match_lines(shop: Shop, events: DataFrame) -> list[Change]:
-    """New lines meet all orders so far, and waiting lines meet the new orders; each order comes only once."""
+def _add_revenue(shop: Shop, events: DataFrame) -> list[Change]:
     orders = events.where("month is not null").select("order_id", "month")
-    lines = events.where("month is null").selectExpr("order_id", "seller_id", "cents", "1L as lines")
-    known = orders.union(in_range_of(shop["arrived_orders"], lines, "order_id"))
-    waited = attach(in_range_of(shop["waiting_lines"], orders, "order_id"), orders, ["order_id"])
-    totals = materialize(
-        stack([look_up(lines, known, ["order_id"]), waited])
-        .groupBy("seller_id", "month", F.expr("if(month is null, order_id, null) as order_id"))
-        .agg(F.expr("sum(cents) as cents"), F.expr("sum(lines) as lines"))
-    )
-    gains = totals.where("month is not null").withColumn("order_month", month_label("month"))
-    merged = add_revenue(in_range_of(shop["live_revenue"], gains, "order_month"), gains)
+    lines = events.where("month is null").drop("month")
+    gains, changes = match_lines(shop, orders, lines, "arrived_orders", "waiting_lines")
+    merged = add_revenue(shop.near("live_revenue", gains), gains)
     counted = merged.withColumn("line_count", F.expr("coalesce(line_count, 0) + lines"))
-    return [
-        Upsert("live_revenue", counted, SELLER_MONTH_KEY),
-        Append("arrived_orders", orders),
-        _keep_waiting(shop, totals.where("month is null").select(*lines.columns), orders),
-    ]
-
-
-def _keep_waiting(shop: Shop, lines: DataFrame, new_orders: DataFrame) -> Change:
-    """Lines whose order has come can never match again, so they are cleared out only now and then."""
-    if not shop.has_changed("waiting_lines") or len(shop.store.paths("waiting_lines")) < _BATCHES_BETWEEN_CLEARINGS:
-        return Append("waiting_lines", lines)
-    unmatched = unseen(shop["waiting_lines"], shop["arrived_orders"].union(new_orders), ["order_id"])
-    return Replace("waiting_lines", unmatched.union(lines))
+    return [Upsert("live_revenue", counted, SELLER_MONTH_KEY), *changes]

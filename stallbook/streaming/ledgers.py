@@ -1,4 +1,8 @@
-"""Streams that append to ledgers."""
+"""Streams that append to ledgers.
+
+The ledgers, and the copies in which orders and lines are looked up, are partitioned by key range. A micro-batch opens
+only the files that can hold its keys, and the partitions of earlier keys are never written again.
+"""
 
 from functools import partial
 
@@ -6,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.maintenance.invoices import issue_invoices
 from stallbook.maintenance.stock import plan_cancellations, plan_returns, plan_sales
-from stallbook.sources.requests import rows_of
+from stallbook.sources.changes import Change
+from stallbook.sources.requests import BECAME_CANCELLED, rows_of
 from stallbook.sources.shop import Shop, Source
-from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
+from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow, static_side
 
 
 def stream_invoices(
@@ -17,7 +22,7 @@ def stream_invoices(
     """Issue one invoice for each successful payment as it arrives, and return the stored invoices."""
     shop = Shop.for_update(spark, source, output)
     paid = arrivals(shop, "payments", pace).where("status = 'success'").select("id", "order_id", "status")
-    follow(shop, pace, Feed("invoices", paid, lambda batch: [issue_invoices(shop, batch)]))
+    follow(shop, pace, Feed("invoices", paid, partial(_invoice, shop)))
     return shop["invoices"]
 
 
@@ -26,14 +31,28 @@ def stream_stock_movements(
 ) -> DataFrame:
     """Move stock and log it as order lines, returns and cancellations arrive, and return the ledger."""
     shop = Shop.for_update(spark, source, output)
-    status_changes = rows_of(arrivals(shop, "request_log", pace), "status_change")
+    cancellations = rows_of(arrivals(shop, "request_log", pace), "status_change").where(BECAME_CANCELLED)
     follow(
         shop,
         pace,
         Feed("sales", arrivals(shop, "order_items", pace).drop("seller_id", "unit_price"), partial(plan_sales, shop)),
-        Feed("returns", arrivals(shop, "returns", pace).select("id", "order_item_id"), partial(plan_returns, shop)),
-        Feed("cancellations", status_changes, partial(plan_cancellations, shop)),
+        Feed("returns", arrivals(shop, "returns", pace).select("id", "order_item_id"), partial(_take_back, shop)),
+        Feed("cancellations", cancellations, partial(_restore, shop)),
     )
     return shop["stock_movements"].select(
         "movement_type", "source_id", "order_item_id", "warehouse_id", "product_id", "quantity", "note"
     )
+
+
+def _invoice(shop: Shop, payments: DataFrame) -> list[Change]:
+    orders = static_side(shop, "invoices", "order_totals", payments.selectExpr("order_id as id"))
+    return [issue_invoices(shop, payments, orders)]
+
+
+def _take_back(shop: Shop, returns: DataFrame) -> list[Change]:
+    items = static_side(shop, "returns", "lines_by_id", returns.selectExpr("order_item_id as id"))
+    return plan_returns(shop, returns, items)
+
+
+def _restore(shop: Shop, cancellations: DataFrame) -> list[Change]:
+    return plan_cancellations(shop, cancellations, static_side(shop, "cancellations", "lines_by_order", cancellations))

@@ -8,12 +8,24 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from stallbook.session import defaulting
 from stallbook.sources.changes import Change
-from stallbook.sources.schemas import EXPORT, ddl
+from stallbook.sources.increments import looked_up
+from stallbook.sources.schemas import EXPORT, LOOKUP_COPIES, ddl
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.shop import Shop
 from stallbook.streaming.retention import Retention
 
+# No key's state may ever be dropped, so it is kept on the executors' disks rather than their heaps, with bounded
+# memory. A micro-batch checkpoints only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,6 +56,14 @@ def arrivals(shop: Shop, table: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def static_side(shop: Shop, feed: str, copy: str, keys: DataFrame) -> DataFrame:
+    """What a feed's micro-batch has to read of the table that a lookup copy follows, to find the rows with ``keys``.
+
+    The first micro-batch is usually a whole backlog, and joins the table itself. The copy is made for the second.
+    """
+    return looked_up(shop, copy, keys) if feed in shop.store.marks else shop[LOOKUP_COPIES[copy]]
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream and the changes that each of its micro-batches makes. ``name`` identifies it across restarts."""
@@ -76,7 +96,8 @@ def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
         queries = []
         for feed in feeds:
             writer = feed.stream.writeStream.outputMode("update").foreachBatch(partial(commit, feed)).trigger(**trigger)
-            queries.append(writer.start(checkpointLocation=f"{shop.store.root}/_streams/{feed.name}"))
+            with defaulting(feed.stream.sparkSession, STATE_ON_DISK if feed.is_aggregate else {}):
+                queries.append(writer.start(checkpointLocation=f"{shop.store.root}/_streams/{feed.name}"))
             running.callback(queries[-1].stop)
         # Waiting in turns lets the failure of any feed end the job.
         while queries:

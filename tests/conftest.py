@@ -101,6 +101,18 @@ def for_each(subtests):
     return run
 
 
+@pytest.fixture
+def calls(monkeypatch):
+    """Record the arguments of each call to a module's function."""
+
+    def watch(module, name: str) -> list[tuple]:
+        original, seen = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda *arguments: seen.append(arguments) or original(*arguments))
+        return seen
+
+    return watch
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Run a block in which a job dies at its n-th commit to a folder, with the data written but not visible.

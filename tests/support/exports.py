@@ -1,5 +1,6 @@
 """Writing and reading exports as plain lists of row dicts."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,14 @@ def write_table(path: Path, table: str, records: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(StructType.fromDDL(ddl(columns)))), path)
 
 
+def deliver(folder, table: str, *files: list[dict]) -> None:
+    """Add files to a table, with modification times that make a stream take them in this order."""
+    path = table_path(folder, table)
+    for number, rows in enumerate(files, len(list(path.glob("*.parquet")))):
+        write_table(path / f"{number}.parquet", table, rows)
+        os.utime(path / f"{number}.parquet", (number + 1, number + 1))
+
+
 def write_export(folder, tables: dict[str, list[dict]]) -> str:
     assert tables.keys() <= EXPORT.keys()
     for table in EXPORT:
