@@ -3,18 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.lifecycle.outcomes import (
-    INVALID,
-    NOT_FOUND,
-    OUTCOMES,
-    logged,
-    note_late,
-    pending,
-    record,
-    stored_outcomes,
-    with_verdict,
-)
-from stallbook.maintenance.alerts import alerts_for, stored_alerts
+from stallbook.lifecycle.outcomes import INVALID, NOT_FOUND, OUTCOMES, record, stored_outcomes, with_verdict
+from stallbook.lifecycle.rewind import Rewind
+from stallbook.maintenance.alerts import ALERTS, alerts_for, alerts_undone, stored_alerts
 from stallbook.maintenance.stock_rules import adjust_stock
 from stallbook.operators.balances import with_balance
 from stallbook.operators.joins import look_up, stack, unseen
@@ -57,22 +48,26 @@ def update_inventory_with_alerts(spark: SparkSession, source: Source, output: st
 
 
 def plan_movements(shop: Shop, alerts: bool = False) -> list[Change]:
-    """Decide the log's pending movements, and return the changes that would apply them."""
-    stock = shop["inventory"].select(*STOCK_KEY, "quantity_available", "reorder_threshold")
-    requests = look_up(pending(shop, ACTION), stock, STOCK_KEY)
-    queues = OrderedGroups.of(requests, STOCK_KEY, ["seq"], sized_by=logged(shop, ACTION))
-    walked = with_balance(queues, opening="quantity_available", floor=FLOOR, delta=DELTA)
-    decided = materialize(with_movement_verdict(walked))
-    changes = [
-        record(ACTION, decided),
-        adjust_stock(shop["inventory"], decided),
-        Append("stock_movements", movement_rows(decided)),
-        *note_late(shop, ACTION, decided),
+    """Decide the log's pending movements, and return the changes that would apply them.
+
+    A late one can overturn the stored outcomes after it, whose movements and alerts are then added or withdrawn.
+    """
+    rewind = Rewind.of(shop, ACTION)
+    inventory = shop.near("inventory", rewind.sized_by)
+    taken_back = rewind.undone.groupBy(*STOCK_KEY).agg(F.expr("sum(balance_before - balance_after) as change"))
+    stock = inventory.join(taken_back, STOCK_KEY, "left").selectExpr(
+        *STOCK_KEY, "quantity_available + coalesce(change, 0) as opening", "reorder_threshold"
+    )
+    queues = OrderedGroups.of(look_up(rewind.requests, stock, STOCK_KEY), STOCK_KEY, ["seq"], rewind.sized_by)
+    decided = materialize(with_movement_verdict(with_balance(queues, opening="opening", floor=FLOOR, delta=DELTA)))
+    logged = Append("stock_movements", movement_rows(decided))
+    return [
+        *rewind.corrected(record(ACTION, decided), rewind.undone, ["seq"]),
+        adjust_stock(inventory, decided.select(*taken_back.columns).union(taken_back)),
+        *rewind.corrected(logged, movement_rows(rewind.undone), ["cause", "source_id"]),
+        *_alert_changes(shop, rewind, decided, alerts),
+        *rewind.noted(),
     ]
-    if alerts:
-        due = stack(map(_alerts_of, [decided, shop[OUTCOMES].where(f"action = '{ACTION}'")]))
-        changes.append(Append("inventory_alerts", unseen(due, shop["inventory_alerts"], ["seq"])))
-    return changes
 
 
 def with_movement_verdict(walked: DataFrame) -> DataFrame:
@@ -87,11 +82,22 @@ def with_movement_verdict(walked: DataFrame) -> DataFrame:
 def movement_rows(decided: DataFrame) -> DataFrame:
     """The ledger rows of the accepted requests."""
     return decided.where("accepted").selectExpr(
-        *STOCK_KEY, "movement as movement_type", "quantity", "note", "action as cause", "seq as source_id"
+        *STOCK_KEY, "movement as movement_type", "quantity", "note", "action as cause", "seq as source_id", "seq"
     )
 
 
+def _alert_changes(shop: Shop, rewind: Rewind, decided: DataFrame, raises_new: bool) -> list[Change]:
+    if not raises_new and not (rewind.is_needed and shop.has_changed(ALERTS)):
+        return []
+    stored, due = alerts_undone(shop, rewind), _alerts_of(decided)
+    if not raises_new:
+        return rewind.corrected(Append(ALERTS, due.join(stored, "seq", "left_semi")), stored, ["seq"])
+    standing = shop[OUTCOMES].where(f"action = '{ACTION}'").join(rewind.undone, "seq", "left_anti")
+    overdue = unseen(_alerts_of(standing), shop[ALERTS], ["seq"])
+    return rewind.corrected(Append(ALERTS, stack([due, overdue])), stored, ["seq"])
+
+
 def _alerts_of(decided: DataFrame) -> DataFrame:
-    balances = ("balance_before as old_qty", "balance_after as current_qty")
-    thresholds = ("reorder_threshold as old_threshold", "reorder_threshold as threshold")
-    return alerts_for(decided.selectExpr("*", *balances, *thresholds))
+    thresholds = dict.fromkeys(["old_threshold", "threshold"], F.col("reorder_threshold"))
+    balances = {"old_qty": F.col("balance_before"), "current_qty": F.col("balance_after")}
+    return alerts_for(decided.withColumns(balances | thresholds))

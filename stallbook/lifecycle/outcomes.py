@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import first_match
 from stallbook.operators.hot_keys import with_group_totals
-from stallbook.operators.joins import attach, in_range_of, unseen
+from stallbook.operators.joins import in_range_of, unseen
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.sources.changes import Append, Upsert
 from stallbook.sources.requests import requests_of, rows_of
-from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.shop import Shop
 
 OUTCOMES = "request_outcomes"
@@ -48,23 +47,11 @@ def logged(shop: Shop, action: str) -> DataFrame:
 
 def pending(shop: Shop, action: str) -> DataFrame:
     """The distinct requests of an action that have no stored outcome yet."""
-    handled = in_range_of(shop[OUTCOMES], logged(shop, action), "seq")
+    raw = logged(shop, action)
+    handled = in_range_of(shop.near(OUTCOMES, raw), raw, "seq")
     return unseen(requests_of(shop["request_log"], action), handled, ["seq"])
 
 
-def note_late(shop: Shop, action: str, requests: DataFrame) -> list[Append]:
-    """The change, if any, that lists the new requests that a later one for the same stock row has overtaken.
-
-    They are handled all the same, after that one, so ``late_requests`` shows where the log's order was not kept.
-    """
-    if not shop.has_changed(OUTCOMES):
-        return []
-    later = shop[OUTCOMES].where(f"action = '{action}'").where(F.col("seq") > requests.select(F.min("seq")).first()[0])
-    ahead = later.groupBy(*STOCK_KEY).agg(F.max("seq").alias("handled_after"))
-    late = attach(requests, ahead, STOCK_KEY).where("seq < handled_after")
-    return [] if late.isEmpty() else [Append("late_requests", late)]
-
-
 def with_verdict(requests: DataFrame, refusals: dict[str, str]) -> DataFrame:
     """Add ``reason``, the first refusal whose SQL condition holds, and ``accepted`` if none does."""
     return requests.withColumn("reason", first_match(refusals)).withColumn("accepted", F.expr("reason is null"))

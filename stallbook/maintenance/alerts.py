@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.lifecycle.outcomes import NOT_FOUND, logged, note_late, pending, record, with_verdict
+from stallbook.lifecycle.outcomes import NOT_FOUND, record, with_verdict
+from stallbook.lifecycle.rewind import Rewind
 from stallbook.operators.joins import look_up
 from stallbook.operators.ordered import OrderedGroups, latest
 from stallbook.sources.changes import Append, Change, Upsert
@@ -12,6 +13,7 @@ from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 
 STOCK_COUNT = "stock_count"
+ALERTS = "inventory_alerts"
 
 
 def alerts_for(updates: DataFrame) -> DataFrame:
@@ -27,35 +29,48 @@ def alerts_for(updates: DataFrame) -> DataFrame:
 def plan_counts(shop: Shop) -> list[Change]:
     """The changes that apply the log's pending stock counts and raise their alerts.
 
-    A count replaces the values of the previous count of its stock row, or else those that are stored.
+    A count replaces the values of the previous count of its stock row, or else those that are stored. A late one does
+    not change the stock that a later count has set, but it can raise that count's alert or withdraw it.
     """
-    levels = ("quantity_available", "reorder_threshold")
-    stock = shop["inventory"].selectExpr(*STOCK_KEY, *levels, "true as stocked")
-    counts = with_verdict(look_up(pending(shop, STOCK_COUNT), stock, STOCK_KEY), {NOT_FOUND: "stocked is null"})
-    history = OrderedGroups.of(counts, STOCK_KEY, ["seq"], sized_by=logged(shop, STOCK_COUNT))
+    rewind = Rewind.of(shop, STOCK_COUNT)
+    inventory = shop.near("inventory", rewind.sized_by)
+    state = "struct(bigint({}) as quantity, {} as threshold)".format
+    first_undone = F.expr(f"min_by({state('balance_before', 'reorder_threshold')}, seq) as rewound")
+    stock = inventory.join(rewind.undone.groupBy(*STOCK_KEY).agg(first_undone), STOCK_KEY, "left").selectExpr(
+        *STOCK_KEY, f"coalesce(rewound, {state('quantity_available', 'reorder_threshold')}) as stored"
+    )
+    counts = with_verdict(look_up(rewind.requests, stock, STOCK_KEY), {NOT_FOUND: "stored is null"})
+    history = OrderedGroups.of(counts, STOCK_KEY, ["seq"], rewind.sized_by)
     updates = materialize(
-        history.with_preceding(old=latest("struct(quantity, threshold)")).rows.selectExpr(
-            *counts.drop(*levels).columns,
+        history.with_preceding(old=latest(state("quantity", "threshold"))).rows.selectExpr(
+            *counts.drop("stored").columns,
             "quantity as current_qty",
-            "if(old is null, quantity_available, old.quantity) as old_qty",
-            "if(old is null, reorder_threshold, old.threshold) as old_threshold",
+            "if(accepted, coalesce(old, stored).quantity, null) as old_qty",
+            "if(accepted, coalesce(old, stored).threshold, null) as old_threshold",
         )
     )
-    last = updates.groupBy(*STOCK_KEY).agg(
-        F.expr("max_by(quantity, seq) as quantity_available"), F.expr("max_by(threshold, seq) as reorder_threshold")
-    )
+    levels = "seq, quantity as quantity_available, threshold as reorder_threshold"
+    last = updates.groupBy(*STOCK_KEY).agg(F.expr(f"max(struct({levels})) as last")).select(*STOCK_KEY, "last.*")
+    newest = last.join(rewind.undone, "seq", "left_anti")
+    outcomes = updates.withColumnsRenamed({"old_qty": "balance_before", "old_threshold": "reorder_threshold"})
+    counted = inventory.drop("quantity_available", "reorder_threshold").join(newest, STOCK_KEY)
     return [
-        record(STOCK_COUNT, updates),
-        Upsert("inventory", shop["inventory"].drop(*levels).join(last, STOCK_KEY), STOCK_KEY),
-        Append("inventory_alerts", alerts_for(updates.where("accepted"))),
-        *note_late(shop, STOCK_COUNT, updates),
+        *rewind.corrected(record(STOCK_COUNT, outcomes), rewind.undone, ["seq"]),
+        Upsert("inventory", counted, STOCK_KEY),
+        *rewind.corrected(Append(ALERTS, alerts_for(updates)), alerts_undone(shop, rewind), ["seq"]),
+        *rewind.noted(),
     ]
 
 
+def alerts_undone(shop: Shop, rewind: Rewind) -> DataFrame:
+    """The stored alerts of the requests that a rewind undoes."""
+    return shop.near(ALERTS, rewind.undone).join(rewind.undone, ["seq", "action"], "left_semi")
+
+
 def stored_alerts(shop: Shop, action: str, quantity_type: str = "bigint") -> DataFrame:
     """The alerts raised so far by one kind of request."""
     quantity = f"cast(current_qty as {quantity_type}) as current_qty"
-    alerts = shop["inventory_alerts"].where(f"action = '{action}'")
+    alerts = shop[ALERTS].where(f"action = '{action}'")
     return alerts.selectExpr("seq", *STOCK_KEY, quantity, "threshold", "alerted_at")
 
 

@@ -4,8 +4,8 @@ A micro-batch is handled exactly as the batch job would handle it, against the s
 request counts once whichever of the two met it first. That also splits hot keys, where a stateful operator would send
 all of a hot product's requests through one task.
 
-Each micro-batch is taken in ``seq`` order, and by default a whole backlog is one micro-batch. A request that comes
-after a later one for its stock row is handled when it comes, and listed in the table ``late_requests``.
+Files may arrive in any order, and the result is always that of ``seq`` order. A request that comes after a later one
+for its stock row rewinds that row (``lifecycle.rewind``), and is listed in the table ``late_requests``.
 """
 
 from collections.abc import Callable
