@@ -4,38 +4,44 @@ The stock is walked under a guess of the *closings*: the ``seq`` at which each c
 new closings, and so on until they agree. A request depends only on earlier ones, so each pass is right further into
 the log than the last, and the only closings that reproduce themselves are those of one-at-a-time handling.
 
-Only the first pass sees all steps. Products without an order for a scarce coupon are then set aside, and of the others
-only those with an order that gained or lost its coupon are walked again, from that order on.
+Only the first pass walks and writes all steps. A later one writes just the products with an order that gained or lost
+its coupon, and walks them from that order on.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import attach, same_rows, stack
 from stallbook.operators.ordered import OrderedGroups
+from stallbook.session import run_together
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 
 Walk = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Beyond this many passes, those that no product is read from any more are dropped.
+_MOST_PASSES = 8
+
 
 @dataclass(frozen=True)
 class Contest:
     """The steps of all stock rows, as walked under ``closings`` (``coupon_id`` and ``closes_at``).
 
     ``walk(steps, closings)`` starts each stock row from the struct ``state_before`` of its steps, and adds at least
-    ``balance_before`` and ``state_after`` to them.
+    ``balance_before`` and ``state_after`` to them. ``passes`` holds what each pass wrote, by its number, and ``latest``
+    has the last ``_pass`` of each product that was walked more than once.
     """
 
     walk: Walk
     step_columns: list[str]
     scarce: DataFrame
     closings: DataFrame
-    live: DataFrame
-    set_aside: DataFrame | None = None
+    passes: dict[int, DataFrame]
+    latest: DataFrame | None = None
 
     @classmethod
     def settle(cls, steps: DataFrame, walk: Walk) -> "Contest":
@@ -43,49 +49,52 @@ class Contest:
         demand = steps.where("viable and coupon_id is not null").groupBy("coupon_id", "uses_left").count()
         scarce = materialize(demand.where("count >= uses_left").select("coupon_id"))
         guess = _closings(steps.withColumn("balance_before", F.col("state_before.balance")), scarce)
-        return cls(walk, steps.columns, scarce, guess, materialize(walk(steps, guess)))._agreed()
+        return cls(walk, steps.columns, scarce, guess, {0: materialize(walk(steps, guess))})._agreed()
 
     @property
     def steps(self) -> DataFrame:
-        """All the walked steps."""
-        return self.live if self.set_aside is None else self.live.unionByName(self.set_aside)
-
-    def narrowed(self, *others: DataFrame) -> "Contest":
-        """Set aside every product that has neither an order for a scarce coupon nor a row in ``others``."""
-        wanting = self.live.where("viable").join(self.scarce, "coupon_id", "left_semi")
-        products = materialize(stack(rows.select("product_id") for rows in (wanting, *others)).distinct())
-        live, set_aside = (attach(self.steps, products, ["product_id"], how) for how in ("left_semi", "left_anti"))
-        return replace(self, live=materialize(live), set_aside=set_aside)
+        """All the walked steps, those of each product from its last pass."""
+        if self.latest is None:
+            return self.passes[0]
+        written = stack(steps.withColumn("_written_in", F.lit(number)) for number, steps in self.passes.items())
+        current = attach(written, self.latest, ["product_id"], "left").where("_written_in = coalesce(_pass, 0)")
+        return current.drop("_written_in", "_pass")
 
     def revised(self, changed: DataFrame, new_steps: DataFrame) -> "Contest":
-        """Settle again with ``new_steps`` in place of those with a ``seq`` and ``product_id`` in ``changed``.
-
-        The contest must have been narrowed to include those products.
-        """
-        others = self.live.join(changed, ["seq", "product_id"], "left_anti")
-        return replace(self, live=stack([others, new_steps]))._walked_from(changed)._agreed()
+        """Settle again with ``new_steps`` in place of those with a ``seq`` and ``product_id`` in ``changed``."""
+        others = self.steps.join(changed, ["seq", "product_id"], "left_anti")
+        return self._walked_from(changed, stack([others, new_steps]))._agreed()
 
     def _agreed(self) -> "Contest":
         contest = self
-        while not same_rows(contest.closings, closings := _closings(contest.live, self.scarce)):
-            if contest.set_aside is None:
-                contest = contest.narrowed()
+        while not same_rows(contest.closings, closings := _closings(contest.steps, self.scarce)):
             both = closings.join(contest.closings.withColumnRenamed("closes_at", "closed_at"), "coupon_id", "full")
-            orders = contest.live.where("viable").join(both, "coupon_id")
+            orders = contest.steps.where("viable").join(both, "coupon_id")
             flipped = orders.where("((seq > closes_at) is true) != ((seq > closed_at) is true)")
-            contest = replace(contest, closings=closings)._walked_from(flipped)
+            contest = replace(contest, closings=closings)._walked_from(flipped, contest.steps)
         return contest
 
-    def _walked_from(self, changed: DataFrame) -> "Contest":
+    def _walked_from(self, changed: DataFrame, steps: DataFrame) -> "Contest":
+        number, columns = max(self.passes) + 1, self.passes[0].columns
         starts = materialize(changed.groupBy("product_id").agg(F.min("seq").alias("_start")))
-        marked = attach(self.live, starts, ["product_id"], "left")
-        reached = marked.where("seq < _start").groupBy(*STOCK_KEY).agg(F.max_by("state_after", "seq").alias("_reached"))
+        latest = starts.select("product_id", F.lit(number).alias("_pass"))
+        if self.latest is not None:
+            latest = latest.union(self.latest).groupBy("product_id").agg(F.max("_pass").alias("_pass"))
+        writes = [partial(materialize, rows) for rows in (attach(steps, starts, ["product_id"]), latest)]
+        marked, latest = run_together(steps.sparkSession, writes)
+
+        before = marked.where("seq < _start")
+        reached = before.groupBy(*STOCK_KEY).agg(F.max_by("state_after", "seq").alias("_reached"))
         resumed = attach(marked.where("seq >= _start").select(*self.step_columns), reached, STOCK_KEY, "left")
         # The stored state is put back afterwards, as a later pass may have to start before the first step.
         swapped = {"_stored": F.col("state_before"), "state_before": F.coalesce("_reached", "state_before")}
         walked = self.walk(materialize(resumed.withColumns(swapped)), self.closings)
-        parts = [marked.where("(seq >= _start) is not true"), walked.withColumn("state_before", F.col("_stored"))]
-        return replace(self, live=materialize(stack(part.select(*self.live.columns) for part in parts)))
+        after = walked.withColumn("state_before", F.col("_stored"))
+        passes = self.passes | {number: materialize(before.select(*columns).union(after.select(*columns)))}
+        if len(passes) > _MOST_PASSES:
+            in_use = {0, number, *(used for (used,) in latest.select("_pass").distinct().collect())}
+            passes = {used: passes[used] for used in sorted(in_use)}
+        return replace(self, passes=passes, latest=latest)
 
 
 def _closings(orders: DataFrame, scarce: DataFrame) -> DataFrame:

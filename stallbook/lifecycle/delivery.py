@@ -70,5 +70,5 @@ def with_delivery(decided: DataFrame) -> DataFrame:
 
 def invoices(outcomes: DataFrame) -> DataFrame:
     """The invoice rows among delivery outcomes."""
-    issued = outcomes.where("payment_id is not null").select("order_id", *_INVOICE)
+    issued = outcomes.where("payment_id is not null").select("seq", "order_id", *_INVOICE)
     return issued.withColumnRenamed("invoice_total", "total_amount")

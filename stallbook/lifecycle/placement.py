@@ -135,7 +135,6 @@ def new_rows(placed: DataFrame) -> dict[str, DataFrame]:
             "total_amount",
             "requested_at as created_at",
             "coupon_id",
-            "payment_id",
             "seq as placed_seq",
         ),
         "order_items": placed.selectExpr(
@@ -152,6 +151,7 @@ def new_rows(placed: DataFrame) -> dict[str, DataFrame]:
             "action as cause",
             "seq as source_id",
             "order_item_id",
+            "seq",
         ),
         "coupon_usage": placed.where("coupon_id is not null").select("coupon_id", "customer_id", "order_id"),
     }

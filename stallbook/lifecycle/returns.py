@@ -107,7 +107,7 @@ def return_rows(returned: DataFrame) -> DataFrame:
 
 def event_lines(returned: DataFrame) -> DataFrame:
     """Accepted returns as the event lines that stock rules take."""
-    return returned.selectExpr("return_id as source_id", "order_item_id", "product_id", "quantity")
+    return returned.selectExpr("seq", "return_id as source_id", "order_item_id", "product_id", "quantity")
 
 
 def _with_payments(returns: DataFrame, payments: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The loops behind ``with_balance`` that run inside tasks, on Arrow batches.
+"""The loops behind ``with_balance`` and ``with_linked_balance`` that run inside tasks, on Arrow batches.
 
 A step adds ``delta`` to a balance if the balance is at least ``floor``, and is refused otherwise.
 """
@@ -31,6 +31,34 @@ def walk(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         yield batch.append_column("balance_before", known)
 
 
+def walk_linked(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], account: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Append ``balance_before`` and ``taken``, and correct ``met``, in rows sorted by ``keys`` and then step order."""
+    balances, outcomes = {}, {}
+    for batch, starts in _with_group_starts(batches, keys):
+        accounts = zip(*(batch[column].to_pylist() for column in account))
+        columns = [_integers(batch["floor"], NO_FLOOR), _integers(batch["delta"])]
+        columns += (batch[column].to_pylist() for column in ("opening", "label", "needs", "met"))
+        results = []
+        for start, own, floor, delta, opening, label, needs, met in zip(starts, accounts, *columns):
+            if start:
+                balances, outcomes = {}, {}
+            balance, met = balances.get(own, opening), needs is None or outcomes.get(needs, bool(met))
+            taken = met and delta != 0 and balance is not None and balance >= floor
+            if taken:
+                balances[own] = balance + delta
+            if label is not None:
+                outcomes[label] = taken
+            results.append((balance, taken, met))
+        before, taken, met = zip(*results)
+        yield (
+            batch.set_column(batch.schema.get_field_index("met"), "met", pa.array(met))
+            .append_column("balance_before", pa.array(before, pa.int64()))
+            .append_column("taken", pa.array(taken))
+        )
+
+
 def summarize_block(block: pa.Table, labels: Sequence[str], position: str) -> pa.Table:
     """One row that tells which balance leaves a block of steps, whichever of those possible enters it.
 

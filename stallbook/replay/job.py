@@ -1,5 +1,6 @@
 """Turning the settled log into one commit."""
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,19 @@ from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
 from stallbook.replay.stock import changed_stock, raised_alerts, request_balances
 from stallbook.sources.changes import Append, Change, Upsert
 from stallbook.sources.requests import rows_of
-from stallbook.sources.schemas import ACTION_COLUMNS, STOCK_KEY
+from stallbook.sources.schemas import ACTION_COLUMNS, ID, LEDGERS, STOCK_KEY, conform
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.shop import Shop, Source
 
 _RESULT = ("seq", "action", "accepted", "reason", "message", "order_id", "payment_id", "return_id")
+_COUNTED = ("stock_change", "movements", "invoices", "alerts")
+
+# What a stored outcome tells of a request's effects.
+EFFECTS = (
+    f"case action when '{placement.ACTION}' then order_id when '{returns.ACTION}' then return_id end as new_id",
+    f"if(accepted, if(action = '{placement.ACTION}', total_amount, coalesce(refund_amount, discount)), null) as amount",
+    *_COUNTED,
+)
 
 
 def replay_request_log(
@@ -36,54 +45,89 @@ def replay_request_log(
     cancelled or returned order, new payments are invoiced, and stock that crosses its threshold alerts.
     A logged status change is judged by the order's status at that point, not by its ``old_status``.
 
-    About ``batch_rows`` requests are committed at a time, with all their effects; a rerun goes on from
-    the last commit.
+    An outcome has the ``new_id`` of the order or return that the request created, the ``amount`` that it charged,
+    refunded or quoted, its net ``stock_change`` over all warehouses, and the numbers of ``movements``, ``invoices`` and
+    ``alerts`` that it wrote. About ``batch_rows`` requests are committed at a time, with all their effects; a rerun
+    goes on from the last commit.
     """
     shop = Shop.for_update(spark, source, output)
-    log = unhandled(shop, shop["request_log"])
-    waiting = log.count()
-    if waiting:
-        for in_batch in key_ranges(log, "seq", ceil(waiting / batch_rows)):
-            with scratch_scope(spark):
-                shop.commit(plan_replay(shop, log.where(in_batch)))
+    replay_in_batches(shop, shop["request_log"], OUTCOMES, plan_replay, batch_rows)
     return replayed_outcomes(shop)
 
 
-def unhandled(shop: Shop, log: DataFrame) -> DataFrame:
+def replay_in_batches(
+    shop: Shop, log: DataFrame, outcomes: str, plan: Callable[[Shop, DataFrame], list[Change]], batch_rows: int
+) -> None:
+    """Commit what ``plan`` makes of the log's rows that are not in the table ``outcomes``, in stretches of ``seq``."""
+    waiting = unhandled(shop, log, outcomes)
+    if count := waiting.count():
+        for in_batch in key_ranges(waiting, "seq", ceil(count / batch_rows)):
+            with scratch_scope(shop.spark):
+                shop.commit(plan(shop, waiting.where(in_batch)))
+
+
+def unhandled(shop: Shop, log: DataFrame, outcomes: str = OUTCOMES) -> DataFrame:
     """The log rows that have no stored outcome yet."""
-    return unseen(log, in_range_of(shop[OUTCOMES], log, "seq"), ["seq"])
+    return unseen(log, in_range_of(shop.near(outcomes, log), log, "seq"), ["seq"])
 
 
 def replayed_outcomes(shop: Shop) -> DataFrame:
-    """The verdict on every request handled so far, and the rows that it concerned or created."""
-    return shop[OUTCOMES].select(*_RESULT)
+    """The verdict on every request handled so far, the rows that it concerned or created, and its effects."""
+    return shop[OUTCOMES].selectExpr(*_RESULT, *EFFECTS)
 
 
 def plan_replay(shop: Shop, log: DataFrame) -> list[Change]:
     """Decide log rows of any actions, and return the changes that would apply them."""
-    is_known = F.col("action").isin(*ACTION_COLUMNS)
-    unknown = log.where(~is_known).select("seq", "action").distinct()
-    log = materialize(log.where(is_known).distinct(), partition_by="action")
-    sales, after_sales = settle(shop, log)
-    return [
+    requests = distinct_requests(log)
+    changes, outcomes = settled_changes(shop, log, requests, *settle(shop, requests))
+    return [*changes, Append(OUTCOMES, outcomes)]
+
+
+def distinct_requests(log: DataFrame) -> DataFrame:
+    """Each request of a known action once, stored so that one action can be read alone."""
+    return materialize(log.where(F.col("action").isin(*ACTION_COLUMNS)).distinct(), partition_by="action")
+
+
+def settled_changes(
+    shop: Shop, log: DataFrame, requests: DataFrame, sales: Sales, after_sales: AfterSales
+) -> tuple[list[Change], DataFrame]:
+    """The changes that settled requests make to the shop's tables, and the outcome of every request of their log."""
+    steps = sales.contest.steps
+    unknown = log.where(~F.col("action").isin(*ACTION_COLUMNS)).select("seq", "action").distinct()
+    changes = [
         *_placement_changes(shop, sales),
         *_order_changes(shop, sales.placed, after_sales),
-        *_stock_changes(shop, log, sales.contest.steps),
-        Append(OUTCOMES, _quotes(shop, log, sales.contest.closings)),
+        *_stock_changes(shop, requests, steps),
+        Append(OUTCOMES, _quotes(shop, requests, sales.contest.closings)),
         Append(OUTCOMES, with_verdict(unknown, {INVALID: "true"}).withColumn("message", F.lit("Unknown action"))),
     ]
 
+    def added(table: str) -> DataFrame:
+        return stack(conform(change.rows, LEDGERS[table] | {"seq": ID}) for change in changes if change.table == table)
+
+    moved = materialize(added("stock_movements"))
+    effects = [
+        steps.selectExpr("seq", "coalesce(balance_after, 0) - coalesce(balance_before, 0) as stock_change"),
+        moved.selectExpr("seq", "1 as movements"),
+        added("invoices").selectExpr("seq", "1 as invoices"),
+        added("inventory_alerts").selectExpr("seq", "1 as alerts"),
+    ]
+    totals = stack(effects).groupBy("seq").agg(*(F.sum(name).alias(name) for name in _COUNTED))
+    outcomes = added(OUTCOMES).drop(*_COUNTED).join(totals, "seq", "left").fillna(0, list(_COUNTED))
+    others = [change for change in changes if change.table not in (OUTCOMES, "stock_movements")]
+    return [*others, Append("stock_movements", moved)], outcomes
+
 
 def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
     new = placement.new_rows(sales.placed)
-    paid = new["orders"].selectExpr("id as order_id", "payment_id", "total_amount")
-    deducted = stock_rules.ITEM_INSERTED.movements(stock_rules.sold_lines(new["order_items"]), shop["inventory"])
+    sold = sales.placed.selectExpr("seq", "order_item_id as source_id", "order_item_id", "product_id", "quantity")
+    deducted = stock_rules.ITEM_INSERTED.movements(sold, shop["inventory"], "seq")
     return [
         record(placement.ACTION, stack([sales.placed, sales.refused])),
         *(Append(table, rows) for table, rows in new.items()),
         placement.count_coupon_uses(shop["coupons"], sales.placed),
         Append("stock_movements", deducted),
-        Append("invoices", invoices_of(paid)),
+        Append("invoices", invoices_of(sales.placed, "seq")),
     ]
 
 
@@ -109,7 +153,7 @@ def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> li
         Append("refunds", refunds.refund_rows(returned)),
         Append("refunds", refunds.refund_rows(after_sales.refunds.where("accepted"))),
         Append("invoices", delivery.invoices(after_sales.deliveries)),
-        *(Append("stock_movements", rule.movements(lines, inventory)) for rule, lines in moved.items()),
+        *(Append("stock_movements", rule.movements(lines, inventory, "seq")) for rule, lines in moved.items()),
     ]
 
 

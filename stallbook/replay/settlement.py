@@ -50,12 +50,12 @@ def settle(shop: Shop, log: DataFrame) -> tuple[Sales, AfterSales]:
     priced = materialize(placement.price_orders(shop, rows_of(log, placement.ACTION)))
     orders, items, payments = with_placed(shop, None)
     history = order_history(log, orders, items, payments)
-    halves = [partial(_sales, shop, log, priced, history, items), partial(_after_sales, shop, history, payments)]
+    halves = [partial(_sales, shop, log, priced, history, items), partial(after_sales_of, shop, history, payments)]
     sales, after_sales = run_together(shop.spark, halves)
     if not _names_any(history, sales.placed):
         return sales, after_sales
     sales, history = _follow_new_orders(shop, log, priced, history, sales)
-    return sales, _after_sales(shop, history, with_placed(shop, sales.placed)[-1])
+    return sales, after_sales_of(shop, history, with_placed(shop, sales.placed)[-1])
 
 
 def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
@@ -68,12 +68,43 @@ def with_placed(shop: Shop, placed: DataFrame | None) -> list[DataFrame]:
     return [stack([rows, new[table]]) for table, rows in tables.items()]
 
 
-def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
-    contest = stock_history(log, priced, _restocks(history, items), shop["inventory"])
+def sales_of(shop: Shop, priced: DataFrame, contest: Contest) -> Sales:
+    """Decide the priced orders by a settled contest, and number those that are placed."""
     balances = request_balances(contest.steps, placement.ACTION)
     return Sales(contest, *placement.decide_orders(shop, priced, balances, contest.closings))
 
 
+def after_sales_of(shop: Shop, history: DataFrame, payments: DataFrame) -> AfterSales:
+    """Complete the orders' histories with what becomes of their payments, and number the returns."""
+    fates = payment_fates(history, payments)
+    numbered = returns.number_returns(shop, materialize(paid_returns(history, fates)))
+    return AfterSales(
+        history,
+        fates,
+        refunds=materialize(decided_refunds(history, fates)),
+        deliveries=materialize(decided_deliveries(history, fates)),
+        returned=returns.with_warehouse(numbered, shop["inventory"]),
+    )
+
+
+def restocks_of(history: DataFrame, items: DataFrame) -> DataFrame:
+    """Per request and product: the ``change`` that comes back to each warehouse, and how many ``times`` it does."""
+    request = ("seq", "requested_at", "action", "order_id")
+    accepted = history.where("accepted")
+    causes = accepted.where(f"action = '{cancellation.ACTION}'").union(status_cancellations(history))
+    cancellations = causes.groupBy(*request).agg(F.expr("count(*) as times"))
+    restored = restored_per_product(cancelled_lines(cancellations, items), "source_id")
+    cancelled = cancellations.join(restored.selectExpr("source_id as seq", "product_id", "units as change"), "seq")
+    returned = accepted.where(f"action = '{returns.ACTION}'").selectExpr(
+        *request, "product_id", "coalesce(quantity, 0) as change", "2 as times"
+    )
+    return stack([cancelled, returned])
+
+
+def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
+    return sales_of(shop, priced, stock_history(log, priced, restocks_of(history, items), shop["inventory"]))
+
+
 def _follow_new_orders(
     shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, sales: Sales
 ) -> tuple[Sales, DataFrame]:
@@ -96,10 +127,9 @@ def _follow_new_orders(
     )
     products = stack(rows.select("product_id") for rows in (priced.where("viable"), strays["order_items"])).distinct()
     inventory = materialize(attach(shop["inventory"], products, ["product_id"], "left_semi"))
-    sales = Sales(sales.contest.narrowed(products), sales.placed, sales.refused)
 
     assumed, decided = sales.placed.limit(0), history.limit(0)
-    restocks = _restocks(decided, strays["order_items"])
+    restocks = restocks_of(decided, strays["order_items"])
     while True:
         named = materialize(sales.placed.join(waiting.selectExpr("meant as order_id").distinct(), "order_id"))
         changed = differing_rows(assumed, named).selectExpr("order_id as meant")
@@ -110,7 +140,7 @@ def _follow_new_orders(
         redone = order_history(asking, orders, items, payments)
         assumed, decided = named, materialize(stack([decided.join(asking, "seq", "left_anti"), redone]))
         earlier = restocks
-        restocks = materialize(stack([earlier.join(asking, "seq", "left_anti"), _restocks(redone, items)]))
+        restocks = materialize(stack([earlier.join(asking, "seq", "left_anti"), restocks_of(redone, items)]))
         moved = materialize(differing_rows(earlier, restocks).select("seq", "product_id"))
         (start,) = moved.selectExpr("min(seq)").first()
         if start is None:
@@ -130,31 +160,6 @@ def _decided_from(start: int, sales: Sales, contest: Contest, priced: DataFrame,
     return Sales(contest, placed.unionByName(now_placed), refused.unionByName(now_refused))
 
 
-def _after_sales(shop: Shop, history: DataFrame, payments: DataFrame) -> AfterSales:
-    fates = payment_fates(history, payments)
-    numbered = returns.number_returns(shop, materialize(paid_returns(history, fates)))
-    return AfterSales(
-        history,
-        fates,
-        refunds=materialize(decided_refunds(history, fates)),
-        deliveries=materialize(decided_deliveries(history, fates)),
-        returned=returns.with_warehouse(numbered, shop["inventory"]),
-    )
-
-
-def _restocks(history: DataFrame, items: DataFrame) -> DataFrame:
-    request = ("seq", "requested_at", "action")
-    accepted = history.where("accepted")
-    causes = accepted.where(f"action = '{cancellation.ACTION}'").union(status_cancellations(history))
-    cancellations = causes.groupBy(*request, "order_id").agg(F.expr("count(*) as times"))
-    restored = restored_per_product(cancelled_lines(cancellations, items), "source_id")
-    cancelled = cancellations.join(restored.selectExpr("source_id as seq", "product_id", "units as change"), "seq")
-    returned = accepted.where(f"action = '{returns.ACTION}'").selectExpr(
-        *request, "product_id", "coalesce(quantity, 0) as change", "2 as times"
-    )
-    return stack([cancelled, returned])
-
-
 def _names_any(history: DataFrame, placed: DataFrame) -> bool:
     matches = (placed.join(history.select(key).distinct(), key, "left_semi") for key in ("order_id", "payment_id"))
     return not stack(matches).isEmpty()

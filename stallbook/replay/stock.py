@@ -4,6 +4,9 @@ Every update of a stock row is a *step* that adds ``change``, ``times`` times ov
 moves stock itself and also inserts a row whose follow-on rule moves it again.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from stallbook.maintenance.alerts import STOCK_COUNT, alerts_for
 from stallbook.maintenance.stock_rules import first_warehouses, with_first_flag
 from stallbook.operators.balances import with_balance
 from stallbook.operators.joins import attach, stack
+from stallbook.operators.linked_balances import with_linked_balance
 from stallbook.operators.ordered import OrderedGroups, latest
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
@@ -21,6 +25,7 @@ from stallbook.sources.scratch import materialize
 
 _REQUEST = ("seq", "requested_at", "action", "product_id")
 _IS_COUNT = f"action = '{STOCK_COUNT}'"
+_STATE_AFTER = "struct(balance_after as balance, threshold)"
 
 
 def stock_history(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame) -> Contest:
@@ -29,15 +34,23 @@ def stock_history(log: DataFrame, priced: DataFrame, restocks: DataFrame, invent
     return Contest.settle(materialize(steps), _walk_stock)
 
 
+def linked_stock_history(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame) -> Contest:
+    """``stock_history`` for restocks of which those with a ``needs`` count only if that order request is accepted."""
+    steps = stack([_request_steps(log, priced, inventory), restock_steps(restocks, inventory)])
+    linked = steps.withColumns({"needs": F.expr("if(is_echo, seq, needs)"), "met": F.lit(False)})
+    opened = _with_stored_openings if rows_of(log, STOCK_COUNT).isEmpty() else _with_openings
+    return Contest.settle(materialize(linked), partial(_walk_products, opened))
+
+
 def restock_steps(restocks: DataFrame, inventory: DataFrame) -> DataFrame:
     """The steps by which restocked products come back at each of their warehouses."""
-    return attach(restocks.select(*_REQUEST, "change", "times"), _stored_states(inventory), ["product_id"])
+    return attach(restocks.drop("order_id"), _stored_states(inventory), ["product_id"])
 
 
 def request_balances(steps: DataFrame, action: str) -> DataFrame:
-    """``seq``, ``balance_before`` and ``stocked`` for the requests of an action that name a known stock row."""
+    """``seq``, ``stocked`` and the state that they meet, for the requests of an action that name a known stock row."""
     own = steps.where(f"action = '{action}' and is_echo is null")
-    return own.selectExpr("seq", "balance_before", "true as stocked")
+    return own.selectExpr("seq", "balance_before", "old_threshold as reorder_threshold", "true as stocked")
 
 
 def raised_alerts(steps: DataFrame) -> DataFrame:
@@ -100,7 +113,25 @@ def _walk_stock(steps: DataFrame, closings: DataFrame) -> DataFrame:
     sold = elsewhere.where("viable and balance_after < balance_before").selectExpr("seq", "true as sold")
     echoed = first.transform(lambda rows: rows.join(sold, "seq", "left"))
     walked = elsewhere.unionByName(_walk(echoed, closings, skip="is_echo and sold is null").drop("sold"))
-    return walked.withColumn("state_after", F.expr("struct(balance_after as balance, threshold)"))
+    return walked.withColumn("state_after", F.expr(_STATE_AFTER))
+
+
+def _walk_products(opened: Callable[[DataFrame], DataFrame], steps: DataFrame, closings: DataFrame) -> DataFrame:
+    # What an order takes from one warehouse, its cancellation gives to all, so a product's are walked together.
+    terms = {"delta": "if(seq > closes_at, 0, coalesce(change * times, 0))", "label": "if(viable, seq, null)"}
+    gated = opened(steps).join(closings, "coupon_id", "left")
+    products = OrderedGroups.of(gated, ["product_id"], ["seq", "is_echo", "warehouse_id"], sized_by=steps)
+    walked = with_linked_balance(products.with_columns(**terms, floor="bigint(floor)"), ["warehouse_id", "counted_at"])
+    return (
+        walked.withColumn("balance_after", F.expr(f"if({_IS_COUNT}, quantity, balance_before + if(taken, delta, 0))"))
+        .withColumn("state_after", F.expr(_STATE_AFTER))
+        .drop(*terms, "opening", "closes_at", "taken")
+    )
+
+
+def _with_stored_openings(steps: DataFrame) -> DataFrame:
+    thresholds = dict.fromkeys(["old_threshold", "threshold"], F.col("state_before.threshold"))
+    return steps.withColumns({"counted_at": F.lit(0), "opening": F.col("state_before.balance")} | thresholds)
 
 
 def _with_openings(steps: DataFrame) -> DataFrame:

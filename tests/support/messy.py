@@ -8,7 +8,7 @@ from decimal import Decimal
 from random import Random
 
 from stallbook.defaults import AS_OF
-from stallbook.sources.schemas import ACTION_COLUMNS
+from stallbook.sources.schemas import ACTION_COLUMNS, EXPORT
 
 USERS, PRODUCTS, ORDERS, LINES, PAYMENTS = 14, 12, 150, 400, 220
 
@@ -38,7 +38,8 @@ def messy_tables(seed: int, requests: int = 700, new_orders_named: bool = False)
     """The export. With ``new_orders_named``, some requests name orders that the log itself places."""
     draws = _Draws(seed)
     tables = _catalogue(draws) | _sales(draws)
-    return tables | {"request_log": _request_log(draws, requests, tables["order_items"], new_orders_named)}
+    log = _request_log(draws, requests, tables["order_items"], new_orders_named)
+    return tables | {"request_log": log, "followup_log": _followup_log(draws, requests, log)}
 
 
 def _numbered(size: int, row) -> list[dict]:
@@ -207,3 +208,21 @@ def _request_log(d: _Draws, size: int, lines: list[dict], new_orders_named: bool
     requests += d.choices(requests, k=size // 10)
     d.shuffle(requests)
     return requests
+
+
+def _followup_log(d: _Draws, size: int, log: list[dict]) -> list[dict]:
+    """Requests like those of the log, which mostly name a recent placement. A few placements reuse a ``seq`` of it."""
+    placements = sorted({request["seq"] for request in log if request["action"] == "place_order"})
+    orders = [request for request in log if request["action"] == "place_order"]
+    reused, requests = d.sample(placements, 8), []
+    for seq in sorted([*reused, *d.sample(range(10**6, 2 * 10**6), size)]):
+        like = d.choice(orders if seq in reused or d.random() < 0.15 else log)
+        named = d.one(*d.choices(placements[-12:], k=5), d.choice(placements), d.choice(reused), seq, seq + 1, None)
+        request = {column: like.get(column) for column in EXPORT["followup_log"]} | {"seq": seq, "placed_seq": named}
+        if like["action"] == "place_order":
+            placements.append(seq)
+            request |= {"quantity": d.one(1, 2, 9, 30), "coupon_code": d.one(None, None, like["coupon_code"])}
+        requests.append(request)
+    requests += d.choices(requests, k=size // 10)
+    d.shuffle(requests)
+    return requests

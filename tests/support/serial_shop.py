@@ -23,7 +23,9 @@ COMPARED = {
     "stock_movements": "product_id warehouse_id movement_type quantity note",
     "inventory_alerts": "seq product_id warehouse_id current_qty threshold alerted_at",
     "request_outcomes": "seq action accepted reason",
+    "followup_outcomes": "seq action accepted reason",
 }
+NO_IDS = (None, None, None)
 
 
 class Refused(Exception):
@@ -53,6 +55,8 @@ class SerialShop:
     def __init__(self, tables: dict[str, list[dict]], follow_on: bool = False, alerts: bool = False):
         self.follow_on, self.alerts = follow_on, alerts
         self.requests = {row["seq"]: row for row in tables["request_log"]}
+        self.followups = {row["seq"]: row for row in tables.get("followup_log", [])}
+        self.placed, self.receipts, self.units = {}, [], 0
         self.rows, self.index, self.last_id = defaultdict(list), defaultdict(list), defaultdict(int)
         for table, columns in COMPARED.items():
             for row in tables.get(table, []):
@@ -60,19 +64,35 @@ class SerialShop:
 
     def run(self, *actions: str) -> "SerialShop":
         """Handle the requests of the given actions, or all, in order."""
-        for seq, request in sorted(self.requests.items()):
-            action = request["action"]
-            if actions and action not in actions:
-                continue
-            self.seq, self.now, reason = seq, request["requested_at"], None
-            try:
-                refuse_if(not hasattr(self, action), "Invalid request")
-                getattr(self, action)(request)
-            except Refused as refusal:
-                reason = str(refusal)
-            self.insert("request_outcomes", seq, action, reason is None, reason)
+        for _, request in sorted(self.requests.items()):
+            if not actions or request["action"] in actions:
+                self.handle("request", request)
         return self
 
+    def follow_up(self) -> "SerialShop":
+        """Handle the follow-up log in order, giving each request the ids of the placement that it names."""
+        for _, request in sorted(self.followups.items()):
+            ids = self.placed.get(request["placed_seq"], NO_IDS)
+            named = dict(zip(("order_id", "order_item_id", "payment_id"), ids))
+            self.handle("followup", defaultdict(type(None), request | named), ids)
+        return self
+
+    def handle(self, log: str, request: dict, ids: tuple = NO_IDS) -> None:
+        self.seq, self.now, self.new_id, self.amount = request["seq"], request["requested_at"], None, None
+        action, reason, before = request["action"], None, self.tallies()
+        try:
+            refuse_if(not hasattr(self, action), "Invalid request")
+            ids = getattr(self, action)(request) or ids
+        except Refused as refusal:
+            reason = str(refusal)
+        self.insert(f"{log}_outcomes", self.seq, action, reason is None, reason)
+        statuses = (row and row.status for row in (self.get("orders", ids[0]), self.get("payments", ids[2])))
+        effects = (self.new_id, self.amount, *(now - then for now, then in zip(self.tallies(), before)))
+        self.receipts.append((f"{log}_log", self.seq, reason is None, reason, *ids, *statuses, *effects))
+
+    def tallies(self) -> tuple:
+        return self.units, *(len(self.rows[table]) for table in ("stock_movements", "invoices", "inventory_alerts"))
+
     def assert_equals(self, shop) -> None:
         """Compare every table with that of a shop that the Spark jobs have changed."""
         reads = [shop[table].select(*columns.split()).collect for table, columns in COMPARED.items()]
@@ -113,6 +133,7 @@ class SerialShop:
         if self.alerts and below(quantity, threshold) and at_least(shelf.quantity_available, shelf.reorder_threshold):
             stock_row = (shelf.product_id, shelf.warehouse_id)
             self.insert("inventory_alerts", self.seq, *stock_row, quantity, threshold, self.now)
+        self.units += (quantity or 0) - (shelf.quantity_available or 0)
         shelf.quantity_available, shelf.reorder_threshold = quantity, threshold
 
     def move(self, shelves: list, units) -> None:
@@ -141,7 +162,7 @@ class SerialShop:
                 self.note(line, self.shelves(line.product_id), "stock_in", text)
         order.status = status
 
-    def place_order(self, request) -> None:
+    def place_order(self, request) -> tuple:
         customer, quantity, shelf = request["customer_id"], request["quantity"], self.shelf(request)
         product, coupon = self.get("products", request["product_id"]), self.coupon(request["coupon_code"])
         refuse_if(customer is None or not at_least(quantity, 1), "Invalid request")
@@ -170,6 +191,8 @@ class SerialShop:
             coupon.used_count += 1
             order.coupon_id = coupon.id
             self.insert("coupon_usage", coupon.id, customer, order.id)
+        self.new_id, self.amount, self.placed[self.seq] = order.id, total, (order.id, line.id, payment.id)
+        return self.placed[self.seq]
 
     def cancel_order(self, request) -> None:
         order = self.get("orders", request["order_id"])
@@ -193,7 +216,7 @@ class SerialShop:
         refuse_if(payment.status != "success", "Payment must be in success status to refund")
         refuse_if(below(order.total_amount, amount), "Refund amount cannot exceed original payment amount")
         self.insert("refunds", request["return_id"], payment.id, amount, request["method"])
-        payment.status = "refunded"
+        payment.status, self.amount = "refunded", amount
 
     def update_inventory(self, request) -> None:
         quantity, kind, shelf = request["quantity"], request["movement"], self.shelf(request)
@@ -211,6 +234,8 @@ class SerialShop:
         refuse_if(at_least(coupon.used_count, coupon.max_uses), "Coupon maximum uses reached")
         minimum = coupon.min_order_value
         refuse_if(below(request["amount"], minimum), f"Minimum order value is Rs {minimum}")
+        value = coupon.discount_value
+        self.amount = value if coupon.type == "flat" or value is None else percent(request["amount"], value)
 
     def mark_order_delivered(self, request) -> None:
         order = self.get("orders", request["order_id"])
@@ -232,7 +257,7 @@ class SerialShop:
             self.note(line, shelves[:1], "returned", f"Auto restored for return id {returned.id}")
         self.move(shelves, line.quantity)
         self.note(line, shelves[:1] or [None], "returned", f"Return id {returned.id}")
-        payment = self.paid(order)
+        payment, self.new_id, self.amount = self.paid(order), returned.id, order.total_amount
         self.insert("refunds", returned.id, payment and payment.id, order.total_amount, request["method"])
         if payment:
             payment.status = "refunded"

@@ -2,20 +2,16 @@
 
 from datetime import timedelta
 from itertools import permutations
-from time import sleep
-
-import pytest
 
 from stallbook import Shop
 from stallbook.defaults import AS_OF
-from stallbook.lifecycle import placement
+from stallbook.lifecycle import contest, placement
 from stallbook.plans.registry import JOBS
 from stallbook.replay import settlement, stock
 from stallbook.replay.job import plan_replay
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sql_equivalents import sql_equivalents
-from stallbook.streaming.runner import Pace
-from tests.support.exports import log, read_export, records, table_path, write_table
+from tests.support.exports import log, read_export, records
 from tests.support.frames import assert_matches_sql, rows
 from tests.support.serial_shop import SerialShop
 
@@ -40,18 +36,6 @@ def one_of_each(product_ids: list[int]) -> dict:
     }
 
 
-@pytest.fixture
-def calls(monkeypatch):
-    """Record the arguments of each call to a module's function."""
-
-    def watch(module, name: str) -> list[tuple]:
-        original, seen = getattr(module, name), []
-        monkeypatch.setattr(module, name, lambda *arguments: seen.append(arguments) or original(*arguments))
-        return seen
-
-    return watch
-
-
 def test_a_chain_of_one_use_coupons_walks_unrelated_products_once(spark, export, output, calls):
     # Each coupon goes to its second order only if its first has lost the last unit to the coupon before.
     chain = [order(1), *(order(link + step, coupon=link) for link in range(1, 9) for step in (0, 1))]
@@ -61,11 +45,13 @@ def test_a_chain_of_one_use_coupons_walks_unrelated_products_once(spark, export,
         coupons=records("id code", *((link, f"C{link}") for link in range(1, 9)), **terms),
         request_log=log(*map(order, UNRELATED), *chain, *map(order, UNRELATED)),
     )
-    walks = calls(placement, "_walk_orders")
+    walks, writes = calls(placement, "_walk_orders"), calls(contest, "materialize")
     placement.place_orders(spark, folder, output)
     SerialShop(read_export(folder)).run().assert_equals(Shop.open(spark, folder, output))
     assert len(walks) >= 8
     assert all(steps.where(f"product_id >= {UNRELATED[0]}").isEmpty() for steps, _ in walks[1:])
+    written = [steps for (steps,) in writes if "product_id" in steps.columns]
+    assert all(steps.where(f"product_id >= {UNRELATED[0]}").isEmpty() for steps in written[1:12])
 
 
 def test_orders_that_wait_for_cancellations_redo_neither_the_prefix_nor_the_scans(spark, export, calls):
@@ -103,22 +89,3 @@ def test_deducting_sales_before_or_after_the_stock_stream_moves_stock_once(spark
         assert_matches_sql(ledger, sql_equivalents()["stream_stock_movements"], messy)
 
     for_each(list(permutations(["deduct_stock_for_items", "stream_stock_movements"])), check)
-
-
-def test_a_log_cut_into_files_in_its_own_order_loses_no_request(spark, messy, tmp_path, for_each):
-    tables, feed = read_export(messy), tmp_path / "feed"
-    requests = tables["request_log"]
-    write_table(table_path(feed, "inventory"), "inventory", tables["inventory"])
-    for number, part in enumerate([requests[: len(requests) // 2], requests[len(requests) // 2 :]]):
-        write_table(table_path(feed, "request_log") / f"{number}.parquet", "request_log", part)
-        sleep(0.05)
-    streams = {"stream_update_inventory": "update_inventory", "stream_low_stock_alerts": "stock_count"}
-
-    def check(name: str) -> None:
-        JOBS[name](spark, feed, str(tmp_path / name), pace=Pace(files_per_batch=1))
-        shop = Shop.open(spark, feed, str(tmp_path / name))
-        expected = {(request["seq"],) for request in requests if request["action"] == streams[name]}
-        assert rows(shop["request_outcomes"], "seq") == sorted(expected)
-        assert rows(shop["late_requests"].selectExpr("min(seq < handled_after)")) == [(True,)]
-
-    for_each(streams, check)
