@@ -1,19 +1,18 @@
 """Copies of tables arranged so that joins, scans and lookups are cheap: what indexes do in a database."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.hot_keys import find_hot_keys
+from stallbook.loading.buckets import ClusteredCopy, KeyedParts, clustered_copy
 from stallbook.operators.joins import stack
 from stallbook.operators.ordered import OrderedGroups
 from stallbook.reports.measures import revenue_by
 from stallbook.session import shuffle_partitions
 from stallbook.sources.changes import Replace
-from stallbook.sources.files import SharedPath
-from stallbook.sources.schemas import ddl
 from stallbook.sources.scratch import write_parquet
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Store
@@ -38,13 +37,12 @@ def cluster_table(
 ) -> DataFrame:
     """Replace a copy of any table, bucketed by ``keys`` and sorted by them and then ``sort_by``.
 
-    Joins and aggregates on the keys of the returned copy need no shuffle. ``buckets`` defaults to the
-    number of shuffle partitions.
+    The rows of a hot key go to salted sub-buckets, so that many tasks read them. Through ``ClusteredCopy``, joins and
+    aggregates on the keys move no row of the copy. ``buckets`` defaults to the number of shuffle partitions.
     """
     store = Store(spark, output)
-    copy = _clustered(Shop.open(spark, source), table, keys, sort_by, buckets)
-    store.commit([copy])
-    return read_clustered(store, copy.table)
+    store.commit(_clustered(Shop.open(spark, source), table, keys, sort_by, buckets))
+    return ClusteredCopy.read(store, _copy_name(table, keys)).rows
 
 
 def cluster_tables(
@@ -55,13 +53,16 @@ def cluster_tables(
     Returns, from the copies, the totals of every order id that any of them holds.
     """
     shop, store = Shop.open(spark, source), Store(spark, output)
-    copies = [_clustered(shop, table, [key], (), buckets) for table, key in ORDER_KEYS.items()]
-    store.commit(copies)
-    rows = _order_rows(*(store.read(copy.table) for copy in copies))
-    # A bucket is read by one task, so a hot order is better served by splitting the files and shuffling.
-    if find_hot_keys(rows, ["order_id"]) is None:
-        rows = _order_rows(*(read_clustered(store, copy.table) for copy in copies))
-    return rows.groupBy("order_id").agg(
+    store.commit([part for table, key in ORDER_KEYS.items() for part in _clustered(shop, table, [key], (), buckets)])
+    orders, lines, payments = (ClusteredCopy.read(store, _copy_name(table, [key])) for table, key in ORDER_KEYS.items())
+    copies = [
+        orders.select("total_amount", "true as is_order", keys=["order_id"]),
+        lines.select("quantity", "true as is_line"),
+        payments.select("true as is_payment"),
+    ]
+    is_hot = reduce(or_, (copy.is_hot() for copy in copies))
+    parts = [stack(copy.parts[0] for copy in copies).where(~is_hot), stack(copy.rows for copy in copies).where(is_hot)]
+    return KeyedParts(["order_id"], parts).aggregate(
         F.expr("count(is_order) > 0 as has_order"),
         F.expr("max(total_amount) as total_amount"),
         F.expr("count(is_line) as line_count"),
@@ -70,13 +71,37 @@ def cluster_tables(
     )
 
 
+def product_markdowns(
+    spark: SparkSession, source: Source, output: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Show for every sold product how many lines went below its list price, and the revenue given up by that.
+
+    Lines and products are read from copies in matching buckets of the product id, each written if it is missing or
+    stale. No line is shuffled, and those of a best seller are read by many tasks.
+    """
+    shop, store, keys = Shop.open(spark, source), Store(spark, output), {"order_items": "product_id", "products": "id"}
+    names = {table: _copy_name(table, [key]) for table, key in keys.items()}
+    if stale := [table for table, name in names.items() if not _is_current(shop, store, name, table)]:
+        store.commit([part for table in stale for part in _clustered(shop, table, [keys[table]], (), buckets)])
+    lines, products = (ClusteredCopy.read(store, name) for name in names.values())
+    priced = lines.select("quantity", "unit_price").join(products.select("base_price", keys=["product_id"]), "left")
+    given_up = "sum(greatest(base_price - unit_price, 0) * quantity)"
+    return priced.aggregate(
+        F.expr("max(base_price) as base_price"),
+        F.expr("count(*) as line_count"),
+        F.expr("count_if(unit_price < base_price) as lines_below_list"),
+        F.expr("cast(sum(unit_price * quantity) as decimal(38,2)) as revenue"),
+        F.expr(f"cast(coalesce({given_up}, 0) as decimal(38,2)) as markdown"),
+    )
+
+
 def with_clustered_copies(shop: Shop, store: Store) -> Shop:
     """The shop reading whichever copies a store holds, and refusing any that is older than its table.
 
     A table is read from its copy by ``cluster_tables`` or else by ``cluster_table``, so that joins and aggregates on
-    that copy's keys need no shuffle. Revenue per product is read from ``order_items_projection``.
+    that copy's keys need no shuffle, unless it has hot keys. Revenue per product is read from the narrow copy.
     """
-    bucketed = [name for name, copy in store.tables.items() if "buckets" in copy.properties]
+    bucketed = [name for name, copy in store.tables.items() if "has_hot_keys" in copy.properties]
     by_order = [name for table, key in ORDER_KEYS.items() if (name := _copy_name(table, [key])) in bucketed]
     chosen = {store.tables[name].properties["table"]: name for name in bucketed + by_order}
     sources = {name: table for table, name in chosen.items()} | ({NARROW: "order_items"} if NARROW in store else {})
@@ -84,27 +109,12 @@ def with_clustered_copies(shop: Shop, store: Store) -> Shop:
         raise FileNotFoundError(f"no copies are stored in {store.root}")
     if stale := [name for name, table in sources.items() if not _is_current(shop, store, name, table)]:
         raise ValueError(f"the source has changed since {', '.join(stale)} was written to {store.root}")
-    frames = {table: read_clustered(store, name) for table, name in chosen.items()}
+    frames = {table: ClusteredCopy.read(store, name).rows for table, name in chosen.items()}
     if NARROW in store:
         frames["product_revenue"] = revenue_by(store.read(NARROW), "product_id")
     return shop.with_tables(**frames)
 
 
-def read_clustered(store: Store, table: str) -> DataFrame:
-    """Read a clustered copy through the session's catalog, which is where Spark looks for buckets."""
-    stored, (path,) = store.tables[table], store.paths(table)
-    layout = stored.properties
-    location = SharedPath(store.spark, path).uri().replace("\\", "\\\\").replace("'", "\\'")
-    store.spark.sql(
-        f"""
-        create table if not exists {_catalog_name(path)} ({ddl(stored.columns)}) using parquet
-        clustered by ({", ".join(layout["keys"])}) sorted by ({", ".join(layout["order"])})
-        into {layout["buckets"]} buckets location '{location}'
-        """
-    )
-    return store.spark.table(_catalog_name(path))
-
-
 def order_items_projection(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace a narrow copy of the order lines for revenue scans, sorted by order, and return it."""
     store = Store(spark, output)
@@ -201,37 +211,16 @@ def _sales(dimension: str, counterpart: str, lines: DataFrame, amounts: DataFram
     return counts.join(sums, key).selectExpr(f"'{dimension}' as dimension", f"{key} as key_id", *figures)
 
 
-def _clustered(shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[str], buckets: int | None) -> Replace:
-    buckets = buckets or shuffle_partitions(shop.spark)
-    order = list(dict.fromkeys([*keys, *sort_by]))
-
-    def write(rows: DataFrame, path: str) -> None:
-        writer = rows.write.bucketBy(buckets, *keys).sortBy(*order)
-        writer.saveAsTable(_catalog_name(path), format="parquet", path=SharedPath(shop.spark, path).uri())
-
-    # Rebalancing gives each bucket one writer, and a hot bucket several.
-    rows = shop[table].hint("rebalance", buckets, *keys)
-    layout = {"table": table, "keys": list(keys), "order": order, "buckets": buckets}
-    return Replace(_copy_name(table, keys), rows, layout | {"input": shop.fingerprint([table])}, write)
+def _clustered(
+    shop: Shop, table: str, keys: Sequence[str], sort_by: Sequence[str], buckets: int | None
+) -> list[Replace]:
+    source, buckets = {"table": table, "input": shop.fingerprint([table])}, buckets or shuffle_partitions(shop.spark)
+    return clustered_copy(_copy_name(table, keys), shop[table], keys, sort_by, buckets, source)
 
 
 def _copy_name(table: str, keys: Sequence[str]) -> str:
     return f"{table}_by_{'_'.join(keys)}"
 
 
-def _catalog_name(path: str) -> str:
-    return "_".join(path.split("/")[-2:])
-
-
-def _order_rows(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
-    return stack(
-        [
-            orders.selectExpr("id as order_id", "total_amount", "true as is_order"),
-            lines.selectExpr("order_id", "quantity", "true as is_line"),
-            payments.selectExpr("order_id", "true as is_payment"),
-        ]
-    )
-
-
 def _shard(customer_id: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(shards))

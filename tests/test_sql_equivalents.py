@@ -24,6 +24,7 @@ SPLITTING = [
     "mark_orders_delivered",
     "order_line_share",
     "process_returns",
+    "product_markdowns",
     "product_revenue_quartiles",
     "refund_payments",
     "stream_low_stock_alerts",
