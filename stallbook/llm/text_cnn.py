@@ -44,6 +44,10 @@ class Encoded:
         parts = (self.rows[:, start:stop] for start, stop in zip(starts, stops))
         return Encoded(np.hstack([self.rows[:, :0], *parts]), offsets_of(stops - starts))
 
+    def means(self, per_word: np.ndarray) -> np.ndarray:
+        """Each text's mean of a value that is given for every word."""
+        return np.add.reduceat(per_word, self.offsets[:-1]) / np.diff(self.offsets)
+
     @staticmethod
     def concatenate(parts: list["Encoded"]) -> "Encoded":
         """The texts of all parts, in order."""
@@ -104,15 +108,21 @@ class Network:
         return pooled, peaks
 
 
-def fit_network(texts: Encoded, labels: np.ndarray, steps: int, seed: int) -> Network:
-    """Minimise the logistic loss on random batches: by Adam for the dense weights, by plain steps for the table."""
+def fit_network(
+    texts: Encoded, labels: np.ndarray, steps: int, seed: int, novelty: np.ndarray | None = None
+) -> Network:
+    """Minimise the logistic loss on random batches: by Adam for the dense weights, by plain steps for the table.
+
+    ``novelty`` says how much each word of the texts counts, from 0 to 1. Texts are drawn by their mean of it.
+    """
     rng = np.random.default_rng(seed)
-    network = _initial_network(texts, labels, rng)
+    chances = None if novelty is None else texts.means(novelty) / texts.means(novelty).sum()
+    network = _initial_network(texts, labels, np.ones(texts.offsets[-1]) if novelty is None else novelty, rng)
     weights = [network.filters, network.filter_bias, network.output, network.output_bias]
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     for step in range(1, steps + 1 if len(texts) else 0):
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        batch = rng.choice(len(texts), min(_BATCH_TEXTS, len(texts)), replace=False)
+        batch = rng.choice(len(texts), min(_BATCH_TEXTS, len(texts)), replace=False, p=chances)
         dense, rows, row_gradients = gradients(network, texts.take(batch), labels[batch])
         for weight, gradient, mean, square in zip(weights, dense, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -145,7 +155,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _initial_network(texts: Encoded, labels: np.ndarray, rng: np.random.Generator) -> Network:
+def _initial_network(texts: Encoded, labels: np.ndarray, novelty: np.ndarray, rng: np.random.Generator) -> Network:
     """Random weights, but with two dimensions of each embedding set to the evidence against its words.
 
     From a start that is wholly random, the pooled windows rarely land on the few words that matter in a long
@@ -154,7 +164,7 @@ def _initial_network(texts: Encoded, labels: np.ndarray, rng: np.random.Generato
     prior = (labels.sum() + 0.5) / (len(labels) + 2)
     evidence = np.zeros((BUCKETS + 1, 3), np.float32)
     for first, second in zip(texts.rows[::2], texts.rows[1::2]):
-        units, per_unit = _evidence(first.astype(np.int64) << 32 | second, texts.offsets, labels, prior)
+        units, per_unit = _evidence(first.astype(np.int64) << 32 | second, novelty, texts.offsets, labels, prior)
         np.maximum.at(evidence, np.array([units >> 32, units & 0xFFFFFFFF]), per_unit)
     embeddings = rng.standard_normal((BUCKETS + 1, DIMENSIONS), np.float32) * 0.3 * evidence.max(axis=1, keepdims=True)
     embeddings[:, :2] = evidence[:, :2]
@@ -165,22 +175,34 @@ def _initial_network(texts: Encoded, labels: np.ndarray, rng: np.random.Generato
     return Network(embeddings, filters, zeros, zeros + 0.1, np.float32([np.log(prior / (1 - prior))]))
 
 
-def _evidence(units: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, ...]:
+def _evidence(
+    units: np.ndarray, novelty: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float
+) -> tuple[np.ndarray, ...]:
     """The distinct words or stems, and for each its blame, its squared lift and the share of texts that hold it.
 
     Lift is how far positives exceed the prior among those texts. Blame is the chance that the unit alone makes a text
     positive, in a noisy-or model fitted by EM, where a unit that explains many texts clears the bystanders.
     """
-    per_text = [np.sort(own) for own in np.split(units, offsets[1:-1])]
-    per_text = [own[np.diff(own, prepend=0) != 0] for own in per_text]
-    distinct, holders = np.unique(np.concatenate(per_text), return_counts=True)
-    positives = [per_text[text] for text in np.flatnonzero(labels)]
-    unit_of = np.searchsorted(distinct, np.concatenate([units[:0], *positives]))
-    text_of = np.repeat(np.arange(len(positives)), list(map(len, positives)))
+    held, counting = zip(*map(_distinct_units, np.split(units, offsets[1:-1]), np.split(novelty, offsets[1:-1])))
+    distinct = np.unique(np.concatenate(held), return_counts=True)[0]
+    holders = np.zeros(len(distinct))
+    for own, weight in zip(held, counting):
+        holders[np.searchsorted(distinct, own)] += weight
+    positives = np.flatnonzero(labels)
+    unit_of = np.searchsorted(distinct, np.concatenate([units[:0], *(held[text] for text in positives)]))
+    weights = np.concatenate([novelty[:0], *(counting[text] for text in positives)])
+    text_of = np.repeat(np.arange(len(positives)), [len(held[text]) for text in positives])
     blame = np.full(len(distinct), 1e-3)
     for _ in range(_BLAME_ROUNDS):
         explained = 1 - 0.999 * np.exp(np.bincount(text_of, np.log1p(-blame[unit_of])))
-        blame *= np.bincount(unit_of, 1 / explained[text_of], len(distinct)) / (holders + _SMOOTHING)
-    excess = np.bincount(unit_of, minlength=len(distinct)) - prior * holders
+        blame *= np.bincount(unit_of, weights / explained[text_of], len(distinct)) / (holders + _SMOOTHING)
+    excess = np.bincount(unit_of, weights, len(distinct)) - prior * holders
     lift = np.maximum(excess, 0) / (holders + 2 * _SMOOTHING) / (1 - prior)
     return distinct, np.column_stack([blame, lift**2, holders / (len(labels) + _SMOOTHING)]).astype(np.float32)
+
+
+def _distinct_units(units: np.ndarray, novelty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's units without the padding, and how much each counts: its summed novelty, but at most once."""
+    distinct, place = np.unique(units, return_inverse=True)
+    weights = np.minimum(np.bincount(place, novelty), 1).astype(np.float32)
+    return distinct[distinct != 0], weights[distinct != 0]

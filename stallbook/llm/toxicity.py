@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import chunks, map_batches, map_texts, scramble
+from stallbook.llm.buffers import chunks, map_batches, map_texts
 from stallbook.llm.corpus import id_and_text
 from stallbook.llm.joins import broadcast_if_few
 from stallbook.llm.stop_words import STOP_WORDS
@@ -19,7 +19,9 @@ from stallbook.sources.scratch import materialize
 LANGUAGES = ("und", *STOP_WORDS)
 _CALIBRATION_FOLDS = 3
 _BINS_PER_LOGIT = 100
-_SKETCH_SIZE = 16
+# A word is taken as copied if this many words before it, or after it, are the same elsewhere.
+_CONTEXT_WORDS = 8
+_CONTEXT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,11 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the classifier on the whole texts of a repeatable sample of the labelled documents.
 
-    The sample is collected, and holds at most ``max_rows`` texts and ``max_bytes`` of them. Copies and near copies
-    in it count once. Null ids and labels teach nothing, and a document labelled both ways is toxic. Thresholds are
-    calibrated by the language that a text's stop words suggest, on cross-validated predictions for the sample and
-    on the network's for every other distinct labelled text. Without any labelled text the model calls nothing toxic.
+    The sample is collected, and holds at most ``max_rows`` texts and ``max_bytes`` of them. All its distinct texts are
+    learned from, but a passage that several with the same label share counts about once. Null ids and labels teach
+    nothing, and a document labelled both ways is toxic. Thresholds are calibrated by the language that a text's stop
+    words suggest, on cross-validated predictions for the sample and on the network's for every other distinct labelled
+    text. Without any labelled text the model calls nothing toxic.
     """
     texts = id_and_text(docs, id_col, text_col)
     known = _one_label_each(texts, labels.select(id_col, label_col))
@@ -72,15 +75,16 @@ def fit_model(
 ) -> ToxicityModel:
     """The model for labelled texts that are in memory; ``tally_others`` gives further rows for ``calibrate``."""
     encoded = Encoded.concatenate([encode(texts[part]) for part in chunks(texts) or [slice(0)]])
-    originals = _originals(encoded)
-    encoded, toxic = encoded.take(originals), labels[originals]
+    novelty = _novelty(encoded, labels)
 
-    unseen_logits, fold_of = np.zeros(len(toxic)), np.arange(len(toxic)) % _CALIBRATION_FOLDS
+    unseen_logits, fold_of = np.zeros(len(labels)), np.arange(len(labels)) % _CALIBRATION_FOLDS
     for fold in range(_CALIBRATION_FOLDS):
         seen, unseen = np.flatnonzero(fold_of != fold), np.flatnonzero(fold_of == fold)
-        unseen_logits[unseen] = fit_network(encoded.take(seen), toxic[seen], steps, seed).logits(encoded.take(unseen))
-    network = fit_network(encoded, toxic, steps, seed)
-    evidence = [unseen_logits, toxic, _languages(encoded), np.ones(len(toxic))]
+        seen_novelty = novelty[np.repeat(fold_of != fold, np.diff(encoded.offsets))]
+        trial = fit_network(encoded.take(seen), labels[seen], steps, seed, seen_novelty)
+        unseen_logits[unseen] = trial.logits(encoded.take(unseen))
+    network = fit_network(encoded, labels, steps, seed, novelty)
+    evidence = [unseen_logits, labels, _languages(encoded), encoded.means(novelty)]
     if tally_others:
         evidence = [np.concatenate(parts) for parts in zip(evidence, tally_others(network))]
     return ToxicityModel(network, calibrate(*evidence))
@@ -91,7 +95,8 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per input row, whatever its id: doc_id, score, predicted (1 from a score of 0.5) and text_lang.
 
-    Only the text is an input, and it is read whole however long. A null text scores as an empty one.
+    Only the text is an input, and it is read whole however long. A null text scores as an empty one, and an
+    empty table gives no rows.
     """
     scored = map_texts(id_and_text(docs, id_col, text_col), lambda: model.score, "score double, text_lang string")
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_lang")
@@ -119,7 +124,7 @@ def calibrate(
     counts = np.broadcast_to(counts, len(labels))
 
     def best_shift(rows: np.ndarray, expected: float, stiffness: float) -> float:
-        shifts = expected + np.linspace(-10, 10, 201)
+        shifts = expected + np.linspace(-20, 20, 401)
         errors = [np.sum(counts[rows] * (sigmoid(logits[rows] - shift) - labels[rows]) ** 2) for shift in shifts]
         return shifts[np.argmin(errors + stiffness * (shifts - expected) ** 2)]
 
@@ -163,20 +168,24 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     return texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
 
 
-def _originals(texts: Encoded) -> np.ndarray:
-    """The texts that are not near copies of an earlier one, going by their smallest hashes of word triples.
+def _novelty(texts: Encoded, labels: np.ndarray) -> np.ndarray:
+    """For each word, one over the number of places where it has the same context and its text the same label.
 
-    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    Without these weights every rare word of a much-copied toxic text would look like an insult.
     """
-    words = texts.rows[0]
-    seen, originals = set(), []
-    for index, (start, stop) in enumerate(zip(texts.offsets, texts.offsets[1:])):
-        own = words[start:stop].astype(np.uint64)
-        sketch = set(np.unique(scramble(own[2:] << 42 | own[1:-1] << 21 | own[:-2]))[:_SKETCH_SIZE].tolist())
-        if 2 * len(sketch & seen) <= len(sketch):
-            originals.append(index)
-        seen |= sketch
-    return np.array(originals, np.int64)
+    words = np.pad(texts.rows[0], _CONTEXT_WORDS).astype(np.uint32)
+    copies = np.ones(texts.offsets[-1], np.int32)
+    for direction in (-1, 1):
+        context = np.repeat(labels.astype(np.uint64), np.diff(texts.offsets))
+        for step in range(_CONTEXT_WORDS + 1):
+            context *= _CONTEXT_MULTIPLIER
+            context += words[_CONTEXT_WORDS + direction * step :][: len(context)]
+        order = context.argsort().astype(np.int32)
+        context.sort()
+        run = np.zeros(len(context), np.int32)
+        np.cumsum(context[1:] != context[:-1], out=run[1:])
+        copies[order] = np.maximum(copies[order], np.bincount(run).astype(np.int32)[run])
+    return np.reciprocal(copies, dtype=np.float32)
 
 
 def _languages(texts: Encoded) -> np.ndarray:

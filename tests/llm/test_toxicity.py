@@ -14,7 +14,15 @@ from stallbook.llm import text_cnn
 from stallbook.llm.corpus import read_table
 from stallbook.llm.queries import document_toxicity
 from stallbook.llm.text_cnn import encode, fit_network, gradients
-from stallbook.llm.toxicity import LANGUAGES, calibrate, drop_toxic, score_toxicity, train_toxicity_model
+from stallbook.llm.toxicity import (
+    LANGUAGES,
+    ToxicityModel,
+    calibrate,
+    drop_toxic,
+    fit_model,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm.corpora import bag, frame, odd_rows, prose
 
 
@@ -57,6 +65,38 @@ def test_gradients_equal_finite_differences(word_order):
         assert slope(weights, at) == pytest.approx(gradient[at], rel=0.05, abs=2e-3)
 
 
+def test_the_forward_pass_equals_plain_loops(word_order):
+    network, texts, _ = word_order
+
+    def plain_logit(rows: np.ndarray) -> float:
+        vectors = [sum(network.embeddings[row] for row in word) for word in ([0], [0], *rows.T)]
+        logit = network.output_bias[0]
+        for number, weights in enumerate(network.filters):
+            width = text_cnn.WIDTHS[number // text_cnn.FILTERS_PER_WIDTH]
+            taps = weights.reshape(-1, text_cnn.DIMENSIONS)[-width:]
+            windows = (vectors[end - width : end] for end in range(3, len(vectors) + 1))
+            pooled = max(sum(tap @ vector for tap, vector in zip(taps, window)) for window in windows)
+            logit += network.output[number] * max(pooled + network.filter_bias[number], 0)
+        return logit
+
+    expected = [plain_logit(texts.take(np.array([number])).rows) for number in range(10)]
+    assert network.logits(texts)[:10] == pytest.approx(expected, abs=1e-3)
+
+
+def test_texts_that_share_a_long_footer_are_all_learned_from():
+    labels = (np.arange(800) % 8 == 0).astype(int)
+    footer = prose("footer", 300)
+    texts = pa.array(f"{prose(n, 15)} {'gronk' * toxic} {prose(-n, 15)} {footer}" for n, toxic in enumerate(labels))
+    model = fit_model(texts[:400], labels[:400], steps=200, seed=0)
+    assert ((model.score(texts[400:])[0] >= 0.5) == labels[400:]).all()
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark, word_order):
+    undecided = replace(word_order[0], output=0 * word_order[0].output, output_bias=np.zeros(1))
+    model, docs = ToxicityModel(undecided, np.zeros(len(LANGUAGES))), frame(spark, [(1, "anything")])
+    assert score_toxicity(docs, model).first()[1:3] == (0.5, 1) and drop_toxic(docs, model).isEmpty()
+
+
 def test_slabs_and_neighbouring_texts_do_not_change_a_score(word_order, monkeypatch):
     network, texts, _ = word_order
     together = network.logits(texts)
