@@ -3,13 +3,17 @@
 A mask such as ``110111`` hashes the words under its ones and ignores the others. Equal hashes in a document and a
 benchmark item propose an alignment of the two, along which the words are then compared one by one. The masks are
 checked to be lossless: every overlap within the tolerance holds at least one seed.
+
+A seed from a stock phrase, such as "which of the following is the", would propose an alignment with every item that
+has the phrase. There, a document must also have one of the item's *witnesses*: a few of the rarest words around the
+seed, more of them than an overlap can have replaced.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import id_and_text
@@ -22,6 +26,10 @@ from stallbook.sources.scratch import materialize
 MASKS = ("110111", "11010011", "101000000111")
 # Stands for a mask over all the words of a text, however many.
 _WHOLE_TEXT = ""
+# A seed that the benchmark has more often than this needs a witness.
+_COMMON_SEED = 4
+# The Unicode blocks of scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
 
 
 def find_overlaps(
@@ -39,13 +47,15 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per distinct text, item and alignment that overlap: text_key, item_id, start, end and matched_words.
 
-    Words are lower-cased runs of letters and digits. An overlap is ``window`` consecutive words of an item, of which
-    at most ``substitutions`` differ from, or lie beyond, the document's words beside them. A shorter item must
-    appear whole, with no more than its share of substitutions and as many as the masks survive; an item under
-    ``min_words`` is allowed none. If its words also have under ``min_chars`` characters, it could occur by chance, and
-    overlaps only a text of just those words. ``start`` and ``end`` (exclusive) count the document's words from 0.
+    Words are lower-cased runs of letters and digits; in a script without spaces, each character is a word. An overlap
+    is ``window`` consecutive words of an item, of which at most ``substitutions`` differ from, or lie beyond, the
+    document's words beside them. A shorter item must appear whole, with no more than its share of substitutions and as
+    many as the masks survive; an item under ``min_words`` is allowed none. If its words also have under ``min_chars``
+    characters, it could occur by chance, and overlaps only a text of just those words. ``start`` and ``end``
+    (exclusive) count the document's words from 0.
 
-    Null, empty and wordless texts overlap nothing. Items with the same words are reported under their lowest id.
+    Texts of any length are searched whole. Null, empty and wordless ones overlap nothing. Items with the same words
+    are reported under their lowest id.
     """
     if mask_tolerance(masks, window, substitutions) < substitutions or mask_tolerance(masks, min_words, 0) < 0:
         raise ValueError("these masks can miss overlaps of that length and tolerance")
@@ -57,18 +67,6 @@ def find_overlaps(
     solid = (_seeds(items.where(F.col("own_mask") == mask), "item_key", [mask]) for mask in own_masks)
     item_seeds = materialize(reduce(DataFrame.union, solid, spaced).withColumnRenamed("position", "item_position"))
 
-    texts = docs.select(_text_key(text_col).alias("text_key"), _words(text_col).alias("words"))
-    hits = _seeds(texts, "text_key", [*masks, *own_masks]).join(broadcast_if_few(item_seeds), "seed")
-    shift = F.col("position") - F.col("item_position")
-    alignments = materialize(hits.select("text_key", "item_key", shift.alias("shift")).distinct())
-
-    # Only texts with a hit are split into words a second time, and each of them once however often it is copied.
-    suspects = (
-        docs.select(_text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
-        .join(broadcast_if_few(alignments.select("text_key")), "text_key", "left_semi")
-        .dropDuplicates(["text_key"])
-        .select("text_key", _words("text").alias("words"))
-    )
     span = F.least(F.size("words"), F.lit(window))
     wanted = items.select(
         "item_key",
@@ -77,7 +75,8 @@ def find_overlaps(
         span.alias("span"),
         F.when(span < min_words, span).otherwise(F.get(F.lit(required), span - min_words)).alias("required"),
     )
-    pairs = alignments.join(wanted, "item_key").join(suspects, "text_key")
+    alignments = _alignments(docs, text_col, [*masks, *own_masks], item_seeds, wanted, window)
+    pairs = alignments.join(wanted, "item_key").join(_words_of(docs, text_col, alignments), "text_key")
     return pairs.select("text_key", "item_id", F.inline(_verified_overlap()))
 
 
@@ -132,6 +131,64 @@ def _distinct_items(benchmark: DataFrame, id_col: str, text_col: str, min_words:
     return materialize(items.where(F.size("words") > 0).withColumns({"item_key": key, "own_mask": own_mask}))
 
 
+def _alignments(
+    docs: DataFrame, text_col: str, masks: Sequence[str], item_seeds: DataFrame, items: DataFrame, window: int
+) -> DataFrame:
+    """text_key, item_key and ``shift`` of the alignments that a rare seed proposes, or a common one and a witness."""
+    common = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > _COMMON_SEED).select("seed"))
+    probes = item_seeds.join(common, "seed", "left_anti").unionByName(common, allowMissingColumns=True)
+    texts = docs.select(_text_key(text_col).alias("text_key"), _words(text_col).alias("words"))
+    hits = materialize(
+        _seeds(texts, "text_key", masks)
+        .join(broadcast_if_few(materialize(probes)), "seed")
+        .withColumn("seed", F.when(F.col("item_key").isNull(), F.col("seed")))
+        .selectExpr("text_key", "item_key", "position - coalesce(item_position, 0) as shift", "seed")
+        .distinct()
+    )
+    direct, vague = hits.where("seed is null").drop("seed"), hits.where("seed is not null")
+    if vague.isEmpty():
+        return direct
+    per_text = vague.groupBy("text_key").agg(F.collect_list(F.struct("seed", "shift")).alias("hits"))
+    around = (
+        per_text.join(_words_of(docs, text_col, vague), "text_key")
+        .select("text_key", "words", F.inline("hits"))
+        .withColumn("offset", F.explode(F.lit(list(range(1 - window, window)))))
+        .select("text_key", "seed", "shift", "offset", F.get("words", F.expr("shift + offset")).alias("word"))
+    )
+    witnesses = _witnesses(item_seeds.join(common, "seed", "left_semi"), items)
+    witnessed = around.join(broadcast_if_few(witnesses), ["seed", "offset", "word"])
+    return materialize(direct.union(witnessed.selectExpr("text_key", "item_key", "shift - item_position")).distinct())
+
+
+def _witnesses(item_seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``word`` and ``offset`` of the rarest words in each window around each seed: one more than may differ."""
+    place = ["seed", "item_key", "item_position"]
+    nearby = (
+        item_seeds.join(items, "item_key")
+        .withColumn("offset", F.expr("explode(sequence(1 - span, span - 1))"))
+        .withColumns({"word": F.expr("get(item_words, item_position + offset)"), "length": F.size("item_words")})
+        .select(*place, "offset", "word", "length", "span", "required")
+        .where("word is not null")
+    )
+    first = "greatest(0, item_position + greatest(offset, 0) - span + 1)"
+    last = "least(length - span, item_position + least(offset, 0))"
+    counted = attach(nearby, nearby.groupBy("seed", "offset", "word").count(), ["seed", "offset", "word"])
+    in_windows = counted.withColumn("window", F.expr(f"explode(sequence({first}, {last}, 1))"))
+    rarity = F.row_number().over(Window.partitionBy(*place, "window").orderBy("count", "offset"))
+    rarest = in_windows.withColumn("rarity", rarity).where("rarity <= span - required + 1")
+    return materialize(rarest.select(*place, "offset", "word").distinct())
+
+
+def _words_of(docs: DataFrame, text_col: str, hits: DataFrame) -> DataFrame:
+    """Only texts with a hit are split into words again, and each of them once however often it is copied."""
+    return (
+        docs.select(_text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
+        .join(broadcast_if_few(hits.select("text_key")), "text_key", "left_semi")
+        .dropDuplicates(["text_key"])
+        .select("text_key", _words("text").alias("words"))
+    )
+
+
 def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """The hash under each mask at each position. Generators keep this loop in compiled code, unlike lambdas."""
     hashed = texts.select(key, F.explode(F.array(F.transform("words", lambda word: F.xxhash64(word)))).alias("hashes"))
@@ -170,7 +227,7 @@ def _verified_overlap() -> Column:
 
 
 def _words(text_col: str) -> Column:
-    return matches(F.lower(text_col), r"[\p{L}\p{M}\p{N}]+")
+    return matches(F.lower(text_col), rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]")
 
 
 def _text_key(text_col: str) -> Column:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from stallbook.llm import decontamination
 from stallbook.llm.decontamination import MASKS, drop_contaminated, find_overlaps, flag_contaminated, mask_tolerance
 from stallbook.llm.joins import BROADCAST_ROWS
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose
@@ -67,7 +68,10 @@ def test_short_items_are_matched_whole(spark):
         (question, 1, 4),
         (f"{prose(1, 30)} {question.upper()} {prose(2, 30)}", 1, 4),
         ("Which road crosses Velmoria?", None, 0),
-        (f"问题：{unspaced}答案：三只。", 2, 2),
+        (f"问题：{unspaced}答案：三只。", 2, 26),
+        (f"他问{unspaced[:-1].replace('，', '')}呢", 2, 26),
+        (f"他问{unspaced[:-1].replace('蓝', '红').replace('歌', '戏')}呢", 2, 24),
+        ("从前有一座山，山上有一座庙。", None, 0),
         ("The end.", 3, 2),
         (f"{prose(3, 30)} the end", None, 0),
         ("?!", None, 0),
@@ -78,6 +82,21 @@ def test_short_items_are_matched_whole(spark):
     assert [(row.item_id, row.matched_words) for row in flagged] == [case[1:] for case in cases]
 
 
+def test_a_stem_that_many_items_and_documents_share_proposes_few_alignments(spark, calls):
+    # The question stem and the items are made up for the test.
+    rng, stem = random.Random(0), "which of the following is the"
+    items = [(n, f"{prose((n, 0), n % 4 * 3)} {stem} {prose((n, 1), 2 + n % 13)}".strip()) for n in range(150)]
+    rows = [(n, f"{prose(n, 12)} {stem} {prose(-n, 12)}") for n in range(200)]
+    for number, (_, item) in enumerate(items, 200):
+        outside_stem = [at for at, word in enumerate(item.split()) if word not in stem.split()]
+        rows.append((number, edited(item, rng.sample(outside_stem, min(len(outside_stem), rng.randint(0, 5))))))
+    verified, docs = calls(decontamination, "_words_of"), frame(spark, rows)
+    flagged = flag_contaminated(docs, find_overlaps(docs, frame(spark, items), item_id_col="doc_id"))
+    expected = [(number, sum(overlaps(text, item) for _, item in items)) for number, text in rows]
+    assert bag(flagged.select("doc_id", "n_items")) == bag(expected)
+    assert 50 < sum(count > 0 for _, count in expected) and verified[-1][2].count() < len(rows) * len(items) / 50
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(no_docs):
     assert mask_tolerance(["11111"], 16, 4) == 2 and mask_tolerance(MASKS, 16, 5) == 4
     with pytest.raises(ValueError, match="can miss"):
