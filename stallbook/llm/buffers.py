@@ -48,12 +48,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand what the allocators of Arrow and NumPy have cached back to the operating system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_records(rows: DataFrame, make_step: Callable[[], RecordStep], columns: str) -> DataFrame:
     """Replace each row, as a dict, by the rows that a step gives for it; only ``columns`` (in DDL) are kept of them.
 

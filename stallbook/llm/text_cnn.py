@@ -4,6 +4,7 @@ A word's embedding is the sum of several rows of one table: two chosen by hashes
 confuses only a part of it, and two for each of its stems, which its inflected forms share.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,16 +114,17 @@ def fit_network(
 ) -> Network:
     """Minimise the logistic loss on random batches: by Adam for the dense weights, by plain steps for the table.
 
-    ``novelty`` says how much each word of the texts counts, from 0 to 1. Texts are drawn by their mean of it.
+    ``novelty`` says how much each word of the texts counts, from 0 to 1. Texts are drawn by their mean of it, and
+    those where it is 0 take no part.
     """
-    rng = np.random.default_rng(seed)
-    chances = None if novelty is None else texts.means(novelty) / texts.means(novelty).sum()
-    network = _initial_network(texts, labels, np.ones(texts.offsets[-1]) if novelty is None else novelty, rng)
+    rng, counting = np.random.default_rng(seed), np.ones(texts.offsets[-1]) if novelty is None else novelty
+    network, shares = _initial_network(texts, labels, counting, rng), texts.means(counting)
+    batch_size = min(_BATCH_TEXTS, np.count_nonzero(shares))
     weights = [network.filters, network.filter_bias, network.output, network.output_bias]
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
-    for step in range(1, steps + 1 if len(texts) else 0):
+    for step in range(1, steps + 1 if batch_size else 0):
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        batch = rng.choice(len(texts), min(_BATCH_TEXTS, len(texts)), replace=False, p=chances)
+        batch = rng.choice(len(texts), batch_size, replace=False, p=None if novelty is None else shares / shares.sum())
         dense, rows, row_gradients = gradients(network, texts.take(batch), labels[batch])
         for weight, gradient, mean, square in zip(weights, dense, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -161,10 +163,13 @@ def _initial_network(texts: Encoded, labels: np.ndarray, novelty: np.ndarray, rn
     From a start that is wholly random, the pooled windows rarely land on the few words that matter in a long
     text, and the network learns its training texts by heart instead. For that reason rare words start at zero too.
     """
-    prior = (labels.sum() + 0.5) / (len(labels) + 2)
+    taking_part = texts.means(novelty) > 0
+    labels, size = labels * taking_part, np.count_nonzero(taking_part)
+    prior = (labels.sum() + 0.5) / (size + 2)
     evidence = np.zeros((BUCKETS + 1, 3), np.float32)
     for first, second in zip(texts.rows[::2], texts.rows[1::2]):
-        units, per_unit = _evidence(first.astype(np.int64) << 32 | second, novelty, texts.offsets, labels, prior)
+        per_text = (np.split(values, texts.offsets[1:-1]) for values in (first, second, novelty))
+        units, per_unit = _evidence(*zip(*map(_distinct_units, *per_text)), labels, size, prior)
         np.maximum.at(evidence, np.array([units >> 32, units & 0xFFFFFFFF]), per_unit)
     embeddings = rng.standard_normal((BUCKETS + 1, DIMENSIONS), np.float32) * 0.3 * evidence.max(axis=1, keepdims=True)
     embeddings[:, :2] = evidence[:, :2]
@@ -176,21 +181,20 @@ def _initial_network(texts: Encoded, labels: np.ndarray, novelty: np.ndarray, rn
 
 
 def _evidence(
-    units: np.ndarray, novelty: np.ndarray, offsets: np.ndarray, labels: np.ndarray, prior: float
+    held: Sequence[np.ndarray], counting: Sequence[np.ndarray], labels: np.ndarray, size: int, prior: float
 ) -> tuple[np.ndarray, ...]:
     """The distinct words or stems, and for each its blame, its squared lift and the share of texts that hold it.
 
     Lift is how far positives exceed the prior among those texts. Blame is the chance that the unit alone makes a text
     positive, in a noisy-or model fitted by EM, where a unit that explains many texts clears the bystanders.
     """
-    held, counting = zip(*map(_distinct_units, np.split(units, offsets[1:-1]), np.split(novelty, offsets[1:-1])))
     distinct = np.unique(np.concatenate(held), return_counts=True)[0]
     holders = np.zeros(len(distinct))
     for own, weight in zip(held, counting):
         holders[np.searchsorted(distinct, own)] += weight
     positives = np.flatnonzero(labels)
-    unit_of = np.searchsorted(distinct, np.concatenate([units[:0], *(held[text] for text in positives)]))
-    weights = np.concatenate([novelty[:0], *(counting[text] for text in positives)])
+    unit_of = np.searchsorted(distinct, np.concatenate([held[0][:0], *(held[text] for text in positives)]))
+    weights = np.concatenate([counting[0][:0], *(counting[text] for text in positives)])
     text_of = np.repeat(np.arange(len(positives)), [len(held[text]) for text in positives])
     blame = np.full(len(distinct), 1e-3)
     for _ in range(_BLAME_ROUNDS):
@@ -198,11 +202,11 @@ def _evidence(
         blame *= np.bincount(unit_of, weights / explained[text_of], len(distinct)) / (holders + _SMOOTHING)
     excess = np.bincount(unit_of, weights, len(distinct)) - prior * holders
     lift = np.maximum(excess, 0) / (holders + 2 * _SMOOTHING) / (1 - prior)
-    return distinct, np.column_stack([blame, lift**2, holders / (len(labels) + _SMOOTHING)]).astype(np.float32)
+    return distinct, np.column_stack([blame, lift**2, holders / (size + _SMOOTHING)]).astype(np.float32)
 
 
-def _distinct_units(units: np.ndarray, novelty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_units(first: np.ndarray, second: np.ndarray, novelty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's units without the padding, and how much each counts: its summed novelty, but at most once."""
-    distinct, place = np.unique(units, return_inverse=True)
+    distinct, place = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
     weights = np.minimum(np.bincount(place, novelty), 1).astype(np.float32)
     return distinct[distinct != 0], weights[distinct != 0]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import chunks, map_batches, map_texts
+from stallbook.llm.buffers import chunks, map_batches, map_texts, release_memory
 from stallbook.llm.corpus import id_and_text
 from stallbook.llm.joins import broadcast_if_few
 from stallbook.llm.stop_words import STOP_WORDS
@@ -63,26 +63,31 @@ def train_toxicity_model(
     known = _one_label_each(texts, labels.select(id_col, label_col))
     sample = _sample(texts, known, max_rows, max_bytes)
     tally_others = partial(_tally_others, texts.join(broadcast_if_few(known), "doc_id"), sample.select(["draw"]))
-    return fit_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed, tally_others)
+    model = fit_model(sample["text"], sample["label"].to_numpy(), steps, seed, tally_others)
+    del sample
+    release_memory()
+    return model
 
 
 def fit_model(
-    texts: pa.Array,
+    texts: pa.Array | pa.ChunkedArray,
     labels: np.ndarray,
     steps: int,
     seed: int,
     tally_others: Callable[[Network], list[np.ndarray]] | None = None,
 ) -> ToxicityModel:
     """The model for labelled texts that are in memory; ``tally_others`` gives further rows for ``calibrate``."""
-    encoded = Encoded.concatenate([encode(texts[part]) for part in chunks(texts) or [slice(0)]])
+    parts = (pa.chunked_array(texts[part]).combine_chunks() for part in chunks(texts) or [slice(0)])
+    encoded = Encoded.concatenate(list(map(encode, parts)))
+    release_memory()
     novelty = _novelty(encoded, labels)
 
     unseen_logits, fold_of = np.zeros(len(labels)), np.arange(len(labels)) % _CALIBRATION_FOLDS
     for fold in range(_CALIBRATION_FOLDS):
-        seen, unseen = np.flatnonzero(fold_of != fold), np.flatnonzero(fold_of == fold)
-        seen_novelty = novelty[np.repeat(fold_of != fold, np.diff(encoded.offsets))]
-        trial = fit_network(encoded.take(seen), labels[seen], steps, seed, seen_novelty)
-        unseen_logits[unseen] = trial.logits(encoded.take(unseen))
+        unseen, seen_words = np.flatnonzero(fold_of == fold), np.repeat(fold_of != fold, np.diff(encoded.offsets))
+        fit_without_fold = partial(fit_network, encoded, labels, steps, seed, novelty * seen_words)
+        unseen_logits[unseen] = fit_without_fold().logits(encoded.take(unseen))
+        release_memory()
     network = fit_network(encoded, labels, steps, seed, novelty)
     evidence = [unseen_logits, labels, _languages(encoded), encoded.means(novelty)]
     if tally_others:
@@ -194,5 +199,5 @@ def _languages(texts: Encoded) -> np.ndarray:
     is_stop_word = np.zeros((len(LANGUAGES), BUCKETS + 1), bool)
     is_stop_word[np.repeat(np.arange(1, len(LANGUAGES)), np.diff(stop_words.offsets)), stop_words.rows[0]] = True
     is_stop_word[:, 0] = False
-    votes = np.add.reduceat(is_stop_word.take(texts.rows[0], axis=1), texts.offsets[:-1], axis=1, dtype=np.int32)
-    return votes.argmax(axis=0)
+    votes = [np.add.reduceat(own[texts.rows[0]], texts.offsets[:-1], dtype=np.int32) for own in is_stop_word]
+    return np.argmax(votes, axis=0)
