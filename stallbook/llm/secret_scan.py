@@ -8,16 +8,17 @@ hashes and positions leave the scanning task, never the values.
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from math import log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.buffers import as_lists, map_texts
+from stallbook.llm.buffers import Batches, as_lists, map_batches, map_texts
 from stallbook.llm.corpus import hashed_texts
 from stallbook.llm.joins import broadcast_if_few
 from stallbook.operators.joins import attach
@@ -82,7 +83,7 @@ def scan_secrets(
 
     Without ``repository_col`` each document is a repository. All null owners count as one owner, and an owner's
     null repositories as one repository. Null and empty texts have no findings. Repeated rows get the same findings
-    and count once; ids may be null. An empty table gives no rows.
+    and count once; ids may be null. Texts of any length are scanned whole. An empty table gives no rows.
     """
     holders = [F.col(owner_col).alias("owner"), F.col(repository_col or id_col).alias("repository")]
     texts = hashed_texts(docs, id_col, text_col, *holders)
@@ -127,16 +128,19 @@ def redact_secrets(
     """All rows and columns of ``docs``, with ``mask`` in place of each finding of their scan but the examples.
 
     Overlapping findings become one mask, and ``length_col`` gets the new length of a text that changed. Other rows,
-    those with null and empty texts included, stay as they are.
+    those with null and empty texts included, stay as they are. A text is masked in one pass, however long it is and
+    however many findings it has. Repeated rows are each masked, and an empty table gives no rows.
     """
     harmful = F.filter("findings", lambda finding: finding["verdict"] != EXAMPLE)
     key = ["doc_id", "text_hash"]
     spans = materialize(scan.select(*key, harmful.alias("spans")).where(F.size("spans") > 0).distinct())
     rows = hashed_texts(docs, id_col, text_col, F.struct("*").alias("row"))
     affected = broadcast_if_few(spans.select(*key))
-    masked = attach(attach(rows, affected, key, "left_semi"), spans, key)
-    masked = masked.select(F.col("row").withField(text_col, _masked(F.col("text"), F.col("spans"), mask)).alias("row"))
-    changed = masked.select("row.*")
+    masking = attach(attach(rows, affected, key, "left_semi"), spans, key)
+    others = F.col("row").withField(text_col, F.lit("")).alias("row")
+    inputs = masking.select(others, "text", "spans.start", "spans.end")
+    masked = map_batches(inputs, partial(_mask_batches, mask), inputs.select("row", "text").schema)
+    changed = masked.select(F.col("row").withField(text_col, F.col("text")).alias("row")).select("row.*")
     if length_col is not None:
         changed = changed.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
     return attach(rows, affected, key, "left_anti").select("row.*").union(changed)
@@ -148,14 +152,19 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     return held.groupBy("value_hash").agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
 
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        done = F.when(span["start"] < state["end"], state["done"]).otherwise(F.concat(state["done"], gap, F.lit(mask)))
-        return F.struct(done.alias("done"), F.greatest(state["end"], span["end"]).alias("end"))
+def _mask_batches(mask: str, batches: Batches) -> Batches:
+    for batch in batches:
+        texts = map(partial(_masked, mask), *(batch[name].to_pylist() for name in ("text", "start", "end")))
+        yield pa.record_batch([batch["row"], pa.array(texts, batch["text"].type)], names=["row", "text"])
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["done"], F.substr(text, state["end"] + 1)))
+
+def _masked(mask: str, text: str, starts: list[int], ends: list[int]) -> str:
+    kept, done = [], 0
+    for start, end in zip(starts, ends):
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return mask.join([*kept, text[done:]])
 
 
 def _find_candidates(texts: pa.Array) -> list[pa.Array]:

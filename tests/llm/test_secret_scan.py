@@ -67,5 +67,27 @@ def test_ownership_separates_examples_from_live_credentials_and_only_those_are_m
     assert texts[41] == ("token=[SECRET]; end", 19)
 
 
+def test_ownership_equals_counting_in_plain_python(spark):
+    rng, values = random.Random(0), [f"{OWN}{number}" for number in range(30)]
+    held = [(rng.randrange(40), rng.choice([*"aabcde", None]), rng.choice(values[: 1 + n % 30])) for n in range(300)]
+    docs = frame(spark, [(doc_id, f"token={value}", "en", owner) for doc_id, owner, value in held])
+
+    def judged(value: str) -> tuple:
+        repositories = {(owner, doc_id) for doc_id, owner, other in held if other == value}
+        owners = len({owner for owner, _ in repositories})
+        is_example = owners >= 5 and len(repositories) >= 10
+        return owners, len(repositories), "example" if is_example else "shared" if owners > 1 else "live"
+
+    found = [(row.doc_id, *row.findings[0][-3:]) for row in scan_secrets(docs).collect()]
+    assert bag(found) == bag((doc_id, *judged(value)) for doc_id, _, value in held)
+    assert {row[-1] for row in found} == {"example", "shared", "live"}
+
+
+def test_a_long_list_of_checksums_is_masked_whole(spark):
+    lines = [(sha256(bytes(str(number), "ascii")).hexdigest(), f"  é{number}") for number in range(40_000)]
+    docs = frame(spark, [(1, "\n".join(map("".join, lines)))])
+    assert redact_secrets(docs, scan_secrets(docs)).first().text == "\n".join(f"[SECRET]{name}" for _, name in lines)
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert scan_secrets(no_docs).isEmpty()
