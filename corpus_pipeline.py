@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which also holds the
 labels and the benchmark. Its result is written as Parquet to the shared checkpoint folder and read back for the next.
+
+In every stage, texts of any length are read whole, a null text counts as empty, and an empty table gives an empty one.
+Extra columns pass through to the last stage whatever their names. Repeated rows are treated alike, except that the
+near-duplicate stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +35,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked unless they are widely copied examples."""
+    """Keep every document, with its credentials masked unless they are widely copied examples; null texts stay."""
     return redact_secrets(docs, scan_secrets(docs), length_col="n_chars")
 
 
