@@ -55,7 +55,8 @@ def cut_into_pieces(
 
     A document is the tokens of its whole text and ``end_token``; a null or empty text is that token alone. Only one
     longer than ``capacity`` is cut, into full pieces after a first that may be shorter. The checksum is over the
-    ids as little-endian 32-bit values. Rows with null ids and repeated rows are documents like any other.
+    ids as little-endian 32-bit values. Rows with null ids and repeated rows are documents like any other, a text or
+    a run of white space may have any length, and an empty table gives no rows.
     ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = load_vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

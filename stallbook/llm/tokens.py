@@ -1,6 +1,8 @@
 """Token ids of a byte-level BPE vocabulary that is stored in the ``tokenizers`` JSON format."""
 
 import json
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,9 @@ from stallbook.llm.buffers import as_lists, offsets_of, utf8_bytes
 # The pattern by which byte-level tokenizers split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACED_WORD = r"^[ \n][^\pZ\pC]+$"
+# Unicode's white space, and the length from which a run of it is kept from the pattern, whose stack it would exhaust.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_RUN = 100_000
 
 Vocabulary = tuple[dict[bytes, int], dict[str, int]]
 
@@ -46,6 +51,10 @@ class Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         ordinary, special = vocabulary
         self._encoding = Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens=special)
+        self._ordinary = ordinary
+        # As in the pattern, a run leaves its last character to whatever ordinary text follows.
+        ends = "|".join([_SPACE, r"\Z", *map(re.escape, special)])
+        self._long_run = re.compile(f"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?={ends})")
         self._special_starts = {token.encode()[0] for token in special}
         tokens = ordinary | {token.encode(): rank for token, rank in special.items()}
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
@@ -77,7 +86,16 @@ class Tokenizer:
         return pa.array([self._ids(run) for run in runs.to_pylist()], pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        if len(text) < _LONG_RUN:
+            return self._encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        parts = enumerate(self._long_run.split(text))
+        encoders = ((self._unsplit if number % 2 else self._encoding, part) for number, part in parts if part)
+        ids = [encoder.encode_to_numpy(part, allowed_special="all") for encoder, part in encoders]
+        return np.concatenate(ids).view(np.int32)
+
+    @cached_property
+    def _unsplit(self) -> Encoding:
+        return Encoding("white space", pat_str=r"\s+", mergeable_ranks=self._ordinary, special_tokens={})
 
 
 def _token_boundaries(data: np.ndarray, offsets: np.ndarray, special_starts: set[int]) -> np.ndarray:

@@ -12,6 +12,7 @@ import tokenizers
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from stallbook.llm import tokens
 from stallbook.llm.grouping_ga import BinPacking
 from stallbook.llm.packing import Evolution, assemble_sequences, cut_into_pieces, pack_pieces
 from stallbook.llm.tokens import Tokenizer, load_vocabulary
@@ -45,6 +46,20 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, plain_ids, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_a_run_of_over_a_million_white_space_characters(tokenizer, plain_ids, space):
+    text = f"before{space * 1_100_001}after"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
+def test_setting_runs_of_white_space_apart_changes_no_id(tokenizer_file, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_LONG_RUN", 2)
+    rng, tokenizer = random.Random(0), Tokenizer(load_vocabulary(tokenizer_file))
+    texts = ["".join(rng.choices([*AWKWARD, "\n\n\n", "\x1c"], k=12)) for _ in range(2000)]
+    ids, offsets = tokenizer.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -75,6 +90,25 @@ def test_islands_need_fewer_sequences_than_best_fit_decreasing(spark):
     assert len(loads) < greedy and max(load for _, load in loads) <= 1000
 
 
+def fewest_bins(lengths: list[int], capacity: int, loads: tuple = ()) -> int:
+    """The optimum, by putting each item into every bin that has room, and into a new one."""
+    if not lengths:
+        return len(loads)
+    options = [(*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(lengths[1:], capacity, option) for option in options if max(option) <= capacity)
+
+
+@pytest.mark.parametrize(
+    "lengths, capacity, spare",
+    [([44, 24, 24, 22, 21, 17, 8, 8, 6, 6], 61, 0), ([5, 4, 3, 3, 3, 2], 10, 0), (triplets(4), 1000, 1)],
+    ids=["beyond best fit", "two full bins", "only exact triplets fit"],
+)
+def test_small_cases_against_the_exhaustive_optimum(spark, lengths, capacity, spare):
+    pieces = spark.createDataFrame(pa.table({"doc_id": range(len(lengths)), "length": lengths}))
+    packed = pack_pieces(pieces.selectExpr("*", "0 as piece", "0 as ids_crc32"), capacity)
+    assert 0 <= packed.select("sequence_id").distinct().count() - fewest_bins(lengths, capacity) <= spare
+
+
 def test_sequences_give_back_every_document(spark, plain_ids):
     rows = odd_rows() + [(100 + n, prose(n, n % 40)) for n in range(200)] + [(98, " a" * 63), (99, " a" * 64)]
     pieces = cut_into_pieces(frame(spark, rows), 64, 2)
