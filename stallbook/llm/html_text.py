@@ -1,7 +1,8 @@
 """The main text of a web page, found by composite text density.
 
 The method is that of Sun, Song and Liao, "DOM based content extraction via text density" (SIGIR 2011). Density
-cannot tell an article from other prose, so what a page itself marks as comments, adverts or notices is left out too.
+cannot tell an article from other prose, so what a page calls comments, adverts or notices weighs less, and is left out
+unless it holds the densest subtree all the same.
 """
 
 import re
@@ -16,24 +17,29 @@ from pyspark.sql import functions as F
 from stallbook.llm.buffers import map_texts
 from stallbook.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_html
 
-# Tags, and words in a class, id or role, with which pages mark what is not their main text.
-_MARGIN_TAGS = frozenset("aside dialog footer form menu nav".split())
+# Tags that the HTML standard defines as not being main text, and words in a class, id or role that suggest so.
+_MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
 _MARGIN_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer discussion footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar newsletter pagination popup promo
+    replies reply respond sidebar signup sponsor sponsored subscribe toolbar widget""".split()
+)
+# Words that may just as well be the subject of one of an article's sections.
+_TOPIC_WORDS = frozenset(
+    "advertising alert disclaimer discussion navigation notice related share sharing social".split()
 )
 # A class such as "has-sidebar" describes a layout or a topic, not the element.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed has no open tag with without".split())
 _LANDMARKS = ("article", "main")
 # The containers that can hold a whole article, unlike lists, quotations and the parts of a table.
 _SELECTABLE = frozenset("article body center div form main section td".split())
+# The blocks in which an article's own text stands, beside its containers.
+_TEXT_BLOCKS = HEADINGS | frozenset("blockquote dl figure header hgroup ol p pre table ul".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Bare text in an unnamed box of the body is a notice if it has less than this share of the article's density sum.
-_NOTICE_SHARE = 0.3
+# What a density sum counts for inside an element that is named like a margin.
+_NAMED_WEIGHT = 0.1
 # A container with at least two links and this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.7
 
@@ -44,7 +50,7 @@ def extract_main_text(
     """One row per input row: the ``keep`` columns as they are, ``text`` as ``main_text`` gives it, and n_chars.
 
     Null or empty HTML, and a page without main text, give an empty text. Broken markup is repaired as far as
-    possible, and pages of any length and depth are read whole. Nothing is shuffled.
+    possible, and pages of any length and depth are read whole. An empty table gives no rows. Nothing is shuffled.
     """
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     extracted = map_texts(pages.select(*keep, html.alias("text")), lambda: _main_texts, "text string")
@@ -57,8 +63,11 @@ def main_text(html: str) -> str:
     Of subtrees with equal density sums, the first in the page wins.
     """
     elements = parse_html(html)
-    margins = _margins(elements)
-    content = _select_content([element for element in elements if element not in margins])
+    margins, named = _margins(elements)
+    candidates = [element for element in elements if element not in margins]
+    path, dense = _densest_path(candidates, named)
+    margins |= _with_descendants(candidates, named.difference(path))
+    content = _select_content([element for element in candidates if element not in margins], path, dense - margins)
     blocks = (" ".join(block.split()) for block in _blocks(elements[0], content, margins))
     return "\n\n".join(block for block in blocks if block)
 
@@ -76,40 +85,47 @@ def _main_texts(pages: pa.Array) -> list[pa.Array]:
     return [pa.array([main_text(html) for html in pages.to_pylist()], pa.string())]
 
 
-def _select_content(elements: list[Element]) -> set[Element]:
-    """The subtree with the greatest density sum, its title, and its continuations.
+def _densest_path(elements: list[Element], named: set[Element]) -> tuple[list[Element], set[Element]]:
+    """The path from the subtree with the greatest weighted density sum to the body, and the elements as dense as it.
 
-    A continuation lies under nodes that are as dense as the path from the body to that subtree, however short it is.
+    Nothing inside a ``named`` element can win against prose that stands under the page's title.
     """
-    density, density_sum = _densities(elements)
-    weighted = {element: total * _layout_weight(element) for element, total in density_sum.items()}
-    best_below: dict[Element, Element] = {}
+    density, density_sum = _densities(elements, named)
+    around_title = set()
     for element in reversed(elements):
-        options = [element] * (element in weighted) + [best_below[c] for c in _children(element) if c in best_below]
-        if options:
-            best_below[element] = max(options, key=weighted.get)
+        if element in around_title or element.tag == "main" or (element.tag == "h1" and not element.link_chars):
+            around_title.update((element, element.parent))
+    doubted = _with_descendants(elements, named - around_title)
+    has_article = any(_is_titled_prose(element) for element in density_sum if element not in doubted)
 
-    best = best_below[elements[0]]
-    path = list(_ancestry(best))
-    if article := next((element for element in path if element.tag == "article"), None):
-        return {article}
+    def weighted_sum(element: Element) -> float:
+        doubt = 0 if has_article or _is_bare(element) else _NAMED_WEIGHT
+        return density_sum[element] * _layout_weight(element) * (doubt if element in doubted else 1)
+
+    path = list(_ancestry(max(density_sum, key=weighted_sum)))
     threshold = min(density[element] for element in path)
-    notice_limit = _NOTICE_SHARE * min(weighted[best], density_sum[best])
-    dense = {element for element in elements if density[element] >= threshold}
-    content, pending = set(_sections(path, dense)), [elements[0]]
+    return path, {element for element in elements if density[element] >= threshold}
+
+
+def _select_content(elements: list[Element], path: list[Element], dense: set[Element]) -> set[Element]:
+    """The densest subtree or the article around it; else also its title, its dense continuations and loose blocks."""
+    if article := next((element for element in path if element.tag == "article"), None):
+        has_heading = any(element.tag in HEADINGS for element in _with_descendants(elements, {article}))
+        return {article, *([] if has_heading else _opening(path, elements))}
+    content, pending = {path[0], *_opening(path, elements)}, [elements[0]]
+    for part, parent in pairwise(path):
+        content.update(_run_around(part, parent, dense))
+        if parent.tag != "section" and _wrapped(parent) is not part:
+            break
     while pending:
-        element = pending.pop()
-        if element in best_below and element in dense:
-            rival = best_below[element]
-            is_notice = _is_bare(rival) and weighted[rival] < notice_limit
-            if not is_notice and _could_continue(rival, best):
-                content.add(rival)
-            pending.extend(_children(element))
-    return {best, *content, *_opening(path, elements)}
-
-
-def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Element, float]]:
-    """Each element's composite density, and the sum over its children, among which loose text counts as one."""
+        children = [child for child in _children(pending.pop()) if child in dense and child not in content]
+        content.update(child for child in children if _could_continue(child, path[0]) and child not in path)
+        pending += children
+    return content
+
+
+def _densities(elements: list[Element], named: set[Element]) -> tuple[dict[Element, float], dict[Element, float]]:
+    """Each element's composite density, and the sum over its unnamed children; loose text counts as one of them."""
     # Without a floor, a page with hardly any links would have the base of the logarithm tend to 1.
     link_share = max(elements[0].link_chars / max(elements[0].chars, 1), 0.05)
     density, density_sum = {}, {}
@@ -119,14 +135,14 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
         if element.tag in _SELECTABLE:
             loose = sum(len(child.strip()) for child in element.children if isinstance(child, str))
             density_sum[element] = composite_density(loose, loose * element.in_link, 0, 0, link_share)
-        if element.parent in density_sum:
+        if element.parent in density_sum and element not in named:
             density_sum[element.parent] += density[element]
     return density, density_sum
 
 
 def _layout_weight(element: Element) -> float:
     """Paragraphs under a title are likelier to be the article than a list of boxes, such as readers' remarks."""
-    if not _holds_paragraphs(element):
+    if _is_bare(element) or not _holds_paragraphs(element):
         return 0.5
     return 3 if _is_titled(element) else 1
 
@@ -134,17 +150,25 @@ def _layout_weight(element: Element) -> float:
 def _could_continue(rival: Element, best: Element) -> bool:
     style = best.attributes.get("class")
     is_alike = rival.attributes.get("class") == style and (style is not None or rival.parent is best.parent)
-    return is_alike and _holds_paragraphs(rival)
+    return is_alike and rival.tag == best.tag and _is_bare(rival) <= _is_bare(best) and _holds_paragraphs(rival)
 
 
-def _sections(path: list[Element], dense: set[Element]) -> Iterator[Element]:
-    """The dense sections beside the densest subtree, and beside the sections and mere wrappers around it."""
-    for part, parent in pairwise(path):
-        others = [child for child in _children(parent) if child is not part]
-        if siblings := [child for child in others if child in dense and _is_section_beside(child, part)]:
-            yield from (part, *siblings)
-        if parent.tag != "section" and _wrapped(parent) is not part:
-            return
+def _run_around(part: Element, parent: Element, dense: set[Element]) -> list[Element]:
+    """The children of ``parent`` from the first to the last that belong with ``part``, if any does.
+
+    Those are the dense sections, and the text blocks that are dense or stand in a landmark or under a heading.
+    """
+    children = _children(parent)
+    is_headed = parent.parent is not None and any(child.tag in HEADINGS for child in children)
+    holds_article = is_headed or parent.tag in ("main", "section")
+
+    def belongs(child: Element) -> bool:
+        if child.tag in _TEXT_BLOCKS:
+            return holds_article or child in dense
+        return child is part or (child in dense and _is_section_beside(child, part))
+
+    places = [place for place, child in enumerate(children) if belongs(child)]
+    return children[places[0] : places[-1] + 1] if len(places) > 1 else []
 
 
 def _is_section_beside(sibling: Element, part: Element) -> bool:
@@ -168,10 +192,8 @@ def _wrapped(element: Element) -> Element | None:
 
 
 def _is_bare(element: Element) -> bool:
-    """Whether nothing ties a box to the article: it has no wrapper but the body, no class, and no blocks inside."""
-    if element.parent is None or element.parent.parent is not None or element.attributes.get("class"):
-        return False
-    return not any(child.tag in BLOCKS for child in _children(element))
+    """Whether a box is one stretch of text without any block inside, as notices and adverts mostly are."""
+    return not any(child.tag in BLOCKS or child.tag == "br" for child in _children(element))
 
 
 def _opening(path: list[Element], elements: list[Element]) -> list[Element]:
@@ -195,20 +217,23 @@ def _is_titled(element: Element) -> bool:
     return any(child.tag in ("h1", "header") for child in _children(element))
 
 
-def _margins(elements: list[Element]) -> set[Element]:
-    """The elements that are marked as something other than main text, or are menus, with all below them."""
-    around_landmark, in_landmark, margins = set(), set(), set()
-    for element in reversed(elements):
-        if element in around_landmark or element.tag == "main" or (element.tag == "h1" and not element.link_chars):
-            around_landmark.update((element, element.parent))
+def _is_titled_prose(element: Element) -> bool:
+    return _is_titled(element) and any(child.tag == "p" and child.chars for child in _children(element))
+
+
+def _margins(elements: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The elements that are no main text, with all below them; and those that are only named like such."""
+    in_landmark, margins, named, after_article = set(), set(), set(), False
     for element in elements[1:]:
         if element.parent in in_landmark or element.tag in _LANDMARKS:
             in_landmark.add(element)
-        # Some pages wrap everything in a form, or in a layout named after its sidebar.
-        wraps_page = element in around_landmark and 2 * element.chars > elements[0].chars
-        if element.parent in margins or (not wraps_page and _is_margin(element, element in in_landmark)):
+        if element.parent in margins or _is_margin(element, element in in_landmark):
             margins.add(element)
-    return margins
+        elif _is_named_margin(element, element in in_landmark) or (after_article and _is_untitled_article(element)):
+            named.add(element)
+        elif element.tag in _SELECTABLE:
+            after_article = after_article or _is_titled_prose(element)
+    return margins, named
 
 
 def _is_margin(element: Element, in_landmark: bool) -> bool:
@@ -218,20 +243,38 @@ def _is_margin(element: Element, in_landmark: bool) -> bool:
     if is_menu and element.tag in CONTAINERS and not _has_plain_block(element):
         return True
     attributes = element.attributes
-    if not attributes:
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if _INVISIBLE.search(attributes.get("style") or ""):
-        return True
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_hidden or bool(_INVISIBLE.search(attributes.get("style") or ""))
+
+
+def _is_named_margin(element: Element, in_landmark: bool) -> bool:
     if element.tag in HEADINGS or (element.tag not in BLOCKS and element.parent.tag not in CONTAINERS):
         return False
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in " ".join(element.attributes.get(key) or "" for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _WORD.findall(name)}
         is_site_header = "header" in words and not in_landmark and not words & {"article", "entry", "post"}
-        if (words & _MARGIN_WORDS or is_site_header) and not words & _DESCRIBING_WORDS:
+        is_aside = words & _TOPIC_WORDS and not (name == element.attributes.get("id") and _is_headed_prose(element))
+        if (words & _MARGIN_WORDS or is_site_header or is_aside) and not words & _DESCRIBING_WORDS:
             return True
-    return False
+    return element.tag == "form"
+
+
+def _is_headed_prose(element: Element) -> bool:
+    tags = {child.tag for child in _children(element)}
+    return "p" in tags and bool(tags & HEADINGS) and _holds_paragraphs(element)
+
+
+def _is_untitled_article(element: Element) -> bool:
+    """After the page's own text, that is how the HTML standard marks a reader's comment."""
+    return element.tag == "article" and not any(child.tag in HEADINGS for child in _children(element))
+
+
+def _with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        if element in roots or element.parent in found:
+            found.add(element)
+    return found
 
 
 def _has_plain_block(element: Element) -> bool:

@@ -1,15 +1,18 @@
 """The article is found in pages of several layouts, with and without helpful markup."""
 
+import random
 import re
 from html import unescape
 from math import e, log
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallbook.llm.corpus import read_table
-from stallbook.llm.html_text import composite_density, extract_main_text, main_text
+from stallbook.llm.html_text import _densest_path, composite_density, extract_main_text, main_text
+from stallbook.llm.html_tree import parse_html
 from stallbook.llm.queries import page_texts
 from tests.llm.corpora import bag, prose
 
@@ -32,6 +35,16 @@ LAYOUTS = {
     "in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div><button>Send</button></form>",
     "in parts": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{PARAGRAPHS[0]}</div><div hidden>{prose(22, 99)}</div>"
     f"<div>{''.join(f'<p>{paragraph}' for paragraph in PARAGRAPHS[1:])}</div></div>",
+    "open for comments": f'<h1>Title</h1><article class="post comments-open">{BODY}</article>',
+    "wrapper named after its sidebar": f'<div class="content-sidebar-wrap"><div><h2>Title</h2>{BODY}</div>'
+    f'<div class="sidebar"><p>{prose(23, 60)}</div></div><div>Copyright</div>',
+    "in a form, without h1": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{BODY}</div></form>",
+    "closing paragraphs": "<main><div><h1>Title</h1><p>{}<p>{}</div><p>{}<p>{}</main>".format(*PARAGRAPHS),
+    "blocks between": "<main><div><h1>Title</h1><p>{}</div><ul><li>{}</ul><blockquote>{}</blockquote><div><p>{}".format(
+        *PARAGRAPHS
+    ),
+    "lead paragraph": "<main><h2>Title</h2><p>{}<div><p>{}<p>{}<p>{}</div></main>".format(*PARAGRAPHS),
+    "long unnamed comment": f"<div><h1>Title</h1>{BODY}</div><article><p>{prose(24, 3000)}</article>",
 }
 
 
@@ -71,6 +84,33 @@ def test_composite_density_follows_its_formula_and_punishes_links():
     assert composite_density(100, 100, 4, 4, 0.1) == 0 < expected < composite_density(100, 0, 4, 0, 0.1)
 
 
+def test_the_densest_subtree_and_the_threshold_equal_brute_force():
+    rng = random.Random(0)
+
+    def box(depth: int) -> str:
+        if depth == 0 or rng.random() < 0.3:
+            texts = ("x" * rng.randint(1, 300) + '<a href="/">link</a>' * rng.randint(0, 2) for _ in range(3))
+            return f"<div>{''.join(f'<p>{text}</p>' for text in texts)}</div>"
+        return f"<div>{''.join(box(depth - 1) for _ in range(rng.randint(1, 4)))}</div>"
+
+    def density(node: ElementTree.Element, page: ElementTree.Element) -> float:
+        chars, links, tags = len("".join(node.itertext())), len(node.findall(".//a")), len(node.findall(".//*")) or 1
+        linked, share = 4 * len(list(node.iter("a"))), 4 * len(page.findall(".//a")) / len("".join(page.itertext()))
+        base = log(chars / (chars - linked or 1) * linked + max(share, 0.05) * chars + e)
+        return chars / tags * log(chars / (linked or 1) * tags / (links or 1), base)
+
+    for _ in range(100):
+        html = f"<body>{box(3)}{box(3)}</body>"
+        page, elements = ElementTree.fromstring(html), parse_html(html)
+        nodes = list(page.iter())
+        boxes = [node for node in nodes if node.tag in ("body", "div")]
+        best = max(boxes, key=lambda node: sum(density(child, page) for child in node) / (1 + (node[0].tag == "div")))
+        threshold = min(density(node, page) for node in boxes if best in node.iter())
+        path, dense = _densest_path(elements, set())
+        assert elements.index(path[0]) == nodes.index(best)
+        assert [element in dense for element in elements] == [density(node, page) >= threshold for node in nodes]
+
+
 def test_the_first_of_two_equal_articles_wins():
     page = "".join(f"<div><article>{f'<p>{word} one' * 4}</article></div>" for word in ("first", "other"))
     assert main_text(page).split("\n\n") == ["first one"] * 4
