@@ -8,20 +8,45 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
-_OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
+_OPENINGS = [
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "This work is licensed under",
+    "This project is licensed under",
+]
+
+# The titles with which the full texts of long licences begin.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
 
 # The wording of short licences, and of the file headers that longer ones recommend.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -76,7 +101,9 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 (at your option) any later version."""
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, f"{opening} {name}") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
+    *_TITLES.items(),
     ("AGPL-3.0", _GNU_HEADER.format(family="Affero General", version="3")),
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", BSD_2_CLAUSE),
@@ -84,6 +111,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("GPL-2.0", _GNU_HEADER.format(family="General", version="2")),
     ("GPL-3.0", _GNU_HEADER.format(family="General", version="3")),
     ("ISC", _ISC_GRANT),
+    ("LGPL-2.0", _GNU_HEADER.format(family="Library General", version="2")),
     ("LGPL-2.1", _GNU_HEADER.format(family="Lesser General", version="2.1")),
     ("LGPL-3.0", _GNU_HEADER.format(family="Lesser General", version="3")),
     ("LicenseRef-AllRightsReserved", "All rights reserved."),

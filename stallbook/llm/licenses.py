@@ -9,7 +9,11 @@ from stallbook.llm.corpus import id_and_text
 from stallbook.llm.expressions import bind, constant, map_windows, matches
 from stallbook.llm.license_templates import TEMPLATES
 
-_PARAGRAPH_BREAK = r"\n\s*\n"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\d]*\n"
+_COMMENT = r"[ \t]*(?:#|//|--|;|/?\*)"
+_LINE_AT_COMMENT_EDGE = rf"(?dm)^(?:(?={_COMMENT}).*\n(?!{_COMMENT})|(?!{_COMMENT}).*\n(?={_COMMENT}))"
+# The SPDX prefix of terms that are not a listed licence.
+_UNLISTED = "LicenseRef-"
 _HITS = "array<struct<minus_dice double, license string>>"
 
 
@@ -23,13 +27,15 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row, whatever its id: doc_id, license, dice and licenses.
 
-    The whole text and each of its lines, sentences, paragraphs and runs of paragraphs is a passage. Case, punctuation,
-    white space and the spelling "licence" are ignored. A passage carries the licence of its closest template, given as
-    (licence, text), if their Dice coefficient reaches ``percent``. ``licenses`` lists those found, sorted;
-    ``license`` and ``dice`` are the closest match, and ties go to the first licence in alphabetical order.
+    The whole text and each of its lines, sentences, paragraphs and runs of paragraphs is a passage. A line without
+    words ends a paragraph, and so does either end of a block of comment lines. Case, punctuation, white space and the
+    spelling "licence" are ignored. A passage carries the licence of its closest template, given as (licence, text), if
+    their Dice coefficient reaches ``percent``. ``licenses`` lists those found, sorted. ``license`` and ``dice`` are
+    the closest match, though a ``LicenseRef-`` only if there is no other; ties go to the first in alphabetical order.
     Texts without a match, null and empty ones included, get nulls and an empty list.
 
-    Texts of any length are read whole. Nothing is shuffled, and no Python runs on the executors.
+    Texts of any length are read whole, and an empty table gives no rows. Nothing is shuffled, and no Python runs on
+    the executors.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
@@ -44,18 +50,22 @@ def scan_licenses(
     def closest(words: Column) -> Column:
         return bind(_bigrams(words), lambda bigrams: _closest(bigrams, candidates, percent))
 
-    text = F.col("text")
-    in_passages = F.array_compact(F.transform(F.filter(F.transform(_passages(text), _words), may_match), closest))
-    reachable = _reachable(F.array_intersect(bind(_words(text), _bigrams), vocabulary), candidates, percent)
-    in_runs = bind(reachable, lambda remaining: _closest_to_runs(text, remaining, percent))
-    found = F.concat(in_passages, F.when(text.rlike(_PARAGRAPH_BREAK), in_runs).otherwise(F.array()))
+    def search(text: Column) -> Column:
+        in_passages = F.array_compact(F.transform(F.filter(F.transform(_passages(text), _words), may_match), closest))
+        reachable = _reachable(F.array_intersect(bind(_words(text), _bigrams), vocabulary), candidates, percent)
+        in_runs = bind(reachable, lambda remaining: _closest_to_runs(text, remaining, percent))
+        return F.concat(in_passages, F.when(text.rlike(_PARAGRAPH_BREAK), in_runs).otherwise(F.array()))
+
+    found = bind(F.regexp_replace("text", _LINE_AT_COMMENT_EDGE, "$0\n"), search)
     # Unpacked by a generator, so that a later filter on the result cannot make Spark scan the text again.
-    hits = F.explode(F.array(F.when(may_match(_words(text)), found).otherwise(F.array())))
+    hits = F.explode(F.array(F.when(may_match(_words(F.col("text"))), found).otherwise(F.array())))
     scanned = id_and_text(docs, id_col, text_col).select("doc_id", hits.alias("hits"))
+    listed = F.filter("hits", lambda hit: ~hit["license"].startswith(_UNLISTED))
+    best = F.coalesce(F.array_min(listed), F.array_min("hits"))
     return scanned.select(
         "doc_id",
-        F.array_min("hits")["license"].alias("license"),
-        (-F.array_min("hits")["minus_dice"]).alias("dice"),
+        best["license"].alias("license"),
+        (-best["minus_dice"]).alias("dice"),
         F.sort_array(F.array_distinct("hits.license")).alias("licenses"),
     )
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -20,15 +20,20 @@ def bigrams(text: str) -> set[tuple]:
 KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
 
 
+def kind_of_line(line: str) -> tuple[bool, bool]:
+    return any(map(str.isalnum, line)), line.lstrip(" \t").startswith(("#", "//", "--", ";", "*", "/*"))
+
+
 def brute_force(text: str, percent: int) -> tuple:
-    passages = {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"(?<=[.!?])\s+", text)}
-    paragraphs = re.split(r"\n\s*\n", text)
+    lines = text.split("\n")
+    paragraphs = [" ".join(run) for (has_word, _), run in groupby(lines, kind_of_line) if has_word]
+    passages = {text, *lines, *re.split(r"(?<=[.!?])\s+", text)}
     passages |= {" ".join(paragraphs[start:stop]) for start, stop in combinations(range(len(paragraphs) + 1), 2)}
     best = [
         min((-2 * len(own & known) / (len(own) + len(known)), name) for name, known in KNOWN)
         for own in map(bigrams, passages)
     ]
-    hits = sorted(hit for hit in best if -hit[0] >= percent / 100)
+    hits = sorted((hit for hit in best if -hit[0] >= percent / 100), key=lambda hit: ("LicenseRef-" in hit[1], hit))
     return (hits[0][1], -hits[0][0], tuple(sorted({name for _, name in hits}))) if hits else (None, None, ())
 
 
@@ -58,6 +63,28 @@ def test_similar_licences_are_told_apart_and_a_mention_is_no_licence(spark):
     assert [row.licenses for row in found] == list(texts.values())
 
 
+def test_headers_in_code_tags_notices_and_the_titles_of_full_texts(spark):
+    code = "".join(f"int {word}(void);\n" for word in prose(1, 900).split())
+    texts = {
+        "/*\n * " + BSD_3_CLAUSE.replace("\n", "\n * ") + f" */\n{code}": "BSD-3-Clause",
+        f"{code}# " + MIT.replace("\n", "\n# ") + f"\n{code}": "MIT",
+        f"Copyright Somebody.\nAll rights reserved.\n\n{edited(BSD_2_CLAUSE, [90])}": "BSD-2-Clause",
+        f"// SPDX-License-Identifier: MIT\n{code}": "MIT",
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{code}": "GPL-2.0",
+        "// SPDX-License-Identifier: Zlib": None,
+        "This project is licensed under the MIT License.": "MIT",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": (
+            "CC-BY-NC-SA-4.0"
+        ),
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(2, 500)}": "CC0-1.0",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{prose(3, 500)}": "LGPL-3.0",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{prose(4, 500)}": "LGPL-2.0",
+    }
+    found = sorted(scan_licenses(frame(spark, enumerate(texts))).collect())
+    assert [row.license for row in found] == list(texts.values())
+    assert [(*row[1:3], tuple(row[3])) for row in found] == [brute_force(text, 80) for text in texts]
+
+
 def test_a_licence_of_several_paragraphs_is_found_inside_a_long_document(spark):
     around = "\n\n".join([*(prose(number, 60) for number in range(30)), *["this software"] * 1000])
     licences = {"BSD-2-Clause": BSD_2_CLAUSE, "BSD-3-Clause": BSD_3_CLAUSE, "MIT": MIT}
