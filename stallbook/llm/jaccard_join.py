@@ -49,7 +49,7 @@ def jaccard_join(
     about ``task_sets`` sets, where a long set counts once per 1,024 shingles.
 
     Null and empty texts have no shingles and link with nothing. Repeated rows link like any copies. A row with a null
-    id takes part but never names a component. An empty table gives no rows.
+    id takes part but never names a component. Texts of any length count whole. An empty table gives no rows.
     """
     members = _with_components(docs, id_col, text_col, width, percent, count_links, task_sets)
     links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []

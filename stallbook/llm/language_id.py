@@ -80,7 +80,7 @@ def identify_languages(
     ``code_bits`` is the exact code length of the whole text under the best model, and ``score`` that
     language's posterior under equal priors. Ties go to the first language in alphabetical order. A text that
     is null, empty or without a letter, and any text if no language was learned, is ``und`` with score 0 and
-    null bits. Long texts are coded in windows of bounded size, with the same result.
+    null bits. Long texts are coded in windows of bounded size, with the same result. An empty table gives no rows.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
     if models.large:

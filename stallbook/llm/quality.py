@@ -58,7 +58,8 @@ def apply_quality_rules(
 
     ``failed_rules`` names the broken thresholds in their order, and a row is kept if there are none. A value
     exactly on a bound passes. Null and empty texts have all counts 0, and so fail on length. Texts of any length
-    are measured whole. Nothing is shuffled, and no Python runs on the executors.
+    are measured whole, and an empty table gives no rows. A text in a language that ``stop_words`` does not cover fails
+    the rule of that name. Nothing is shuffled, and no Python runs on the executors.
     """
 
     def judge(counts: Column) -> Column:

@@ -32,7 +32,7 @@ def assign_shards(
     A row's size is its text's UTF-8 bytes plus 8; a null text has no bytes, like an empty one. Rows with equal
     ``group_col``, by default those with equal texts, share a shard, and null counts as the empty value there.
     Loads differ by at most the largest group. Equal loads favour the lower shard. Null ids and repeated rows
-    each get a slot of their own, and an empty table gives no rows.
+    each get a slot of their own, and an empty table gives no rows. Texts of any length are measured, never moved.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from stallbook.llm.corpus import read_table
-from stallbook.llm.quality import Threshold, apply_quality_rules
+from stallbook.llm.quality import ALL_STOP_WORDS, Threshold, apply_quality_rules
 from stallbook.llm.queries import document_quality
 from tests.llm.corpora import bag, frame, odd_rows, prose
 from tests.support.frames import executed_plan
@@ -45,6 +45,7 @@ def test_each_rule_names_itself_and_a_value_on_its_bound_passes(spark):
         clean + "x" * 600: ["word_length"],
         re.sub(r"\b(the|of|and)\b", r"\1x", clean): ["stop_words"],
         clean + "".join(f"\nok\nok\nok\nw{n}" for n in range(3)): ["repeated_lines"],
+        "\n".join([*lines, *["x" * 90 + " y"] * 5]): ["repeated_line_text"],
         "\n".join(f"- {line}" for line in lines): ["bullet_lines"],
         "\n".join(f"{line}..." for line in lines): ["ellipsis_lines"],
     }
@@ -52,6 +53,29 @@ def test_each_rule_names_itself_and_a_value_on_its_bound_passes(spark):
     assert [(row.failed_rules, row.kept) for row in found] == [(failed, not failed) for failed in texts.values()]
 
 
+def plainly_kept(text: str) -> bool:
+    n_words, chars, symbols, dup_lines, _, failed = plain_counts(text)
+    words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
+    stop_words = {spelling for word in ALL_STOP_WORDS for spelling in (word, word.capitalize(), word.upper())}
+    return (
+        not failed
+        and 2.5 <= chars / n_words <= 14
+        and symbols / n_words <= 0.1
+        and sum(not letter.isalpha() for letter in "".join(words)) / chars <= 0.4
+        and sum(map(str.isupper, text)) / chars <= 0.4
+        and sum(word in stop_words for word in words) / n_words >= 0.03
+        and dup_lines / len(lines) <= 0.5
+        and (sum(map(len, lines)) - sum(map(len, set(lines)))) / sum(map(len, lines)) <= 0.3
+        and sum(bool(re.match(r"\s*[-*•‣◦]\s", line)) for line in lines) / len(lines) <= 0.9
+        and sum(line.endswith(("...", "…")) for line in lines) / len(lines) <= 0.3
+    )
+
+
+def test_verdicts_on_the_sample_equal_plain_python(spark, sample):
+    expected = {row.doc_id: plainly_kept(row.text) for row in read_table(spark, sample, "documents").collect()}
+    assert dict(document_quality(spark, sample).select("doc_id", "kept").collect()) == expected
+
+
 def test_another_table_of_thresholds_and_an_empty_table_of_documents(odd_docs, no_docs):
     kept = apply_quality_rules(odd_docs, [Threshold("long", "n_words", at_least=99)]).where("kept")
     assert [row.doc_id for row in kept.collect()] == [7]
