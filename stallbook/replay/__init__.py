@@ -2,4 +2,5 @@
 
 Requests interact through three kinds of state, and each kind is settled for all keys in parallel:
 an order's status (``orders``), its payments (``payments``), and stock with coupons (``stock``).
+Requests that name an order by the request that placed it are resolved in ``references``.
 """

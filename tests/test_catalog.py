@@ -76,6 +76,7 @@ def test_commits_change_no_view_text_and_leave_few_partitions(spark, two_orders,
     assert rows(spark.sql(f"show create table {table}")) == definition
     assert spark.sql(f"show partitions {table}_folders").count() == 3
     assert len(spark.table("steady.orders").inputFiles()) == 1
+    assert rows(shop.store.at(1).read("orders")) == [(0, "new")]
 
     shop.commit(partitioned_copy("orders", shop["orders"].withColumn("last_seq", F.lit(7))))
     assert rows(spark.newSession().table("steady.orders").where("id = 0")) == [(0, "batch 6")]
