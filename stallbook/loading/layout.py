@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import month_start
 from stallbook.loading.buckets import ClusteredCopy, KeyedParts, clustered_copy
 from stallbook.operators.joins import stack
 from stallbook.operators.ordered import OrderedGroups
-from stallbook.reports.measures import revenue_by
+from stallbook.reports.measures import monthly_sales, revenue_by
 from stallbook.session import shuffle_partitions
 from stallbook.sources.changes import Replace
 from stallbook.sources.scratch import write_parquet
@@ -99,7 +100,8 @@ def with_clustered_copies(shop: Shop, store: Store) -> Shop:
     """The shop reading whichever copies a store holds, and refusing any that is older than its table.
 
     A table is read from its copy by ``cluster_tables`` or else by ``cluster_table``, so that joins and aggregates on
-    that copy's keys need no shuffle, unless it has hot keys. Revenue per product is read from the narrow copy.
+    that copy's keys need no shuffle. If it has hot keys, that still holds for revenue per seller and month from copies
+    by order, and per product from lines by product. Without the latter, revenue per product reads the narrow copy.
     """
     bucketed = [name for name, copy in store.tables.items() if "has_hot_keys" in copy.properties]
     by_order = [name for table, key in ORDER_KEYS.items() if (name := _copy_name(table, [key])) in bucketed]
@@ -109,10 +111,11 @@ def with_clustered_copies(shop: Shop, store: Store) -> Shop:
         raise FileNotFoundError(f"no copies are stored in {store.root}")
     if stale := [name for name, table in sources.items() if not _is_current(shop, store, name, table)]:
         raise ValueError(f"the source has changed since {', '.join(stale)} was written to {store.root}")
-    frames = {table: ClusteredCopy.read(store, name).rows for table, name in chosen.items()}
+    copies = {table: ClusteredCopy.read(store, name) for table, name in chosen.items()}
+    frames = {table: copy.rows for table, copy in copies.items()}
     if NARROW in store:
         frames["product_revenue"] = revenue_by(store.read(NARROW), "product_id")
-    return shop.with_tables(**frames)
+    return shop.with_tables(**frames | _measures_in_place(copies.get("order_items"), copies.get("orders")))
 
 
 def order_items_projection(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -176,6 +179,17 @@ def customer_orders(
     return OrderedGroups.of(orders, [], newest_first).with_row_number("list_position").rows
 
 
+def _measures_in_place(lines: ClusteredCopy | None, orders: ClusteredCopy | None) -> dict[str, DataFrame]:
+    """The aggregates shared by reports that these copies give part by part, with every line staying in its bucket."""
+    line_keys, order_keys = (copy and list(copy.keys) for copy in (lines, orders))
+    if line_keys == ["product_id"]:
+        return {"product_revenue": stack(revenue_by(part, "product_id") for part in lines.parts)}
+    if line_keys == ["order_id"] and order_keys == ["id"]:
+        dated = lines.select("seller_id", "quantity", "unit_price").join(orders.select("created_at", keys=line_keys))
+        return {"seller_month_revenue": monthly_sales(dated.rows.withColumn("month", month_start("created_at")))}
+    return {}
+
+
 def _is_current(shop: Shop, store: Store, copy: str, table: str) -> bool:
     return copy in store and store.tables[copy].properties.get("input") == shop.fingerprint([table])
 

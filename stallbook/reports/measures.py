@@ -70,8 +70,12 @@ def order_months(orders: DataFrame) -> DataFrame:
 
 def sales_by_seller_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue in ``cents`` per ``seller_id`` and ``order_month``. Months without sales have no row."""
-    dated = lines.where("seller_id is not null").join(order_months(orders), "order_id")
-    revenue = revenue_by(dated, "seller_id", "month")
+    return monthly_sales(lines.join(order_months(orders), "order_id"))
+
+
+def monthly_sales(dated_lines: DataFrame) -> DataFrame:
+    """``sales_by_seller_month`` of lines that already have the ``month`` of their order."""
+    revenue = revenue_by(dated_lines.where("seller_id is not null"), "seller_id", "month")
     return revenue.select("seller_id", month_label("month").alias("order_month"), "cents")
 
 

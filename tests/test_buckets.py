@@ -1,13 +1,17 @@
 """Hot keys of a clustered copy are read by many tasks, and joins still move none of its rows."""
 
 import re
+from contextlib import redirect_stdout
+from dataclasses import replace
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from stallbook import Shop, Store
 from stallbook.loading.buckets import ClusteredCopy, clustered_copy
-from stallbook.loading.layout import product_markdowns
+from stallbook.loading.layout import cluster_table, cluster_tables, product_markdowns, with_clustered_copies
+from stallbook.reports.measures import product_revenue, seller_month_revenue
 from stallbook.sql_equivalents import sql_equivalents
 from tests.support.frames import assert_matches_sql, executed_plan, rows, settings
 
@@ -34,6 +38,27 @@ def test_the_best_seller_is_spread_over_tasks_and_no_line_is_shuffled(spark, sam
     assert Store(spark, output).version == 1
 
 
+def test_shared_revenue_measures_leave_the_lines_of_hot_keys_in_place(spark, messy, tmp_path, tiny_blocks):
+    shop = Shop.open(spark, messy)
+    (hot_order,) = shop["orders"].select(F.min("id")).first()
+    skewed = {key: F.expr(f"if(id % 3 = 0, {hot_order}, {key})") for key in ("order_id", "product_id")}
+    shop["order_items"].withColumns(skewed).write.parquet(str(tmp_path / "lines"))
+    shop = replace(shop, locations={"order_items": str(tmp_path / "lines")})
+    cluster_tables(spark, shop, str(tmp_path / "order_id"))
+    cluster_table(spark, shop, str(tmp_path / "product_id"), table="order_items", keys=["product_id"])
+
+    for key, measure in {"order_id": seller_month_revenue, "product_id": product_revenue}.items():
+        store = Store(spark, str(tmp_path / key))
+        assert f"order_items_by_{key}_hot" in store
+        with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+            revenue = measure(with_clustered_copies(shop, store))
+            assert rows(revenue) == rows(measure(shop))
+            with redirect_stdout(StringIO()) as plan:
+                revenue.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+        assert shuffled and not any("unit_price" in columns for columns in shuffled)
+
+
 def test_joins_with_keys_that_are_hot_on_either_side_both_or_null(spark, output, tiny_blocks):
     def table(name: str, *hot: int | None):
         keys = [*(key for key in hot for _ in range(40)), *range(0, 60, len(name))]

@@ -21,6 +21,7 @@ from stallbook.loading.layout import (
 from stallbook.loading.marketplace import load_marketplace
 from stallbook.loading.orders import load_orders
 from stallbook.loading.payments import derive_payments
+from stallbook.reports.measures import seller_month_revenue
 from stallbook.reports.orders import delivered_order_items
 from stallbook.reports.product_sales import category_top_products
 from stallbook.sources.schemas import DATABASE, ORDER_STATUSES, SchemaMismatch
@@ -120,7 +121,8 @@ def test_clustered_copies_join_without_a_shuffle_in_a_later_session(spark, messy
     clustered = with_clustered_copies(shop, Store(spark, output))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in executed_plan(delivered_order_items(spark, clustered))
-    for table in clustered.frames:
+    assert rows(seller_month_revenue(clustered)) == rows(seller_month_revenue(shop))
+    for table in ("orders", "order_items", "payments"):
         assert rows(clustered[table]) == rows(shop[table])
 
 
