@@ -46,6 +46,11 @@ def replay_followup_log(
     register_tables(shop, PUBLISHED_TABLES, database)
     replay_in_batches(shop, shop["request_log"], OUTCOMES, plan_replay, batch_rows)
     replay_in_batches(shop, shop["followup_log"], FOLLOWUP_OUTCOMES, plan_followups, batch_rows)
+    return stored_receipts(shop)
+
+
+def stored_receipts(shop: Shop) -> DataFrame:
+    """The receipt of every request of either log that has been handled so far."""
     return _receipts("request_log", shop[OUTCOMES]).union(_receipts("followup_log", shop[FOLLOWUP_OUTCOMES]))
 
 

@@ -284,6 +284,9 @@ LEDGERS: dict[str, Columns] = {
         "alerts": "bigint",
     },
 }
+LEDGERS["held_requests"] = EXPORT["request_log"]
+LEDGERS["held_followups"] = EXPORT["followup_log"]
+LEDGERS["late_followups"] = LEDGERS["late_requests"]
 LEDGERS["followup_outcomes"] = LEDGERS["request_outcomes"] | {
     "placed_order_id": ID,
     "placed_item_id": ID,

@@ -1,22 +1,59 @@
-"""Handling the whole request log continuously."""
+"""Handling the whole request log, and its continuation, as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.replay.job import plan_replay, replayed_outcomes, unhandled
+from stallbook.lifecycle.outcomes import OUTCOMES
+from stallbook.replay.followups import plan_followups, stored_receipts
+from stallbook.replay.job import plan_replay, replay_request_log, replayed_outcomes
+from stallbook.replay.references import FOLLOWUP_OUTCOMES
 from stallbook.sources.shop import Shop, Source
-from stallbook.streaming.runner import CATCH_UP, Feed, Pace, arrivals, follow
+from stallbook.streaming.reorder import OrderedLog
+from stallbook.streaming.runner import CATCH_UP, Pace
+
+REQUESTS = OrderedLog("request_log", plan_replay, OUTCOMES, "held_requests", "late_requests")
+FOLLOWUPS = OrderedLog("followup_log", plan_followups, FOLLOWUP_OUTCOMES, "held_followups", "late_followups")
 
 
 def stream_request_log(
-    spark: SparkSession, source: Source, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    lateness: int = 0,
+    drain: bool = False,
 ) -> DataFrame:
     """Run the shop from its request log as that arrives, and return every request's outcome so far.
 
-    Each micro-batch is replayed against the tables that the last one left, with the follow-on rules firing.
-    If files arrive in ``seq`` order the shop ends exactly as after ``replay_request_log``. A repeated request
-    is skipped, and one that comes late is handled when it comes.
+    Each micro-batch is replayed against the tables that the last one left, with the follow-on rules firing. A repeated
+    request is skipped. A request waits in ``held_requests``, across restarts too, until a ``seq`` that is higher by
+    ``lateness`` has arrived; ``drain`` says that the log is complete, and ends the wait when the stream ends.
+
+    If no request is overtaken by more than ``lateness``, the shop ends exactly as after ``replay_request_log``. One
+    that comes after its turn has passed is handled when it comes, and is listed in ``late_requests``.
     """
     shop = Shop.for_update(spark, source, output)
-    log = arrivals(shop, "request_log", pace)
-    follow(shop, pace, Feed("request_log", log, lambda batch: plan_replay(shop, unhandled(shop, batch))))
+    REQUESTS.run(shop, pace, lateness, drain)
     return replayed_outcomes(shop)
+
+
+def stream_followup_log(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    lateness: int = 0,
+    drain: bool = False,
+) -> DataFrame:
+    """Ship, cancel, deliver, refund and return just-placed orders as the follow-up log arrives.
+
+    What is left of the request log is replayed first. The receipts and the stored progress are those of
+    ``replay_followup_log``, so either job can go on from the other. ``lateness`` and ``drain`` work as in
+    ``stream_request_log``, with the tables ``held_followups`` and ``late_followups``: a cancellation that overtakes its
+    own placement waits for it, where it would otherwise be refused as not found.
+    """
+    shop = Shop.for_update(spark, source, output)
+    replay_request_log(spark, shop)
+    FOLLOWUPS.run(shop, pace, lateness, drain)
+    return stored_receipts(shop)
