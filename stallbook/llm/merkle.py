@@ -130,6 +130,27 @@ def folded_root(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, parent)
 
 
+def changed_rows(before: Manifest, after: Manifest) -> DataFrame:
+    """The group and id of the rows in which two versions of a dataset differ, and their ``change``.
+
+    That is ``added`` or ``removed``, also for one more or one fewer of a repeated row, and ``altered`` if an id has
+    both. A row that changes its group is removed from one and added to the other. The leaves of blocks with equal
+    roots are not compared, and neither dataset is read. The id must be among the columns that the leaves commit to.
+    """
+    roots = (manifest.blocks.where("tier = 0").select(*_BLOCK, "digest") for manifest in (before, after))
+    unequal = materialize(_surplus(*roots).select(*_BLOCK).distinct())
+    suspects = (attach(manifest.leaves, unequal, _BLOCK, "left_semi") for manifest in (before, after))
+    change = "case when min(surplus) > 0 then 'added' when max(surplus) < 0 then 'removed' else 'altered' end as change"
+    differing = _surplus(*(leaves.select("group", "id", "leaf") for leaves in suspects))
+    return differing.groupBy("group", "id").agg(F.expr(change))
+
+
+def _surplus(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two tables do not hold equally often, and how many more of each the second has."""
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+
+
 def _in_blocks(nodes: DataFrame, block_height: int) -> DataFrame:
     return nodes.withColumns(
         {"block": F.shiftright("position", block_height), "slot": F.col("position") % 2**block_height}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import veb_subtree
 from stallbook.llm.corpus import read_table
-from stallbook.llm.merkle import Manifest, build_manifest, folded_root, inclusion_proofs, row_digest
+from stallbook.llm.merkle import Manifest, build_manifest, changed_rows, folded_root, inclusion_proofs, row_digest
 from tests.llm.corpora import bag, frame, odd_rows
 from tests.support.frames import settings
 
@@ -109,3 +109,18 @@ def test_a_lone_row_is_the_root_and_an_empty_table_has_none(spark, no_docs):
     assert (row.proof, row.payload) == ([], "only")
     nothing = build_manifest(no_docs, COLUMNS)
     assert nothing.root() is None and inclusion_proofs(nothing).isEmpty()
+
+
+def test_two_versions_differ_in_exactly_the_rows_that_were_touched(spark):
+    shared = [*((number, "same", "en") for number in range(20)), (50, None, None), (50, None, None)]
+    old = [(30, "a", "en"), (31, "gone", "en"), (32, "moves", "en"), (None, "", None), (99, "shifted", "en")]
+    new = [(30, "b", "en"), (32, "moves", "de"), (None, None, None), (50, None, None), (99, "shifted", "en")]
+    before, after = (
+        build_manifest(frame(spark, shared + own), ["doc_id", "text"], block_height=3) for own in (old, new)
+    )
+    english = [("en", 30, "altered"), ("en", 31, "removed"), ("en", 32, "removed")]
+    others = [("de", 32, "added"), (None, None, "altered"), (None, 50, "added")]
+    assert bag(changed_rows(before, after)) == bag(english + others)
+    assert changed_rows(after, after).isEmpty()
+    nothing = Manifest(*(table.limit(0) for table in vars(before).values()))
+    assert bag(changed_rows(before, nothing)) == bag({(lang, number, "removed") for number, _, lang in shared + old})
