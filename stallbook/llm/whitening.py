@@ -5,6 +5,7 @@ and right singular vectors. The covariance matrix is never formed, as squaring w
 whitening magnifies most. Only R, whose size depends on the dimension alone, goes to the driver (``bidiagonal_qd``).
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -13,11 +14,12 @@ from math import inf, nan, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.bidiagonal_qd import leading_singular_pairs
 from stallbook.llm.buffers import Batches, as_lists, map_batches
+from stallbook.sources.files import SharedPath
 from stallbook.sources.scratch import materialize
 
 _FAN_IN = 16
@@ -43,6 +45,18 @@ class Whitening:
         """The whitened form of the rows of a matrix."""
         return (vectors - self.mean) @ self.directions.T / np.sqrt(self.variances)
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model exactly in a new JSON file, so that later vectors can be whitened into the same space."""
+        SharedPath(spark, path).create_text(json.dumps(vars(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A model that ``write`` has stored."""
+        stored = json.loads(SharedPath(spark, path).read_text())
+        mean, variances = np.array(stored["mean"]), np.array(stored["variances"])
+        directions = np.reshape(stored["directions"], (len(variances), len(mean)))
+        return cls(stored["count"], mean, directions, variances, stored["total_variance"])
+
 
 def fit_whitening(
     vectors: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.llm.bidiagonal_qd import bidiagonalize, dqds, leading_singular_pairs
 from stallbook.llm.corpus import read_table
 from stallbook.llm.queries import whitened_embeddings
-from stallbook.llm.whitening import fit_whitening, identity_error, whiten
+from stallbook.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 
 
 def vectors_frame(spark, vectors, partitions: int = 2):
@@ -113,3 +113,15 @@ def test_the_sample_embeddings_with_a_much_copied_one(spark, sample, tmp_path):
     assert (table["deviation"].T == ((len(fitted) * steps - fitted.sum(axis=0)) ** 2).sum(axis=1)).all()
     assert table["whitened"] == pytest.approx(expected * np.sign(table["whitened"][0] * expected[0]), abs=1e-9)
     assert table["explained"][0] == pytest.approx(values[:-5:-1] / values.sum(), rel=1e-12)
+
+
+@pytest.mark.parametrize("components", [0, 3])
+def test_a_stored_model_whitens_later_vectors_exactly_alike(spark, output, components):
+    rng = np.random.default_rng(0)
+    model, later = Whitening(9, rng.random(5), rng.random((components, 5)), rng.random(components), 0.1), np.eye(5)
+    model.write(spark, output)
+    stored = Whitening.read(spark, output)
+    assert np.array_equal(stored.apply(later), model.apply(later))
+    assert np.array_equal(stored.explained, model.explained) and stored.count == 9
+    with pytest.raises(FileExistsError):
+        model.write(spark, output)
