@@ -4,7 +4,8 @@
 2. ``neighbourhoods`` drops the sets that cannot link, and puts the others in cells.
 3. A cell too large for a task is split across the cluster into Voronoi regions with windows, again and again.
    A region that no pivots can shrink is a tight family of near copies. The triangle inequality links its core
-   without comparisons, and the rest is cut into tiles.
+   without comparisons. Unless links are counted, the core then takes in whatever is found connected to it. Only
+   the rim that remains is compared with the whole family, in tiles.
 4. Each task goes on splitting its cell in memory (``voronoi``), and returns components and counts, never pairs.
 
 Shingles are compared by 64-bit hashes; nothing is sampled or capped.
@@ -12,6 +13,7 @@ Shingles are compared by 64-bit hashes; nothing is sampled or capped.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from stallbook.llm.components import connected_components
 from stallbook.llm.corpus import hashed_texts
 from stallbook.llm.joins import broadcast_if_few
 from stallbook.llm.neighbourhoods import first_cells, linkable_sets, sketch_texts, with_shingles
-from stallbook.llm.voronoi import PIVOT_CANDIDATES, join_cell, split_chunk
+from stallbook.llm.voronoi import PIVOT_CANDIDATES, absorb_rim, join_cell, split_chunk
 from stallbook.operators.joins import attach, stack
 from stallbook.operators.ranking import first_rows
 from stallbook.session import shuffle_partitions
@@ -28,6 +30,7 @@ from stallbook.sources.scratch import materialize
 
 _SHINGLES_PER_LOAD = 1024
 _SET = ["set_id", "size", "copies", "shingles"]
+_CAN_GROW = "probe_rim > 1 and probe_core > 0"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,8 +48,9 @@ def jaccard_join(
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more;
     exactly that much counts. ``component_id`` is the least id that links lead to, and ``n_links`` the number of other
-    rows linked directly. Not counting them lets the triangle inequality settle more of a large family. A task joins
-    about ``task_sets`` sets, where a long set counts once per 1,024 shingles.
+    rows linked directly. Counting them takes time in the square of a family of near copies; without, sets known
+    to be connected are not compared. A task joins about ``task_sets`` sets, where a long set counts once per 1,024
+    shingles.
 
     Null and empty texts have no shingles and link with nothing. Repeated rows link like any copies. A row with a null
     id takes part but never names a component. Texts of any length count whole. An empty table gives no rows.
@@ -98,7 +102,7 @@ def _with_components(
         )
         linkable = materialize(linkable_sets(sets.withColumn("text_hash", F.col("first.text_hash")), members, percent))
         cells = first_cells(materialize(with_shingles(linkable, texts, width).select(*_SET)), percent)
-        found = materialize(_join_cells(cells, percent, 100 + percent if count_links else 2 * percent, task_sets))
+        found = materialize(_join_cells(cells, percent, count_links, task_sets))
         roots = connected_components(found.select("set_id", "root")).toDF("set_id", "root")
 
     per_set = stack([sets, roots, found.select("set_id", "links")]).groupBy("set_id")
@@ -112,23 +116,30 @@ def _with_components(
     return attach(members.drop("head"), named.select("digest", "first", "n_links"), ["digest"], "left")
 
 
-def _join_cells(cells: DataFrame, percent: int, core_half_percent: int, task_sets: int) -> DataFrame:
-    """Rows of set_id, a ``root`` that it is connected to, and ``links``, which add up to its links to other sets."""
-    spark = cells.sparkSession
+def _join_cells(cells: DataFrame, percent: int, count_links: bool, task_sets: int) -> DataFrame:
+    """Rows of set_id, a ``root`` that it is connected to, and ``links``, which add up to its links to other sets.
+
+    Without ``count_links`` they only add up to more than zero for a set that has any.
+    """
+    spark, core_half_percent = cells.sparkSession, 100 + percent if count_links else 2 * percent
+    # A set can share only the shingles that it still carries, and needs the fewest with its cell's smallest set.
+    can_link = (100 + percent) * F.size("shingles").cast("bigint") >= percent * (F.col("size") + F.col("smallest"))
     load = F.ceil(F.size("shingles") / _SHINGLES_PER_LOAD)
     cells = cells.withColumns({"load": load, "core": F.lit(False), "parent_load": F.lit(None).cast("bigint")})
     small, core_links = [], []
     while cells is not None:
         stored, cells = materialize(cells), None
-        loads = stored.groupBy("cell", "parent_load").agg(F.sum("load").alias("cell_load"))
+        loads = stored.groupBy("cell", "parent_load").agg(
+            F.sum("load").alias("cell_load"), F.min("size").alias("smallest")
+        )
         is_tight = (2 * F.col("cell_load") > F.col("parent_load")).eqNullSafe(True).alias("is_tight")
-        crowded = materialize(loads.where(F.col("cell_load") > task_sets).select("cell", "cell_load", is_tight))
+        crowded = materialize(loads.where(F.col("cell_load") > task_sets).select("*", is_tight).drop("parent_load"))
         any_tight, any_loose = crowded.selectExpr("bool_or(is_tight)", "bool_or(not is_tight)").first()
         rows = stored.join(broadcast_if_few(crowded), "cell", "left")
         small.append(rows.where("cell_load is null").select("cell", *_SET, "resident", F.lit(True).alias("probe")))
         if any_tight:
-            tight = rows.where("is_tight")
-            tight = tight.join(broadcast_if_few(materialize(_tight_regions(tight, task_sets // 2))), "cell")
+            tight = rows.where("is_tight").where(can_link).select(*stored.columns)
+            tight = _with_regions(tight, percent, task_sets // 2, grow_cores=not count_links)
             small.append(_tiles(tight))
             core_links.append(_core_links(tight))
         if any_loose:
@@ -151,6 +162,29 @@ def _split(rows: DataFrame, columns: list[str], percent: int, core_half_percent:
     return by_chunk.applyInArrow(lambda part: split_chunk(part, percent, core_half_percent), schema).select(*columns)
 
 
+def _with_regions(rows: DataFrame, percent: int, slice_load: int, grow_cores: bool) -> DataFrame:
+    """Join on ``_tight_regions``. Cores first grow for as long as each step takes a quarter off the wide rims."""
+    before = inf
+    while True:
+        regions = materialize(_tight_regions(rows, slice_load))
+        sized = rows.join(broadcast_if_few(regions), "cell")
+        rims = regions.where(_CAN_GROW).agg(F.sum("probe_rim")).first()[0] if grow_cores else None
+        if not rims or 4 * rims > 3 * before:
+            return sized
+        rows, before = materialize(_grown(sized, rows.columns, percent, seed=rims)), rims
+
+
+def _grown(rows: DataFrame, columns: list[str], percent: int, seed: int) -> DataFrame:
+    """The rows after each slice of a wide rim has met itself and one slice of the core: twice the rim's rows in all."""
+    draw, is_tried = F.xxhash64("set_id", F.lit(seed)), F.expr(f"not core and {_CAN_GROW}")
+    first, last = F.pmod(draw, "probe_core"), F.col("probe_rim") - 1
+    met = F.explode(F.when(first <= last, F.sequence(first, last, "probe_core")))
+    core = rows.where(f"core and {_CAN_GROW}").select(*columns, met.alias("slice"))
+    both = core.union(rows.where(is_tried).select(*columns, F.pmod(draw, "probe_rim")))
+    tried = both.groupBy("cell", "slice").applyInArrow(lambda part: absorb_rim(part, percent), both.schema.toNullable())
+    return rows.where(~is_tried).select(*columns).union(tried.select(*columns))
+
+
 def _tight_regions(rows: DataFrame, slice_load: int) -> DataFrame:
     """Per region: its core's documents and least set, and how many slices each side of its core and rim needs."""
 
@@ -168,7 +202,7 @@ def _tight_regions(rows: DataFrame, slice_load: int) -> DataFrame:
 
 
 def _core_links(rows: DataFrame) -> DataFrame:
-    """Sets within half the radius of a pivot all link; those within the radius are at least connected through it."""
+    """Sets within half the radius of a pivot all link; those of a wider core are at least connected through it."""
     links = "core_documents - if(resident, copies, 0) as links"
     return rows.where("core and core_root is not null").selectExpr("set_id", "core_root as root", links)
 

@@ -18,6 +18,7 @@ PIVOT_CANDIDATES = 32
 _MOST_PIVOTS = 8
 _LEAF_RESIDENTS = 16
 _DENSE_ENTRIES = 1 << 22
+_WHOLE_CORE = -1
 # Windows are widened by this much, so that rounding cannot lose a pair that is exactly at the threshold.
 _SLACK = 1e-9
 
@@ -117,6 +118,17 @@ def split_chunk(rows: pa.Table, percent: int, core_half_percent: int) -> pa.Tabl
     return pa.table({name: changed.get(name, copies[name]) for name in copies.column_names})
 
 
+def absorb_rim(rows: pa.Table, percent: int) -> pa.Table:
+    """The rows that were outside the ``core``, now marked as core if links among all the rows lead them to it."""
+    core = rows["core"].to_numpy()
+    rim = np.flatnonzero(~core)
+    links = Cell(rows, percent).links(rim, np.arange(len(rows))) if len(rim) else ()
+    pairs = np.hstack([np.empty((2, 0), np.int64), *links])
+    linked, roots = least_reachable(*np.where(core[pairs], _WHOLE_CORE, pairs))
+    absorbed = pa.array(np.isin(rim, linked[roots == _WHOLE_CORE]))
+    return rows.take(rim).set_column(rows.column_names.index("core"), "core", absorbed)
+
+
 def join_cell(rows: pa.Table, percent: int) -> pa.Table:
     """For each set with a link in the cell: the least set connected to it there, and the documents that it found.
 

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stallbook.llm import jaccard_join as join_module
 from stallbook.llm.buffers import as_lists
 from stallbook.llm.components import connected_components
 from stallbook.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from stallbook.llm.joins import BROADCAST_ROWS
 from stallbook.llm.shingles import shingle_sets
-from stallbook.llm.voronoi import Cell, join_cell, split_chunk
+from stallbook.llm.voronoi import Cell, absorb_rim, join_cell, split_chunk
 from tests.llm.corpora import bag, edited, frame, odd_rows, prose
 from tests.support.frames import settings
 
@@ -77,6 +78,35 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag(set(expected))
 
 
+def wide_family(members: int) -> list[tuple]:
+    """Versions of one text with own edits. Few link with its centre, most through others, and some with nothing."""
+    rng, base = random.Random(members), prose("wide", 200)
+    versions = [edited(base, range(10, 10 + 10 * depth, 10)) for depth in range(8)]
+    own_edits = ([*range(100, 160, 10)] if member % 5 == 0 else [rng.randrange(100, 200)] for member in range(members))
+    return [(member, edited(rng.choice(versions), own, f"own{member}")) for member, own in enumerate(own_edits)]
+
+
+def test_a_wide_family_is_connected_without_comparing_all_its_slices(spark, monkeypatch):
+    tiles, cut = [], join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda rows: tiles.append(cut(rows)) or tiles[-1])
+
+    rows = wide_family(400)
+    expected = [row[:3] for row in brute_force(rows)]
+    assert len({component for _, _, component in expected}) == 1 + len(rows) // 5
+    assert result(frame(spark, rows), task_sets=40, count_links=False) == bag(expected)
+    assert tiles and sum(some.count() for some in tiles) < 3 * len(rows)
+
+
+def test_a_rim_is_absorbed_along_a_chain_of_links_and_no_farther():
+    words = prose("drift", 300).split()
+    starts = [0, 10, 20, 30, 60, 70]
+    hashes, sizes = shingle_sets(pa.array([" ".join(words[start : start + 104]) for start in starts]), 5)
+    core = [start == 0 for start in starts]
+    rows = pa.table({"set_id": starts, "size": sizes, "shingles": as_lists(hashes, sizes), "core": core})
+    assert absorb_rim(rows, 80)["core"].to_pylist() == [True, True, True, False, False]
+    assert not any(absorb_rim(rows[1:], 80)["core"].to_pylist()) and not len(absorb_rim(rows[:1], 80))
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert not result(no_docs)
 
