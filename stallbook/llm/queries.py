@@ -39,8 +39,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near duplicates, and the number of documents that it links with directly."""
-    return jaccard_join(read_table(spark, folder, "documents")).drop("text_hash")
+    """Every document's group of near duplicates. ``jaccard_join`` can also count each document's direct links."""
+    return jaccard_join(read_table(spark, folder, "documents"), count_links=False).drop("text_hash")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
