@@ -9,13 +9,14 @@ from stallbook.lifecycle.outcomes import (
     logged,
     mark_refunded,
     order_facts,
+    orders_near,
     pending,
     record,
     stored_outcomes,
 )
 from stallbook.maintenance.stock_rules import CANCEL_ORDER, adjust_stock, cancelled_lines, restored_per_product
 from stallbook.operators.joins import look_up, stack
-from stallbook.sources.changes import Append, Upsert
+from stallbook.sources.changes import Append, Update
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
@@ -46,13 +47,14 @@ def cancel_orders(
     product's first warehouse only, so that balances follow the ledger.
     """
     shop = Shop.for_update(spark, source, output)
-    orders, inventory = shop["orders"], shop["inventory"]
-    requests = look_up(pending(shop, ACTION), order_facts(orders), ["order_id"])
+    waiting = pending(shop, ACTION)
+    requests = look_up(waiting, order_facts(orders_near(shop, waiting)), ["order_id"])
     decided = first_valid_wins(requests, "order_id", REFUSALS, ("status", "cancelled"), logged(shop, ACTION))
     decided = materialize(decided.select("seq", "action", "order_id", "accepted", "reason"))
 
     accepted = decided.where("accepted").select("seq", "order_id")
-    lines = materialize(cancelled_lines(accepted, shop["order_items"]))
+    lines = materialize(cancelled_lines(accepted, shop.near("order_items", accepted)))
+    inventory = shop.near("inventory", lines)
     movements = CANCEL_ORDER.movements(lines, inventory)
     if restock_once:
         restored = movements.selectExpr("source_id", *STOCK_KEY, "quantity as change")
@@ -60,12 +62,11 @@ def cancel_orders(
         restored = restored_per_product(lines, "source_id").withColumnRenamed("units", "change")
     gains = restored.join(inventory, STOCK_KEY if restock_once else "product_id")
     payments = shop["payments"].join(accepted, "order_id")
-    cancelled = orders.join(accepted.selectExpr("order_id as id"), "id")
     shop.commit(
         [
             record(ACTION, _with_effects(decided, lines, payments, gains)),
-            Upsert("orders", cancelled.withColumn("status", F.lit("cancelled"))),
-            adjust_stock(inventory, restored),
+            Update("orders", accepted.selectExpr("order_id as id"), {"status": "'cancelled'"}),
+            adjust_stock(restored),
             Append("stock_movements", movements),
             mark_refunded(payments),
         ]

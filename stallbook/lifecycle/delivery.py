@@ -10,13 +10,14 @@ from stallbook.lifecycle.outcomes import (
     first_valid_wins,
     logged,
     order_facts,
+    orders_near,
     pending,
     record,
     stored_outcomes,
 )
 from stallbook.maintenance.invoices import tax_on
 from stallbook.operators.joins import look_up
-from stallbook.sources.changes import Append, Upsert
+from stallbook.sources.changes import Append, Update
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
 
@@ -38,7 +39,8 @@ def mark_orders_delivered(spark: SparkSession, source: Source, output: str | Non
     An order with a successful payment is also invoiced, against the lowest such payment.
     """
     shop = Shop.for_update(spark, source, output)
-    requests = look_up(pending(shop, ACTION), order_facts(shop["orders"]), ["order_id"])
+    waiting = pending(shop, ACTION)
+    requests = look_up(waiting, order_facts(orders_near(shop, waiting)), ["order_id"])
     decided = first_valid_wins(requests, "order_id", REFUSALS, ("status", "delivered"), logged(shop, ACTION))
     decided = materialize(decided)
 
@@ -46,12 +48,9 @@ def mark_orders_delivered(spark: SparkSession, source: Source, output: str | Non
     paid = shop["payments"].where("status = 'success'").join(accepted, "order_id")
     lowest = paid.groupBy("seq").agg(F.expr("min(id) as payment_id"))
     outcomes = with_delivery(decided.join(lowest, "seq", "left"))
-    delivered = (
-        shop["orders"]
-        .join(accepted.withColumnRenamed("order_id", "id"), "id")
-        .withColumns({"status": F.lit("delivered"), "delivered_at": F.col("requested_at")})
-    )
-    shop.commit([record(ACTION, outcomes), Upsert("orders", delivered), Append("invoices", invoices(outcomes))])
+    times = accepted.selectExpr("order_id as id", "requested_at")
+    delivered = Update("orders", times, {"status": "'delivered'", "delivered_at": "requested_at"})
+    shop.commit([record(ACTION, outcomes), delivered, Append("invoices", invoices(outcomes))])
     return stored_outcomes(shop, ACTION, "order_id", "accepted", "reason", "delivered_at", *_INVOICE)
 
 

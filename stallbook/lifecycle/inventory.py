@@ -63,7 +63,7 @@ def plan_movements(shop: Shop, alerts: bool = False) -> list[Change]:
     logged = Append("stock_movements", movement_rows(decided))
     return [
         *rewind.corrected(record(ACTION, decided), rewind.undone, ["seq"]),
-        adjust_stock(inventory, decided.select(*taken_back.columns).union(taken_back)),
+        adjust_stock(decided.select(*taken_back.columns).union(taken_back)),
         *rewind.corrected(logged, movement_rows(rewind.undone), ["cause", "source_id"]),
         *_alert_changes(shop, rewind, decided, alerts),
         *rewind.noted(),

@@ -10,7 +10,7 @@ from stallbook.functions.text import first_match
 from stallbook.operators.hot_keys import with_group_totals
 from stallbook.operators.joins import in_range_of, unseen
 from stallbook.operators.ordered import OrderedGroups
-from stallbook.sources.changes import Append, Upsert
+from stallbook.sources.changes import Append, Update
 from stallbook.sources.requests import requests_of, rows_of
 from stallbook.sources.shop import Shop
 
@@ -105,6 +105,11 @@ def order_facts(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("id as order_id", "status", "total_amount", "created_at", "delivered_at")
 
 
-def mark_refunded(payments: DataFrame) -> Upsert:
-    """The change that sets these whole payment rows to refunded."""
-    return Upsert("payments", payments.withColumn("status", F.lit("refunded")))
+def orders_near(shop: Shop, rows: DataFrame) -> DataFrame:
+    """The orders less the stored partitions that no ``order_id`` of these rows falls in."""
+    return shop.near("orders", rows.selectExpr("order_id as id"))
+
+
+def mark_refunded(payments: DataFrame) -> Update:
+    """The change that sets the payments with these distinct ``id`` values to refunded."""
+    return Update("payments", payments.select("id"), {"status": "'refunded'"})

@@ -68,7 +68,7 @@ def plan_placements(shop: Shop, requests: DataFrame) -> list[Change]:
     placed, refused = decide_orders(shop, priced, contest.steps, contest.closings)
     return [
         record(ACTION, stack([placed, refused])),
-        adjust_stock(shop["inventory"], placed.selectExpr(*STOCK_KEY, "-quantity as change")),
+        adjust_stock(placed.selectExpr(*STOCK_KEY, "-quantity as change")),
         count_coupon_uses(shop["coupons"], placed),
         *(Append(table, rows) for table, rows in new_rows(placed).items()),
     ]

@@ -10,6 +10,7 @@ from stallbook.lifecycle.outcomes import (
     logged,
     mark_refunded,
     order_facts,
+    orders_near,
     pending,
     record,
     stored_outcomes,
@@ -36,12 +37,14 @@ def refund_payments(spark: SparkSession, source: Source, output: str | None = No
     A payment is refunded at most once: even a partial refund blocks later ones.
     """
     shop = Shop.for_update(spark, source, output)
-    with_payment = look_up(pending(shop, ACTION), payment_facts(shop["payments"]), ["payment_id"])
-    requests = look_up(with_payment, order_facts(shop["orders"]), ["order_id"])
+    waiting = pending(shop, ACTION)
+    payments = shop.near("payments", waiting.selectExpr("payment_id as id"))
+    with_payment = look_up(waiting, payment_facts(payments), ["payment_id"])
+    requests = look_up(with_payment, order_facts(orders_near(shop, with_payment)), ["order_id"])
     refunded = ("payment_status", "refunded")
     decided = first_valid_wins(requests, "payment_id", REFUSALS, refunded, logged(shop, ACTION))
     decided = materialize(with_refund_amount(decided))
-    shop.commit([record(ACTION, decided), *pay_back(shop["payments"], decided.where("accepted"))])
+    shop.commit([record(ACTION, decided), *pay_back(decided.where("accepted"))])
     return stored_outcomes(shop, ACTION, "payment_id", "accepted", "reason", "refund_amount")
 
 
@@ -60,7 +63,7 @@ def refund_rows(accepted: DataFrame) -> DataFrame:
     return accepted.selectExpr("return_id", "payment_id", "refund_amount as amount", "method")
 
 
-def pay_back(payments: DataFrame, accepted: DataFrame) -> list[Change]:
-    """The changes that log these refunds and mark their payments refunded."""
-    chosen = payments.join(accepted.selectExpr("payment_id as id"), "id")
+def pay_back(accepted: DataFrame) -> list[Change]:
+    """The changes that log these refunds and mark their payments refunded. No two of them name the same payment."""
+    chosen = accepted.selectExpr("payment_id as id").dropna()
     return [Append("refunds", refund_rows(accepted)), mark_refunded(chosen)]

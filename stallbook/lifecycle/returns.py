@@ -64,9 +64,9 @@ def process_returns(
         [
             record(ACTION, outcomes(decided, returned)),
             Append("returns", return_rows(returned)),
-            adjust_stock(inventory, returned.selectExpr(*restocked, "quantity as change")),
+            adjust_stock(returned.selectExpr(*restocked, "quantity as change")),
             Append("stock_movements", PROCESS_RETURN.movements(event_lines(returned), inventory)),
-            *pay_back(shop["payments"], returned),
+            *pay_back(returned),
         ]
     )
     return stored_outcomes(shop, ACTION, "accepted", "reason", *_DETAILS)

@@ -103,7 +103,7 @@ def _changes(shop: Shop, rule: StockRule, lines: DataFrame, totals: DataFrame) -
     inventory = shop.near("inventory", totals)
     effects = materialize(rule.effects(totals, inventory))
     return [
-        adjust_stock(inventory, effects),
+        adjust_stock(effects),
         Append("stock_movements", rule.movements(lines, inventory)),
         Append("stock_adjustments", effects),
     ]

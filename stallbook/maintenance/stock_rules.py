@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import template
 from stallbook.operators.joins import attach, in_range_of, unseen
-from stallbook.sources.changes import Upsert
+from stallbook.sources.changes import Update
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.shop import Shop
 
@@ -132,12 +132,11 @@ def cancellation_totals(cancellations: DataFrame, items: DataFrame) -> DataFrame
     return restored_per_product(lines, "order_id", "times").groupBy("product_id").agg(*totals)
 
 
-def adjust_stock(inventory: DataFrame, changes: DataFrame) -> Upsert:
+def adjust_stock(changes: DataFrame) -> Update:
     """Add ``change`` to balances: per stock row, or at every warehouse if ``changes`` names none."""
     keys = [key for key in STOCK_KEY if key in changes.columns]
     net = changes.groupBy(*keys).agg(F.expr("sum(change) as change")).where("change != 0")
-    moved = inventory.join(net, keys).withColumn("quantity_available", F.expr("quantity_available + change"))
-    return Upsert("inventory", moved, STOCK_KEY)
+    return Update("inventory", net, {"quantity_available": "quantity_available + change"}, keys)
 
 
 def not_logged(shop: Shop, events: DataFrame, key: str, rule: StockRule) -> DataFrame:

@@ -15,11 +15,11 @@ from stallbook.maintenance.alerts import STOCK_COUNT
 from stallbook.maintenance.invoices import invoices_of
 from stallbook.operators.batches import key_ranges
 from stallbook.operators.joins import in_range_of, stack, unseen
-from stallbook.replay.orders import STATUS_CHANGE, changed_orders, status_cancellations
+from stallbook.replay.orders import STATUS_CHANGE, close_orders, status_cancellations
 from stallbook.replay.payments import refunded_payments
 from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
-from stallbook.replay.stock import changed_stock, raised_alerts, request_balances
-from stallbook.sources.changes import Append, Change, Upsert
+from stallbook.replay.stock import close_stock, raised_alerts, request_balances
+from stallbook.sources.changes import Append, Change
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, ID, LEDGERS, STOCK_KEY, conform
 from stallbook.sources.scratch import materialize, scratch_scope
@@ -133,7 +133,7 @@ def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
 
 def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> list[Change]:
     history, returned, inventory = after_sales.history, after_sales.returned, shop["inventory"]
-    orders, items, payments = with_placed(shop, placed)
+    _, items, payments = with_placed(shop, placed)
     cancelled = history.where(f"action = '{cancellation.ACTION}'")
     moved = {
         stock_rules.CANCEL_ORDER: stock_rules.cancelled_lines(cancelled.where("accepted"), items),
@@ -147,7 +147,7 @@ def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> li
         record(refunds.ACTION, after_sales.refunds),
         record(delivery.ACTION, after_sales.deliveries),
         record(returns.ACTION, returns.outcomes(history.where(f"action = '{returns.ACTION}'"), returned)),
-        Upsert("orders", changed_orders(orders, history)),
+        close_orders(history),
         mark_refunded(refunded_payments(payments, history, after_sales.fates)),
         Append("returns", returns.return_rows(returned)),
         Append("refunds", refunds.refund_rows(returned)),
@@ -165,7 +165,7 @@ def _stock_changes(shop: Shop, log: DataFrame, steps: DataFrame) -> list[Change]
     return [
         record(movements.ACTION, moves),
         record(STOCK_COUNT, with_verdict(walked(STOCK_COUNT), {NOT_FOUND: "stocked is null"})),
-        Upsert("inventory", changed_stock(shop["inventory"], steps), STOCK_KEY),
+        close_stock(steps),
         Append("stock_movements", movements.movement_rows(moves)),
         Append("inventory_alerts", raised_alerts(steps)),
     ]

@@ -8,6 +8,7 @@ from stallbook.lifecycle import cancellation, delivery, refunds, returns
 from stallbook.lifecycle.outcomes import INVALID, NOT_FOUND, passes
 from stallbook.operators.joins import look_up, stack
 from stallbook.operators.ordered import OrderedGroups, count_where, latest
+from stallbook.sources.changes import Update
 from stallbook.sources.requests import rows_of
 from stallbook.sources.scratch import materialize
 
@@ -60,17 +61,15 @@ def status_cancellations(history: DataFrame) -> DataFrame:
     return history.where("sets_status = 'cancelled' and status != 'cancelled'")
 
 
-def changed_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """The whole rows, as they end up, of the orders whose status was set."""
+def close_orders(history: DataFrame) -> Update:
+    """The change that leaves each order with the last status and delivery time that its history sets."""
     last_delivery = f"max_by(requested_at, if(action = '{delivery.ACTION}', seq, null))"
     final = (
         history.where("sets_status is not null")
         .groupBy(F.expr("order_id as id"))
         .agg(F.expr("max_by(sets_status, seq) as final_status"), F.expr(f"{last_delivery} as delivered"))
     )
-    return orders.join(final, "id").withColumns(
-        {"status": F.col("final_status"), "delivered_at": F.coalesce("delivered", "delivered_at")}
-    )
+    return Update("orders", final, {"status": "final_status", "delivered_at": "coalesce(delivered, delivered_at)"})
 
 
 def _requests(log: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -72,11 +72,11 @@ def decided_deliveries(history: DataFrame, fates: DataFrame) -> DataFrame:
 
 
 def refunded_payments(payments: DataFrame, history: DataFrame, fates: DataFrame) -> DataFrame:
-    """The whole rows of the payments that end up refunded; a cancellation takes those of any status."""
+    """The ``id`` of each payment that ends up refunded; a cancellation takes those of any status."""
     cancelled = _of(history, cancellation.ACTION).where("accepted").select("order_id").distinct()
     unsuccessful = attach(payments.where("status is distinct from 'success'"), cancelled, ["order_id"])
     used_up = fates.where("refunded_by is not null").selectExpr("payment_id as id")
-    return payments.join(used_up, "id").unionByName(unsuccessful)
+    return used_up.union(unsuccessful.select("id"))
 
 
 def _of(history: DataFrame, action: str) -> DataFrame:

@@ -19,6 +19,7 @@ from stallbook.operators.balances import with_balance
 from stallbook.operators.joins import attach, stack
 from stallbook.operators.linked_balances import with_linked_balance
 from stallbook.operators.ordered import OrderedGroups, latest
+from stallbook.sources.changes import Update
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
@@ -68,13 +69,12 @@ def raised_alerts(steps: DataFrame) -> DataFrame:
     )
 
 
-def changed_stock(inventory: DataFrame, steps: DataFrame) -> DataFrame:
-    """The whole rows, as they end up, of the stock that had any step."""
+def close_stock(steps: DataFrame) -> Update:
+    """The change that leaves each stock row with the balance and threshold of its last step."""
     final = steps.groupBy(*STOCK_KEY).agg(
-        F.expr("max_by(balance_after, seq) as quantity_available"),
-        F.expr("max_by(threshold, seq) as reorder_threshold"),
+        F.expr("max_by(balance_after, seq) as balance"), F.expr("max_by(threshold, seq) as threshold")
     )
-    return inventory.drop("quantity_available", "reorder_threshold").join(final, STOCK_KEY)
+    return Update("inventory", final, {"quantity_available": "balance", "reorder_threshold": "threshold"}, STOCK_KEY)
 
 
 def _request_steps(log: DataFrame, priced: DataFrame, inventory: DataFrame) -> DataFrame:

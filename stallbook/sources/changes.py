@@ -1,11 +1,12 @@
 """The changes that a job can ask of a store. Those to one table take effect in the order given."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.sources.schemas import Columns
+from stallbook.sources.schemas import Columns, conform
 from stallbook.sources.scratch import write_parquet
 
 
@@ -45,6 +46,26 @@ class Upsert:
     key: Sequence[str] = ("id",)
 
 
+@dataclass(frozen=True)
+class Update:
+    """Set columns of the rows that match one of ``rows`` in ``key``, which must include the partition keys.
+
+    ``rows`` hold each key at most once, and besides it only the scalar columns that ``values`` need. Those are SQL
+    expressions, which can also read the row as it was. Null and unknown keys change nothing.
+    """
+
+    table: str
+    rows: DataFrame
+    values: Mapping[str, str]
+    key: Sequence[str] = ("id",)
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """All the stored rows, the matching ones with their new values."""
+        matched = stored.join(self.rows.withColumn("_matched", F.lit(True)), list(self.key), "left")
+        values = {name: F.expr(f"if(_matched, {value}, {name})") for name, value in self.values.items()}
+        return conform(matched.withColumns(values), dict(stored.dtypes))
+
+
 @dataclass(frozen=True)
 class Delete:
     """Take out the rows that match one of ``keys`` in all its columns, which must include the partition keys."""
@@ -53,7 +74,7 @@ class Delete:
     keys: DataFrame
 
 
-Change = Declare | Replace | Append | Upsert | Delete
+Change = Declare | Replace | Append | Upsert | Update | Delete
 
 
 def partitioned_copy(table: str, rows: DataFrame) -> list[Change]:

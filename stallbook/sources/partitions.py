@@ -43,6 +43,14 @@ def partitions_of(rows: DataFrame, partitioning: str | None) -> set[str | None]:
     return {name for (name,) in rows.selectExpr(partitioning or "null").distinct().collect()}
 
 
+def bytes_by_partition(rows: DataFrame, partitioning: str | None) -> dict[str | None, int]:
+    """About how many bytes rows of scalar columns take in memory, for each partition that they belong to."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    size = " + ".join([f"{8 * len(rows.columns)}L", *texts])
+    sized = rows.selectExpr(f"{partitioning or 'null'} as {_COLUMN}", f"{size} as size")
+    return dict(sized.groupBy(_COLUMN).sum("size").collect())
+
+
 def partition_in(folder: str) -> str | None:
     """The partition whose rows a folder holds, or None if it may hold any."""
     return unquote(folder.partition(f"/{_COLUMN}=")[2]) or None
@@ -53,9 +61,13 @@ def range_start(partition: str) -> int:
     return int(partition.removeprefix("p"))
 
 
-def write_partitions(rows: DataFrame, path: str, partitioning: str, sort_by: Sequence[str]) -> None:
-    """Write a sub-folder for each partition. A small partition gets one writer, and a hot one several."""
-    gathered = rows.withColumn(_COLUMN, F.expr(partitioning)).hint("rebalance", _COLUMN)
+def write_partitions(rows: DataFrame, path: str, partitioning: str, sort_by: Sequence[str], gather: bool) -> None:
+    """Write a sub-folder for each partition.
+
+    With ``gather``, a small partition gets one writer and a hot one several. Without it, rows stay in their tasks.
+    """
+    named = rows.withColumn(_COLUMN, F.expr(partitioning))
+    gathered = named.hint("rebalance", _COLUMN) if gather else named
     write_parquet(gathered.sortWithinPartitions(_COLUMN, *sort_by), path, _COLUMN)
 
 

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from stallbook.session import run_together
 from stallbook.sources import partitions
 from stallbook.sources.catalog import PUBLISHED, expose
-from stallbook.sources.changes import Change, Declare, Delete, Replace, Upsert
+from stallbook.sources.changes import Change, Declare, Delete, Replace, Update, Upsert
 from stallbook.sources.files import OwnFolder, SharedPath
 from stallbook.sources.schemas import PARTITION_KEYS, Columns, conform, ddl, empty_table
 from stallbook.sources.scratch import materialize, scratch_path, write_parquet
 
+# The rows of an update are measured, and broadcast up to this size.
+BROADCAST_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -190,18 +193,22 @@ class Draft(Snapshot):
     def _write(self, table: str, changes: list[Change]) -> StoredTable:
         kept, new = self.tables.get(table), []
         for change in changes:
-            kept, new = self._after(change, kept, new)
+            if isinstance(change, Update):
+                kept, new, gather = self._updated(change, kept, new)
+            else:
+                (kept, new), gather = self._after(change, kept, new), True
         if not new:
             return kept
         if crowded := partitions.crowded_folders(kept.folders):
             new.append(self._scan(StoredTable(kept.columns, folders=dict.fromkeys(crowded))))
+            gather = True
         rows, folder = reduce(DataFrame.unionByName, new), OwnFolder(self.spark, f"{self.root}/{table}")
         self.written.append(folder)
         if isinstance(changes[-1], Replace) or not kept.partitioning:
             getattr(changes[-1], "write", write_parquet)(rows.hint("rebalance") if crowded else rows, folder.path)
             sizes = {f"{table}/{folder.name}": folder.size()}
         else:
-            partitions.write_partitions(rows, folder.path, kept.partitioning, PARTITION_KEYS[table])
+            partitions.write_partitions(rows, folder.path, kept.partitioning, PARTITION_KEYS[table], gather)
             sizes = {f"{table}/{folder.name}/{name}": size for name, size in folder.sub_folder_sizes().items()}
         return replace(kept, folders=kept.without(crowded).folders | sizes)
 
@@ -228,6 +235,24 @@ class Draft(Snapshot):
         others = reduce(DataFrame.unionByName, new, self._scan(outdated)).join(keys, keys.columns, "left_anti")
         return replace(kept.without(outdated.folders), origin=None), [others.select(*kept.columns)]
 
+    def _updated(self, update: Update, kept: StoredTable, new: list) -> tuple[StoredTable, list[DataFrame], bool]:
+        """Like ``_after``, and whether the rows need a shuffle: few keys are joined to them where they are read."""
+        keys = materialize(update.rows)
+        if not (touched := partitions.bytes_by_partition(keys, kept.partitioning)):
+            return kept, new, True
+        outdated = kept.within(touched.__contains__)
+        are_few = sum(touched.values()) <= BROADCAST_BYTES
+        update = replace(update, rows=F.broadcast(keys) if are_few else keys)
+        rows = update.applied_to(reduce(DataFrame.unionByName, new, self._scan(outdated)))
+        can_stay = are_few and not new and self._is_gathered(outdated)
+        return replace(kept.without(outdated.folders), origin=None, properties={}), [rows], not can_stay
+
+    def _is_gathered(self, stored: StoredTable) -> bool:
+        """Whether rewriting the files one by one leaves no pile of small ones in any partition."""
+        if stored.origin:
+            return not stored.folders and SharedPath(self.spark, stored.origin).size() < partitions.SMALL_BYTES
+        return len(set(map(partitions.partition_in, stored.folders)) - {None}) == len(stored.folders)
+
 
 def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones included, in a single aggregate."""
