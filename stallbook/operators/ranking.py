@@ -48,10 +48,20 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], score: str, *, descending:
     return attach(rows, ranks, [*keys, score])
 
 
-def top_scores(rows: DataFrame, keys: Sequence[str], score: str, n: int, *, dense: bool = False) -> DataFrame:
-    """Keep the rows of each group whose ``rank`` by a falling integer score is at most ``n``; ties share a rank."""
-    if n <= _group_limit(rows):
+def top_scores(
+    rows: DataFrame, keys: Sequence[str], score: str, n: int, *, dense: bool = False, small_groups: bool = False
+) -> DataFrame:
+    """Keep the rows of each group whose ``rank`` by a falling integer score is at most ``n``; ties share a rank.
+
+    Any number of rows may tie for the lead, so only ``n`` scores of a group meet in one task, and their ranks are
+    joined back. A plain window does for ``small_groups``, whose size has a bound, such as one row per month.
+    """
+    if small_groups:
         return _top(rows, keys, [F.desc(score)], n, F.dense_rank() if dense else F.rank())
+    if n <= _group_limit(rows):
+        scores = rows.select(*keys, score)
+        leading = _top(scores.distinct() if dense else scores, keys, [F.desc(score)], n, F.row_number())
+        return attach(rows, leading.groupBy(*keys, score).agg(F.min("rank").alias("rank")), [*keys, score])
     rank = F.col("dense_rank" if dense else "rank")
     return with_ranks(rows, keys, score).where(rank <= n).select(*rows.columns, rank.cast("int").alias("rank"))
 

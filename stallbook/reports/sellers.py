@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, from_cents, percentage
+from stallbook.operators.joins import attach
 from stallbook.operators.ranking import top_scores, with_ranks
 from stallbook.reports.measures import (
     delivered_orders,
@@ -36,11 +37,11 @@ def seller_best_products(spark: SparkSession, source: Source) -> DataFrame:
     If the best seller has been deleted from the catalogue, no runner-up takes its place.
     """
     shop = Shop.open(spark, source)
-    sold = units_by(shop["order_items"], "seller_id", "product_id")
+    sold = units_by(shop["order_items"].where("seller_id is not null"), "seller_id", "product_id")
+    best = top_scores(sold, ["seller_id"], "units", 1).join(named_sellers(shop, "seller_name"), "seller_id")
+    # A plain join would push a null filter into only one use of the totals, and so have the lines read twice.
     return (
-        top_scores(sold, ["seller_id"], "units", 1)
-        .join(named_sellers(shop, "seller_name"), "seller_id")
-        .join(product_names(shop, "best_selling_product"), "product_id")
+        attach(best, product_names(shop, "best_selling_product"), ["product_id"])
         .withColumnRenamed("units", "total_qty_sold")
         .select("seller_id", "product_id", "seller_name", "best_selling_product", "total_qty_sold")
     )
@@ -93,7 +94,7 @@ def sellers_by_unique_customers(spark: SparkSession, source: Source, *, n: int =
     Unnamed sellers, and lines without a seller, take up ranks but are not shown.
     """
     shop = Shop.open(spark, source)
-    reach = (
+    reach = materialize(
         shop["order_items"]
         .join(shop["orders"].selectExpr("id as order_id", "customer_id"), "order_id")
         .groupBy("seller_id")

@@ -53,7 +53,7 @@ def seller_revenue_drops(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_best_month(spark: SparkSession, source: Source) -> DataFrame:
     """Find each named seller's best month by revenue, keeping ties."""
-    return top_scores(_seller_months(spark, source), ["seller_id"], "cents", 1).select(
+    return top_scores(_seller_months(spark, source), ["seller_id"], "cents", 1, small_groups=True).select(
         *_SELLER_MONTH, from_cents("cents").alias("monthly_revenue"), F.expr("rank as month_rank")
     )
 

@@ -1,5 +1,6 @@
 """The skew-safe operators agree with plain windows, joins and loops."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -16,9 +17,16 @@ from stallbook.operators.hot_keys import find_hot_keys, left_join_many, with_gro
 from stallbook.operators.joins import attach, look_up, unseen
 from stallbook.operators.ordered import BLOCK, OrderedGroups, count_where, latest, lowest
 from stallbook.operators.ranking import first_rows, top_scores, with_ranks, with_tiles
+from stallbook.plans.registry import JOBS
 from stallbook.sources.scratch import materialize
 from tests.support.frames import executed_plan, rows, settings
 
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture(scope="module")
 def events(spark):
@@ -108,6 +116,27 @@ def test_ranks_beyond_the_limit_of_sparks_own_top_k_are_the_same_and_stay_parall
             assert rows(found) == same and "rank(" not in executed_plan(found)
 
 
+@pytest.mark.parametrize(("keys", "dense"), [(["key"], False), (["key"], True), ([], False)])
+def test_top_scores_match_a_window(events, keys, dense):
+    rank = (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*keys).orderBy(F.desc("score")))
+    assert rows(top_scores(events, keys, "score", 4, dense=dense)) == rows(events.withColumn("n", rank).where("n <= 4"))
+
+
+def test_tied_leaders_do_not_meet_in_one_task(spark):
+    ids = spark.range(9000, numPartitions=6)
+    tied = ids.selectExpr("if(id % 3 = 0, 0, id) as key", "id % 3 as score", "md5(string(id)) as name")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "64"}):
+        leaders = top_scores(tied, ["key"], "score", 1).withColumn("task", F.spark_partition_id()).collect()
+    shares = Counter(row.task for row in leaders if row.key == 0).values()
+    assert sum(shares) == 3000 and max(shares) <= 1000
+
+
+@pytest.mark.parametrize("report", ["seller_best_products", "sellers_by_unique_customers", "category_top_products"])
+def test_joining_ranks_back_does_not_read_the_lines_again(spark, sample, report):
+    final_plan = executed_plan(JOBS[report](spark, sample)).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "order_items" in line for line in final_plan.splitlines()) <= 1
+
+
 def test_only_groups_with_a_refused_step_are_sent_to_python(spark, monkeypatch):
     def walk_contested(batches, keys):
         for batch in walk(batches, keys):
@@ -139,10 +168,5 @@ def test_spark_can_split_a_hot_key_in_the_join(spark, join):
     ids = spark.range(40_000, numPartitions=8)
     facts = materialize(ids.selectExpr("if(id % 4 > 0, 0, id) as key", "uuid() as pad"))
     summary = facts.groupBy("key").count()
-    as_if_huge = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, as_if_huge):
+    with settings(spark, AS_IF_HUGE):
         assert "skew=true" in executed_plan(join(facts, summary, ["key"]))
