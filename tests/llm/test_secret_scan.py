@@ -22,7 +22,7 @@ OWN, TEAM, TUTORIAL = "q8Zr2LmX0vB7", "Hj5kP1wN9sT3", "Ab3dEf6hIj9L"
 
 def base_digest(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -41,6 +41,15 @@ def test_base_spans_equal_plain_regular_expressions(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found) > 5 for kind, *_ in BASE)
 
 
+def test_an_assignment_is_listed_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = frame(spark, [(1, f'😀 token = "{"0123456789abcdef" * 2}" Bearer {OWN * 2}')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_secrets(spark, str(tmp_path)).first()
+    assert found.base_sha256 == sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert found.spans == "assign:2:43,hex:11:43,bearer:52:76"
+    assert redact_secrets(docs, scan_secrets(docs)).first().text == '😀 token = "[SECRET]" Bearer [SECRET]'
+
+
 def test_ownership_separates_examples_from_live_credentials_and_only_those_are_masked(spark):
     rows = [(n, f"token={TUTORIAL} Bearer {TUTORIAL * 2}", "en", f"owner{n % 5}") for n in range(10)]
     rows += [(10 + n, f"é secret: '{OWN}' Bearer {OWN * 2}.", "en", "owner0") for n in range(12)]
