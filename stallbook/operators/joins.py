@@ -42,6 +42,14 @@ def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def broadcast_only_if_small(table: DataFrame) -> DataFrame:
+    """Have the next join of a table, or of what is aggregated from it, shuffle it unless it has few rows.
+
+    Spark goes by compressed bytes, and would pass millions of well-packed rows through the driver for every join.
+    """
+    return table if is_small(table) else table.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

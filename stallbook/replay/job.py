@@ -18,7 +18,7 @@ from stallbook.operators.joins import in_range_of, stack, unseen
 from stallbook.replay.orders import STATUS_CHANGE, close_orders, status_cancellations
 from stallbook.replay.payments import refunded_payments
 from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
-from stallbook.replay.stock import close_stock, raised_alerts, request_balances
+from stallbook.replay.stock import close_stock, raised_alerts, request_balances, stock_rows
 from stallbook.sources.changes import Append, Change
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, ID, LEDGERS, STOCK_KEY, conform
@@ -121,7 +121,7 @@ def settled_changes(
 def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
     new = placement.new_rows(sales.placed)
     sold = sales.placed.selectExpr("seq", "order_item_id as source_id", "order_item_id", "product_id", "quantity")
-    deducted = stock_rules.ITEM_INSERTED.movements(sold, shop["inventory"], "seq")
+    deducted = stock_rules.ITEM_INSERTED.movements(sold, stock_rows(shop), "seq")
     return [
         record(placement.ACTION, stack([sales.placed, sales.refused])),
         *(Append(table, rows) for table, rows in new.items()),
@@ -132,7 +132,7 @@ def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
 
 
 def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> list[Change]:
-    history, returned, inventory = after_sales.history, after_sales.returned, shop["inventory"]
+    history, returned, inventory = after_sales.history, after_sales.returned, stock_rows(shop)
     _, items, payments = with_placed(shop, placed)
     cancelled = history.where(f"action = '{cancellation.ACTION}'")
     moved = {

@@ -26,7 +26,7 @@ from stallbook.replay.settlement import (
     sales_of,
     with_placed,
 )
-from stallbook.replay.stock import linked_stock_history, restock_steps
+from stallbook.replay.stock import linked_stock_history, restock_steps, stock_rows
 from stallbook.session import run_together
 from stallbook.sources.requests import rows_of
 from stallbook.sources.scratch import materialize
@@ -53,7 +53,7 @@ def settle_references(shop: Shop, log: DataFrame, references: DataFrame) -> tupl
     (stored, certain), (supposed, possible) = run_together(
         shop.spark, [partial(_stored_histories, shop, log, to_stored), partial(_supposed_histories, shop, log, priced)]
     )
-    inventory, strays = shop["inventory"], _stray_lines(shop)
+    inventory, strays = stock_rows(shop), _stray_lines(shop)
     assumed = materialize(stack([certain, possible]))
     contest = linked_stock_history(log, priced, assumed, inventory)
 

@@ -12,7 +12,7 @@ from stallbook.maintenance.stock_rules import cancelled_lines, restored_per_prod
 from stallbook.operators.joins import attach, differing_rows, stack
 from stallbook.replay.orders import order_history, status_cancellations
 from stallbook.replay.payments import decided_deliveries, decided_refunds, paid_returns, payment_fates
-from stallbook.replay.stock import request_balances, restock_steps, stock_history
+from stallbook.replay.stock import request_balances, restock_steps, stock_history, stock_rows
 from stallbook.session import run_together
 from stallbook.sources.requests import rows_of
 from stallbook.sources.scratch import materialize
@@ -83,7 +83,7 @@ def after_sales_of(shop: Shop, history: DataFrame, payments: DataFrame) -> After
         fates,
         refunds=materialize(decided_refunds(history, fates)),
         deliveries=materialize(decided_deliveries(history, fates)),
-        returned=returns.with_warehouse(numbered, shop["inventory"]),
+        returned=returns.with_warehouse(numbered, stock_rows(shop)),
     )
 
 
@@ -102,7 +102,7 @@ def restocks_of(history: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
-    return sales_of(shop, priced, stock_history(log, priced, restocks_of(history, items), shop["inventory"]))
+    return sales_of(shop, priced, stock_history(log, priced, restocks_of(history, items), stock_rows(shop)))
 
 
 def _follow_new_orders(

@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.lifecycle import inventory as movements
+from stallbook.lifecycle import placement
 from stallbook.lifecycle.contest import Contest
-from stallbook.lifecycle.placement import CONTEST
 from stallbook.maintenance.alerts import STOCK_COUNT, alerts_for
-from stallbook.maintenance.stock_rules import first_warehouses, with_first_flag
+from stallbook.maintenance.stock_rules import with_first_flag
 from stallbook.operators.balances import with_balance
-from stallbook.operators.joins import attach, stack
+from stallbook.operators.joins import attach, broadcast_only_if_small, stack
 from stallbook.operators.linked_balances import with_linked_balance
 from stallbook.operators.ordered import OrderedGroups, latest
 from stallbook.sources.changes import Update
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import STOCK_KEY
 from stallbook.sources.scratch import materialize
+from stallbook.sources.shop import Shop
 
 _REQUEST = ("seq", "requested_at", "action", "product_id")
 _IS_COUNT = f"action = '{STOCK_COUNT}'"
 _STATE_AFTER = "struct(balance_after as balance, threshold)"
 
 
+def stock_rows(shop: Shop) -> DataFrame:
+    """The inventory, ready for the ten or so joins that a stretch of the log makes with it."""
+    return broadcast_only_if_small(shop["inventory"])
+
+
 def stock_history(log: DataFrame, priced: DataFrame, restocks: DataFrame, inventory: DataFrame) -> Contest:
     """The settled contest, in which every step has its ``balance_before`` and ``balance_after``."""
     steps = stack([_request_steps(log, priced, inventory), restock_steps(restocks, inventory)])
@@ -78,25 +84,27 @@ def close_stock(steps: DataFrame) -> Update:
 
 
 def _request_steps(log: DataFrame, priced: DataFrame, inventory: DataFrame) -> DataFrame:
-    orders = attach(priced, first_warehouses(inventory, "first_id"), ["product_id"])
+    states = _stored_states(inventory)
     steps = [
-        orders.selectExpr(
-            *CONTEST,
+        priced.selectExpr(
+            *placement.CONTEST,
             "requested_at",
             "action",
             "if(viable, quantity, null) as floor",
             "if(viable, -quantity, 0L) as change",
-            "if(warehouse_id = first_id, 2, 1) as times",
-        ),
-        orders.where("viable and warehouse_id != first_id").selectExpr(
-            *_REQUEST, "first_id as warehouse_id", "-quantity as change", "1 as times", "true as is_echo"
+            "1 as times",
         ),
         rows_of(log, movements.ACTION).selectExpr(
             *_REQUEST, "warehouse_id", f"{movements.FLOOR} as floor", f"{movements.DELTA} as change", "1 as times"
         ),
         rows_of(log, STOCK_COUNT),
     ]
-    return attach(stack(steps), _stored_states(inventory), STOCK_KEY)
+    times = F.expr(f"if(action = '{placement.ACTION}' and is_first, 2, times)")
+    orders = priced.where("viable").selectExpr(
+        *_REQUEST, "warehouse_id as ordered_from", "-quantity as change", "1 as times", "true as is_echo"
+    )
+    echoes = attach(orders, states.where("is_first"), ["product_id"]).where("ordered_from != warehouse_id")
+    return stack([attach(stack(steps), states, STOCK_KEY).withColumn("times", times), echoes.drop("ordered_from")])
 
 
 def _stored_states(inventory: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from math import inf
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stallbook import build_session
 from stallbook.session import BLOCK_ROWS
@@ -113,6 +114,20 @@ def calls(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Record the plan that each write of Parquet files starts with, by the path written."""
+    parquet, plans = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Run a block in which a job dies at its n-th commit to a folder, with the data written but not visible.

@@ -1,7 +1,9 @@
 """Reading and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 
 import duckdb
 
@@ -47,6 +49,20 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def branches(plan: str, operator: str) -> list[str]:
+    """What lies below each use of an operator in the text of a plan."""
+
+    def depth(line: str) -> int:
+        return re.match("[ :+-]*", line).end()
+
+    lines = plan.splitlines()
+    return [
+        "\n".join(takewhile(lambda below: depth(below) > depth(line), lines[number + 1 :]))
+        for number, line in enumerate(lines)
+        if operator in line
+    ]
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
