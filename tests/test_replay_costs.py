@@ -2,6 +2,7 @@
 
 import pytest
 
+from stallbook.replay.followups import replay_followup_log
 from stallbook.streaming.requests import stream_followup_log
 from tests.support.exports import log, records
 from tests.support.frames import branches, rows
@@ -9,7 +10,7 @@ from tests.support.frames import branches, rows
 ORDER = {"action": "place_order", "customer_id": 1, "product_id": 1, "warehouse_id": 2, "quantity": 1}
 
 
-@pytest.mark.parametrize("job", [stream_followup_log])
+@pytest.mark.parametrize("job", [stream_followup_log, replay_followup_log])
 def test_a_long_inventory_that_compresses_well_is_not_broadcast(spark, export, output, written_plans, job):
     stock = (divmod(number, 10) for number in range(300_000))
     folder = export(
