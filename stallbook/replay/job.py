@@ -106,8 +106,9 @@ def settled_changes(
         return stack(conform(change.rows, LEDGERS[table] | {"seq": ID}) for change in changes if change.table == table)
 
     moved = materialize(added("stock_movements"))
+    changed = steps.selectExpr("seq", "coalesce(balance_after, 0) - coalesce(balance_before, 0) as stock_change")
     effects = [
-        steps.selectExpr("seq", "coalesce(balance_after, 0) - coalesce(balance_before, 0) as stock_change"),
+        changed.where("stock_change != 0"),
         moved.selectExpr("seq", "1 as movements"),
         added("invoices").selectExpr("seq", "1 as invoices"),
         added("inventory_alerts").selectExpr("seq", "1 as alerts"),

@@ -16,6 +16,7 @@ from stallbook.lifecycle.contest import Contest
 from stallbook.maintenance.alerts import STOCK_COUNT, alerts_for
 from stallbook.maintenance.stock_rules import with_first_flag
 from stallbook.operators.balances import with_balance
+from stallbook.operators.hot_keys import find_hot_keys
 from stallbook.operators.joins import attach, broadcast_only_if_small, stack
 from stallbook.operators.linked_balances import with_linked_balance
 from stallbook.operators.ordered import OrderedGroups, latest
@@ -26,6 +27,7 @@ from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop
 
 _REQUEST = ("seq", "requested_at", "action", "product_id")
+_STEP_ORDER = ["seq", "is_echo", "warehouse_id"]
 _IS_COUNT = f"action = '{STOCK_COUNT}'"
 _STATE_AFTER = "struct(balance_after as balance, threshold)"
 
@@ -113,6 +115,17 @@ def _stored_states(inventory: DataFrame) -> DataFrame:
 
 
 def _walk_stock(steps: DataFrame, closings: DataFrame) -> DataFrame:
+    # One shuffle brings all warehouses of an ordinary product together, and one pass walks them.
+    is_hot = find_hot_keys(steps, ["product_id"])
+    links = {"needs": F.expr("if(is_echo, seq, null)"), "met": F.lit(False)}
+    ordinary = (steps if is_hot is None else steps.where(~is_hot)).withColumns(links)
+    gated = ordinary.join(closings, "coupon_id", "left").repartition("product_id")
+    opened = _opened(OrderedGroups(STOCK_KEY, ["seq"], gated))
+    walked = _walk_linked(OrderedGroups(["product_id"], _STEP_ORDER, opened)).drop(*links)
+    return walked if is_hot is None else walked.unionByName(_walk_warehouses(steps.where(is_hot), closings))
+
+
+def _walk_warehouses(steps: DataFrame, closings: DataFrame) -> DataFrame:
     # An order is also deducted at its product's first warehouse, wherever it was placed. The other
     # warehouses never depend on the first, so they are walked before it.
     opened, stretch = materialize(_with_openings(steps)), [*STOCK_KEY, "counted_at"]
@@ -126,9 +139,12 @@ def _walk_stock(steps: DataFrame, closings: DataFrame) -> DataFrame:
 
 def _walk_products(opened: Callable[[DataFrame], DataFrame], steps: DataFrame, closings: DataFrame) -> DataFrame:
     # What an order takes from one warehouse, its cancellation gives to all, so a product's are walked together.
-    terms = {"delta": "if(seq > closes_at, 0, coalesce(change * times, 0))", "label": "if(viable, seq, null)"}
     gated = opened(steps).join(closings, "coupon_id", "left")
-    products = OrderedGroups.of(gated, ["product_id"], ["seq", "is_echo", "warehouse_id"], sized_by=steps)
+    return _walk_linked(OrderedGroups.of(gated, ["product_id"], _STEP_ORDER, sized_by=steps))
+
+
+def _walk_linked(products: OrderedGroups) -> DataFrame:
+    terms = {"delta": "if(seq > closes_at, 0, coalesce(change * times, 0))", "label": "if(viable, seq, null)"}
     walked = with_linked_balance(products.with_columns(**terms, floor="bigint(floor)"), ["warehouse_id", "counted_at"])
     return (
         walked.withColumn("balance_after", F.expr(f"if({_IS_COUNT}, quantity, balance_before + if(taken, delta, 0))"))
@@ -143,11 +159,14 @@ def _with_stored_openings(steps: DataFrame) -> DataFrame:
 
 
 def _with_openings(steps: DataFrame) -> DataFrame:
+    return _opened(OrderedGroups.of(steps, STOCK_KEY, ["seq"]))
+
+
+def _opened(stock: OrderedGroups) -> DataFrame:
     # A count overwrites the row, so the stretches between counts are independent of each other.
     last_count = latest(f"if({_IS_COUNT}, struct(seq, quantity, threshold), null)")
     return (
-        OrderedGroups.of(steps, STOCK_KEY, ["seq"])
-        .with_preceding(counted=last_count)
+        stock.with_preceding(counted=last_count)
         .with_columns(
             counted_at="counted.seq",
             opening="if(counted is null, state_before.balance, counted.quantity)",

@@ -2,7 +2,10 @@
 
 import pytest
 
+from stallbook import Shop
+from stallbook.replay import stock
 from stallbook.replay.followups import replay_followup_log
+from stallbook.replay.settlement import settle
 from stallbook.streaming.requests import stream_followup_log
 from tests.support.exports import log, records
 from tests.support.frames import branches, rows
@@ -12,10 +15,10 @@ ORDER = {"action": "place_order", "customer_id": 1, "product_id": 1, "warehouse_
 
 @pytest.mark.parametrize("job", [stream_followup_log, replay_followup_log])
 def test_a_long_inventory_that_compresses_well_is_not_broadcast(spark, export, output, written_plans, job):
-    stock = (divmod(number, 10) for number in range(300_000))
+    shelves = (divmod(number, 10) for number in range(300_000))
     folder = export(
         products=[{"id": 1, "base_price": 5}],
-        inventory=records("product_id warehouse_id", *stock, quantity_available=9),
+        inventory=records("product_id warehouse_id", *shelves, quantity_available=9),
         request_log=log(ORDER),
         followup_log=log({"action": "cancel_order", "placed_seq": 1}),
     )
@@ -23,3 +26,18 @@ def test_a_long_inventory_that_compresses_well_is_not_broadcast(spark, export, o
     plans = "\n".join(written_plans.values())
     assert any("/inventory" in branch for branch in branches(plans, "Exchange hashpartitioning"))
     assert not any("/inventory" in branch for branch in branches(plans, "BroadcastExchange"))
+
+
+def test_ordinary_products_are_walked_with_one_shuffle_and_no_copy_in_between(spark, export, calls, written_plans):
+    count = {"action": "stock_count", "product_id": 1, "warehouse_id": 2, "quantity": 5}
+    folder = export(
+        products=[{"id": 1, "base_price": 5}],
+        inventory=records("warehouse_id quantity_available", (1, 9), (2, 1), product_id=1),
+        request_log=log(ORDER, ORDER, count, ORDER),
+    )
+    shop, copies = Shop.open(spark, folder), calls(stock, "materialize")
+    sales, _ = settle(shop, shop["request_log"])
+    balances = [(1, 1, 8), (1, 2, 0), (2, 1, 8), (2, 2, 0), (3, 2, 5), (4, 1, 7), (4, 2, 4)]
+    assert rows(sales.contest.steps, "seq", "warehouse_id", "balance_after") == balances
+    (walk,) = (plan for plan in written_plans.values() if "MapInArrow" in plan and "warehouse_id" in plan)
+    assert len(copies) == 1 and len(branches(walk, "Exchange hashpartitioning")) == 1
