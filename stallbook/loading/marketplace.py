@@ -10,6 +10,7 @@ from stallbook.operators.joins import unseen
 from stallbook.session import run_together
 from stallbook.sources.changes import Append, Replace
 from stallbook.sources.schemas import DATABASE
+from stallbook.sources.scratch import write_compact
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Store
 
@@ -35,7 +36,7 @@ def load_marketplace(
         if mode == "append":
             store.commit([append_new(store, table, rows, key_of(table))])
         elif not store.is_stamped(table, stamp):
-            store.commit([Replace(table, rows, stamp)])
+            store.commit([Replace(table, rows, stamp, write_compact)])
 
     tables = normalized_tables(shop)
     run_together(spark, [partial(load, table, rows) for table, rows in tables.items()])

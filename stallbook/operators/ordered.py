@@ -120,6 +120,15 @@ class OrderedGroups:
         numbered = attach(hot, F.broadcast(shifts), piece).withColumn(name, F.expr(f"{POSITION} + _shift"))
         return replace(self, ordinary=ordinary, hot=numbered.drop("_partition", "_shift"))
 
+    def with_totals(self, **totals: Column) -> "OrderedGroups":
+        """Add aggregates over all rows of each row's group."""
+        group = Window.partitionBy(*self.keys)
+        ordinary = self.ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        hot_totals = self.hot.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return replace(self, ordinary=ordinary, hot=attach(self.hot, F.broadcast(hot_totals), self.keys))
+
     def with_preceding(self, **columns: Running) -> "OrderedGroups":
         """Add aggregates over the earlier rows of each row's group."""
 

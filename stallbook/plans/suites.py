@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from stallbook.loading.marketplace import load_marketplace
 from stallbook.reports import carts, catalog, customers, measures, orders, product_sales, sellers, trends
 from stallbook.session import run_together
 from stallbook.sources.changes import Replace
-from stallbook.sources.scratch import materialize, scratch_path
+from stallbook.sources.scratch import scratch_path, write_compact
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Store
 
@@ -66,7 +66,10 @@ WINDOW_REPORTS = (
 
 _WINDOW_INPUTS = ("users", "categories", "products", "orders", "order_items", "cart_items")
 _RELATIONAL_INPUTS = (*_WINDOW_INPUTS, "coupons", "payments", "feedback", "returns")
-_SHARED = (measures.seller_month_revenue, measures.product_revenue)
+
+# What several reports of a suite start from, in stages of which each may read those before it.
+_WINDOW_SHARED = ((trends.seller_trends, measures.product_revenue, measures.buyer_spend, customers.customer_histories),)
+_ALL_SHARED = ((measures.business_names, measures.seller_sales, measures.seller_product_sales), *_WINDOW_SHARED)
 
 
 def run_relational_reports(
@@ -83,7 +86,8 @@ def run_window_reports(
 
     Revenue per seller-month and per product is computed once for the eight reports that start from it.
     """
-    return _run_suite(Shop.open(spark, source), Store(spark, output), WINDOW_REPORTS, _WINDOW_INPUTS, as_of, _SHARED)
+    shop = Shop.open(spark, source)
+    return _run_suite(shop, Store(spark, output), WINDOW_REPORTS, _WINDOW_INPUTS, as_of, _WINDOW_SHARED)
 
 
 def report_loaded_marketplace(
@@ -101,7 +105,7 @@ def report_loaded_marketplace(
     if loaded is None:
         load_marketplace(spark, source, loaded := scratch_path(spark))
     shop, reports = Shop.open(spark, Shop(spark), loaded), RELATIONAL_REPORTS + WINDOW_REPORTS
-    return _run_suite(shop, Store(spark, output), reports, _RELATIONAL_INPUTS, as_of, _SHARED)
+    return _run_suite(shop, Store(spark, output), reports, _RELATIONAL_INPUTS, as_of, _ALL_SHARED)
 
 
 def build_report(report: Report, shop: Shop, as_of: datetime) -> DataFrame:
@@ -116,7 +120,7 @@ def _run_suite(
     reports: Sequence[Report],
     inputs: Sequence[str],
     as_of: datetime,
-    shared: Sequence[Callable[[Shop], DataFrame]] = (),
+    shared: Sequence[Sequence[measures.Measure]] = (),
 ) -> DataFrame:
     # Each report is committed on its own, stamped with its input, so a rerun computes only what is missing.
     if not shop.is_normalized:
@@ -124,11 +128,16 @@ def _run_suite(
     stamp = {"input": shop.fingerprint(inputs), "as_of": as_of.isoformat()}
     missing = [report for report in reports if not store.is_stamped(report.__name__, stamp)]
     if missing:
-        frames = run_together(shop.spark, [partial(materialize, measure(shop)) for measure in shared])
-        shop = shop.with_tables(**{measure.__name__: rows for measure, rows in zip(shared, frames)})
+        shop = reduce(_with_measures, shared, shop)
 
     def run(report: Report) -> None:
-        store.commit([Replace(report.__name__, build_report(report, shop, as_of), stamp)])
+        store.commit([Replace(report.__name__, build_report(report, shop, as_of), stamp, write_compact)])
 
     run_together(shop.spark, [partial(run, report) for report in missing])
     return store.row_counts(report.__name__ for report in reports).withColumnRenamed("table_name", "report")
+
+
+def _with_measures(shop: Shop, stage: Sequence[measures.Measure]) -> Shop:
+    scratch = Store(shop.spark)
+    scratch.commit([Replace(measure.__name__, measure(shop), write=write_compact) for measure in stage])
+    return shop.with_tables(**{name: scratch.read(name) for name in scratch.tables})

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from stallbook.defaults import AS_OF
 from stallbook.functions.dates import before, month_start
 from stallbook.functions.money import TOTAL, cents, from_cents, quotient
-from stallbook.operators.hot_keys import with_group_totals
 from stallbook.operators.joins import stack
 from stallbook.operators.ordered import OrderedGroups, latest
 from stallbook.operators.ranking import with_ranks
-from stallbook.reports.measures import delivered_orders, delivered_spend, emails, ratings_in, with_refunds
+from stallbook.reports.measures import buyer_spend, delivered_orders, emails, ratings_in, shared, with_refunds
 from stallbook.sources.shop import Shop, Source
 
 
@@ -48,12 +47,23 @@ def repeat_customers(spark: SparkSession, source: Source, *, more_than: int = 5)
     return emails(shop).join(completed.where(f"completed_orders > {more_than:d}"), "customer_id")
 
 
+@shared
+def customer_histories(shop: Shop) -> DataFrame:
+    """Each order of a known user, with the ``email``, and its place, successor and span in the user's orders."""
+    orders = shop["orders"].select("id", "customer_id", "status", "total_amount", "created_at")
+    history = (
+        OrderedGroups.of(orders, ["customer_id"], [F.desc("created_at"), F.desc("id")])
+        .with_row_number("from_last")
+        .with_preceding(next_order_date=latest("created_at"))
+        .with_totals(all_orders=F.expr("count(1)"), **_span())
+        .with_columns(order_sequence="all_orders - from_last + 1")
+    )
+    return _with_emails(shop, history).drop("all_orders", "from_last")
+
+
 def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Number each customer's orders in time and mark the first purchase."""
-    shop = Shop.open(spark, source)
-    orders = shop["orders"].select("id", "customer_id", "total_amount", "created_at")
-    history = OrderedGroups.of(orders, ["customer_id"], ["created_at", "id"])
-    return _with_emails(shop, history.with_row_number("order_sequence")).selectExpr(
+    return customer_histories(Shop.open(spark, source)).selectExpr(
         "id as order_id",
         "customer_id",
         "email",
@@ -66,10 +76,7 @@ def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_order_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the calendar days from each order to the same customer's next one."""
-    shop = Shop.open(spark, source)
-    orders = shop["orders"].select("id", "customer_id", "created_at")
-    newest_first = OrderedGroups.of(orders, ["customer_id"], [F.desc("created_at"), F.desc("id")])
-    return _with_emails(shop, newest_first.with_preceding(next_order_date=latest("created_at"))).selectExpr(
+    return customer_histories(Shop.open(spark, source)).selectExpr(
         "id as order_id",
         "customer_id",
         "email",
@@ -85,24 +92,24 @@ def customer_order_span(spark: SparkSession, source: Source, *, distinct: bool =
     With ``distinct`` there is one row per customer instead, without ``order_id``.
     """
     shop = Shop.open(spark, source)
-    orders = shop["orders"].selectExpr("id as order_id", "customer_id", "created_at")
-    span = {
+    if distinct:
+        spans = shop["orders"].groupBy("customer_id").agg(*(value.alias(name) for name, value in _span().items()))
+        return emails(shop).join(spans, "customer_id")
+    return customer_histories(shop).selectExpr("id as order_id", "customer_id", "email", *_span())
+
+
+def _span() -> dict[str, Column]:
+    return {
         "first_order_date": F.min("created_at"),
         "latest_order_date": F.max("created_at"),
         "total_orders": F.count("created_at"),
     }
-    if distinct:
-        spans = orders.groupBy("customer_id").agg(*(value.alias(name) for name, value in span.items()))
-        return emails(shop).join(spans, "customer_id")
-    spanned = with_group_totals(orders, ["customer_id"], span)
-    return spanned.join(emails(shop), "customer_id").select("order_id", "customer_id", "email", *span)
 
 
 def customer_spend_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all buyers by lifetime spend on delivered orders; ties share a rank and leave no gap."""
     shop = Shop.open(spark, source)
-    spend = delivered_spend(shop).join(emails(shop), "customer_id")
-    return with_ranks(spend, [], "cents").select(
+    return with_ranks(buyer_spend(shop), [], "cents").select(
         "customer_id", "email", from_cents("cents").alias("lifetime_spend"), F.expr("dense_rank as spend_rank")
     )
 
@@ -110,8 +117,7 @@ def customer_spend_rank(spark: SparkSession, source: Source) -> DataFrame:
 def customer_aov_vs_platform(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each buyer's average delivered order with the unweighted mean of all those averages."""
     shop = Shop.open(spark, source)
-    buyers = delivered_spend(shop).join(emails(shop), "customer_id")
-    buyers = buyers.withColumn("own", quotient(from_cents("cents"), F.col("priced")))
+    buyers = buyer_spend(shop).withColumn("own", quotient(from_cents("cents"), F.col("priced")))
     platform = buyers.selectExpr("try_divide(sum(own), count(own))").scalar()
     return buyers.withColumn("platform", platform).select(
         "customer_id",

@@ -4,6 +4,9 @@ Revenue always means price times quantity over order lines, credited to the sell
 differs from an order's ``total_amount``, which is what the customer was charged.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,28 @@ from stallbook.functions.dates import month_label, month_start
 from stallbook.functions.money import RATING, cents, line_cents, rounded_mean
 from stallbook.sources.shop import Shop
 
+Measure = Callable[[Shop], DataFrame]
+
+
+def shared(measure: Measure) -> Measure:
+    """Let a measure be read from the shop's frame of its name, if a suite has computed it already."""
+
+    @wraps(measure)
+    def read_or_compute(shop: Shop) -> DataFrame:
+        return shop.frames[measure.__name__] if measure.__name__ in shop.frames else measure(shop)
+
+    return read_or_compute
+
+
+@shared
+def business_names(shop: Shop) -> DataFrame:
+    """``seller_id`` and ``business_name`` of every user who has one."""
+    return shop["users"].where("business_name is not null").selectExpr("id as seller_id", "business_name")
+
 
 def named_sellers(shop: Shop, name: str = "business_name") -> DataFrame:
-    """``seller_id`` and the business name, called ``name``, of every user who has one."""
-    sellers = shop["users"].where("business_name is not null")
-    return sellers.selectExpr("id as seller_id", f"business_name as {name}")
+    """``business_names``, with the name called ``name``."""
+    return business_names(shop).withColumnRenamed("business_name", name)
 
 
 def emails(shop: Shop, name: str = "email", key: str = "customer_id") -> DataFrame:
@@ -53,6 +73,12 @@ def delivered_spend(shop: Shop) -> DataFrame:
     )
 
 
+@shared
+def buyer_spend(shop: Shop) -> DataFrame:
+    """``delivered_spend`` of the buyers who are known users, with their ``email``."""
+    return delivered_spend(shop).join(emails(shop), "customer_id")
+
+
 def revenue_by(lines: DataFrame, *keys: str) -> DataFrame:
     """Revenue in ``cents`` per key; null where no line has both a price and a quantity."""
     return lines.groupBy(*keys).agg(F.sum(line_cents()).alias("cents"))
@@ -68,31 +94,43 @@ def order_months(orders: DataFrame) -> DataFrame:
     return orders.select(F.expr("id as order_id"), "customer_id", month_start("created_at").alias("month"))
 
 
-def sales_by_seller_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Revenue in ``cents`` per ``seller_id`` and ``order_month``. Months without sales have no row."""
-    return monthly_sales(lines.join(order_months(orders), "order_id"))
+@shared
+def seller_sales(shop: Shop) -> DataFrame:
+    """Per line of a known order: ``seller_id``, ``cents``, and the order's ``customer_id``, ``month`` and status."""
+    lines = shop["order_items"].select("order_id", "seller_id", line_cents().alias("cents"))
+    facts = ("customer_id", month_start("created_at").alias("month"), F.expr("status = 'delivered' as is_delivered"))
+    return lines.join(shop["orders"].select(F.expr("id as order_id"), *facts), "order_id").drop("order_id")
 
 
 def monthly_sales(dated_lines: DataFrame) -> DataFrame:
-    """``sales_by_seller_month`` of lines that already have the ``month`` of their order."""
-    revenue = revenue_by(dated_lines.where("seller_id is not null"), "seller_id", "month")
-    return revenue.select("seller_id", month_label("month").alias("order_month"), "cents")
+    """``seller_month_revenue`` of lines that already have the ``month`` of their order."""
+    return _by_seller_month(dated_lines.withColumn("cents", line_cents()))
 
 
+@shared
 def seller_month_revenue(shop: Shop) -> DataFrame:
-    """``sales_by_seller_month`` for the whole shop, unless a suite has computed it already."""
-    if "seller_month_revenue" in shop.frames:
-        return shop.frames["seller_month_revenue"]
-    return sales_by_seller_month(shop["order_items"], shop["orders"])
+    """Revenue in ``cents`` per ``seller_id`` and ``order_month``. Months without sales have no row."""
+    return _by_seller_month(seller_sales(shop))
 
 
+def _by_seller_month(sales: DataFrame) -> DataFrame:
+    revenue = sales.where("seller_id is not null").groupBy("seller_id", "month").agg(F.expr("sum(cents) as cents"))
+    return revenue.select("seller_id", month_label("month").alias("order_month"), "cents")
+
+
+@shared
 def product_revenue(shop: Shop) -> DataFrame:
-    """Revenue in ``cents`` per ``product_id`` sold, unless a suite has computed it already."""
-    if "product_revenue" in shop.frames:
-        return shop.frames["product_revenue"]
+    """Revenue in ``cents`` per ``product_id`` sold."""
     return revenue_by(shop["order_items"], "product_id")
 
 
+@shared
+def seller_product_sales(shop: Shop) -> DataFrame:
+    """The ``units`` sold and their revenue in ``cents``, per ``seller_id`` and ``product_id``."""
+    totals = (F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
+    return shop["order_items"].groupBy("seller_id", "product_id").agg(*totals)
+
+
 def ratings_in(feedback: DataFrame) -> DataFrame:
     """The star ratings among the feedback, whatever their moderation status."""
     return feedback.where("kind = 'rating'")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import from_cents, line_cents, percentage
-from stallbook.operators.hot_keys import left_join_many, with_group_totals
+from stallbook.operators.hot_keys import find_hot_keys, left_join_many, with_group_totals
 from stallbook.reports.measures import delivered_orders, emails, named_sellers, product_names, with_refunds
 from stallbook.sources.shop import Shop, Source
 
@@ -12,13 +12,12 @@ from stallbook.sources.shop import Shop, Source
 def order_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """Show every order with its customer, once for each seller name on its lines."""
     shop = Shop.open(spark, source)
-    sellers = (
-        shop["order_items"]
-        .join(named_sellers(shop, "seller_name"), "seller_id")
-        .select("order_id", "seller_name")
-        .distinct()
-    )
-    return sellers.join(_orders_with_email(shop), "order_id").selectExpr(
+    lines = shop["order_items"]
+    sellers = lines.join(named_sellers(shop, "seller_name"), "seller_id").select("order_id", "seller_name")
+    if find_hot_keys(lines, ["order_id"]) is None:
+        # One shuffle then serves both the removal of repeats and the join.
+        sellers = sellers.repartition("order_id")
+    return sellers.distinct().join(_orders_with_email(shop), "order_id").selectExpr(
         "order_id", "seller_name", "customer_email", "order_status as status", "total_amount", "created_at"
     )
 
@@ -112,11 +111,13 @@ def delivered_order_items(spark: SparkSession, source: Source) -> DataFrame:
     return lines.selectExpr("id as order_item_id", "order_id", "customer_id")
 
 
-def _orders(shop: Shop) -> DataFrame:
-    return shop["orders"].withColumnsRenamed({"id": "order_id", "status": "order_status"})
+def _orders(shop: Shop, table: str = "orders") -> DataFrame:
+    return shop[table].withColumnsRenamed({"id": "order_id", "status": "order_status"})
 
 
 def _orders_with_email(shop: Shop) -> DataFrame:
+    if "customer_histories" in shop.frames:
+        return _orders(shop, "customer_histories").withColumnRenamed("email", "customer_email")
     return _orders(shop).join(emails(shop, "customer_email"), "customer_id")
 
 

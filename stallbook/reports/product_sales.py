@@ -17,7 +17,7 @@ from stallbook.reports.measures import (
     order_months,
     product_names,
     product_revenue,
-    revenue_by,
+    seller_product_sales,
     units_by,
 )
 from stallbook.sources.scratch import materialize
@@ -60,7 +60,7 @@ def category_top_sellers(spark: SparkSession, source: Source, *, n: int = 3) ->
     """Find the named sellers on the ``n`` highest revenue levels of each category."""
     shop = Shop.open(spark, source)
     products = shop["products"].selectExpr("id as product_id", "category_ids")
-    sales = revenue_by(shop["order_items"], "product_id", "seller_id").join(products, "product_id")
+    sales = seller_product_sales(shop).join(products, "product_id")
     sellers = (
         by_category(sales)
         .groupBy("category_id", "seller_id")

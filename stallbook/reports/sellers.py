@@ -7,12 +7,12 @@ from stallbook.functions.money import AMOUNT, from_cents, percentage
 from stallbook.operators.joins import attach
 from stallbook.operators.ranking import top_scores, with_ranks
 from stallbook.reports.measures import (
-    delivered_orders,
     named_sellers,
     product_names,
     ratings_in,
     revenue_by,
-    units_by,
+    seller_product_sales,
+    seller_sales,
 )
 from stallbook.sources.scratch import materialize
 from stallbook.sources.shop import Shop, Source
@@ -37,7 +37,7 @@ def seller_best_products(spark: SparkSession, source: Source) -> DataFrame:
     If the best seller has been deleted from the catalogue, no runner-up takes its place.
     """
     shop = Shop.open(spark, source)
-    sold = units_by(shop["order_items"].where("seller_id is not null"), "seller_id", "product_id")
+    sold = seller_product_sales(shop).where("seller_id is not null").drop("cents")
     best = top_scores(sold, ["seller_id"], "units", 1).join(named_sellers(shop, "seller_name"), "seller_id")
     # A plain join would push a null filter into only one use of the totals, and so have the lines read twice.
     return (
@@ -53,8 +53,8 @@ def sellers_above_avg_revenue(spark: SparkSession, source: Source) -> DataFrame:
     The mean is over everyone who sold, counting lines without a seller as one more seller.
     """
     shop = Shop.open(spark, source)
-    lines = shop["order_items"].join(delivered_orders(shop).selectExpr("id as order_id"), "order_id")
-    revenue = materialize(revenue_by(lines, "seller_id"))
+    delivered = seller_sales(shop).where("is_delivered")
+    revenue = materialize(delivered.groupBy("seller_id").agg(F.expr("sum(cents) as cents")))
     # The platform's total can outgrow any one amount, so it stays a wide whole number until it is divided.
     total = "sum(cast(cents as decimal(24,0)))"
     platform = revenue.selectExpr(f"struct({total} as cents, count(cents) as sellers)").scalar()
@@ -95,10 +95,7 @@ def sellers_by_unique_customers(spark: SparkSession, source: Source, *, n: int =
     """
     shop = Shop.open(spark, source)
     reach = materialize(
-        shop["order_items"]
-        .join(shop["orders"].selectExpr("id as order_id", "customer_id"), "order_id")
-        .groupBy("seller_id")
-        .agg(F.expr("count(distinct customer_id) as unique_customers"))
+        seller_sales(shop).groupBy("seller_id").agg(F.expr("count(distinct customer_id) as unique_customers"))
     )
     return (
         top_scores(reach, [], "unique_customers", n)

@@ -4,12 +4,12 @@ Every window here runs over rows that are already one per calendar month or day,
 depend on how much was sold. Periods without sales have no row and are skipped, not filled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import cents, from_cents, percentage, rounded_mean
 from stallbook.operators.ranking import top_scores
-from stallbook.reports.measures import named_sellers, seller_month_revenue
+from stallbook.reports.measures import named_sellers, seller_month_revenue, shared
 from stallbook.sources.shop import Shop, Source
 
 _SELLER_MONTH = ("seller_id", "order_month", "business_name")
@@ -22,14 +22,13 @@ def monthly_revenue_view(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_running_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Track each named seller's cumulative revenue month by month."""
-    months = _seller_months(spark, source).withColumn("so_far", F.sum("cents").over(_by_seller()))
-    return _amounts(months, monthly_revenue="cents", running_total="so_far")
+    return _amounts(_seller_months(spark, source), monthly_revenue="cents", running_total="so_far")
 
 
 def seller_revenue_change(spark: SparkSession, source: Source) -> DataFrame:
     """Show each named seller's change in revenue from one sales month to the next."""
     return _amounts(
-        _with_previous(_seller_months(spark, source)),
+        _seller_months(spark, source),
         monthly_revenue="cents",
         prev_month_revenue="previous",
         revenue_change="cents - previous",
@@ -38,7 +37,7 @@ def seller_revenue_change(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Show each named seller's growth in percent over the previous sales month; null if that was 0."""
-    return _with_previous(_seller_months(spark, source)).select(
+    return _seller_months(spark, source).select(
         *_SELLER_MONTH,
         from_cents("cents").alias("monthly_revenue"),
         percentage("cents - previous", "previous").alias("growth_percentage"),
@@ -47,7 +46,7 @@ def seller_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 def seller_revenue_drops(spark: SparkSession, source: Source) -> DataFrame:
     """Find every month in which a named seller earned less than in the previous sales month."""
-    drops = _with_previous(_seller_months(spark, source)).where("cents < previous")
+    drops = _seller_months(spark, source).where("cents < previous")
     return _amounts(drops, this_month="cents", last_month="previous", change="cents - previous")
 
 
@@ -72,17 +71,16 @@ def cumulative_daily_orders(spark: SparkSession, source: Source) -> DataFrame:
     return daily.withColumn("cumulative_orders", F.sum("daily_orders").over(Window.orderBy("order_date")))
 
 
-def _seller_months(spark: SparkSession, source: Source) -> DataFrame:
-    shop = Shop.open(spark, source)
-    return seller_month_revenue(shop).join(named_sellers(shop), "seller_id")
-
+@shared
+def seller_trends(shop: Shop) -> DataFrame:
+    """Each named seller's months, with their ``cents``, those of the ``previous`` sales month and those ``so_far``."""
+    by_seller = Window.partitionBy("seller_id").orderBy("order_month")
+    months = seller_month_revenue(shop).join(named_sellers(shop), "seller_id")
+    return months.withColumns({"previous": F.lag("cents").over(by_seller), "so_far": F.sum("cents").over(by_seller)})
 
-def _by_seller() -> WindowSpec:
-    return Window.partitionBy("seller_id").orderBy("order_month")
 
-
-def _with_previous(months: DataFrame) -> DataFrame:
-    return months.withColumn("previous", F.lag("cents").over(_by_seller()))
+def _seller_months(spark: SparkSession, source: Source) -> DataFrame:
+    return seller_trends(Shop.open(spark, source))
 
 
 def _amounts(months: DataFrame, **in_cents: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,10 +46,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, codec: str | None = None) -> None:
     """Write rows to a folder that must not exist yet."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)
+    writer.parquet(path, partitionBy=partition_by, compression=codec)
+
+
+def write_compact(rows: DataFrame, path: str) -> None:
+    """``write_parquet`` for whole tables and reports: with Zstandard, unless the session chooses a codec itself."""
+    write_parquet(rows, path, codec=rows.sparkSession.conf.get(_CODEC, None) or "zstd")
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

@@ -12,9 +12,10 @@ from stallbook.plans.suites import report_loaded_marketplace, run_relational_rep
 from stallbook.sources.schemas import ORDER_STATUSES
 from stallbook.sql_equivalents import sql_equivalents
 from tests.support.exports import read_export
-from tests.support.frames import assert_matches_sql, rows
+from tests.support.frames import assert_matches_sql, branches, rows, settings
 
 SQL = sql_equivalents()
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("suite", [run_relational_reports, run_window_reports])
@@ -81,3 +82,13 @@ def test_all_reports_and_views_run_on_the_loaded_tables(spark, messy, export, ou
     for_each(sources, lambda report: assert_matches_sql(store.read(report), SQL[report], sources[report]))
     publish_reports(spark, Shop.open(spark, "nowhere", loaded), database="loaded")
     for_each(CONTROL_TOTALS, lambda name: assert_matches_sql(spark.table(f"loaded.{name}"), SQL[name], tidied))
+
+
+def test_the_forty_reports_share_their_joins_and_are_stored_compactly(spark, messy, output, written_plans):
+    with settings(spark, NO_BROADCASTS):
+        report_loaded_marketplace(spark, messy, output)
+    joining = [path for path, plan in written_plans.items() if "/order_items/" in plan and "/orders/" in plan]
+    assert len(joining) == 4
+    (by_seller,) = (written_plans[path] for path in joining if "/order_sellers/" in path)
+    assert sum("/order_items/" in branch for branch in branches(by_seller, "Exchange hashpartitioning(order_id")) == 1
+    assert all(file.endswith(".zstd.parquet") for file in Store(spark, output).read("order_sellers").inputFiles())
