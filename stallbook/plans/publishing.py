@@ -19,7 +19,7 @@ from stallbook.sources.catalog import PUBLISHED, define_view, expose
 from stallbook.sources.changes import Declare, Replace
 from stallbook.sources.normalized import folded_sql, parts_of
 from stallbook.sources.schemas import DATABASE, SHOP_LEDGERS, conform, stored_columns
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, write_compact
 from stallbook.sources.shop import Shop, Source
 from stallbook.sources.store import Store, count_rows
 
@@ -97,7 +97,7 @@ def query_live_dashboards(
     """
     shop = Shop.for_update(spark, source, output)
     uncopied = [table for table in DASHBOARD_TABLES if not shop.has_changed(table)]
-    changes = [Replace(table, conform(shop[table], stored_columns(table))) for table in uncopied]
+    changes = [Replace(table, conform(shop[table], stored_columns(table)), write=write_compact) for table in uncopied]
     changes += [Replace(table, summarize(shop)) for table, summarize in SUMMARIES.items() if table not in shop.store]
     if changes:
         shop.commit(changes)

@@ -11,8 +11,9 @@ from stallbook.lifecycle.placement import place_orders
 from stallbook.plans.publishing import publish_reports, publish_tables, register_tables
 from stallbook.sources import catalog
 from stallbook.sources.changes import Append, Upsert, partitioned_copy
+from stallbook.sql_equivalents import sql_equivalents
 from tests.support.exports import log, records
-from tests.support.frames import executed_plan, rows, settings
+from tests.support.frames import assert_matches_sql, branches, executed_plan, rows, settings
 
 ORDER = {"action": "place_order", "customer_id": 1, "product_id": 1, "warehouse_id": 1, "quantity": 1}
 # Orders, lines, payments, movements and units gone from stock, which are all equal in a consistent shop.
@@ -96,3 +97,21 @@ def test_the_history_view_spreads_an_order_with_a_third_of_all_payments(spark, e
         assert re.search(r"Exchange hashpartitioning\(order_id#\d+L, payment_lane", executed_plan(placed))
         tasks = [row.task for row in placed.collect() if row.order_id == 0]
     assert len(tasks) == 1000 and max(map(tasks.count, set(tasks))) < 200
+
+
+def test_the_history_view_shuffles_orders_by_id_once_and_keeps_every_row_of_crowded_ones(spark, export, output):
+    def children(*counts: int) -> list[dict]:
+        return records("id order_id", *enumerate(order for order, count in enumerate(counts) for _ in range(count)))
+
+    folder = export(
+        users=[{"id": 1}],
+        orders=records("id", *zip(range(7)), customer_id=1, created_at="2026-01-01"),
+        payments=children(0, 256, 257, 257, 0, 2, 257),
+        returns=children(0, 2, 0, 2, 257, 257, 257),
+    )
+    publish_reports(spark, folder, output, database="crowded")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        history = spark.table("crowded.customer_order_history_view")
+        assert_matches_sql(history, sql_equivalents()["customer_order_history_view"], folder)
+        shuffles = branches(executed_plan(history), "Exchange hashpartitioning(order_id")
+    assert sum("orders_folders" in branch for branch in shuffles) == 1
