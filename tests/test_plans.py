@@ -88,7 +88,8 @@ def test_the_forty_reports_share_their_joins_and_are_stored_compactly(spark, mes
     with settings(spark, NO_BROADCASTS):
         report_loaded_marketplace(spark, messy, output)
     joining = [path for path, plan in written_plans.items() if "/order_items/" in plan and "/orders/" in plan]
-    assert len(joining) == 4
-    (by_seller,) = (written_plans[path] for path in joining if "/order_sellers/" in path)
+    # Once for the sellers' sales, once for the returns and once for the products of recent orders.
+    assert len(joining) == 3
+    (by_seller,) = (plan for path, plan in written_plans.items() if "/order_sellers/" in path)
     assert sum("/order_items/" in branch for branch in branches(by_seller, "Exchange hashpartitioning(order_id")) == 1
     assert all(file.endswith(".zstd.parquet") for file in Store(spark, output).read("order_sellers").inputFiles())
