@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.sizing import is_small
+from stallbook.sources.scratch import materialize
+
+# Bare ids are counted, and broadcast up to this many.
+BROADCAST_IDS = 1_000_000
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,6 +46,17 @@ def _matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def cut_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the ids in column ``key`` of ``rows``, ahead of a join on it that may be shuffled.
+
+    Only the distinct ids pass through the driver, and only if they are few, whatever Spark estimates of ``rows``.
+    """
+    if is_small(table):
+        return table
+    ids = materialize(rows.select(key).distinct())
+    return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("merge"), key, "left_semi")
+
+
 def broadcast_only_if_small(table: DataFrame) -> DataFrame:
     """Have the next join of a table, or of what is aggregated from it, shuffle it unless it has few rows.
 

@@ -15,10 +15,11 @@ from stallbook.maintenance.alerts import STOCK_COUNT
 from stallbook.maintenance.invoices import invoices_of
 from stallbook.operators.batches import key_ranges
 from stallbook.operators.joins import in_range_of, stack, unseen
-from stallbook.replay.orders import STATUS_CHANGE, close_orders, status_cancellations
+from stallbook.replay.orders import STATUS_CHANGE, close_orders, items_to_restock, status_cancellations
 from stallbook.replay.payments import refunded_payments
 from stallbook.replay.settlement import AfterSales, Sales, settle, with_placed
 from stallbook.replay.stock import close_stock, raised_alerts, request_balances, stock_rows
+from stallbook.session import small_broadcasts
 from stallbook.sources.changes import Append, Change
 from stallbook.sources.requests import rows_of
 from stallbook.sources.schemas import ACTION_COLUMNS, ID, LEDGERS, STOCK_KEY, conform
@@ -59,11 +60,12 @@ def replay_in_batches(
     shop: Shop, log: DataFrame, outcomes: str, plan: Callable[[Shop, DataFrame], list[Change]], batch_rows: int
 ) -> None:
     """Commit what ``plan`` makes of the log's rows that are not in the table ``outcomes``, in stretches of ``seq``."""
-    waiting = unhandled(shop, log, outcomes)
-    if count := waiting.count():
-        for in_batch in key_ranges(waiting, "seq", ceil(count / batch_rows)):
-            with scratch_scope(shop.spark):
-                shop.commit(plan(shop, waiting.where(in_batch)))
+    with small_broadcasts(shop.spark):
+        waiting = unhandled(shop, log, outcomes)
+        if count := waiting.count():
+            for in_batch in key_ranges(waiting, "seq", ceil(count / batch_rows)):
+                with scratch_scope(shop.spark):
+                    shop.commit(plan(shop, waiting.where(in_batch)))
 
 
 def unhandled(shop: Shop, log: DataFrame, outcomes: str = OUTCOMES) -> DataFrame:
@@ -134,7 +136,8 @@ def _placement_changes(shop: Shop, sales: Sales) -> list[Change]:
 
 def _order_changes(shop: Shop, placed: DataFrame, after_sales: AfterSales) -> list[Change]:
     history, returned, inventory = after_sales.history, after_sales.returned, stock_rows(shop)
-    _, items, payments = with_placed(shop, placed)
+    _, all_items, payments = with_placed(shop, placed)
+    items = items_to_restock(history, all_items)
     cancelled = history.where(f"action = '{cancellation.ACTION}'")
     moved = {
         stock_rules.CANCEL_ORDER: stock_rules.cancelled_lines(cancelled.where("accepted"), items),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.text import first_match
 from stallbook.lifecycle import cancellation, delivery, refunds, returns
 from stallbook.lifecycle.outcomes import INVALID, NOT_FOUND, passes
-from stallbook.operators.joins import look_up, stack
+from stallbook.operators.joins import attach, cut_to, stack
 from stallbook.operators.ordered import OrderedGroups, count_where, latest
 from stallbook.sources.changes import Update
 from stallbook.sources.requests import rows_of
@@ -61,6 +61,11 @@ def status_cancellations(history: DataFrame) -> DataFrame:
     return history.where("sets_status = 'cancelled' and status != 'cancelled'")
 
 
+def items_to_restock(history: DataFrame, items: DataFrame) -> DataFrame:
+    """The order lines, cut down for a join with the requests that cancelled an order."""
+    return cut_to(items, history.where("sets_status = 'cancelled'"), "order_id")
+
+
 def close_orders(history: DataFrame) -> Update:
     """The change that leaves each order with the last status and delivery time that its history sets."""
     last_delivery = f"max_by(requested_at, if(action = '{delivery.ACTION}', seq, null))"
@@ -76,13 +81,17 @@ def _requests(log: DataFrame, orders: DataFrame, items: DataFrame, payments: Dat
     requests = stack(
         [
             *(rows_of(log, action) for action in (cancellation.ACTION, delivery.ACTION, STATUS_CHANGE)),
-            look_up(rows_of(log, returns.ACTION), returns.line_facts(items), ["order_item_id"]),
-            look_up(rows_of(log, refunds.ACTION), refunds.payment_facts(payments), ["payment_id"]),
+            _with_facts(rows_of(log, returns.ACTION), returns.line_facts(items), "order_item_id"),
+            _with_facts(rows_of(log, refunds.ACTION), refunds.payment_facts(payments), "payment_id"),
         ]
     )
     facts = orders.selectExpr("id as order_id", "status", "total_amount", "created_at", "delivered_at", "placed_seq")
     exists_by_now = F.expr("if(placed_seq > seq, null, created_at)")
-    return look_up(requests, facts, ["order_id"]).withColumn("created_at", exists_by_now)
+    return _with_facts(requests, facts, "order_id").withColumn("created_at", exists_by_now)
+
+
+def _with_facts(requests: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    return attach(requests, cut_to(facts, requests, key), [key], "left")
 
 
 def _valid(action: str) -> str:

@@ -10,7 +10,7 @@ from stallbook.lifecycle import cancellation, placement, returns
 from stallbook.lifecycle.contest import Contest
 from stallbook.maintenance.stock_rules import cancelled_lines, restored_per_product
 from stallbook.operators.joins import attach, differing_rows, stack
-from stallbook.replay.orders import order_history, status_cancellations
+from stallbook.replay.orders import items_to_restock, order_history, status_cancellations
 from stallbook.replay.payments import decided_deliveries, decided_refunds, paid_returns, payment_fates
 from stallbook.replay.stock import request_balances, restock_steps, stock_history, stock_rows
 from stallbook.session import run_together
@@ -102,7 +102,8 @@ def restocks_of(history: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _sales(shop: Shop, log: DataFrame, priced: DataFrame, history: DataFrame, items: DataFrame) -> Sales:
-    return sales_of(shop, priced, stock_history(log, priced, restocks_of(history, items), stock_rows(shop)))
+    restocks = restocks_of(history, items_to_restock(history, items))
+    return sales_of(shop, priced, stock_history(log, priced, restocks, stock_rows(shop)))
 
 
 def _follow_new_orders(

@@ -1,10 +1,11 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import RLock
+from threading import Lock, RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,13 @@ T = TypeVar("T")
 
 BLOCK_ROWS = "spark.stallbook.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
+SMALL_BROADCAST = "spark.stallbook.smallBroadcastBytes"
+DEFAULT_SMALL_BROADCAST = "512k"
 CONCURRENT_ACTIONS = 8
 
 _DEFAULTING = RLock()
+_LOWERING = Lock()
+_BROADCAST_THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +34,10 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Per session: how many blocks keep its broadcasts small, and the settings to put back after the last of them.
+_open_blocks: Counter[SparkSession] = Counter()
+_own_thresholds: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for this library; ``master`` is left to ``spark-submit`` unless given."""
@@ -60,6 +69,51 @@ def defaulting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Lower the session's broadcast thresholds to ``spark.stallbook.smallBroadcastBytes`` for a block of many joins.
+
+    Spark judges each join alone, and by compressed bytes. Over dozens of joins, what it finds small enough adds up to
+    several copies of the data passing through the driver. Hints and lower thresholds still hold. Blocks may overlap
+    in any order; the session has its own settings again when the last one ends.
+    """
+    with _LOWERING:
+        if not _open_blocks[spark]:
+            _own_thresholds[spark] = _lower_thresholds(spark)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _LOWERING:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _put_back(spark, _own_thresholds.pop(spark))
+
+
+def _lower_thresholds(spark: SparkSession) -> dict[str, str | None]:
+    """Lower the thresholds that are too high, and return what they were set to, or None where they were not set."""
+    limit = spark.conf.get(SMALL_BROADCAST, DEFAULT_SMALL_BROADCAST)
+    in_effect = {key: spark.conf.get(key) for key in _BROADCAST_THRESHOLDS}
+    too_high = [key for key, size in in_effect.items() if size and _bytes(spark, size) > _bytes(spark, limit)]
+    earlier = {key: spark.conf.get(key, None) for key in too_high}
+    for key in too_high:
+        spark.conf.set(key, limit)
+    return earlier
+
+
+def _put_back(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def _bytes(spark: SparkSession, size: str) -> int:
+    return -1 if size.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def block_rows(spark: SparkSession) -> int:
     """The size of the pieces that a hot group is cut into; smaller groups are never cut."""
     return int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))

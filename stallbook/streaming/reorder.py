@@ -5,14 +5,17 @@ lets the newest ones wait for it. They wait in a stored table, which is committe
 that were let through, so a stop neither loses nor repeats any.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import stack
 from stallbook.replay.job import unhandled
+from stallbook.session import small_broadcasts
 from stallbook.sources.changes import Append, Change, Replace
 from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.shop import Shop
@@ -34,9 +37,10 @@ class OrderedLog:
         if lateness < 0:
             raise ValueError("lateness must not be negative")
         log = arrivals(shop, self.table, pace)
-        follow(shop, pace, Feed(self.table, log, lambda batch: self.admit(shop, batch, lateness)))
+        admit = partial(self.admit, shop, lateness=lateness)
+        follow(shop, pace, Feed(self.table, log, admit, scope_for=partial(_replaying, shop)))
         if drain and not shop[self.held].isEmpty():
-            with scratch_scope(shop.spark):
+            with scratch_scope(shop.spark), small_broadcasts(shop.spark):
                 shop.commit(self.admit(shop, shop[self.held].limit(0), lateness=0))
 
     def admit(self, shop: Shop, batch: DataFrame, lateness: int) -> list[Change]:
@@ -67,3 +71,10 @@ class OrderedLog:
         if not shop.has_changed(self.outcomes):
             return None
         return shop.onward(self.outcomes, waiting).where(F.col("seq") > above).select(F.max("seq")).first()[0]
+
+
+@contextmanager
+def _replaying(shop: Shop, batch: DataFrame) -> Iterator[None]:
+    # A micro-batch belongs to the stream's own copy of the session, and joins are planned in both.
+    with small_broadcasts(shop.spark), small_broadcasts(batch.sparkSession):
+        yield

@@ -1,7 +1,7 @@
 """Reading exported tables as streams, and committing each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -66,12 +66,16 @@ def static_side(shop: Shop, feed: str, copy: str, keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream and the changes that each of its micro-batches makes. ``name`` identifies it across restarts."""
+    """A stream and the changes that each of its micro-batches makes. ``name`` identifies it across restarts.
+
+    A micro-batch's changes are worked out and written inside ``scope_for(batch)``.
+    """
 
     name: str
     stream: DataFrame
     changes_for: Callable[[DataFrame], Sequence[Change]]
     is_aggregate: bool = False
+    scope_for: Callable[[DataFrame], AbstractContextManager] = nullcontext
 
 
 def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
@@ -83,7 +87,7 @@ def follow(shop: Shop, pace: Pace, *feeds: Feed) -> None:
     one_writer, retention = Lock(), Retention(pace.keep_versions)
 
     def commit(feed: Feed, batch: DataFrame, number: int) -> None:
-        with one_writer, scratch_scope(shop.spark):
+        with one_writer, scratch_scope(shop.spark), feed.scope_for(batch):
             # An aggregate saves its state as it runs, so it must run in full exactly once, even on a repeat.
             rows = materialize(batch, shop.spark) if feed.is_aggregate else batch
             if number > shop.store.marks.get(feed.name, -1):

@@ -1,16 +1,27 @@
 """What the replays move between machines stays in proportion on a large shop."""
 
+from contextlib import ExitStack
+from functools import partial
+from random import Random
+
 import pytest
 
 from stallbook import Shop
+from stallbook.operators import joins
 from stallbook.replay import stock
 from stallbook.replay.followups import replay_followup_log
 from stallbook.replay.settlement import settle
-from stallbook.streaming.requests import stream_followup_log
+from stallbook.session import SMALL_BROADCAST, small_broadcasts
+from stallbook.streaming.requests import stream_followup_log, stream_request_log
 from tests.support.exports import log, records
-from tests.support.frames import branches, rows
+from tests.support.frames import branches, executed_plan, rows, settings
 
 ORDER = {"action": "place_order", "customer_id": 1, "product_id": 1, "warehouse_id": 2, "quantity": 1}
+THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def thresholds(spark) -> tuple:
+    return tuple(spark.conf.get(key, None) for key in THRESHOLDS)
 
 
 @pytest.mark.parametrize("job", [stream_followup_log, replay_followup_log])
@@ -28,6 +39,62 @@ def test_a_long_inventory_that_compresses_well_is_not_broadcast(spark, export, o
     assert not any("/inventory" in branch for branch in branches(plans, "BroadcastExchange"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [replay_followup_log, stream_followup_log, partial(stream_request_log, lateness=5, drain=True)],
+    ids=["replayed", "streamed", "drained"],
+)
+def test_a_replay_broadcasts_coupons_but_not_megabytes_of_products(spark, export, output, written_plans, job):
+    draw = Random(1).randrange
+    products = ((number, draw(1 << 60), draw(1, 1 << 20)) for number in range(300_000))
+    folder = export(
+        products=records("id seller_id base_price", *products),
+        inventory=[{"product_id": 1, "warehouse_id": 2, "quantity_available": 9}],
+        coupons=[{"id": 1}],
+        request_log=log(ORDER),
+        followup_log=log(ORDER),
+    )
+    assert set(rows(job(spark, folder, output), "accepted", "stock_change")) == {(True, -2)}
+    plans = "\n".join(written_plans.values())
+    assert not any("/products.parquet" in branch for branch in branches(plans, "BroadcastExchange"))
+    assert any("/products.parquet" in branch for branch in branches(plans, "Exchange hashpartitioning"))
+    assert any("/coupons.parquet" in branch for branch in branches(plans, "BroadcastExchange"))
+    assert thresholds(spark) == (None, None)
+
+
+@pytest.mark.parametrize(
+    ("own", "lowered"),
+    [(("10MB", "1g"), ("2m", "2m")), (("-1", "30m"), ("-1", "2m")), (("10485760", "64k"), ("2m", "64k"))],
+)
+def test_broadcast_thresholds_are_never_raised_and_come_back_after_a_failure(spark, own, lowered):
+    with settings(spark, dict(zip(THRESHOLDS, own)) | {SMALL_BROADCAST: "2m"}):
+        with pytest.raises(RuntimeError, match="stopped by the test"), small_broadcasts(spark):
+            assert thresholds(spark) == lowered
+            raise RuntimeError("stopped by the test")
+        assert thresholds(spark) == own
+
+
+def test_broadcasts_stay_small_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as first:
+        first.enter_context(small_broadcasts(spark))
+        with small_broadcasts(spark):
+            first.close()
+            assert thresholds(spark) == ("512k", None)
+    assert thresholds(spark) == (None, None)
+
+
+@pytest.mark.parametrize(("most_ids", "is_broadcast"), [(4, True), (3, False)])
+def test_a_table_is_cut_by_broadcast_ids_only_while_they_are_few(
+    spark, tiny_blocks, monkeypatch, most_ids, is_broadcast
+):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", most_ids)
+    lines = spark.range(100).selectExpr("id", "nullif(id div 2, 0) as order_id")
+    requests = spark.sql("select explode(array(3L, 3L, 7L, 900L, null)) as order_id")
+    cut = joins.cut_to(lines, requests, "order_id")
+    assert rows(cut, "id", "order_id") == [(6, 3), (7, 3), (14, 7), (15, 7)]
+    assert ("BroadcastExchange" in executed_plan(cut)) == is_broadcast
+
+
 def test_ordinary_products_are_walked_with_one_shuffle_and_no_copy_in_between(spark, export, calls, written_plans):
     count = {"action": "stock_count", "product_id": 1, "warehouse_id": 2, "quantity": 5}
     folder = export(
